@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.confusion import ABOVE_DEFAULT, METRICS
+from riskloom.functions.confusion import ABOVE_DEFAULT, METRICS, predicts_default
 from riskloom.functions.numeric import is_finite
 from riskloom.functions.sql import INFINITY, named
 from riskloom.operators.ordered import accumulate, group_sum, running_sum
@@ -14,6 +14,7 @@ from riskloom.session import checkpointed
 RUN = ("run_id",)
 IS_USABLE = f"{HAS_LABEL} AND {is_finite('score')}"
 HAS_BOTH_LABELS = "positives > 0 AND negatives > 0"
+BELOW_THRESHOLD = ("positives - tp AS fn", "negatives - fp AS tn")
 
 # Aggregates over the steps of a curve. A step's negatives lie below the earlier positives and tie with its own.
 LABEL_TOTALS = {"positives": "sum(pos)", "negatives": "sum(neg)"}
@@ -68,16 +69,17 @@ def summarise_steps(steps: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
 
 def optimal_threshold_metrics(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     """Per group the optimal threshold, the AUC and the metrics at that threshold; null if a label is lacking."""
-    counts = summarise_steps(roc_steps(scores, by), by).selectExpr("*", "positives - tp AS fn", "negatives - fp AS tn")
+    counts = summarise_steps(roc_steps(scores, by), by).selectExpr("*", *BELOW_THRESHOLD)
     metrics = {name: f"if({HAS_BOTH_LABELS}, {metric}, NULL)" for name, metric in METRICS.items()}
     return counts.select(*by, "positives", "negatives", "threshold", "roc_auc", *named(**metrics))
 
 
-def default_rule_metrics(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
-    """Per group the AUC and the metrics when a score above one half predicts a default."""
-    counts = named(tp="default_tp", fp="default_fp", fn="positives - default_tp", tn="negatives - default_fp")
-    described = (*by, "positives", "negatives", "roc_auc")
-    return summarise_steps(roc_steps(scores, by), by).select(*described, *counts).select(*described, *named(**METRICS))
+def metrics_at(scores: DataFrame, threshold: float | None = None, by: Sequence[str] = RUN) -> DataFrame:
+    """Per group the AUC and the metrics at a given threshold, or without one under the default rule."""
+    rule = predicts_default(threshold)
+    summary = named(**LABEL_TOTALS, roc_auc=ROC_AUC, tp=f"sum(if({rule}, pos, 0))", fp=f"sum(if({rule}, neg, 0))")
+    counts = roc_steps(scores, by).groupBy(*by).agg(*summary).selectExpr("*", *BELOW_THRESHOLD)
+    return counts.select(*by, "positives", "negatives", "roc_auc", *named(**METRICS))
 
 
 def optimal_thresholds(scores: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Decision rules and the metrics that follow from the confusion counts `tp`, `fp`, `fn` and `tn`."""
 
 from riskloom.functions.numeric import ratio
+from riskloom.functions.sql import literal
+from riskloom.schema import LABEL
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -17,11 +19,16 @@ FALSE_POSITIVE_RATE = ratio("fp", "fp + tn")
 METRICS = {"accuracy": ACCURACY, "precision": PRECISION, "recall": RECALL, "f1": F1}
 
 
-def confusion_counts(predicts_default: str, label: str = "defaulted") -> dict[str, str]:
-    """The four aggregates that count rows by their label and by the condition `predicts_default`."""
+def predicts_default(threshold: float | None) -> str:
+    """The condition under which `score` predicts a default: a chosen threshold, or None for the default rule."""
+    return ABOVE_DEFAULT if threshold is None else f"score >= {literal(threshold)}"
+
+
+def confusion_counts(rule: str) -> dict[str, str]:
+    """The four aggregates that count rows by their label and by whether the condition `rule` predicts a default."""
     return {
-        "tp": f"count_if({label} = 1 AND ({predicts_default}))",
-        "fp": f"count_if({label} = 0 AND ({predicts_default}))",
-        "fn": f"count_if({label} = 1 AND NOT ({predicts_default}))",
-        "tn": f"count_if({label} = 0 AND NOT ({predicts_default}))",
+        "tp": f"count_if({LABEL} = 1 AND ({rule}))",
+        "fp": f"count_if({LABEL} = 0 AND ({rule}))",
+        "fn": f"count_if({LABEL} = 1 AND NOT ({rule}))",
+        "tn": f"count_if({LABEL} = 0 AND NOT ({rule}))",
     }

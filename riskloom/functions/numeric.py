@@ -26,6 +26,11 @@ def sigmoid(margin: str) -> str:
     return f"(1D / (1D + exp(-({margin}))))"
 
 
+def log_loss_of_margin(margin: str, label: str) -> str:
+    """A row's log loss from its log-odds, which stays exact where the probability would round to 0 or 1."""
+    return f"(greatest(if({label} = 1, -{margin}, {margin}), 0D) + log1p(exp(-abs({margin}))))"
+
+
 def is_integer_literal(text: str) -> str:
     """Whether `text` is a digit string, with an optional sign and surrounding spaces."""
     return rf"({text} RLIKE r'^ *+{_INTEGER} *+\z')"

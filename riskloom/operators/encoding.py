@@ -49,6 +49,15 @@ def level_report(cleaned: DataFrame) -> DataFrame:
     return numbered_levels(cleaned, n_defaulted=f"{LABEL} = 1")
 
 
+def indicator_list(cleaned: DataFrame, **counted: str) -> DataFrame:
+    """The numbered levels with `indicator_no`, which counts from 1 through all categories; null for first levels."""
+    levels = checkpointed(numbered_levels(cleaned, **counted))
+    widths = dict(levels.groupBy("column_name").max("level_no").collect())
+    starts = accumulate((widths.get(name, 0) for name in CATEGORIES), initial=0)
+    start = " ".join(f"WHEN '{name}' THEN {before}" for name, before in zip(CATEGORIES, starts))
+    return levels.select(*named(indicator_no=f"nullif(level_no, 0) + CASE column_name {start} END"), "*")
+
+
 def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
     """The table behind `FeatureSpec`: levels from all rows, means and deviations from those where `is_train`.
 
@@ -57,11 +66,7 @@ def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
     level's count, so no indicator is built here and any number of levels can be fitted.
     """
     scaler = checkpointed(fit_scaler(cleaned.where(is_train), NUMBERS + FLAGS))
-    levels = checkpointed(numbered_levels(cleaned, n_train=is_train))
     n_train = scaler.selectExpr("n_values + n_missing").first()[0]
-    widths = dict(levels.groupBy("column_name").max("level_no").collect())
-    starts = accumulate((widths.get(name, 0) for name in CATEGORIES), initial=len(NUMBERS + FLAGS))
-    start = " ".join(f"WHEN '{name}' THEN {before}" for name, before in zip(CATEGORIES, starts))
     plain = scaler.select(
         "feature_no",
         "feature_name",
@@ -71,7 +76,7 @@ def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
         "deviation",
     )
     indicators = named(
-        feature_no=f"if(level_no > 0, level_no + CASE column_name {start} END, NULL)",
+        feature_no=f"indicator_no + {len(NUMBERS + FLAGS)}",
         feature_name="feature_name",
         source_column="column_name",
         category_level="category_level",
@@ -79,7 +84,7 @@ def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
         mean=f"try_divide(n_train, {n_train}L)",
         deviation="if(mean IN (0, 1), 1D, sqrt(mean * (1 - mean)))",
     )
-    return plain.unionByName(levels.select(*indicators))
+    return plain.unionByName(indicator_list(cleaned, n_train=is_train).select(*indicators))
 
 
 def one_hot_encode(cleaned: DataFrame, levels: DataFrame) -> DataFrame:

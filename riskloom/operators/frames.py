@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 from riskloom.functions.sql import named, quoted, struct_of
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few tuples. Going through Arrow puts them in the plan, so no Python task is started."""
+def small_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str | StructType) -> DataFrame:
+    """A DataFrame of a few tuples or dicts. Going through Arrow puts them in the plan, so no Python task starts."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 

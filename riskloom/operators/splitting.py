@@ -70,8 +70,12 @@ def _part_number(rows: DataFrame, keys: Sequence[str], seed: int, cut_ranks: Cut
         "*", f"row_number() OVER (PARTITION BY {LABEL}, bucket ORDER BY lot) AS place"
     )
     found = ranked.where(is_one_of("place", {place for _, _, place in cuts})).collect()
-    last_before = {(row[LABEL], row.bucket, row.place): ", ".join(map(literal, row.lot)) for row in found}
-    is_past = [f"{lot} > struct({last_before[cut]})" if cut in last_before else "true" for cut in cuts]
+    lot_type = dict(lots.dtypes)["lot"]
+    last_before = {
+        (row[LABEL], row.bucket, row.place): f"cast(struct({', '.join(map(literal, row.lot))}) AS {lot_type})"
+        for row in found
+    }
+    is_past = [f"{lot} > {last_before[cut]}" if cut in last_before else "true" for cut in cuts]
     return " + ".join(f"int({LABEL} = {cut[0]} AND {past})" for cut, past in zip(cuts, is_past))
 
 

@@ -44,6 +44,11 @@ def _typed(columns: tuple[str, ...], data_type: str) -> str:
 
 _RAW_ATTRIBUTES = f"{_typed(NUMBERS, 'double')}, {_typed(FLAGS + CATEGORIES, 'string')}"
 
+CLEAN_LOAN_SCHEMA = (
+    f"loan_id bigint, {_typed(NUMBERS, 'double')}, {_typed(FLAGS, 'boolean')}, {_typed(CATEGORIES, 'string')}, "
+    "defaulted int"
+)
+
 TABLE_SCHEMAS = {
     "dataset_lines": "file_name string, line_no bigint, line_text string",
     "loan_applications": f"row_no bigint, loan_id bigint, {_RAW_ATTRIBUTES}, defaulted int",

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -43,7 +45,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """`output_dir`, or a new folder inside the shared one for a caller that only wants the returned rows."""
+    return output_dir or new_folder(spark, "output")
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Sequence[T], at_once: int = 5) -> list[R]:
+    """Run the Spark actions of `job` for several items side by side, so one's pauses leave no executor idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in futures]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import latest_per_key
+from riskloom.session import output_folder
 from riskloom.sources.files import VersionedDocument
 
 PARTS_PER_MERGE = 8
@@ -107,3 +108,8 @@ class KeyedTable(GrowingTable):
     def _combine(self, frames: Sequence[DataFrame]) -> DataFrame:
         stacked = super()._combine([frame.withColumn("_part", F.lit(number)) for number, frame in enumerate(frames)])
         return latest_per_key(stacked, self._keys, [*self._newest_by, "_part"]).drop("_part")
+
+
+def output_table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:
+    """The table `name` in a job's output folder."""
+    return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}")

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder `<name>.parquet` each, read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.schema import TABLE_SCHEMAS
 
@@ -17,8 +18,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table `name` as a stream that also delivers the files added to it later."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern. As a pattern, the path may be a single file as well.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file or folder as a stream."""
+    # A file stream takes a folder or a pattern. Written as a pattern, the path may be a single file as well.
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{folder}{slash}{{{name}}}")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader whose batches take all new files, or at most `files_per_batch`."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.sql import named
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import checkpointed
+from riskloom.sources.tables import file_stream, stream_parquet
 
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 
@@ -40,3 +41,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if is_line_table(path):
         return spark.read.schema(TABLE_SCHEMAS["dataset_lines"]).parquet(path)
     return number_lines(with_origin(spark.read.options(**CSV_FILES).text(path)))
+
+
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A `*.parquet` table of lines as a stream, or a folder of CSV files, whose batches then need `number_lines`."""
+    if is_line_table(path):
+        return stream_parquet(spark, path, TABLE_SCHEMAS["dataset_lines"], files_per_batch)
+    return with_origin(file_stream(spark, files_per_batch).options(**CSV_FILES).text(path))
