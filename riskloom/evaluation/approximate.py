@@ -9,7 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.evaluation.roc import HAS_BOTH_LABELS, LABEL_TOTALS, ROC_AUC, as_curve, summarise_steps, usable_scores
+from riskloom.evaluation.roc import (
+    HAS_BOTH_LABELS,
+    LABEL_TOTALS,
+    ROC_AUC,
+    as_points,
+    best_points,
+    binned_steps,
+    usable_scores,
+)
 from riskloom.functions.sql import is_one_of, literal, named
 from riskloom.operators.ordered import count_cuts_reached
 from riskloom.operators.skew import join_lookup
@@ -22,17 +30,17 @@ def estimate_roc_auc(scores: DataFrame, resolution: int = 400) -> DataFrame:
     Only pairs inside one cell of unequal scores have an unknown order; they count half in the estimate.
     """
     doubt = "try_divide(sum(if(is_mixed, double(pos) * neg, 0)), 2D * sum(pos) * sum(neg))"
-    summary = _cells(scores, [1], resolution).groupBy("run_id").agg(*named(**LABEL_TOTALS, roc_auc=ROC_AUC, doubt=doubt))
+    summary = named(**LABEL_TOTALS, roc_auc=ROC_AUC, doubt=doubt)
     bounds = named(
         lower_bound="if(doubt > roc_auc, 0D, roc_auc - doubt)",
         upper_bound="if(roc_auc + doubt > 1, 1D, roc_auc + doubt)",
     )
-    return summary.select("*", *bounds).drop("doubt")
+    return _cells(scores, [1], resolution).groupBy("run_id").agg(*summary).select("*", *bounds).drop("doubt")
 
 
 def estimate_optimal_threshold(scores: DataFrame, resolution: int = 400) -> DataFrame:
     """Per run with both labels a threshold whose J is within 1.5 / `resolution` of the best, with exact counts."""
-    best = summarise_steps(_cells(scores, [1], resolution)).where(HAS_BOTH_LABELS)
+    best = best_points(_cells(scores, [1], resolution))
     youden_j = "greatest(tp / positives - fp / negatives, 0D) AS youden_j"
     return best.selectExpr("run_id", "positives", "negatives", "threshold", "tp", "fp", youden_j)
 
@@ -48,7 +56,7 @@ def thinned_roc_curve(scores: DataFrame, steps: int = 100) -> DataFrame:
         .where("advances")
         .selectExpr("*", f"row_number() {in_order} AS point_no")
     )
-    return as_curve(kept).selectExpr("run_id", "int(point_no) AS point_no", "threshold", "tpr", "fpr")
+    return as_points(kept).selectExpr("run_id", "int(point_no) AS point_no", "threshold", "tpr", "fpr")
 
 
 def _cells(scores: DataFrame, labels: Sequence[int], resolution: int) -> DataFrame:
@@ -69,19 +77,11 @@ def _cells(scores: DataFrame, labels: Sequence[int], resolution: int) -> DataFra
     placed = count_cuts_reached(
         join_lookup(usable, cuts, ["run_id"], "left"), "cuts", "score", len(labels) * (resolution + 1), "reached"
     )
-    counts = placed.groupBy("run_id", "reached", *named(on_cut="score <=> get(cuts, reached - 1)")).agg(
-        *named(
-            pos=f"count_if({LABEL} = 1)",
-            neg=f"count_if({LABEL} = 0)",
-            is_mixed="min(score) < max(score)",
-            score="min(score)",
-        )
+    cell = named(reached="reached", on_cut="score <=> get(cuts, reached - 1)")
+    content = named(
+        pos=f"count_if({LABEL} = 1)",
+        neg=f"count_if({LABEL} = 0)",
+        is_mixed="min(score) < max(score)",
+        score="min(score)",
     )
-    from_above, whole_run = "OVER (PARTITION BY run_id ORDER BY score DESC)", "OVER (PARTITION BY run_id)"
-    totals = named(
-        tp=f"sum(pos) {from_above}",
-        fp=f"sum(neg) {from_above}",
-        positives=f"sum(pos) {whole_run}",
-        negatives=f"sum(neg) {whole_run}",
-    )
-    return counts.select("*", *totals)
+    return binned_steps(placed.groupBy("run_id", *cell).agg(*content))

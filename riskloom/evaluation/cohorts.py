@@ -2,15 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.evaluation.roc import (
-    HAS_BOTH_LABELS,
-    ROC_AUC,
-    optimal_thresholds,
-    roc_auc,
-    roc_steps,
-    summarise_steps,
-    usable_scores,
-)
+from riskloom.evaluation.roc import ROC_AUC, best_points, optimal_thresholds, roc_auc, roc_steps, usable_scores
 from riskloom.functions.confusion import ABOVE_DEFAULT, F1, METRICS, REACHES_THRESHOLD, confusion_counts
 from riskloom.functions.numeric import ratio
 from riskloom.functions.sql import literal, named
@@ -57,8 +49,7 @@ def threshold_on_later_scores(scores: DataFrame) -> DataFrame:
     early = join_lookup(usable, cuts, ["run_id"]).where("scored_at <= cut_at")
     run = ("run_id", "cut_at")
     chosen = (
-        summarise_steps(roc_steps(early, run), run)
-        .where(HAS_BOTH_LABELS)
+        best_points(roc_steps(early, run), run)
         .selectExpr("*", "positives - tp AS fn")
         .select(*run, "threshold", *named(n_early="positives + negatives", early_f1=F1))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.evaluation.roc import optimal_thresholds, roc_steps, summarise_steps, usable_scores
+from riskloom.evaluation.roc import best_points, optimal_thresholds, roc_steps, usable_scores
 from riskloom.functions import confusion
 from riskloom.functions.confusion import ABOVE_DEFAULT, DEFAULT_THRESHOLD, REACHES_THRESHOLD, confusion_counts
 from riskloom.functions.numeric import is_finite, ratio
@@ -14,25 +14,30 @@ from riskloom.schema import HAS_LABEL, LABEL
 _LEAST_LIKELIHOOD = "1e-15"
 _LIKELIHOOD = f"if({LABEL} = 1, score, 1 - score)"
 ROW_LOG_LOSS = f"-ln(least(greatest({_LIKELIHOOD}, {_LEAST_LIKELIHOOD}), 1D))"
+BALANCED_LOG_LOSS = " + ".join(f"avg(if({LABEL} = {label}, {ROW_LOG_LOSS}, NULL)) / 2" for label in (0, 1))
 
 
 def confusion_matrices(scores: DataFrame) -> DataFrame:
     """The four cells of each run's matrix under the 'default' rule and, given both labels, the 'optimal' one."""
-    rules = f"stack(2, 'default', {DEFAULT_THRESHOLD}D, default_tp, default_fp, 'optimal', threshold, tp, fp)"
-    cells = "stack(4, 1, 1, tp, 1, 0, positives - tp, 0, 1, fp, 0, 0, negatives - fp)"
+    columns = ("run_id", "positives", "negatives", "tp", "fp")
+    default = _default_rule_counts(scores).selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
+    rules = default.selectExpr(*columns, f"{DEFAULT_THRESHOLD}D AS threshold", "'default' AS decision_rule").union(
+        best_points(roc_steps(scores)).selectExpr(*columns, "threshold", "'optimal'")
+    )
+    cells = "stack(4, 1, 1, tp, 1, 0, positives - tp, 0, 1, fp, 0, 0, negatives - fp) AS (actual, predicted, n_rows)"
     share = "try_divide(n_rows, if(actual = 1, positives, negatives)) AS actual_share"
-    return (
-        summarise_steps(roc_steps(scores))
-        .selectExpr("run_id", "positives", "negatives", f"{rules} AS (decision_rule, threshold, tp, fp)")
-        .where("threshold IS NOT NULL")
-        .selectExpr("*", f"{cells} AS (actual, predicted, n_rows)")
-        .selectExpr("run_id", "decision_rule", "actual", "predicted", "threshold", "n_rows", share)
+    return rules.selectExpr("*", cells).selectExpr(
+        "run_id", "decision_rule", "actual", "predicted", "threshold", "n_rows", share
     )
 
 
 def class_report(scores: DataFrame) -> DataFrame:
     """Per run, under the default rule: precision, recall, F1 and support of both labels and of their two averages."""
-    of_zero = {"precision": ratio("tn", "tn + fn"), "recall": ratio("tn", "tn + fp"), "f1": ratio("2 * tn", "2 * tn + fp + fn")}
+    of_zero = {
+        "precision": ratio("tn", "tn + fn"),
+        "recall": ratio("tn", "tn + fp"),
+        "f1": ratio("2 * tn", "2 * tn + fp + fn"),
+    }
     of_one = {name: confusion.METRICS[name] for name in of_zero}
     # Each line of the report is a weighted mean of the two labels' values: (weight of 0, weight of 1, support).
     lines = {
@@ -46,7 +51,7 @@ def class_report(scores: DataFrame) -> DataFrame:
         for name, (zero, one, support) in lines.items()
     )
     means = {name: f"(zero * {of_zero[name]} + one * {of_one[name]}) / (zero + one)" for name in of_zero}
-    counts = usable_scores(scores).groupBy("run_id").agg(*named(**confusion_counts(ABOVE_DEFAULT)))
+    counts = _default_rule_counts(scores)
     return counts.selectExpr("*", f"inline({weighted})").select("run_id", "class_name", *named(**means), "support")
 
 
@@ -81,7 +86,9 @@ def threshold_sweep(scores: DataFrame) -> DataFrame:
     grid = "posexplode(transform(sequence(0, 100), step -> try_element_at(cells, step))) AS (threshold_pct, cell)"
     from_above = "OVER (PARTITION BY run_id ORDER BY threshold_pct DESC)"
     reaching = named(tp=f"sum(coalesce(cell.pos, 0)) {from_above}", fp=f"sum(coalesce(cell.neg, 0)) {from_above}")
-    rates = named(precision=confusion.PRECISION, recall=confusion.RECALL, fpr=confusion.FALSE_POSITIVE_RATE, f1=confusion.F1)
+    rates = named(
+        precision=confusion.PRECISION, recall=confusion.RECALL, fpr=confusion.FALSE_POSITIVE_RATE, f1=confusion.F1
+    )
     return (
         cells.selectExpr("run_id", "positives", "negatives", grid)
         .select("*", *reaching)
@@ -97,8 +104,12 @@ def log_losses(scores: DataFrame) -> DataFrame:
         *named(
             n_rows="count(*)",
             log_loss="avg(loss)",
-            balanced_log_loss=f"(avg(if({LABEL} = 0, loss, NULL)) + avg(if({LABEL} = 1, loss, NULL))) / 2",
+            balanced_log_loss=BALANCED_LOG_LOSS,
             weighted_log_loss="sum(weight * loss) / sum(weight)",
             n_limited=f"count_if({_LIKELIHOOD} NOT BETWEEN {_LEAST_LIKELIHOOD} AND 1)",
         )
     )
+
+
+def _default_rule_counts(scores: DataFrame) -> DataFrame:
+    return usable_scores(scores).groupBy("run_id").agg(*named(**confusion_counts(ABOVE_DEFAULT)))

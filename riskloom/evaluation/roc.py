@@ -1,13 +1,17 @@
-"""Exact ROC curves, and from them the AUC and the threshold that is best by Youden's J."""
+"""Exact ROC curves, and from them the AUC and the threshold that is best by Youden's J.
+
+A curve is a frame of steps. A step has a `score` and counts `pos` and `neg` of the rows it stands for; `tp` and
+`fp` count the rows of either label that score at least as high, and `positives` and `negatives` all of them.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.confusion import ABOVE_DEFAULT, METRICS, predicts_default
+from riskloom.functions.confusion import METRICS, predicts_default
 from riskloom.functions.numeric import is_finite
 from riskloom.functions.sql import INFINITY, named
-from riskloom.operators.ordered import accumulate, group_sum, running_sum
+from riskloom.operators.ordered import accumulate, accumulate_light, group_sum, running_sum
 from riskloom.schema import HAS_LABEL, LABEL
 from riskloom.session import checkpointed
 
@@ -16,14 +20,21 @@ IS_USABLE = f"{HAS_LABEL} AND {is_finite('score')}"
 HAS_BOTH_LABELS = "positives > 0 AND negatives > 0"
 BELOW_THRESHOLD = ("positives - tp AS fn", "negatives - fp AS tn")
 
-# Aggregates over the steps of a curve. A step's negatives lie below the earlier positives and tie with its own.
+# Aggregates over the steps of a curve. `neg * tp` counts the pairs in the right order and `pos * fp` those in the
+# wrong one. Ties are in both and cancel, whether or not they have been merged into one step.
 LABEL_TOTALS = {"positives": "sum(pos)", "negatives": "sum(neg)"}
-ROC_AUC = "try_divide(sum(neg * (tp - pos / 2)), double(sum(pos)) * sum(neg))"
+_PAIRS = "double(sum(pos)) * sum(neg)"
+ROC_AUC = f"try_divide({_PAIRS} + sum(neg * double(tp) - pos * double(fp)), 2 * {_PAIRS})"
 
 # J times positives times negatives is an integer, so equal values of J compare as equal. It may pass 64 bits.
-_SCALED_J = "cast(tp AS decimal(18)) * cast(negatives AS decimal(18)) - cast(fp AS decimal(18)) * cast(positives AS decimal(18))"
+_SCALED_J = "tp::decimal(18) * negatives::decimal(18) - fp::decimal(18) * positives::decimal(18)"
 
-_CUMULATIVE = [running_sum("tp", "pos"), running_sum("fp", "neg"), group_sum("positives", "pos"), group_sum("negatives", "neg")]
+_CUMULATIVE = (
+    running_sum("tp", "pos"),
+    running_sum("fp", "neg"),
+    group_sum("positives", "pos"),
+    group_sum("negatives", "neg"),
+)
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -32,13 +43,24 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 
 def roc_steps(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
-    """One row per group and distinct score, with the counts of `accumulate_steps`. Pass a scan or a checkpoint."""
-    return accumulate_steps(_label_counts(scores, by), by)
+    """Each group's curve with one step per usable row. Pass a scan or a checkpoint.
+
+    Most scores are distinct, so merging the equal ones first would add a shuffle and remove little.
+    """
+    rows = usable_scores(scores).selectExpr(*by, "score", f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
+    return accumulate(rows, by, "score", _CUMULATIVE, descending=True)
 
 
-def accumulate_steps(counts: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
-    """Sum the label counts `pos` and `neg` per score; add `tp` and `fp` at that score and the group's totals."""
-    return accumulate(counts, by, "score", _CUMULATIVE, descending=True, merge_ties=True)
+def distinct_steps(scores: DataFrame) -> DataFrame:
+    """The curve of each run with both labels, with one step per distinct score, numbered from 1 by `point_no`."""
+    counts = usable_scores(scores).groupBy(*RUN, "score").agg(*named(pos=f"sum({LABEL})", neg=f"sum(1 - {LABEL})"))
+    measures = [*_CUMULATIVE, running_sum("point_no", "1")]
+    return accumulate(checkpointed(counts), RUN, "score", measures, descending=True).where(HAS_BOTH_LABELS)
+
+
+def binned_steps(bins: DataFrame) -> DataFrame:
+    """The curves of runs that have been reduced to a bounded number of `bins`, each with `score`, `pos` and `neg`."""
+    return accumulate_light(bins, RUN, "score DESC", _CUMULATIVE)
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
@@ -46,32 +68,21 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     return roc_steps(scores, by).groupBy(*by).agg(*named(**LABEL_TOTALS, roc_auc=ROC_AUC))
 
 
-def summarise_steps(steps: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
-    """Per curve: label totals, `roc_auc`, the optimal `threshold` with its `tp` and `fp`, and the default rule's.
+def best_points(steps: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
+    """Per curve with both labels: its label totals, and the optimal `threshold` with its `tp` and `fp`.
 
-    The highest score wins among equal J. If no J is above 0, the threshold is infinite and predicts nothing;
-    it is null for a curve that lacks a label.
+    The highest score wins among equal J, so it is always a positive's. If no J is above 0, the threshold is
+    infinite and predicts nothing.
     """
-    summary = named(
-        **LABEL_TOTALS,
-        roc_auc=ROC_AUC,
-        default_tp=f"sum(if({ABOVE_DEFAULT}, pos, 0))",
-        default_fp=f"sum(if({ABOVE_DEFAULT}, neg, 0))",
-        best=f"max(struct({_SCALED_J} AS j, score, tp, fp))",
-    )
-    chosen = named(
-        threshold=f"CASE WHEN best.j > 0 THEN best.score WHEN {HAS_BOTH_LABELS} THEN {INFINITY} END",
-        tp="if(best.j > 0, best.tp, 0)",
-        fp="if(best.j > 0, best.fp, 0)",
-    )
-    return steps.groupBy(*by).agg(*summary).select("*", *chosen).drop("best")
+    return _at_best_point(steps.where(f"pos > 0 AND {HAS_BOTH_LABELS}"), by)
 
 
 def optimal_threshold_metrics(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     """Per group the optimal threshold, the AUC and the metrics at that threshold; null if a label is lacking."""
-    counts = summarise_steps(roc_steps(scores, by), by).selectExpr("*", *BELOW_THRESHOLD)
-    metrics = {name: f"if({HAS_BOTH_LABELS}, {metric}, NULL)" for name, metric in METRICS.items()}
-    return counts.select(*by, "positives", "negatives", "threshold", "roc_auc", *named(**metrics))
+    counts = _at_best_point(roc_steps(scores, by), by, roc_auc=ROC_AUC).selectExpr("*", *BELOW_THRESHOLD)
+    figures = {"threshold": "threshold", "roc_auc": "roc_auc", **METRICS}
+    known = {name: f"if({HAS_BOTH_LABELS}, {figure}, NULL)" for name, figure in figures.items()}
+    return counts.select(*by, "positives", "negatives", *named(**known))
 
 
 def metrics_at(scores: DataFrame, threshold: float | None = None, by: Sequence[str] = RUN) -> DataFrame:
@@ -84,18 +95,15 @@ def metrics_at(scores: DataFrame, threshold: float | None = None, by: Sequence[s
 
 def optimal_thresholds(scores: DataFrame) -> DataFrame:
     """Each run's optimal `threshold`, for the runs that have both labels."""
-    return summarise_steps(roc_steps(scores)).where(HAS_BOTH_LABELS).select("run_id", "threshold")
+    return best_points(roc_steps(scores)).select("run_id", "threshold")
 
 
 def roc_points(scores: DataFrame) -> DataFrame:
     """The whole curve of each run with both labels: point 0 at an infinite threshold, then one per distinct score."""
-    counts = _label_counts(scores, RUN).groupBy("run_id", "score").agg(*named(pos="sum(pos)", neg="sum(neg)"))
-    measures = [*_CUMULATIVE, running_sum("point_no", "1")]
-    steps = accumulate(checkpointed(counts), RUN, "score", measures, descending=True)
-    return as_curve(steps.where(HAS_BOTH_LABELS))
+    return as_points(distinct_steps(scores))
 
 
-def as_curve(steps: DataFrame) -> DataFrame:
+def as_points(steps: DataFrame) -> DataFrame:
     """Steps that are numbered from 1 by `point_no` as points with their rates, preceded by the origin."""
     origin = f"struct(0L AS point_no, {INFINITY} AS threshold, 0L AS tp, 0L AS fp)"
     point = "struct(bigint(point_no) AS point_no, score AS threshold, tp, fp)"
@@ -105,5 +113,12 @@ def as_curve(steps: DataFrame) -> DataFrame:
     )
 
 
-def _label_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    return usable_scores(scores).selectExpr(*by, "score", f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
+def _at_best_point(steps: DataFrame, by: Sequence[str], **also: str) -> DataFrame:
+    best = f"max(if(pos > 0, struct({_SCALED_J} AS j, score, tp, fp), NULL))"
+    summary = named(positives="max(positives)", negatives="max(negatives)", best=best, **also)
+    chosen = named(
+        threshold=f"if(best.j > 0, best.score, {INFINITY})",
+        tp="if(best.j > 0, best.tp, 0)",
+        fp="if(best.j > 0, best.fp, 0)",
+    )
+    return steps.groupBy(*by).agg(*summary).select("*", *chosen).drop("best")

@@ -35,14 +35,20 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def concat_of(arrays: Iterable[str]) -> str:
+    """The given arrays one after another."""
+    return f"concat({', '.join(arrays)})"
+
+
 def struct_of(columns: Iterable[str]) -> str:
     """A struct of the named columns; structs compare field by field."""
     return f"struct({', '.join(map(quoted, columns))})"
 
 
 def is_one_of(value: str, choices: Iterable[object]) -> str:
-    """Whether `value` equals one of the constant `choices`."""
-    return f"{value} IN ({', '.join(map(literal, choices))})"
+    """Whether `value` equals one of the constant `choices`; false if there are none."""
+    listed = ", ".join(map(literal, choices))
+    return f"({value} IN ({listed}))" if listed else "false"
 
 
 def sum_of(terms: Sequence[str]) -> str:

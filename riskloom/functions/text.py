@@ -15,17 +15,29 @@ def stripped(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
+def is_blank(text: str) -> str:
+    """Whether `text` is null, empty or all white space."""
+    return f"({text} IS NULL OR NOT {_starts_visibly(text)} AND {stripped(text)} = '')"
+
+
 def clean_text(text: str) -> str:
     """`text` stripped and lower-cased; inner spaces and accents stay."""
-    return f"lower({stripped(text)})"
+    is_unpadded = f"{_starts_visibly(text)} AND {_starts_visibly(f'substring({text}, -1)')}"
+    return f"lower(if({is_unpadded}, {text}, {stripped(text)}))"
 
 
 def yes_no(text: str) -> str:
     """True for 'yes' and false for 'no' in any case or padding; null for anything else."""
-    return f"try_element_at(map('yes', true, 'no', false), {clean_text(text)})"
+    cleaned = f"try_element_at(map('yes', true, 'no', false), lower({stripped(text)}))"
+    return f"CASE {text} WHEN 'Yes' THEN true WHEN 'No' THEN false ELSE {cleaned} END"
 
 
 def column_name(header_cell: str) -> str:
     """A header cell in snake case: ' Has Co-Signer ' and 'HasCoSigner' both give has_co_signer."""
     separated = f"translate({stripped(header_cell)}, ' -/', '___')"
     return f"lower(regexp_replace({separated}, '(?<=[a-z0-9])(?=[A-Z])', '_'))"
+
+
+def _starts_visibly(text: str) -> str:
+    """A cheap test that most values pass, which spares them the far costlier stripping."""
+    return f"({text} >= '!' AND {text} <= '~')"

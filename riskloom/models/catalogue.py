@@ -6,22 +6,37 @@ is taken in groups of bounded size; each group gives one frame, to be written be
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from riskloom.functions.confusion import REACHES_THRESHOLD
 from riskloom.functions.numeric import sigmoid
 from riskloom.functions.sql import array_of, is_one_of, literal, named, sum_of
 from riskloom.models.trees import MAX_NODES, Node, TreeEnsemble
 from riskloom.operators.frames import collect_at_most
-from riskloom.schema import ATTRIBUTES, CATEGORIES
+from riskloom.schema import ATTRIBUTES, CATEGORIES, FLAGS, NUMBERS
 
 MODELS_PER_PASS = 32
 TERMS_PER_PASS = 20_000
 NODES_PER_PASS = 1_000_000
 
+# A linear model as one row: a slope and a center for each number and flag it uses, and a weight for each level.
+_LINEAR_MODEL = ", ".join(
+    [
+        "model_id: bigint, threshold: double, constant: double",
+        *(f"{name}_slope: double, {name}_center: double" for name in NUMBERS + FLAGS),
+        *(f"{name}_weights: map<string, double>" for name in CATEGORIES),
+    ]
+)
+_LINEAR_MARGIN = sum_of(
+    [
+        "constant",
+        *(f"nvl2({name}_slope, (double({name}) - {name}_center) * {name}_slope, 0D)" for name in NUMBERS + FLAGS),
+        *(f"coalesce(try_element_at({name}_weights, {name}), 0D)" for name in CATEGORIES),
+    ]
+)
+
 
 def linear_scores(cleaned: DataFrame, saved_models: DataFrame, kept: Sequence[str]) -> Iterator[DataFrame]:
     """Frames of `model_id`, the `kept` columns, `score` and `prediction`, for cleaned loans and every linear model.
@@ -30,9 +45,10 @@ def linear_scores(cleaned: DataFrame, saved_models: DataFrame, kept: Sequence[st
     score is null if the loan lacks a number or flag that the model uses, or if one of the model's terms is unusable.
     """
     linear = saved_models.where("model_kind = 'linear'").selectExpr("*", "greatest(size(terms), 0) AS size")
+    decision = named(score=f"nanvl({sigmoid(_LINEAR_MARGIN)}, NULL)", prediction="int(score > threshold)")
     for models in _groups(linear, TERMS_PER_PASS):
-        scores = named(**{f"score_{place}": sigmoid(_margin(model)) for place, model in enumerate(models)})
-        yield _one_row_per_model(cleaned.select(*kept, *scores), models, kept, "score > threshold")
+        per_model = cleaned.selectExpr("*", _rows_of(map(_linear_model, models), _LINEAR_MODEL))
+        yield per_model.select("model_id", *kept, *decision)
 
 
 def tree_scores(
@@ -42,13 +58,18 @@ def tree_scores(
     sizes = tree_nodes.groupBy("model_id").agg(*named(size="count(*)"))
     with_trees = saved_models.where("model_kind IN ('forest', 'boost')").drop("terms").join(sizes, "model_id")
     for models in _groups(with_trees, NODES_PER_PASS):
-        own = tree_nodes.where(is_one_of("model_id", [None, *(model.model_id for model in models)]))
+        own = tree_nodes.where(is_one_of("model_id", [model.model_id for model in models]))
         nodes = defaultdict(list)
         for node in collect_at_most(own, MAX_NODES, "nodes in one model").to_pylist():
             nodes[node.pop("model_id")].append(Node(**node))
-        ensembles = (TreeEnsemble(each.model_kind, feature_names, nodes[each.model_id], each.intercept) for each in models)
-        scores = (ensemble.score().alias(f"score_{place}") for place, ensemble in enumerate(ensembles))
-        yield _one_row_per_model(rows.select(*kept, *scores), models, kept, REACHES_THRESHOLD)
+        scores, results = [], []
+        for place, model in enumerate(models):
+            ensemble = TreeEnsemble(model.model_kind, feature_names, nodes[model.model_id], model.intercept)
+            scores.append(ensemble.score().alias(f"score_{place}"))
+            results.append([literal(model.model_id), literal(model.threshold), f"score_{place}"])
+        per_model = _rows_of(results, "model_id: bigint, threshold: double, score: double")
+        scored = rows.select(*kept, *scores).selectExpr(*kept, per_model)
+        yield scored.selectExpr("model_id", *kept, "score", f"int({REACHES_THRESHOLD}) AS prediction")
 
 
 def _groups(models: DataFrame, capacity: int) -> Iterator[list[Row]]:
@@ -63,31 +84,30 @@ def _groups(models: DataFrame, capacity: int) -> Iterator[list[Row]]:
     yield group
 
 
-def _one_row_per_model(scored: DataFrame, models: Sequence[Row], kept: Sequence[str], rule: str) -> DataFrame:
-    results = array_of(
-        f"struct({literal(model.model_id)}, {literal(model.threshold)}, nanvl(score_{place}, NULL))"
-        for place, model in enumerate(models)
-    )
-    typed = F.expr(results).cast("array<struct<model_id: bigint, threshold: double, score: double>>")
-    return scored.select(*kept, F.inline(typed)).selectExpr("model_id", *kept, "score", f"int({rule}) AS prediction")
+def _rows_of(rows: Iterable[Sequence[str]], fields: str) -> str:
+    """A generator of one row with the given `fields` for each list of expressions."""
+    structs = array_of(f"struct({', '.join(row)})" for row in rows)
+    return f"inline(cast({structs} AS array<struct<{fields}>>))"
 
 
-def _margin(model: Row) -> str:
-    """A model's log-odds. All indicators of one category collapse into a single lookup of the loan's level."""
-    constant, parts = model.intercept, []
-    level_weights = defaultdict(lambda: defaultdict(float))
+def _linear_model(model: Row) -> list[str]:
+    """The fields of `_LINEAR_MODEL`. Terms of one column or level are merged; an unusable one voids the constant."""
+    constant, slopes, centers = model.intercept, defaultdict(float), {}
+    weights = {name: defaultdict(float) for name in CATEGORIES}
     for term in filter(None, model.terms or ()):
-        numbers = term.weight, term.center, term.spread
-        if term.source_column not in ATTRIBUTES or None in numbers or not all(map(math.isfinite, numbers)):
-            return "double(NULL)"
+        column, numbers = term.source_column, (term.weight, term.center, term.spread)
+        if column not in ATTRIBUTES or None in numbers or not all(map(math.isfinite, numbers)):
+            constant = None
+            break
         slope = term.weight / (term.spread or 1.0)
-        if term.source_column not in CATEGORIES:
-            parts.append(f"(double({term.source_column}) - {literal(term.center)}) * {literal(slope)}")
-            continue
-        constant -= slope * term.center
-        if term.category_level is not None:
-            level_weights[term.source_column][term.category_level] += slope
-    for column, weights in level_weights.items():
-        lookup = f"map_from_arrays({literal(weights)}, {literal(weights.values())})"
-        parts.append(f"coalesce(try_element_at({lookup}, {column}), 0D)")
-    return sum_of([literal(constant), *parts])
+        if column not in CATEGORIES:
+            slopes[column] += slope
+            centers.setdefault(column, term.center)
+        elif term.category_level is not None:
+            weights[column][term.category_level] += slope
+        constant += slope * (centers.get(column, 0.0) - term.center)
+    return [
+        *map(literal, (model.model_id, model.threshold, constant)),
+        *(literal(values.get(name)) for name in NUMBERS + FLAGS for values in (slopes, centers)),
+        *(f"map_from_arrays({literal(own)}, {literal(own.values())})" for own in weights.values()),
+    ]

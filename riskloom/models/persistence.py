@@ -9,7 +9,6 @@ from riskloom.functions.confusion import predicts_default
 from riskloom.models.base import Model
 from riskloom.models.linear import MAX_FEATURES, LinearModel
 from riskloom.models.trees import MAX_NODES, Node, TreeEnsemble
-from riskloom.operators.cleaning import clean_values
 from riskloom.operators.encoding import FeatureSpec
 from riskloom.operators.frames import collect_at_most
 from riskloom.sources.stored import StoredTable
@@ -28,11 +27,11 @@ class SavedModel:
         scored = rows.withColumn("score", self.model.score()).drop("features")
         return scored.withColumn("prediction", F.expr(f"int({predicts_default(self.threshold)})"))
 
-    def score_applications(self, raw: DataFrame) -> DataFrame:
-        """Replace the raw attributes by `n_unseen`, `score` and `prediction`, encoding them as in training."""
+    def score_loans(self, cleaned: DataFrame) -> DataFrame:
+        """Replace the cleaned attributes by `n_unseen`, `score` and `prediction`, encoding them as in training."""
         if self.specification is None:
             raise ValueError("This model was saved without a feature specification.")
-        return self.score_features(self.specification.encode(clean_values(raw)))
+        return self.score_features(self.specification.encode(cleaned))
 
 
 def save_model(
@@ -66,6 +65,7 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
     else:
         nodes = [Node(**row) for row in collect_at_most(table, MAX_NODES, "nodes").to_pylist()]
         model = TreeEnsemble(properties["kind"], names, nodes, intercept)
-    version = properties.get("specification_version")
-    specification = FeatureSpec.from_table(StoredTable(spark, f"{path}/feature_spec").read(version)) if version else None
+    specification = None
+    if version := properties.get("specification_version"):
+        specification = FeatureSpec.from_table(StoredTable(spark, f"{path}/feature_spec").read(version))
     return SavedModel(model, properties["threshold"], specification)

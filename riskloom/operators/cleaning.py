@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.numeric import finite
 from riskloom.functions.sql import array_of, named, quoted, struct_of
 from riskloom.functions.text import clean_text, yes_no
+from riskloom.operators.skew import join_lookup
 from riskloom.schema import ATTRIBUTES, CATEGORIES, FLAGS, LABEL, NUMBERS
 
 _CLEANERS = {**dict.fromkeys(NUMBERS, finite), **dict.fromkeys(FLAGS, yes_no), **dict.fromkeys(CATEGORIES, clean_text)}
@@ -40,8 +41,13 @@ def first_version_per_loan(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return clean_values(firsts.select("loan_id", "_row.*"))
 
 
-def conflicting_loans(cleaned: DataFrame) -> DataFrame:
-    """The loans that `clean_loans` leaves in several versions, and the columns in which those differ."""
+def conflicting_loans(raw: DataFrame) -> DataFrame:
+    """The loans that `clean_loans` leaves in several versions, and the columns in which those differ.
+
+    Only ids that occur more than once can conflict. They are found first, so few rows are cleaned and compared.
+    """
+    repeated = raw.where("loan_id IS NOT NULL").groupBy("loan_id").count().where("count > 1").select("loan_id")
+    versions = clean_loans(join_lookup(raw, repeated, ["loan_id"]))
     differing = (
         f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
         for name in sorted((*ATTRIBUTES, LABEL))
@@ -53,4 +59,4 @@ def conflicting_loans(cleaned: DataFrame) -> DataFrame:
         differing_columns=f"array_compact({array_of(differing)})",
         label_conflict=f"count_if({LABEL} = 0) > 0 AND count_if({LABEL} = 1) > 0",
     )
-    return cleaned.where("loan_id IS NOT NULL").groupBy("loan_id").agg(*summary).where("n_versions > 1")
+    return versions.groupBy("loan_id").agg(*summary).where("n_versions > 1")

@@ -4,13 +4,14 @@ The features are the numbers, the flags as 1 and 0, and one indicator for each c
 Which columns exist thus depends on the data, so the specification is saved and later data is encoded from it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import array_of, literal, named, sum_of
+from riskloom.functions.sql import array_of, concat_of, is_one_of, literal, named, sum_of
 from riskloom.operators.frames import collect_at_most
 from riskloom.operators.ordered import with_position
 from riskloom.operators.scaling import fit_scaler, standardised
@@ -20,6 +21,8 @@ from riskloom.session import checkpointed
 # Every encoded row holds one value per level, so a vocabulary beyond this size cannot be used densely.
 MAX_DENSE_FEATURES = 100_000
 
+_FEW_INDICATORS = 48
+
 
 def category_values(cleaned: DataFrame, *kept: str) -> DataFrame:
     """One row per row and non-null category: the `kept` columns, `column_name` and `category_level`."""
@@ -28,34 +31,29 @@ def category_values(cleaned: DataFrame, *kept: str) -> DataFrame:
 
 
 def numbered_levels(cleaned: DataFrame, **counted: str) -> DataFrame:
-    """Each category's levels with `level_no` from 0 in code-point order and the name of their indicator.
+    """Each category's levels in code-point order, with their `n_rows` and `level_no` from 0.
 
-    Each keyword adds a column that counts the level's rows for which its condition holds.
+    Every level but the first has an indicator: its `feature_name`, and `indicator_no`, which counts from 1 through
+    all categories. Each keyword adds a column that counts the level's rows for which its condition holds.
     """
     marked = category_values(cleaned, *(f"{condition} AS {name}" for name, condition in counted.items()))
     tallies = named(n_rows="count(*)", **{name: f"count_if({name})" for name in counted})
     levels = checkpointed(marked.groupBy("column_name", "category_level").agg(*tallies))
-    return with_position(levels, ["column_name"], "category_level").select(
-        "column_name",
-        "category_level",
-        *named(level_no="int(position - 1)", feature_name="if(position > 1, column_name || '_' || category_level, NULL)"),
-        "n_rows",
-        *counted,
+    sizes = dict.fromkeys(CATEGORIES, 1) | dict(levels.groupBy("column_name").count().collect())
+    starts = accumulate((size - 1 for size in sizes.values()), initial=0)
+    start = " ".join(f"WHEN '{name}' THEN {before}" for name, before in zip(sizes, starts))
+    numbers = named(
+        level_no="int(position - 1)",
+        indicator_no=f"if(position > 1, level_no + CASE column_name {start} END, NULL)",
+        feature_name="if(position > 1, column_name || '_' || category_level, NULL)",
     )
+    ordered = with_position(levels, ["column_name"], "category_level", largest_group=max(sizes.values()))
+    return ordered.select("column_name", "category_level", *numbers, "n_rows", *counted)
 
 
 def level_report(cleaned: DataFrame) -> DataFrame:
     """The numbered levels with their rows and how many of those defaulted."""
-    return numbered_levels(cleaned, n_defaulted=f"{LABEL} = 1")
-
-
-def indicator_list(cleaned: DataFrame, **counted: str) -> DataFrame:
-    """The numbered levels with `indicator_no`, which counts from 1 through all categories; null for first levels."""
-    levels = checkpointed(numbered_levels(cleaned, **counted))
-    widths = dict(levels.groupBy("column_name").max("level_no").collect())
-    starts = accumulate((widths.get(name, 0) for name in CATEGORIES), initial=0)
-    start = " ".join(f"WHEN '{name}' THEN {before}" for name, before in zip(CATEGORIES, starts))
-    return levels.select(*named(indicator_no=f"nullif(level_no, 0) + CASE column_name {start} END"), "*")
+    return numbered_levels(cleaned, n_defaulted=f"{LABEL} = 1").drop("indicator_no")
 
 
 def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
@@ -66,7 +64,7 @@ def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
     level's count, so no indicator is built here and any number of levels can be fitted.
     """
     scaler = checkpointed(fit_scaler(cleaned.where(is_train), NUMBERS + FLAGS))
-    n_train = scaler.selectExpr("n_values + n_missing").first()[0]
+    [n_train] = scaler.selectExpr("n_values + n_missing").first()
     plain = scaler.select(
         "feature_no",
         "feature_name",
@@ -84,18 +82,19 @@ def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
         mean=f"try_divide(n_train, {n_train}L)",
         deviation="if(mean IN (0, 1), 1D, sqrt(mean * (1 - mean)))",
     )
-    return plain.unionByName(indicator_list(cleaned, n_train=is_train).select(*indicators))
+    return plain.unionByName(numbered_levels(cleaned, n_train=is_train).select(*indicators))
 
 
 def one_hot_encode(cleaned: DataFrame, levels: DataFrame) -> DataFrame:
     """Add `indicators`, 0 or 1 for every numbered level but the first ones, and the `active_names` of the ones."""
-    known = collect_at_most(levels.where("level_no > 0"), MAX_DENSE_FEATURES, "category levels").sort_by("level_no")
-    pieces, names = [], []
+    known = collect_at_most(levels.where("level_no > 0"), MAX_DENSE_FEATURES, "category levels").sort_by("indicator_no")
+    indicators = [_Indicator(each["column_name"], each["category_level"], 0, 1) for each in known.to_pylist()]
+    names = []
     for column in CATEGORIES:
-        own = [level["category_level"] for level in known.to_pylist() if level["column_name"] == column]
-        pieces.append(_indicator_values(column, own, [0] * len(own), [1] * len(own), "int"))
-        names.append(f"if({_place_among(column, own)} > 0, array('{column}_' || {column}), array())")
-    return cleaned.select("*", *named(indicators=f"concat({', '.join(pieces)})", active_names=f"concat({', '.join(names)})"))
+        is_active = is_one_of(column, (each.level for each in indicators if each.column == column))
+        names.append(f"if({is_active}, '{column}_' || {column}, '')")
+    encoded = named(indicators=_dense_array([], indicators, "int"), active_names=f"array_remove({array_of(names)}, '')")
+    return cleaned.select("*", *encoded)
 
 
 @dataclass(frozen=True)
@@ -119,31 +118,50 @@ class FeatureSpec:
 
     def encode(self, cleaned: DataFrame) -> DataFrame:
         """Replace the attributes by scaled `features` and `n_unseen`, the categories whose level is new."""
-        plain = [feature for feature in self.features if feature["source_column"] not in CATEGORIES]
-        pieces = [array_of(standardised(each["source_column"], each["mean"], each["deviation"]) for each in plain)]
+        plain, indicators = [], []
+        for feature in self.features:
+            column, mean, deviation = feature["source_column"], feature["mean"], feature["deviation"]
+            if column in CATEGORIES:
+                off, on = (None if mean is None else (value - mean) / deviation for value in (0, 1))
+                indicators.append(_Indicator(column, feature["category_level"], off, on))
+            else:
+                plain.append(standardised(column, mean, deviation))
         is_unseen = []
         for column in CATEGORIES:
-            own = [feature for feature in self.features if feature["source_column"] == column]
-            levels = [feature["category_level"] for feature in own]
-            off, on = ([_scaled_indicator(value, feature) for feature in own] for value in (0, 1))
-            pieces.append(_indicator_values(column, levels, off, on, "double"))
-            seen = [self.first_levels.get(column), *levels]
-            is_unseen.append(f"int({_place_among(column, seen)} <=> 0)")
-        encoded = named(features=f"concat({', '.join(pieces)})", n_unseen=sum_of(is_unseen))
+            seen = [each.level for each in indicators if each.column == column]
+            seen += [self.first_levels[column]] if column in self.first_levels else []
+            is_unseen.append(f"int({column} IS NOT NULL AND NOT {is_one_of(column, seen)})")
+        encoded = named(features=_dense_array(plain, indicators, "double"), n_unseen=sum_of(is_unseen))
         return cleaned.select("*", *encoded).drop(*ATTRIBUTES)
 
 
-def _scaled_indicator(value: int, feature: Mapping) -> float | None:
-    return None if feature["mean"] is None else (value - feature["mean"]) / feature["deviation"]
+class _Indicator(NamedTuple):
+    """A feature that is `on` where the category `column` has this `level`, and `off` elsewhere."""
 
+    column: str
+    level: str
+    off: float | None
+    on: float | None
 
-def _place_among(column: str, levels: Sequence[str | None]) -> str:
-    return f"int(array_position(cast({literal(levels)} AS array<string>), {column}))"
 
+def _dense_array(leading: Sequence[str], indicators: Sequence[_Indicator], data_type: str) -> str:
+    """An array of the `leading` expressions and then the indicators, which must be grouped by category.
+
+    One comparison each is fastest for few indicators. With many, the row's `on` value is spliced into constant
+    arrays instead, which keeps the generated code at a fixed size.
+    """
 
-def _indicator_values(column: str, levels: Sequence[str], off: Sequence, on: Sequence, data_type: str) -> str:
-    """The array `off` with the element of the row's level taken from `on`; the generated code has a fixed size."""
-    place = _place_among(column, levels)
-    off_values, on_values = (f"cast({literal(values)} AS array<{data_type}>)" for values in (off, on))
-    before, after = f"slice({off_values}, 1, {place} - 1)", f"slice({off_values}, {place} + 1, {len(levels)})"
-    return f"if({place} > 0, concat({before}, slice({on_values}, {place}, 1), {after}), {off_values})"
+    def typed(values: Iterable[str]) -> str:
+        return f"cast({array_of(values)} AS array<{data_type}>)"
+
+    if len(indicators) <= _FEW_INDICATORS:
+        tests = (f"if({name} = {literal(level)}, {literal(on)}, {literal(off)})" for name, level, off, on in indicators)
+        return typed([*leading, *tests])
+    pieces = [typed(leading)]
+    for column, own in groupby(indicators, key=lambda each: each.column):
+        _, levels, *values = zip(*own)
+        off, on = (typed(map(literal, each)) for each in values)
+        place = f"int(array_position({literal(levels)}, {column}))"
+        spliced = f"slice({off}, 1, {place} - 1), slice({on}, {place}, 1), slice({off}, {place} + 1, {len(levels)})"
+        pieces.append(f"if({place} > 0, concat({spliced}), {off})")
+    return concat_of(pieces)

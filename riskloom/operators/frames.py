@@ -25,6 +25,12 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> pa.Table:
     return rows
 
 
+def only_row(frame: DataFrame) -> dict:
+    """The one row of an aggregate over a single group; empty if the group had no rows."""
+    rows = frame.collect()
+    return rows[0].asDict() if rows else {}
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `newest_by`. Tasks reduce their own rows first, so a busy key is harmless."""
     others = [column for column in rows.columns if column not in keys]

@@ -1,23 +1,33 @@
 """Exact running aggregates over groups of any size.
 
-A window sorts each group in one task. Here a heavy group is first cut into ranges of its sort key. Every range
-runs its own window and then adds what the ranges before it carry over. The boundaries come from a sample, which
-decides only how even the ranges are: the result is the same for any boundaries.
+A window sorts each group in one task. Here a heavy group is first cut into slices at sampled values of its sort
+key. Every slice runs its own window and then adds what the slices before it carry over. Rows that equal a cut,
+however many they are, need no order among themselves: they are summed before the shuffle, salted, and take their
+result from the carry alone. The sample decides only how even the slices are, never the result.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import named, quoted
 from riskloom.operators.skew import find_heavy_groups
 from riskloom.schema import SEED
-from riskloom.session import checkpointed
+from riskloom.settings import HEAVY_GROUP_ROWS
 
 _SAMPLES_PER_SLICE = 32
 
+# Slice 2n holds the keys between the n-th cut and the next, and slice 2n - 1 those equal to the n-th.
+_ON_CUT = "_slice % 2 = 1"
+
+_SO_FAR = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 class Measure(NamedTuple):
     """A column to add: `fold` (sum or min) of `value`, up to the current row or over the whole group."""
@@ -29,12 +39,12 @@ class Measure(NamedTuple):
 
 
 def running_sum(name: str, value: str) -> Measure:
-    """The sum of `value` up to and including each row."""
+    """The sum of `value` up to and including each row and its ties."""
     return Measure(name, "sum", value)
 
 
 def running_min(name: str, value: str) -> Measure:
-    """The least `value` up to and including each row."""
+    """The least `value` up to and including each row and its ties."""
     return Measure(name, "min", value)
 
 
@@ -49,40 +59,42 @@ def accumulate(
     key: str,
     measures: Sequence[Measure],
     descending: bool = False,
-    merge_ties: bool = False,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add `measures` to the rows of each group `by`, taken in the order of the non-null expression `key`.
 
-    `key` must be unique within a group, unless `merge_ties` is set. Then `key` and the measured values must be
-    columns, and rows of equal key are first summed into one. `rows` is read several times, so it should be a
-    scan or a checkpoint.
+    `rows` is read several times, so it should be a scan or a checkpoint. A caller that knows the size of the
+    `largest_group` may spare it one of those passes.
     """
-    by, steps = list(by), rows
-    if merge_ties:
-        steps = rows.groupBy(*by, key).agg(*named(**{each.value: f"sum({each.value})" for each in measures}))
-    direction = "DESC" if descending else "ASC"
-    cuts = _range_boundaries(rows, by, key)
+    by, direction = list(by), "DESC" if descending else "ASC"
+    order = f"{key} {direction}"
+    is_light = largest_group is not None and largest_group <= HEAVY_GROUP_ROWS.of(rows.sparkSession)
+    cuts = None if is_light else _sampled_cuts(rows, by, key)
     if cuts is None:
-        return steps.select("*", *named(**{each.name: _over(each, by, f"{key} {direction}") for each in measures}))
-
-    longest = cuts.selectExpr("max(size(_cuts))").first()[0] or 0
-
-    def sliced(frame: DataFrame, how: str) -> DataFrame:
-        return count_cuts_reached(frame.join(F.broadcast(cuts), by, how), "_cuts", key, longest, "_slice")
+        return accumulate_light(rows, by, order, measures)
 
-    within = {each.name: _over(each, [*by, "_slice"], f"{key} {direction}") for each in measures}
-    carried = _carried_over(sliced(rows, "inner"), by, measures, direction)
+    piece = [*by, "_slice", "_salt"]
+    within = {each.name: _over(each, f"if({_ON_CUT}, NULL, {each.value})", piece, order) for each in measures}
+    carried = _carried_over(_with_slice(rows, cuts, by, key, "inner"), by, measures, direction)
     return (
-        sliced(steps, "left")
-        .select(*steps.columns, "_slice", *named(**within))
+        _with_slice(rows, cuts, by, key, "left")
+        .selectExpr("*", f"if({_ON_CUT}, spark_partition_id(), 0) AS _salt")
+        .select("*", *named(**within))
         .join(F.broadcast(carried), [*by, "_slice"], "left")
-        .select(*steps.columns, *named(**{each.name: _with_carry(each) for each in measures}))
+        .select(*rows.columns, *named(**{each.name: _with_carry(each) for each in measures}))
     )
 
 
-def with_position(rows: DataFrame, by: Sequence[str], key: str, name: str = "position") -> DataFrame:
+def accumulate_light(rows: DataFrame, by: Sequence[str], order: str, measures: Sequence[Measure]) -> DataFrame:
+    """Add `measures` by a plain window in the given `order`, for groups whose size is known to be bounded."""
+    return rows.select("*", *named(**{each.name: _over(each, each.value, by, order) for each in measures}))
+
+
+def with_position(
+    rows: DataFrame, by: Sequence[str], key: str, name: str = "position", largest_group: int | None = None
+) -> DataFrame:
     """Number the rows of each group from 1 in the order of the unique expression `key`."""
-    return accumulate(rows, by, key, [running_sum(name, "1")])
+    return accumulate(rows, by, key, [running_sum(name, "1")], largest_group=largest_group)
 
 
 def count_cuts_reached(rows: DataFrame, cuts: str, value: str, longest: int, name: str) -> DataFrame:
@@ -97,38 +109,43 @@ def count_cuts_reached(rows: DataFrame, cuts: str, value: str, longest: int, nam
     return rows
 
 
-def _range_boundaries(rows: DataFrame, by: list[str], key: str) -> DataFrame | None:
+def _sampled_cuts(rows: DataFrame, by: list[str], key: str) -> pa.Table | None:
     """The heavy groups with their `_cuts`. Sample and result are bounded by the number of shuffle partitions."""
     heavy = find_heavy_groups(rows, by)
     if heavy is None:
         return None
-    sample = rows.select(*by, *named(_key=key)).sample(min(1.0, _SAMPLES_PER_SLICE / heavy.slice_rows), SEED)
-    evenly_spaced = f"filter(sort_array(collect_list(_key)), (value, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)"
-    cuts = sample.join(F.broadcast(heavy.groups), by).groupBy(*by).agg(*named(_cuts=f"array_distinct({evenly_spaced})"))
-    # Every reader must see the same boundaries, also after a task has been repeated.
-    return checkpointed(cuts)
+    spacing = min(_SAMPLES_PER_SLICE, heavy.slice_rows)
+    sample = rows.select(*by, *named(_key=key)).sample(spacing / heavy.slice_rows, SEED)
+    evenly_spaced = f"array_distinct(filter(sort_array(collect_list(_key)), (value, i) -> (i + 1) % {spacing} = 0))"
+    return sample.join(F.broadcast(heavy.groups), by).groupBy(*by).agg(*named(_cuts=evenly_spaced)).toArrow()
 
 
-def _over(measure: Measure, by: Sequence[str], order: str, until: str = "CURRENT ROW") -> str:
-    end = "UNBOUNDED FOLLOWING" if measure.whole_group else until
-    return (
-        f"{measure.fold}({measure.value}) OVER (PARTITION BY {', '.join(map(quoted, by))} ORDER BY {order} "
-        f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
-    )
+def _with_slice(rows: DataFrame, cuts: pa.Table, by: list[str], key: str, how: str) -> DataFrame:
+    longest = pc.max(pc.list_value_length(cuts["_cuts"])).as_py() or 0
+    with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), by, how)
+    placed = count_cuts_reached(with_cuts, "_cuts", key, longest, "_reached")
+    return placed.select(*rows.columns, *named(_slice=f"2 * _reached - int({key} <=> get(_cuts, _reached - 1))"))
+
+
+def _over(measure: Measure, value: str, by: Sequence[str], order: str, frame: str = _SO_FAR) -> str:
+    window = f"PARTITION BY {', '.join(map(quoted, by))} ORDER BY {order} {_ALL if measure.whole_group else frame}"
+    return f"{measure.fold}({value}) OVER ({window})"
 
 
 def _carried_over(sliced: DataFrame, by: list[str], measures: Sequence[Measure], direction: str) -> DataFrame:
-    """One row per slice of a heavy group, with each measure over the slices before it (or over all of them)."""
-    totals = sliced.groupBy(*by, "_slice").agg(*named(**{each.name: f"{each.fold}({each.value})" for each in measures}))
-    carried = {
-        f"_carry_{each.name}": _over(each._replace(value=each.name), by, f"_slice {direction}", "1 PRECEDING")
-        for each in measures
-    }
-    return totals.select(*by, "_slice", *named(**carried))
+    """One row per slice of a heavy group, with the part of each measure that the slice's own window leaves out."""
+
+    def carry(measure: Measure) -> str:
+        including, before = (_over(measure, measure.name, by, f"_slice {direction}", end) for end in (_SO_FAR, _BEFORE))
+        return f"if({_ON_CUT}, {including}, {before})"
+
+    totals = named(**{each.name: f"{each.fold}({each.value})" for each in measures})
+    carries = named(**{f"_carry_{each.name}": carry(each) for each in measures})
+    return sliced.groupBy(*by, "_slice").agg(*totals).select(*by, "_slice", *carries)
 
 
 def _with_carry(measure: Measure) -> str:
     own, carry = measure.name, f"_carry_{measure.name}"
     if measure.whole_group:
         return f"coalesce({carry}, {own})"
-    return f"least({own}, {carry})" if measure.fold == "min" else f"{own} + coalesce({carry}, 0)"
+    return f"least({own}, {carry})" if measure.fold == "min" else f"coalesce({own} + {carry}, {own}, {carry})"

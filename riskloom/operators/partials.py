@@ -1,9 +1,10 @@
 """Aggregates whose state is one fixed-size array, such as a covariance matrix or a gradient.
 
 As SQL these would take hundreds of aggregate expressions. Instead each task summarises its Arrow batches with
-numpy, and Spark merges the summaries level by level until a handful are left to collect.
+numpy, and Spark merges the summaries level by level until few enough are left to collect.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
@@ -13,7 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
+# One merge takes at most this many summaries, and fewer if they would exceed this many bytes.
 FAN_IN = 64
+_MERGE_BYTES = 128 << 20
+
 _SUMMARY = StructType().add("summary", BinaryType())
 
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -51,13 +55,17 @@ class ArrayAggregator:
                 yield pa.record_batch({"summary": [reduce(merge, summaries, first).astype(data_type).tobytes()]})
 
         def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A worker collects garbage after every task, and walking its modules takes longer than a short pass.
+            if not gc.get_freeze_count():
+                gc.freeze()
             return folded(summarise(batch) for batch in batches if batch.num_rows)
 
         def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return folded(decoded(cell.as_py() for batch in batches for cell in batch["summary"]))
 
+        fan_in = min(FAN_IN, max(2, _MERGE_BYTES // zero.nbytes))
         summaries, count = self._frame.mapInArrow(summarise_task, _SUMMARY), self._partitions
-        while count > FAN_IN:
-            count = math.ceil(count / FAN_IN)
+        while count > fan_in:
+            count = math.ceil(count / fan_in)
             summaries = summaries.repartition(count).mapInArrow(merge_task, _SUMMARY)
         return reduce(merge, decoded(row.summary for row in summaries.collect()), zero)

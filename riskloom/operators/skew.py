@@ -5,14 +5,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DatetimeType, NumericType
 
 from riskloom.functions.sql import named, quoted, sum_of
 from riskloom.session import checkpointed
+from riskloom.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS, SHUFFLE_PARTITIONS
 
-MIN_SLICE_ROWS = 50_000
-SLICES_PER_PARTITION = 4
-BROADCAST_BYTES = 32 << 20
+_SLICES_PER_PARTITION = 4
+_LEAST_SLICE_BUDGET = 1024
+_LEAST_SLICES_PER_GROUP = 16
 
 
 class HeavyGroups(NamedTuple):
@@ -23,30 +24,28 @@ class HeavyGroups(NamedTuple):
 
 
 def find_heavy_groups(rows: DataFrame, by: Sequence[str]) -> HeavyGroups | None:
-    """The groups that exceed a fair share of one shuffle partition, or None if no group does.
+    """The groups that are too large for one task, or None if there are none.
 
-    Only a few groups per shuffle partition can exceed that share, whatever the size of the data, so the result
-    is always small enough to broadcast. A group outside the largest few is no larger than their mean.
+    Together they are given a few slices per shuffle partition, so the result is small enough to broadcast
+    whatever the size of the data. A group that is not among the largest few cannot exceed one such slice.
     """
     spark = rows.sparkSession
-    most = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*by).agg(*named(_rows="count(*)")).where(f"_rows > {MIN_SLICE_ROWS}")
-    largest = sizes.orderBy("_rows", ascending=False).limit(most).toArrow()
+    heavy_rows = HEAVY_GROUP_ROWS.of(spark)
+    budget = max(_LEAST_SLICE_BUDGET, _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
+    counted = rows.groupBy(*by).agg(*named(_rows="count(*)")).where(f"_rows > {heavy_rows}")
+    largest = counted.orderBy(F.desc("_rows")).limit(budget).toArrow()
     if largest.num_rows == 0:
         return None
-    slice_rows = max(MIN_SLICE_ROWS, sum(largest["_rows"].to_pylist()) // most)
-    groups = spark.createDataFrame(largest).where(f"_rows > {slice_rows}")
-    return HeavyGroups(groups.select(*by, *named(_slices=f"ceil(_rows / {slice_rows})")), slice_rows)
+    slice_rows = max(1, heavy_rows // _LEAST_SLICES_PER_GROUP, sum(largest["_rows"].to_pylist()) // budget)
+    groups = spark.createDataFrame(largest).select(*by, *named(_slices=f"ceil(_rows / {slice_rows})"))
+    return HeavyGroups(groups, slice_rows)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the measured size of `frame` is within `BROADCAST_BYTES`."""
-    widths = [str(16 + 8 * len(frame.columns))] + [
-        f"coalesce(octet_length(string({quoted(field.name)})), 0L)"
-        for field in frame.schema
-        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
-    ]
-    return (frame.selectExpr(f"sum({sum_of(widths)})").first()[0] or 0) <= BROADCAST_BYTES
+    """Whether the measured size of `frame` is within the session's `BROADCAST_BYTES`."""
+    row_bytes = sum_of(["16L", *(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)])
+    [(total,)] = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return total <= BROADCAST_BYTES.of(frame.sparkSession)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -70,3 +69,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     dealt = salted(rows, f"pmod(xxhash64({content}, spark_partition_id()), coalesce(_slices, 1))")
     copied = salted(lookup, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(column: str, data_type: DataType) -> str:
+    if isinstance(data_type, NumericType | BooleanType | DatetimeType):
+        return "8L"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return f"(24L + 8L * coalesce(array_size({column}), 0))"
+    return f"(16L + coalesce(octet_length(string({column})), 0))"

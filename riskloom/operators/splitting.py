@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import is_one_of, literal, named, quoted
+from riskloom.operators.ordered import with_position
 from riskloom.schema import LABEL, SEED
 
 _BUCKET_BITS = 14
@@ -66,9 +67,9 @@ def _part_number(rows: DataFrame, keys: Sequence[str], seed: int, cut_ranks: Cut
     if not cuts:
         return "0"
 
-    ranked = lots.where(is_one_of("bucket", {bucket for _, bucket, _ in cuts})).selectExpr(
-        "*", f"row_number() OVER (PARTITION BY {LABEL}, bucket ORDER BY lot) AS place"
-    )
+    near_cuts = lots.where(is_one_of("bucket", {bucket for _, bucket, _ in cuts}))
+    fullest = max(size for buckets in histogram.values() for _, size in buckets)
+    ranked = with_position(near_cuts, [LABEL, "bucket"], "lot", "place", largest_group=fullest)
     found = ranked.where(is_one_of("place", {place for _, _, place in cuts})).collect()
     lot_type = dict(lots.dtypes)["lot"]
     last_before = {

@@ -4,32 +4,28 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.numeric import finite, ratio
 from riskloom.functions.sql import INFINITY, array_of, literal, named
-from riskloom.functions.text import clean_text
+from riskloom.functions.text import is_blank, yes_no
 from riskloom.operators.frames import small_frame
 from riskloom.schema import CATEGORIES, FLAGS, HAS_LABEL, LABEL, NUMBERS
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# The condition under which a row fails, by check and column. `clean_<column>` is the cleaned text of a column.
+# The condition under which a row fails, by check and column.
 _FAILURES = {
     **{("missing", name): f"{name} IS NULL" for name in ("loan_id", LABEL)},
     **{("missing", name): f"{name} IS NULL OR isnan({name})" for name in NUMBERS},
-    **{("missing", name): f"coalesce(clean_{name}, '') = ''" for name in FLAGS + CATEGORIES},
+    **{("missing", name): is_blank(name) for name in FLAGS + CATEGORIES},
     **{("infinite", name): f"abs({name}) = {INFINITY}" for name in NUMBERS},
-    **{("unmapped", name): f"clean_{name} NOT IN ('', 'yes', 'no')" for name in FLAGS},
+    **{("unmapped", name): f"{yes_no(name)} IS NULL AND NOT {is_blank(name)}" for name in FLAGS},
     ("not_binary", LABEL): f"NOT {HAS_LABEL}",
 }
 
 
 def check_loans(raw: DataFrame) -> DataFrame:
     """The unchanged rows with their `failed_checks` and a `status`, 'passed' or 'quarantined'."""
-    texts = {f"clean_{name}": clean_text(name) for name in FLAGS + CATEGORIES}
     outcomes = array_of(f"if({fails}, '{check}:{column}', '')" for (check, column), fails in _FAILURES.items())
-    return (
-        raw.select("*", *named(**texts))
-        .selectExpr(*raw.columns, f"array_remove({outcomes}, '') AS failed_checks")
-        .selectExpr("*", "if(size(failed_checks) = 0, 'passed', 'quarantined') AS status")
-    )
+    status = "if(size(failed_checks) = 0, 'passed', 'quarantined')"
+    return raw.select("*", *named(failed_checks=f"array_remove({outcomes}, '')", status=status))
 
 
 def check_summary(checked: DataFrame) -> DataFrame:

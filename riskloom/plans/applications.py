@@ -26,6 +26,11 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def clean_messages(messages: DataFrame) -> DataFrame:
+    """Each message once, with cleaned values."""
+    return distinct_messages(clean_values(messages))
+
+
 def latest_messages(messages: DataFrame) -> DataFrame:
     """The cleaned newest message of each loan."""
     return clean_values(latest_per_key(messages.where("loan_id IS NOT NULL"), ["loan_id"], MESSAGE_ORDER))

@@ -10,12 +10,12 @@ from riskloom.operators.examples import Examples
 from riskloom.operators.splitting import stratified_split
 from riskloom.schema import HAS_LABEL, LABEL
 from riskloom.session import checkpointed
-from riskloom.sources.dataset_csv import accepted_rows, parse_lines, rejected_lines
+from riskloom.sources.dataset_csv import LINE_KEY, accepted_rows, parse_lines, rejected_lines
+from riskloom.sources.processed_csv import read_exports, write_exports
 from riskloom.sources.stored import StoredTable
+from riskloom.sources.tables import read_table
 from riskloom.sources.text_lines import read_lines
 
-LINE_KEY = ("file_name", "line_no")
-
 
 def load_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Parse raw lines once into `parsed_lines`, a folder per verdict, and quarantine the rejected ones."""
@@ -46,8 +46,8 @@ class PreparedSets:
         divided = stratified_split(loans.where(HAS_LABEL), LINE_KEY)
         spec = FeatureSpec.from_table(self._specification.replace(fit_specification(divided, "split = 'train'")))
         prepared = spec.encode(divided).select(*LINE_KEY, "loan_id", LABEL, "split", "features")
-        noted = {"feature_names": spec.names, "specification_version": self._specification.version(), **(properties or {})}
-        return self.table.replace(prepared, partition_by=["split"], properties=noted)
+        noted = {"feature_names": spec.names, "specification_version": self._specification.version()}
+        return self.table.replace(prepared, partition_by=["split"], properties=noted | dict(properties or {}))
 
     def specification(self) -> DataFrame:
         """The specification of the current sets, even if a later run stopped after saving its own."""
@@ -57,7 +57,28 @@ class PreparedSets:
         """The current sets as input for training."""
         return Examples.of(self.table.read(), LINE_KEY, self.table.properties()["feature_names"])
 
+    def export_csv(self) -> None:
+        """Write the current sets to `processed` as the four keyless CSV exports."""
+        names = self.table.properties()["feature_names"]
+        write_exports(self.table.read(), names, LINE_KEY, f"{self.output_dir}/processed")
+
 
 def preprocess(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Prepare a CSV file, a folder of CSV files or a Parquet table of their lines, and return the stored rows."""
     return PreparedSets(spark, output_dir).build(read_lines(spark, input_path))
+
+
+def load_prepared(spark: SparkSession, path: str) -> tuple[Examples, DataFrame | None]:
+    """The output of `preprocess` with its specification, or else the four CSV exports at `path`, which have none."""
+    prepared = PreparedSets(spark, path)
+    if prepared.table.version():
+        return prepared.examples(), prepared.specification()
+    pairs, names = read_exports(spark, path)
+    # Training may move rows to another split, so the key keeps its own copy of the one they came from.
+    keyed = pairs.where(HAS_LABEL).selectExpr("*", "split AS export")
+    return Examples.of(keyed, ["export", "row_position"], names), None
+
+
+def read_examples(spark: SparkSession, data_dir: str) -> Examples:
+    """The labelled train and test rows of the tables `feature_rows` and `label_rows` in `data_dir`."""
+    return Examples.from_tables(read_table(spark, data_dir, "feature_rows"), read_table(spark, data_dir, "label_rows"))

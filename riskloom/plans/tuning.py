@@ -1,4 +1,4 @@
-"""Parameter searches and cross-validation. Every trial is logged as a run."""
+"""Parameter searches, cross-validation and learning curves. Every trial is logged as a run."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.evaluation.reports import ROW_LOG_LOSS
-from riskloom.evaluation.roc import metrics_at, optimal_threshold_metrics, roc_auc
+from riskloom.evaluation.roc import optimal_threshold_metrics, roc_auc
 from riskloom.functions.numeric import log_loss_of_margin, sigmoid
 from riskloom.functions.sql import literal, named
 from riskloom.models.boosting import GradientBoosting
 from riskloom.models.forest import RandomForest
+from riskloom.models.linear import log_odds
 from riskloom.models.logistic import LogisticRegression, fit_together
 from riskloom.models.persistence import save_model
 from riskloom.operators.examples import Examples
@@ -29,18 +30,21 @@ POSITIVE_WEIGHTS = (1, 7)
 
 TREE_CANDIDATES = (
     RandomForest(),
-    RandomForest(depth=6, feature_share=0.5),
+    RandomForest(trees=20, depth=6, feature_share=0.5),
     GradientBoosting(),
     GradientBoosting(depth=2, learning_rate=0.2),
-    GradientBoosting(depth=3, learning_rate=0.05, row_share=0.8, feature_share=0.8),
+    GradientBoosting(rounds=60, depth=3, learning_rate=0.3, row_share=0.8, feature_share=0.8),
 )
 SIZE_SHARES = (0.25, 0.5, 1.0)
 
-_PENALTY_COLUMNS = "c_exponent int, positive_weight int, weight_norm double, roc_auc double, log_loss double, is_best boolean"
+_PENALTY_COLUMNS = (
+    "c_exponent int, positive_weight int, weight_norm double, roc_auc double, log_loss double, is_best boolean"
+)
 _TRIAL_COLUMNS = (
     "trial_no int, model_kind string, trees int, depth int, learning_rate double, row_share double, "
     "feature_share double, validation_roc_auc double, threshold double, is_best boolean, test_roc_auc double"
 )
+_CURVE_COLUMNS = "round_no int, train_loss double, balanced_train_loss double, test_loss double, test_roc_auc double"
 
 
 def search_penalty(examples: Examples, store: RunStore) -> DataFrame:
@@ -56,10 +60,10 @@ def search_penalty(examples: Examples, store: RunStore) -> DataFrame:
     runs = [Run("logit", "logit_penalty_search") for _ in settings]
     fits = fit_together(examples.rows("train"), examples.feature_names, settings)
 
-    margins = _per_trial(examples.rows("test"), [F.array(fit.model.margin()) for fit in fits], "margin")
-    scores = margins.withColumn("score", F.expr(sigmoid("margin")))
-    areas = dict(roc_auc(scores, ["trial"]).select("trial", "roc_auc").collect())
-    losses = dict(margins.groupBy("trial").agg(F.expr(f"avg({log_loss_of_margin('margin', LABEL)})")).collect())
+    trials = f"posexplode({literal(fit.model.coefficients for fit in fits)}) AS (trial, coefficients)"
+    scored = named(margin=log_odds("coefficients", examples.width), score=sigmoid("margin"))
+    scores = checkpointed(examples.rows("test").selectExpr(LABEL, "features", trials).select(LABEL, "trial", *scored))
+    areas, losses = _areas(scores, "trial"), _means(scores, "trial", log_loss_of_margin("margin", LABEL))
     best = max(range(len(grid)), key=areas.get)
     for trial, (run, setting, fit) in enumerate(zip(runs, settings, fits)):
         store.log(run, asdict(setting) | fit.details, {"roc_auc": areas[trial], "log_loss": losses[trial]})
@@ -75,18 +79,21 @@ def cross_validate(
     The folds' models share their passes over the rows. There are no rows unless every fold gets both labels.
     """
     examples = examples.complete()
-    rows = examples.rows("train")
+    rows, kept = examples.rows("train"), (*examples.keys, LABEL)
     if min(examples.label_counts("train")[label] for label in (0, 1)) < folds:
-        return rows.limit(0).select(*examples.keys, LABEL, *named(fold_no="0", score="0D", fold_roc_auc="0D"))
+        return rows.limit(0).select(*kept, *named(fold_no="0", score="0D", fold_roc_auc="0D"))
     run, numbers = Run("logit", "logit_cross_validation"), range(1, folds + 1)
     rows = stratified_folds(rows, examples.keys, folds)
     fits = fit_together(rows, examples.feature_names, [replace(setting, held_out_fold=fold) for fold in numbers])
-    score = F.coalesce(*(F.when(F.col("fold_no") == fold, fit.model.score()) for fold, fit in zip(numbers, fits)))
-    scores = store.artifact(run.run_id, "scores").replace(rows.select(*examples.keys, LABEL, "fold_no", score.alias("score")))
-    areas = [area for _, area in sorted(roc_auc(scores, ["fold_no"]).select("fold_no", "roc_auc").collect())]
-    metrics = {f"fold_{fold}_roc_auc": area for fold, area in zip(numbers, areas)}
-    store.log(run, asdict(setting) | {"folds": folds}, metrics | {"mean_roc_auc": fmean(areas)})
-    return scores.select("*", *named(fold_roc_auc=f"element_at({literal(areas)}, fold_no)"))
+
+    own_model = f"element_at({literal(fit.model.coefficients for fit in fits)}, fold_no) AS coefficients"
+    score = f"{sigmoid(log_odds('coefficients', examples.width))} AS score"
+    scored = rows.selectExpr("*", own_model).selectExpr(*kept, "fold_no", score)
+    scores = store.artifact(run.run_id, "scores").replace(scored)
+    areas = _areas(scores, "fold_no")
+    metrics = {f"fold_{fold}_roc_auc": areas[fold] for fold in numbers}
+    store.log(run, asdict(setting) | {"folds": folds}, metrics | {"mean_roc_auc": fmean(areas.values())})
+    return scores.select("*", *named(fold_roc_auc=f"element_at({literal(metrics.values())}, fold_no)"))
 
 
 def search_trees(
@@ -99,49 +106,56 @@ def search_trees(
     examples = examples.with_validation_split()
     if not examples.has_both_labels("train", "validation", "test"):
         return small_frame(store.spark, [], _TRIAL_COLUMNS)
-    models = [fit.model for fit in concurrently(store.spark, lambda candidate: candidate.fit(examples), candidates)]
-    sizes = [sorted({max(1, int(share * model.size)) for share in SIZE_SHARES}) for model in models]
-    trials = [(candidate, model.first_trees(n)) for candidate, model, own in zip(candidates, models, sizes) for n in own]
+    trials, staged = [], []
+    for candidate, fit in zip(candidates, concurrently(store.spark, lambda each: each.fit(examples), candidates)):
+        sizes = sorted({max(1, int(share * fit.model.size)) for share in SIZE_SHARES})
+        trials += [(candidate, fit.model.first_trees(size)) for size in sizes]
+        staged.append(fit.model.staged_scores(sizes))
 
-    staged = [model.staged_scores(own) for model, own in zip(models, sizes)]
-    rated = optimal_threshold_metrics(_per_trial(examples.rows("validation"), staged, "score"), ["trial"])
-    ratings = sorted(rated.collect())
+    ratings = sorted(optimal_threshold_metrics(_trial_scores(examples.rows("validation"), staged), ["trial"]).collect())
     best = max(ratings, key=lambda rating: rating.roc_auc)
-    winner = trials[best.trial][1]
-    tested = metrics_at(checkpointed(examples.rows("test").select("split", LABEL, winner.score().alias("score"))), best.threshold, ["split"]).first()
+    _, winner = trials[best.trial]
     save_model(store.spark, f"{store.path}/best_model", winner, best.threshold)
+    [test_roc_auc] = _areas(_trial_scores(examples.rows("test"), [F.array(winner.score())]), "trial").values()
 
     rows = []
-    for (candidate, model), rating in zip(trials, ratings):
-        run = Run(model.kind, f"{model.kind}_trial_{rating.trial + 1}")
+    for trial_no, ((candidate, model), rating) in enumerate(zip(trials, ratings), start=1):
+        run = Run(model.kind, f"{model.kind}_trial_{trial_no}")
         params = {"learning_rate": None, "row_share": 1.0, **asdict(candidate), "trees": model.size}
         metrics = {
             "validation_roc_auc": rating.roc_auc,
             "threshold": rating.threshold,
-            "test_roc_auc": tested.roc_auc if rating is best else None,
+            "test_roc_auc": test_roc_auc if rating is best else None,
         }
         store.log(run, params, metrics)
-        rows.append({"trial_no": rating.trial + 1, "model_kind": model.kind, "is_best": rating is best, **params, **metrics})
+        rows.append({"trial_no": trial_no, "model_kind": model.kind, "is_best": rating is best, **params, **metrics})
         if rating is best:
             store.chosen_model().replace({"model_name": run.model_name, "run_id": run.run_id, **rows[-1]})
     return small_frame(store.spark, rows, _TRIAL_COLUMNS)
 
 
 def learning_curve(examples: Examples, store: RunStore, estimator: GradientBoosting = GradientBoosting()) -> DataFrame:
-    """Per boosting round the train losses, and the test loss and AUC, of the model made of the rounds up to it."""
-    columns = "round_no int, train_loss double, balanced_train_loss double, test_loss double, test_roc_auc double"
+    """After each boosted tree the train losses, and the test loss and AUC, of the model made of the trees so far."""
     if not examples.has_both_labels("train", "test"):
-        return small_frame(store.spark, [], columns)
+        return small_frame(store.spark, [], _CURVE_COLUMNS)
     run, fit = Run("boost", "boost_learning_curve"), estimator.fit(examples)
-    scores = _per_trial(examples.rows("test"), [fit.model.staged_scores(range(1, fit.model.size + 1))], "score")
-    areas = dict(roc_auc(scores, ["trial"]).select("trial", "roc_auc").collect())
-    tested = dict(scores.groupBy("trial").agg(F.expr(f"avg({ROW_LOG_LOSS})")).collect())
-    losses = [loss._replace(watched_loss=tested[loss.round_no - 1]) for loss in fit.losses[: fit.model.size]]
-    store.log(run, asdict(estimator), {"roc_auc": areas[fit.model.size - 1]}, losses)
-    return small_frame(store.spark, [(*loss, areas[loss.round_no - 1]) for loss in losses], columns)
-
-
-def _per_trial(rows: DataFrame, arrays: Sequence[Column], name: str) -> DataFrame:
-    """Compute `arrays` once, and give one labelled row per element, numbered across all of them by `trial`."""
-    computed = checkpointed(rows.select(LABEL, F.concat(*arrays).alias("results")))
-    return computed.selectExpr(LABEL, f"posexplode(results) AS (trial, {name})")
+    size = fit.model.size
+    scores = _trial_scores(examples.rows("test"), [fit.model.staged_scores(range(1, size + 1))])
+    areas, tested = _areas(scores, "trial"), _means(scores, "trial", ROW_LOG_LOSS)
+    losses = [fit.losses[trial]._replace(watched_loss=tested[trial]) for trial in range(size)]
+    store.log(run, asdict(estimator), {"roc_auc": areas[size - 1]}, losses)
+    return small_frame(store.spark, [(*loss, areas[trial]) for trial, loss in enumerate(losses)], _CURVE_COLUMNS)
+
+
+def _trial_scores(rows: DataFrame, arrays: Sequence[Column]) -> DataFrame:
+    """Compute the score `arrays` once, and give one labelled row per element, numbered across them by `trial`."""
+    computed = checkpointed(rows.select(LABEL, F.concat(*arrays).alias("scores")))
+    return computed.selectExpr(LABEL, "posexplode(scores) AS (trial, score)")
+
+
+def _areas(scores: DataFrame, by: str) -> dict[int, float]:
+    return dict(roc_auc(scores, [by]).select(by, "roc_auc").collect())
+
+
+def _means(scores: DataFrame, by: str, value: str) -> dict[int, float]:
+    return dict(scores.groupBy(by).agg(*named(mean=f"avg({value})")).collect())

@@ -3,3 +3,20 @@
 Each is a function `(spark, data_dir)` that returns a DataFrame. Jobs that store something also take an
 `output_dir`; without one they write to a new folder under `spark.checkpoint.dir`.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from riskloom.queries import applications, datasets, evaluation, features, scoring, streams, tracking, training
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules in this package, by name."""
+    return {
+        name: function
+        for module in (datasets, applications, features, training, scoring, evaluation, tracking, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

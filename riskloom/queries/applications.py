@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import cleaning, encoding, splitting, validation
-from riskloom.plans.applications import distinct_messages, merge_updates
+from riskloom.operators import banding, cleaning, encoding, splitting, validation
+from riskloom.plans.applications import clean_messages, merge_updates
 from riskloom.schema import HAS_LABEL, LABEL
 from riskloom.session import checkpointed, output_folder
 from riskloom.sources.stored import output_table
@@ -24,7 +24,7 @@ def validate_applications(spark: SparkSession, data_dir: str, output_dir: str |
 
 def conflicting_loan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the loans that remain in several versions after cleaning, and the columns that differ."""
-    return cleaning.conflicting_loans(_clean_loans(spark, data_dir))
+    return cleaning.conflicting_loans(read_table(spark, data_dir, "loan_applications"))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,17 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.number_profile(read_table(spark, data_dir, "loan_applications"))
 
 
+def attribute_information_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the default rate varies over each attribute's bands, and how much the attribute tells on its own."""
+    return banding.weights_of_evidence(_clean_loans(spark, data_dir))
+
+
+def application_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure month by month how far new applications have moved from the loans that models were trained on."""
+    messages = clean_messages(read_table(spark, data_dir, "incoming_applications"))
+    return banding.monthly_drift(_clean_loans(spark, data_dir), messages)
+
+
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each category's sorted levels with their indicator, their loans and their defaults."""
     return encoding.level_report(_clean_loans(spark, data_dir))
@@ -40,7 +51,7 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the categories by indicators without each first level, and save the indicators' order."""
     loans = checkpointed(_clean_loans(spark, data_dir))
-    names = output_table(spark, output_dir, "indicators").replace(encoding.indicator_list(loans))
+    names = output_table(spark, output_dir, "indicators").replace(encoding.numbered_levels(loans))
     return encoding.one_hot_encode(loans, names).select("row_no", "loan_id", "indicators", "active_names")
 
 
@@ -59,7 +70,7 @@ def fit_feature_spec(spark: SparkSession, data_dir: str, output_dir: str | None
 def transform_incoming_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode and scale new applications with the specification saved from the known loans."""
     spec = encoding.FeatureSpec.from_table(_saved_specification(spark, data_dir, output_dir))
-    messages = cleaning.clean_values(distinct_messages(read_table(spark, data_dir, "incoming_applications")))
+    messages = clean_messages(read_table(spark, data_dir, "incoming_applications"))
     return spec.encode(messages).select("message_id", "loan_id", "features", "n_unseen")
 
 

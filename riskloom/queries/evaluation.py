@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.evaluation import approximate, cohorts, reports, roc
+from riskloom.evaluation import approximate, cohorts, ranking, reports, roc
 from riskloom.session import checkpointed, output_folder
 from riskloom.sources.stored import KeyedTable, output_table
 from riskloom.sources.tables import read_table
@@ -73,6 +73,21 @@ def compare_with_baseline_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.compare_with_baseline(_scores(spark, data_dir))
 
 
+def roc_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each run's AUC a confidence interval, to tell a real lead from luck, and add its average precision."""
+    return ranking.auc_intervals(_scores(spark, data_dir))
+
+
+def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each run how many defaults, and how many good loans, declining its riskiest tenths would catch."""
+    return ranking.gains_table(_scores(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each run's scores with the default rates observed at them, before they are used as probabilities."""
+    return ranking.calibration_table(_scores(spark, data_dir))
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each run's AUC to within 0.002, with certain bounds and without sorting the scores."""
     return approximate.estimate_roc_auc(_scores(spark, data_dir))

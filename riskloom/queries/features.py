@@ -3,21 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import oversampling, scaling
-from riskloom.operators.examples import Examples, feature_columns, pack_features, shape_report
+from riskloom.operators.examples import feature_columns, pack_features, shape_report
 from riskloom.operators.moments import covariance_table
 from riskloom.operators.weights import with_sample_weights
-from riskloom.schema import HAS_LABEL, LABEL
+from riskloom.plans.preprocessing import read_examples
+from riskloom.schema import HAS_LABEL
 from riskloom.session import checkpointed, output_folder
 from riskloom.sources.processed_csv import read_exports, write_exports
 from riskloom.sources.stored import output_table
 from riskloom.sources.tables import read_table
 
 
-def read_examples(spark: SparkSession, data_dir: str) -> Examples:
-    """The labelled train and test rows of `data_dir`."""
-    return Examples.from_tables(read_table(spark, data_dir, "feature_rows"), read_table(spark, data_dir, "label_rows"))
-
-
 def prepared_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair features with labels and report rows, labels, gaps and the feature count of each split."""
     return shape_report(read_table(spark, data_dir, "feature_rows"), read_table(spark, data_dir, "label_rows"))

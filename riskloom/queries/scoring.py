@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.evaluation.importance import loss_increases, permuted_test_rows
 from riskloom.models.catalogue import linear_scores, tree_scores
 from riskloom.models.persistence import load_model
-from riskloom.operators.cleaning import clean_values
 from riskloom.operators.examples import feature_columns, pack_features
 from riskloom.operators.frames import spread
-from riskloom.plans.applications import distinct_messages, train_on_raw_loans
+from riskloom.plans.applications import clean_messages, train_on_raw_loans
+from riskloom.plans.preprocessing import read_examples
+from riskloom.schema import LABEL
 from riskloom.session import output_folder
 from riskloom.sources.stored import output_table
 from riskloom.sources.tables import read_table
@@ -15,7 +17,7 @@ from riskloom.sources.tables import read_table
 
 def score_linear_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score raw applications with every saved linear model, each with its own encoding and scaling."""
-    messages = clean_values(distinct_messages(read_table(spark, data_dir, "incoming_applications")))
+    messages = clean_messages(read_table(spark, data_dir, "incoming_applications"))
     scores = linear_scores(messages, read_table(spark, data_dir, "saved_models"), ["message_id", "loan_id"])
     return output_table(spark, output_dir, "linear_scores").replace(scores, partition_by=["model_id"])
 
@@ -27,12 +29,21 @@ def score_tree_models(spark: SparkSession, data_dir: str, output_dir: str | None
     return output_table(spark, output_dir, "tree_scores").replace(scores, partition_by=["model_id"])
 
 
+def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the features of every saved tree model by how much its test loss rises when they are shuffled."""
+    examples = read_examples(spark, data_dir)
+    models, nodes = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "tree_nodes")
+    scores = tree_scores(permuted_test_rows(examples), examples.feature_names, models, nodes, [LABEL, "feature_no"])
+    increases = (loss_increases(frame, examples.feature_names) for frame in scores)
+    return output_table(spark, output_dir, "feature_importance").replace(increases)
+
+
 def train_and_score_incoming(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on raw loans, save the model with its encoding, and score new applications with what was saved."""
     folder = output_folder(spark, output_dir)
-    messages = distinct_messages(read_table(spark, data_dir, "incoming_applications"))
+    messages = clean_messages(read_table(spark, data_dir, "incoming_applications"))
     if train_on_raw_loans(read_table(spark, data_dir, "loan_applications"), f"{folder}/model"):
-        scored = load_model(spark, f"{folder}/model").score_applications(messages)
+        scored = load_model(spark, f"{folder}/model").score_loans(messages)
     else:
         scored = messages.selectExpr("*", "double(NULL) AS score", "int(NULL) AS prediction")
     return output_table(spark, folder, "scores").replace(scored.select("message_id", "loan_id", "score", "prediction"))

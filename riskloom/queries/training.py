@@ -13,8 +13,8 @@ from riskloom.operators.examples import Examples
 from riskloom.operators.frames import small_frame
 from riskloom.plans import recipes, tuning
 from riskloom.plans.comparison import best_model_from_files, compare_models
+from riskloom.plans.preprocessing import read_examples
 from riskloom.plans.training import run_results, train
-from riskloom.queries.features import read_examples
 from riskloom.session import output_folder
 from riskloom.sources.tables import table_path
 from riskloom.tracking.store import Run, RunStore
@@ -129,7 +129,9 @@ def _store(spark: SparkSession, output_dir: str | None) -> RunStore:
     return RunStore(spark, output_folder(spark, output_dir))
 
 
-def _trained(spark: SparkSession, data_dir: str, output_dir: str | None, recipe: recipes.Recipe, columns: str) -> DataFrame:
+def _trained(
+    spark: SparkSession, data_dir: str, output_dir: str | None, recipe: recipes.Recipe, columns: str
+) -> DataFrame:
     store = _store(spark, output_dir)
     record = train(read_examples(spark, data_dir), recipe, store)
     return _shaped(spark, run_results(store, record) if record else None, columns)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.csv_fields import field_text, is_null_token, split_fields
 from riskloom.functions.numeric import is_decimal_literal, is_finite, is_integer_literal, parse_decimal, parse_integer
-from riskloom.functions.sql import is_one_of, literal, named
+from riskloom.functions.sql import array_of, is_one_of, literal, named
 from riskloom.functions.text import column_name
 from riskloom.operators.frames import spread
 from riskloom.operators.skew import join_lookup
 from riskloom.schema import CATEGORIES, FLAGS, LABEL, LOAN_COLUMNS, NUMBERS
 
+LINE_KEY = ("file_name", "line_no")
 VERDICTS = ("empty", "bad_quoting", "too_long", "bad_number", "accepted")
 REJECTIONS = ("no_header", "bad_quoting", "too_long", "bad_number")
 
@@ -55,23 +56,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Columns are found by name, the leftmost of equal names counting. Absent columns, the missing end of a short
     line and null tokens give null.
     """
-    places = {f"{column}_at": f"int(array_position(names, '{name}')) - 1" for column, name in _HEADER_NAMES.items()}
-    layouts = read_headers(lines).select("file_name", *named(width="size(names)", **places))
-    defect = """CASE WHEN width IS NULL THEN 'no_header' WHEN line_text = '' THEN 'empty'
-                     WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > width THEN 'too_long' END"""
-    line = ("file_name", "line_no", "line_text")
-    picked = _split_data_lines(lines, layouts, "left").selectExpr(
-        *line, f"{defect} AS defect", *(f"get(fields, {column}_at) AS {column}" for column in LOAN_COLUMNS)
+    places = array_of(f"int(array_position(names, '{name}')) - 1" for name in _HEADER_NAMES.values())
+    layouts = read_headers(lines).select("file_name", *named(width="size(names)", places=places))
+    picked = named(
+        defect="""CASE WHEN width IS NULL THEN 'no_header' WHEN line_text = '' THEN 'empty'
+                       WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > width THEN 'too_long' END""",
+        cells=f"transform(places, at -> if({is_null_token('get(fields, at)')}, NULL, get(fields, at)))",
     )
-    present = picked.selectExpr(
-        *line, "defect", *(f"if({is_null_token(column)}, NULL, {column}) AS {column}_field" for column in LOAN_COLUMNS)
-    )
-    typed = present.selectExpr("*", *(f"{_typed_value(column)} AS {column}" for column in LOAN_COLUMNS))
-    sound = [f"({column}_field IS NULL OR {column} IS NOT NULL)" for column in _INTEGER_TYPES]
-    sound += [f"({column}_field IS NULL OR {is_finite(column)})" for column in NUMBERS]
-    judged = typed.selectExpr("*", f"coalesce(defect, if({' AND '.join(sound)}, 'accepted', 'bad_number')) AS verdict")
-    return judged.selectExpr(
-        "file_name", "line_no", *LOAN_COLUMNS, "verdict", "if(verdict = 'accepted', NULL, line_text) AS line_text"
+    cells = {column: f"get(cells, {place})" for place, column in enumerate(LOAN_COLUMNS)}
+    typed = named(**{column: _typed_value(column, cell) for column, cell in cells.items()})
+    sound = [f"({cells[column]} IS NULL OR {column} IS NOT NULL)" for column in _INTEGER_TYPES]
+    sound += [f"({is_finite(column)} OR {cells[column]} IS NULL)" for column in NUMBERS]
+    verdict = f"coalesce(defect, if({' AND '.join(sound)}, 'accepted', 'bad_number')) AS verdict"
+    return (
+        _split_data_lines(lines, layouts, "left")
+        .select(*LINE_KEY, "line_text", *picked)
+        .select("*", *typed)
+        .selectExpr("*", verdict)
+        .selectExpr(*LINE_KEY, *LOAN_COLUMNS, "verdict", "if(verdict = 'accepted', NULL, line_text) AS line_text")
     )
 
 
@@ -137,8 +139,7 @@ def _split_data_lines(lines: DataFrame, headers: DataFrame, how: str) -> DataFra
     return joined.selectExpr("*", f"{split_fields('line_text')} AS fields")
 
 
-def _typed_value(column: str) -> str:
-    field = f"{column}_field"
+def _typed_value(column: str, field: str) -> str:
     if column in _INTEGER_TYPES:
         return parse_integer(field, _INTEGER_TYPES[column])
     return parse_decimal(field) if column in NUMBERS else field_text(field)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import named
+from riskloom.operators.frames import spread
 
 METRIC_COLUMNS = ("threshold", "roc_auc", "accuracy", "precision", "recall", "f1")
 
@@ -28,7 +29,7 @@ def parse_metric_files(files: DataFrame) -> DataFrame:
     is_valid = """json._corrupt IS NULL AND json.items.fence = array(md5(body), NULL, md5(body))
         AND startswith(get(json.items, 1).`~model_name`, '~') AND startswith(get(json.items, 1).`~run_id`, '~')"""
     # Filters cannot move below a generator, so each text is parsed once however the result is used.
-    records = files.withColumn("json", F.explode(F.array(F.from_json(F.expr(envelope), _ENVELOPE, _STRICT))))
+    records = spread(files).withColumn("json", F.explode(F.array(F.from_json(F.expr(envelope), _ENVELOPE, _STRICT))))
     values = {name: _number(name) for name in METRIC_COLUMNS}
     values["f1"] = f"coalesce({_number('f1')}, {_number('f1_score')})"
     return records.selectExpr("*", f"if({is_valid}, get(json.items, 1), NULL) AS record").select(

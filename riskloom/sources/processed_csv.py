@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite
-from riskloom.functions.sql import array_of, named
+from riskloom.functions.sql import named
 from riskloom.operators.ordered import accumulate, running_sum
+from riskloom.operators.skew import join_lookup
 from riskloom.schema import LABEL
-from riskloom.session import checkpointed
+from riskloom.session import checkpointed, concurrently
 from riskloom.sources.files import Folder, VersionedDocument
 from riskloom.sources.text_lines import with_origin
 
@@ -31,11 +32,16 @@ def write_exports(rows: DataFrame, feature_names: Sequence[str], order_by: Seque
     folder = f"exports-{uuid.uuid4().hex[:12]}"
     ordered = checkpointed(rows.select(*order_by, "split", "features", LABEL).orderBy(*order_by))
     header = [" ".join(name.splitlines()) for name in feature_names]
+    exports = {}
     for split in SPLITS:
         part = ordered.where(f"split = '{split}'")
-        features = part.selectExpr(*(f"features[{place}]" for place in range(len(header)))).toDF(*header)
-        features.write.options(**_DIALECT).csv(f"{path}/{folder}/X_{split}")
-        part.select(LABEL).toDF("default").write.options(**_DIALECT).csv(f"{path}/{folder}/y_{split}")
+        exports[f"X_{split}"] = part.selectExpr(*(f"get(features, {at})" for at in range(len(header)))).toDF(*header)
+        exports[f"y_{split}"] = part.select(LABEL).toDF("default")
+
+    def write(name: str) -> None:
+        exports[name].write.options(**_DIALECT).csv(f"{path}/{folder}/{name}")
+
+    concurrently(rows.sparkSession, write, list(exports))
     VersionedDocument(rows.sparkSession, f"{path}/_versions").replace({"folder": folder})
 
 
@@ -47,19 +53,17 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """
     paths = _export_paths(spark, path)
     names = spark.read.options(**_DIALECT).csv(paths["X", "train"]).columns
-    values = [f"double(nullif(fields[{place}], '')) AS value_{place}" for place in range(len(names))]
-    features, feature_counts = _read_in_order(spark, {split: paths["X", split] for split in SPLITS})
-    labels, label_counts = _read_in_order(spark, {split: paths["y", split] for split in SPLITS})
+    cells = "cast(transform(split(line_text, ',', -1), cell -> nullif(cell, '')) AS array<double>)"
+    contents = {
+        "X": f"transform({cells}, cell -> {finite('cell')}) AS features",
+        "y": f"int(line_text) AS {LABEL}",
+    }
+    (features, feature_counts), (labels, label_counts) = concurrently(
+        spark, lambda kind: _read_in_order(spark, [paths[kind, split] for split in SPLITS], contents[kind]), "Xy"
+    )
     if feature_counts != label_counts:
         raise ValueError(f"The exports at {path} hold {feature_counts} feature rows but {label_counts} labels.")
-    position = ["split", "row_position"]
-    pairs = (
-        features.join(labels.selectExpr(*position, f"int(line_text) AS {LABEL}"), position)
-        .selectExpr(*position, LABEL, "split(line_text, ',', -1) AS fields")
-        .selectExpr(*position, LABEL, *values)
-        .selectExpr(*position, LABEL, f"{array_of(finite(f'value_{at}') for at in range(len(names)))} AS features")
-    )
-    return pairs, names
+    return labels.join(features, ["split", "row_position"]), names
 
 
 def _export_paths(spark: SparkSession, path: str) -> dict[tuple[str, str], str]:
@@ -69,12 +73,14 @@ def _export_paths(spark: SparkSession, path: str) -> dict[tuple[str, str], str]:
     return {(kind, split): f"{folder.path}/{kind}_{split}{suffix}" for kind in "Xy" for split in SPLITS}
 
 
-def _read_in_order(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
-    """The data lines of one export per split with their `row_position`, and how many each split has.
+def _read_in_order(spark: SparkSession, paths: Sequence[str], content: str) -> tuple[DataFrame, dict[str, int]]:
+    """The `content` of each data line of a train and a test export with its position, and each split's length.
 
     As in `number_lines`, positions follow from the lengths of the pieces that tasks read, so no line is sorted.
     """
-    train, test = (with_origin(spark.read.text(paths[split])).withColumn("split", F.lit(split)) for split in SPLITS)
+    train, test = (
+        with_origin(spark.read.text(path)).withColumn("split", F.lit(split)) for split, path in zip(SPLITS, paths)
+    )
     lines = checkpointed(train.union(test).selectExpr("*", "monotonically_increasing_id() AS line_id"))
     piece = ["split", "file_name", "split_start"]
     sizes = named(last_id="max(line_id)", n_rows="count(*) - int(split_start = 0)")
@@ -82,6 +88,6 @@ def _read_in_order(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFram
     # Part numbers are padded to five digits only, so a longer name comes later.
     order = "struct(length(file_name), file_name, split_start)"
     ends = accumulate(pieces, ["split"], order, [running_sum("last_position", "n_rows")])
-    rows = lines.join(ends, piece).where("last_id - line_id < n_rows")
+    rows = join_lookup(lines, ends, piece).where("last_id - line_id < n_rows")
     counts = dict(pieces.where("n_rows > 0").groupBy("split").sum("n_rows").collect())
-    return rows.selectExpr("split", "last_position - (last_id - line_id) AS row_position", "line_text"), counts
+    return rows.selectExpr("split", "last_position - (last_id - line_id) AS row_position", content), counts

@@ -76,8 +76,8 @@ class StoredTable:
 class GrowingTable(StoredTable):
     """A table that takes rows batch by batch, at a cost that follows the batch and not the table."""
 
-    def add(self, rows: DataFrame | Iterable[DataFrame]) -> None:
-        """Store a batch, creating the table if it is missing.
+    def add(self, rows: DataFrame | Iterable[DataFrame]) -> DataFrame:
+        """Store a batch, creating the table if it is missing, and return the batch as stored.
 
         Whenever `PARTS_PER_MERGE` folders hold equally many batches they are rewritten as one, so readers open
         few folders and a row is rewritten only a logarithmic number of times.
@@ -86,11 +86,12 @@ class GrowingTable(StoredTable):
         manifest = self._manifest.read(version) or {"parts": []}
         part, schema = self._write_part(rows)
         parts, batches = [*manifest["parts"], {**part, "batches": 1}], 1
-        while [part.get("batches") for part in parts[-PARTS_PER_MERGE:]] == [batches] * PARTS_PER_MERGE:
+        while [each.get("batches") for each in parts[-PARTS_PER_MERGE:]] == [batches] * PARTS_PER_MERGE:
             merged, _ = self._write_part(self._read_parts(parts[-PARTS_PER_MERGE:], schema))
             batches *= PARTS_PER_MERGE
             parts[-PARTS_PER_MERGE:] = [{**merged, "batches": batches}]
         self._manifest.replace({**manifest, "parts": parts, "schema": schema}, based_on=version)
+        return self._read_parts([part], schema)
 
 
 class KeyedTable(GrowingTable):
@@ -101,9 +102,9 @@ class KeyedTable(GrowingTable):
         self._keys = keys
         self._newest_by = newest_by
 
-    def upsert(self, rows: DataFrame | Iterable[DataFrame]) -> None:
+    def upsert(self, rows: DataFrame | Iterable[DataFrame]) -> DataFrame:
         """Insert or replace rows, of which no two may share a key. Repeating an upsert changes nothing."""
-        self.add(rows)
+        return self.add(rows)
 
     def _combine(self, frames: Sequence[DataFrame]) -> DataFrame:
         stacked = super()._combine([frame.withColumn("_part", F.lit(number)) for number, frame in enumerate(frames)])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import named
+from riskloom.operators.skew import join_lookup
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import checkpointed
 from riskloom.sources.tables import file_stream, stream_parquet
@@ -27,7 +28,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     splits = lines.groupBy("file_name", "split_start").agg(*named(last_id="max(line_id)", n_lines="count(*)"))
     shift = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_id"
     shifts = splits.select("file_name", "split_start", *named(shift=shift))
-    numbered = lines.join(shifts, ["file_name", "split_start"])
+    numbered = join_lookup(lines, shifts, ["file_name", "split_start"])
     return numbered.selectExpr("file_name", "line_id + shift AS line_no", "line_text")
 
 

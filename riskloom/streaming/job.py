@@ -15,6 +15,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -70,3 +71,23 @@ def aggregate_job(aggregate: DataFrame, keys: Sequence[str], output_dir: str, na
     """A job that upserts the groups of a streaming `aggregate` which a batch has touched into the table `name`."""
     table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", keys)
     return batch_job(aggregate, "update", table.upsert, table, aggregate.schema, output_dir)
+
+
+def rollup_job(
+    parts: DataFrame, key: str, part: str, summarise: Callable[[DataFrame], DataFrame], output_dir: str, name: str
+) -> StreamJob:
+    """A job for results that a stream cannot aggregate directly, but that follow from a few `parts` per `key`.
+
+    `parts` is a streaming aggregate by `key` and `part`. For the keys that a batch has touched, all their stored
+    parts go through `summarise`, and its rows are upserted into the table `name`.
+    """
+    spark = parts.sparkSession
+    stored_parts = KeyedTable(spark, f"{output_dir}/{name}_parts", [key, part])
+    table = KeyedTable(spark, f"{output_dir}/{name}", [key])
+
+    def store_batch(batch: DataFrame) -> None:
+        touched = stored_parts.upsert(batch).select(key).distinct()
+        table.upsert(summarise(stored_parts.read().join(touched, key, "left_semi")))
+
+    schema = summarise(small_frame(spark, [], parts.schema)).schema
+    return batch_job(parts, "update", store_batch, table, schema, output_dir)

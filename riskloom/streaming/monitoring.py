@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.evaluation.roc import IS_USABLE, LABEL_TOTALS, ROC_AUC
+from riskloom.evaluation.roc import IS_USABLE, LABEL_TOTALS, ROC_AUC, binned_steps
 from riskloom.functions.confusion import ABOVE_DEFAULT, METRICS, confusion_counts
 from riskloom.functions.sql import named
+from riskloom.functions.time import utc_date
 from riskloom.schema import HAS_LABEL, LABEL
-from riskloom.session import checkpointed
-from riskloom.sources.stored import KeyedTable
-from riskloom.streaming.job import StreamJob, aggregate_job, batch_job
-from riskloom.tracking.losses import curve_states
+from riskloom.streaming.job import StreamJob, aggregate_job, rollup_job
+from riskloom.tracking.losses import curve_states, curve_stretches
 from riskloom.tracking.metric_log import current_values
 
 SCORE_BINS = 10_240
@@ -17,8 +16,10 @@ SCORE_BINS = 10_240
 
 def daily_confusion(scores: DataFrame, output_dir: str) -> StreamJob:
     """Keep in `daily_confusion` each run's confusion counts and metrics under the default rule, per UTC day."""
-    day = named(score_date="date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400)))")
-    counts = named(**confusion_counts(f"if({IS_USABLE}, {ABOVE_DEFAULT}, NULL)"), n_unusable=f"count_if(({IS_USABLE}) IS NOT TRUE)")
+    day = named(score_date=utc_date("scored_at"))
+    counts = named(
+        **confusion_counts(f"if({IS_USABLE}, {ABOVE_DEFAULT}, NULL)"), n_unusable=f"count_if(({IS_USABLE}) IS NOT TRUE)"
+    )
     days = scores.groupBy("run_id", *day).agg(*counts).select("*", *named(**METRICS))
     return aggregate_job(days, ["run_id", "score_date"], output_dir, "daily_confusion")
 
@@ -29,25 +30,17 @@ def running_auc(scores: DataFrame, output_dir: str) -> StreamJob:
     The state of a run is bounded however many scores it has, and a busy run's bins are spread over all tasks.
     Only pairs within one bin, which differ by less than 0.0001, are taken for ties.
     """
-    spark = scores.sparkSession
-    bins = KeyedTable(spark, f"{output_dir}/score_bins", ["run_id", "bin"])
-    estimates = KeyedTable(spark, f"{output_dir}/running_auc", ["run_id"])
-    schema = "run_id string, positives bigint, negatives bigint, last_scored_at timestamp, roc_auc double"
-    counts = (
+    bins = (
         scores.where(f"{HAS_LABEL} AND score BETWEEN 0 AND 1")
         .groupBy("run_id", *named(bin=f"int(score * {SCORE_BINS})"))
         .agg(*named(pos=f"count_if({LABEL} = 1)", neg=f"count_if({LABEL} = 0)", last_scored_at="max(scored_at)"))
     )
 
-    def store_batch(batch: DataFrame) -> None:
-        touched = checkpointed(batch)
-        bins.upsert(touched)
-        steps = bins.read().join(touched.select("run_id").distinct(), "run_id", "left_semi")
-        steps = steps.selectExpr("*", "sum(pos) OVER (PARTITION BY run_id ORDER BY bin DESC) AS tp")
+    def estimates(stored_bins: DataFrame) -> DataFrame:
         summary = named(**LABEL_TOTALS, last_scored_at="max(last_scored_at)", roc_auc=ROC_AUC)
-        estimates.upsert(steps.groupBy("run_id").agg(*summary))
+        return binned_steps(stored_bins.withColumnRenamed("bin", "score")).groupBy("run_id").agg(*summary)
 
-    return batch_job(counts, "update", store_batch, estimates, schema, output_dir)
+    return rollup_job(bins, "run_id", "bin", estimates, output_dir, "running_auc")
 
 
 def latest_metric_values(run_metrics: DataFrame, output_dir: str) -> StreamJob:
@@ -57,4 +50,4 @@ def latest_metric_values(run_metrics: DataFrame, output_dir: str) -> StreamJob:
 
 def loss_monitor(boost_losses: DataFrame, output_dir: str) -> StreamJob:
     """Keep in `loss_states` each boosting fit's last and best round, and whether its test loss has stalled."""
-    return aggregate_job(curve_states(boost_losses), ["run_id"], output_dir, "loss_states")
+    return rollup_job(curve_stretches(boost_losses), "run_id", "stretch", curve_states, output_dir, "loss_states")

@@ -11,8 +11,17 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import named
 
 # The logged name of each figure: under the default rule, at a chosen threshold, and in a per-class report.
-DEFAULT_RULE_NAMES = {"roc_auc": "roc_auc", "accuracy": "accuracy", "precision": "precision", "recall": "recall", "f1": "f1_score"}
-OPTIMAL_NAMES = {"threshold": "optimal_threshold"} | {key: f"{name}_optimal" for key, name in DEFAULT_RULE_NAMES.items()}
+DEFAULT_RULE_NAMES = {
+    "roc_auc": "roc_auc",
+    "accuracy": "accuracy",
+    "precision": "precision",
+    "recall": "recall",
+    "f1": "f1_score",
+}
+OPTIMAL_NAMES = {
+    "threshold": "optimal_threshold",
+    **{key: f"{name}_optimal" for key, name in DEFAULT_RULE_NAMES.items()},
+}
 CLASS_REPORT_NAMES = {"precision": "precision", "recall": "recall", "f1": "f1-score", "support": "support"}
 
 _CLASS_METRIC = rf"r'(?s)^class_(.+)_({'|'.join(CLASS_REPORT_NAMES.values())})\z'"
@@ -50,7 +59,9 @@ def run_figures(run_metrics: DataFrame) -> DataFrame:
     def logged(name: str) -> str:
         return f"max(if(metric_name = '{name}', metric_value, NULL))"
 
-    figures = {key: f"coalesce({logged(OPTIMAL_NAMES[key])}, {logged(name)})" for key, name in DEFAULT_RULE_NAMES.items()}
+    figures = {
+        key: f"coalesce({logged(OPTIMAL_NAMES[key])}, {logged(name)})" for key, name in DEFAULT_RULE_NAMES.items()
+    }
     summary = named(threshold=logged(OPTIMAL_NAMES["threshold"]), **figures, n_metrics="count(*)")
     return current_values(run_metrics).groupBy("run_id").agg(*summary)
 

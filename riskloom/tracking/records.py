@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.numeric import finite
 from riskloom.functions.sql import literal, named, struct_of
 from riskloom.operators.frames import latest_per_key
-from riskloom.operators.ordered import accumulate, running_sum
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.ordered import accumulate, group_sum, running_sum
 from riskloom.session import checkpointed
 from riskloom.sources.metric_files import METRIC_COLUMNS
 from riskloom.tracking.metric_log import logged_aucs
@@ -27,26 +26,21 @@ def leaderboard(parsed: DataFrame) -> DataFrame:
     """All models ranked by the AUC of their newest record. Ties share a rank; the lowest name among them is best."""
     records = parsed.where("is_valid").select("model_name", "run_id", *NEWEST_BY, "roc_auc", "f1")
     newest = f"max_by(struct(run_id, roc_auc, f1), {struct_of(NEWEST_BY)})"
-    figures = named(roc_auc=finite("newest.roc_auc"), f1=finite("newest.f1"), is_ranked="roc_auc IS NOT NULL", models="1")
+    figures = named(roc_auc=finite("newest.roc_auc"), f1=finite("newest.f1"), is_ranked="roc_auc IS NOT NULL")
     models = checkpointed(
         latest_per_key(records, ["model_name", "run_id"], NEWEST_BY)
         .groupBy("model_name")
         .agg(*named(newest=newest, n_runs="count(*)"))
         .select("model_name", "newest.run_id", "n_runs", *figures)
     )
-    ranked = models.where("is_ranked")
-    steps = accumulate(ranked, ["is_ranked"], "roc_auc", [running_sum("so_far", "models")], descending=True, merge_ties=True)
-    ranks = steps.selectExpr("roc_auc", "int(so_far - models + 1) AS model_rank")
-    best = ranked.orderBy(["roc_auc", "model_name"], ascending=[False, True]).first()
-    return join_lookup(models, ranks, ["roc_auc"], "left").selectExpr(
-        "model_name",
-        "run_id",
-        "n_runs",
-        "roc_auc",
-        "f1",
-        "model_rank",
-        f"model_name <=> {literal(best.model_name if best else None)} AS is_best",
+    best = models.where("is_ranked").orderBy(["roc_auc", "model_name"], ascending=[False, True]).first()
+    counts = [running_sum("n_no_better", "1"), group_sum("n_models", "1")]
+    standing = named(
+        model_rank="if(is_ranked, int(n_models - n_no_better + 1), NULL)",
+        is_best=f"model_name <=> {literal(best.model_name if best else None)}",
     )
+    compared = accumulate(models, ["is_ranked"], "coalesce(roc_auc, 0)", counts)
+    return compared.select("model_name", "run_id", "n_runs", "roc_auc", "f1", *standing)
 
 
 def reconcile(training_runs: DataFrame, run_metrics: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -58,8 +52,9 @@ def reconcile(training_runs: DataFrame, run_metrics: DataFrame, parsed: DataFram
                      WHEN n_files IS NULL THEN 'unsaved'
                      WHEN roc_auc <=> saved_roc_auc OR abs(roc_auc - saved_roc_auc) <= {_AUC_TOLERANCE} THEN 'ok'
                      ELSE 'differs' END"""
+    outcome = named(state=state, n_files="coalesce(n_files, 0)", logged_roc_auc="roc_auc")
     return (
         finished.join(saved, "run_id", "full")
         .join(logged_aucs(run_metrics), "run_id", "left")
-        .select("run_id", *named(state=state, n_files="coalesce(n_files, 0)", logged_roc_auc="roc_auc"), "saved_roc_auc")
+        .select("run_id", *outcome, "saved_roc_auc")
     )

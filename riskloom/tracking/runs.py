@@ -60,9 +60,9 @@ def succession_of_best_runs(training_runs: DataFrame, run_metrics: DataFrame) ->
     order = "struct(finished_at, run_id)"
     runs = _rated_runs(training_runs, run_metrics).where("finished_at IS NOT NULL")
     runs = checkpointed(runs.select("experiment", "run_id", "model_name", "roc_auc", "finished_at"))
-    with_leader = accumulate(runs, ["experiment"], order, [running_min("leader", "struct(-roc_auc, finished_at, run_id)")])
-    leaders = checkpointed(with_leader.where("leader.run_id = run_id").drop("leader"))
-    bests = with_position(leaders, ["experiment"], order, "best_no")
+    leader = running_min("leader", "struct(-roc_auc, finished_at, run_id)")
+    leaders = accumulate(runs, ["experiment"], order, [leader]).where("leader.run_id = run_id").drop("leader")
+    bests = checkpointed(with_position(checkpointed(leaders), ["experiment"], order, "best_no"))
     place = ["experiment", "best_no"]
     return (
         bests.join(bests.selectExpr("experiment", "best_no - 1 AS best_no", "finished_at AS best_until"), place, "left")

@@ -45,6 +45,10 @@ class RunStore:
         """A table that belongs to one run, such as its 'model' or its 'scores'."""
         return StoredTable(self.spark, f"{self.path}/artifacts/{run_id}/{name}")
 
+    def model_path(self, run_id: str) -> str:
+        """Where the model of a run is saved."""
+        return self.artifact(run_id, "model").path
+
     def record(self, model_name: str) -> VersionedDocument:
         """The metrics record of a model's latest finished run."""
         return VersionedDocument(self.spark, f"{self.path}/metric_files/{model_name}")
