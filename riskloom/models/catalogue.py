@@ -86,7 +86,7 @@ def _groups(models: DataFrame, capacity: int) -> Iterator[list[Row]]:
 
 def _rows_of(rows: Iterable[Sequence[str]], fields: str) -> str:
     """A generator of one row with the given `fields` for each list of expressions."""
-    structs = array_of(f"struct({', '.join(row)})" for row in rows)
+    structs = array_of(f"cast(struct({', '.join(row)}) AS struct<{fields}>)" for row in rows)
     return f"inline(cast({structs} AS array<struct<{fields}>>))"
 
 

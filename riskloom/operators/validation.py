@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.numeric import finite, ratio
 from riskloom.functions.sql import INFINITY, array_of, literal, named
-from riskloom.functions.text import is_blank, yes_no
+from riskloom.functions.text import is_blank, stripped
 from riskloom.operators.frames import small_frame
 from riskloom.schema import CATEGORIES, FLAGS, HAS_LABEL, LABEL, NUMBERS
 
@@ -16,7 +16,7 @@ _FAILURES = {
     **{("missing", name): f"{name} IS NULL OR isnan({name})" for name in NUMBERS},
     **{("missing", name): is_blank(name) for name in FLAGS + CATEGORIES},
     **{("infinite", name): f"abs({name}) = {INFINITY}" for name in NUMBERS},
-    **{("unmapped", name): f"{yes_no(name)} IS NULL AND NOT {is_blank(name)}" for name in FLAGS},
+    **{("unmapped", name): f"lower({stripped(name)}) NOT IN ('', 'yes', 'no')" for name in FLAGS},
     ("not_binary", LABEL): f"NOT {HAS_LABEL}",
 }
 

@@ -9,7 +9,8 @@ WITH latest AS (
            (rank() OVER by_base + count(*) OVER by_base) / 2 AS base_rank
     FROM latest run JOIN latest base ON run.loan_id = base.loan_id AND run.run_id <> base.run_id
     WHERE base.run_id = (SELECT run_id FROM latest GROUP BY run_id ORDER BY count(*) DESC, run_id LIMIT 1)
-    WINDOW by_run AS (PARTITION BY run.run_id ORDER BY run.score), by_base AS (PARTITION BY run.run_id ORDER BY base.score)
+    WINDOW by_run AS (PARTITION BY run.run_id ORDER BY run.score),
+           by_base AS (PARTITION BY run.run_id ORDER BY base.score)
 )
 SELECT run_id, baseline_run_id, count(*) AS n_shared, count(*) FILTER (defaulted = 1) AS positives,
        (sum(run_rank * defaulted) - positives * (positives + 1) / 2)

@@ -1,6 +1,7 @@
 -- uses: clean_applications
 WITH distinct_cells AS (
-    SELECT DISTINCT * FROM (SELECT loan_id, COLUMNS(* EXCLUDE (row_no, loan_id, copies))::VARCHAR FROM clean_applications)
+    SELECT DISTINCT *
+    FROM (SELECT loan_id, COLUMNS(* EXCLUDE (row_no, loan_id, copies))::VARCHAR FROM clean_applications)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (loan_id))))
 ), differing AS (
     SELECT loan_id, list(column_name ORDER BY column_name) AS differing_columns

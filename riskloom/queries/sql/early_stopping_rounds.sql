@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, (test_loss >= min(test_loss) OVER (PARTITION BY run_id ORDER BY round_no
-                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) IS NOT TRUE AS is_best
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+           IS NOT TRUE AS is_best
     FROM (SELECT DISTINCT run_id, round_no, test_loss FROM boost_losses WHERE isfinite(test_loss))
 ), waits AS (
     SELECT *, round_no - max(round_no) FILTER (is_best) OVER (PARTITION BY run_id ORDER BY round_no) AS waited

@@ -10,7 +10,8 @@ WITH RECURSIVE models AS (
     SELECT row_no, model_id, unnest(trees) AS tree_no, 1::BIGINT AS node_no FROM pairs
     UNION ALL
     SELECT row_no, model_id, tree_no,
-           2 * node_no + CASE WHEN cell IS NULL THEN missing_left IS NOT TRUE WHEN NOT isnan(cut) THEN cell > cut END::INT
+           2 * node_no + CASE WHEN cell IS NULL THEN missing_left IS NOT TRUE
+                              WHEN NOT isnan(cut) THEN cell > cut END::INT
     FROM walks JOIN tree_nodes USING (model_id, tree_no, node_no) JOIN feature_cells USING (row_no, feature_name)
 ), leaves AS (
     SELECT row_no, model_id, count(*) AS n_leaves, sum(leaf_value ORDER BY tree_no) AS total

@@ -8,7 +8,8 @@ WITH kinds(kind, names) AS (
 ), checks AS (
     SELECT 'missing' AS check_name, kind, unnest(names) AS column_name FROM kinds
     UNION ALL
-    SELECT CASE kind WHEN 'number' THEN 'infinite' WHEN 'flag' THEN 'unmapped' ELSE 'not_binary' END, kind, unnest(names)
+    SELECT CASE kind WHEN 'number' THEN 'infinite' WHEN 'flag' THEN 'unmapped' ELSE 'not_binary' END,
+           kind, unnest(names)
     FROM kinds WHERE kind <> 'other'
 ), cells AS (
     SELECT * FROM (SELECT row_no, COLUMNS(* EXCLUDE (row_no))::VARCHAR FROM uniform_loans)

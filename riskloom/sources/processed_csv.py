@@ -88,6 +88,11 @@ def _read_in_order(spark: SparkSession, paths: Sequence[str], content: str) -> t
     # Part numbers are padded to five digits only, so a longer name comes later.
     order = "struct(length(file_name), file_name, split_start)"
     ends = accumulate(pieces, ["split"], order, [running_sum("last_position", "n_rows")])
-    rows = join_lookup(lines, ends, piece).where("last_id - line_id < n_rows")
+    # Headers are blanked before they are dropped, since a later filter on the content may be evaluated first.
+    placed = named(
+        row_position="last_position - (last_id - line_id)",
+        line_text="if(last_id - line_id < n_rows, line_text, NULL)",
+    )
+    rows = join_lookup(lines, ends, piece).select("split", *placed).where("line_text IS NOT NULL")
     counts = dict(pieces.where("n_rows > 0").groupBy("split").sum("n_rows").collect())
-    return rows.selectExpr("split", "last_position - (last_id - line_id) AS row_position", content), counts
+    return rows.selectExpr("split", "row_position", content), counts
