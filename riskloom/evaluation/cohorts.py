@@ -67,7 +67,7 @@ def compare_with_baseline(scores: DataFrame) -> DataFrame:
     A loan counts once per run, with its latest score, and always with the label that the baseline saw.
     """
     identified = usable_scores(scores).where("loan_id IS NOT NULL")
-    latest = latest_per_key(identified, ["run_id", "loan_id"], ["scored_at", "score", LABEL]).drop("scored_at")
+    latest = latest_per_key(identified, ["loan_id", "run_id"], ["scored_at", "score", LABEL]).drop("scored_at")
     latest = checkpointed(latest)
     widest = latest.groupBy("run_id").count().orderBy(["count", "run_id"], ascending=[False, True]).first()
     baseline_id = f"string({literal(widest.run_id if widest else None)})"

@@ -1,8 +1,9 @@
 """Stratified, repeatable splits with exact sizes.
 
 Rows are put in the order of a seeded hash of their key, and each label's rows are cut at exact ranks. The ranks
-are located with a histogram of the hash, so the rows themselves are neither sorted nor shuffled. The functions
-read their input three times; pass a scan or a checkpoint whose `keys` are unique and whose labels are not null.
+are located with a histogram of the hash, so only the keys in the buckets at the cuts are sorted and no row is
+shuffled. The functions read their input three times; pass a scan or a checkpoint whose `keys` are unique and whose
+labels are not null.
 """
 
 from bisect import bisect_left
@@ -19,7 +20,7 @@ from riskloom.functions.sql import is_one_of, literal, named, quoted
 from riskloom.operators.ordered import with_position
 from riskloom.schema import LABEL, SEED
 
-_BUCKET_BITS = 14
+_BUCKET_BITS = 8
 
 CutRanks = Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]]
 

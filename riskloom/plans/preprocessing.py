@@ -1,6 +1,6 @@
 """The preprocessing job: from raw CSV files to cleaned, encoded, split and scaled train and test sets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from riskloom.operators.cleaning import clean_loans
 from riskloom.operators.encoding import FeatureSpec, fit_specification
 from riskloom.operators.examples import Examples
 from riskloom.operators.splitting import stratified_split
-from riskloom.schema import HAS_LABEL, LABEL
+from riskloom.schema import HAS_LABEL, LABEL, LOAN_COLUMNS
 from riskloom.session import checkpointed
 from riskloom.sources.dataset_csv import LINE_KEY, accepted_rows, parse_lines, rejected_lines
 from riskloom.sources.processed_csv import read_exports, write_exports
@@ -17,11 +17,10 @@ from riskloom.sources.tables import read_table
 from riskloom.sources.text_lines import read_lines
 
 
-def load_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Parse raw lines once into `parsed_lines`, a folder per verdict, and quarantine the rejected ones."""
-    spark = lines.sparkSession
-    parsed = StoredTable(spark, f"{output_dir}/parsed_lines").replace(parse_lines(lines), partition_by=["verdict"])
-    StoredTable(spark, f"{output_dir}/quarantine/lines").replace(rejected_lines(parsed))
+def load_lines(lines: DataFrame, output_dir: str, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
+    """Parse raw lines once, keeping the given loan `columns`, and quarantine the rejected ones."""
+    parsed = checkpointed(parse_lines(lines).select(*LINE_KEY, *columns, "verdict", "line_text"))
+    StoredTable(lines.sparkSession, f"{output_dir}/quarantine/lines").replace(rejected_lines(parsed))
     return parsed
 
 

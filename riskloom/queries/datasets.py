@@ -22,7 +22,7 @@ def read_dataset_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 def validate_dataset_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for each file whether it can be used: required columns, and lines accepted or rejected by reason."""
     lines = read_table(spark, data_dir, "dataset_lines")
-    return dataset_csv.file_reports(lines, load_lines(lines, output_folder(spark, output_dir)))
+    return dataset_csv.file_reports(lines, load_lines(lines, output_folder(spark, output_dir), columns=()))
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # These tables compress well and are costly per row, so even a few megabytes are worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,6 +29,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -34,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
     return context.getCheckpointDir()

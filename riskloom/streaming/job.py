@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import small_frame
+from riskloom.session import is_local
+from riskloom.settings import SHUFFLE_PARTITIONS
 from riskloom.sources.stored import KeyedTable, StoredTable
 
 _STATE_SETTINGS = {
@@ -33,7 +35,11 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start with a trigger such as `processingTime="1 minute"`. State settings of the session take precedence."""
-        unset = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        wanted = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Streams are not coalesced adaptively, and every partition is a database of its own.
+            wanted[SHUFFLE_PARTITIONS.key] = str(self.spark.sparkContext.defaultParallelism)
+        unset = {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
         writer = self.writer.option("checkpointLocation", f"{self.output_dir}/_progress").trigger(**trigger)
         # A query copies the session's settings when it starts, so the session itself can be left as it was.
         for key, value in unset.items():

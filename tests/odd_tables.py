@@ -70,7 +70,7 @@ def _dataset_lines(draw):
 def _loan_applications(draw):
     ids, labels = [None, *[7] * 30, *range(60)], [0, 0, 0, 1, 1, 2, None]
     loans = [{"loan_id": draw.choice(ids), **_attributes(draw), "defaulted": draw.choice(labels)} for _ in range(170)]
-    loans += [{**loans[0], "loan_id": 100 + number, "loan_purpose": f"rare {number}"} for number in range(45)]
+    loans += [{**loans[0], "loan_id": 100 + at, "loan_purpose": f"rare {at}", "defaulted": 0} for at in range(45)]
     loans += [loans[1]] * 60 + [{**loan, "education": f" {loan['education']} "} for loan in loans[:20]]
     draw.shuffle(loans)
     return [{"row_no": 3 * place - 50, **loan} for place, loan in enumerate(loans)]

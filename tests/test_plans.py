@@ -49,7 +49,7 @@ def test_fitted_statistics_are_applied_without_a_join_a_shuffle_or_python(spark,
 def test_the_widest_row_expressions_are_small_enough_to_be_compiled(spark, sample_dir, plan_of):
     loans = read_table(spark, sample_dir, "loan_applications")
     frames = [
-        parse_lines(read_table(spark, sample_dir, "dataset_lines")).sortWithinPartitions("verdict"),
+        parse_lines(read_table(spark, sample_dir, "dataset_lines")),
         check_loans(loans).sortWithinPartitions("status"),
         clean_values(loans).distinct(),
         applications.transform_incoming_applications(spark, sample_dir),

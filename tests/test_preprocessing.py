@@ -85,7 +85,7 @@ def test_quotas_are_exact_and_proportional(counts):
     assert all(abs(quotas[label] - Fraction(sum(quotas.values()) * n, total)) < 1 for label, n in counts.items())
 
 
-@pytest.mark.parametrize("bucket_bits", [1, 14])
+@pytest.mark.parametrize("bucket_bits", [1, 8])
 def test_the_split_equals_a_cut_of_the_fully_sorted_rows(spark, as_if_huge, monkeypatch, bucket_bits):
     monkeypatch.setattr(splitting, "_BUCKET_BITS", bucket_bits)
     rows = spark.range(5003, numPartitions=5).selectExpr("id", "int(id % 9 = 0) AS defaulted")
