@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Clean, encode, split and scale raw CSV files."""
-    prepared = preprocess(spark, options.input_path, options.output_dir)
+    prepared = preprocess(spark, options.input_path, options.output_dir, options.infer_numbers)
     if options.export_csv:
         PreparedSets(spark, options.output_dir).export_csv()
     return dict(sorted(prepared.groupBy("split").count().collect()))
@@ -70,7 +70,7 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
 
 def _workflow(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Go from raw CSV files to the best of five models, resuming after a stop."""
-    if best_model_from_files(spark, options.input_path, options.output_dir) is None:
+    if best_model_from_files(spark, options.input_path, options.output_dir, options.infer_numbers) is None:
         raise SystemExit(_LACKS_LABELS)
     chosen = RunStore(spark, options.output_dir).chosen_model().read()
     return chosen | {"model_path": f"{options.output_dir}/best_model"}
@@ -118,7 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("model", choices=RECIPES)
     with_paths(training, "prepared_dir")
     with_paths(add("compare", _compare), "prepared_dir")
-    with_paths(add("workflow", _workflow), "input_path")
+    workflow = with_paths(add("workflow", _workflow), "input_path")
+    for own in preprocessing, workflow:
+        own.add_argument("--infer-numbers", action="store_true", help="make a feature of every column of numbers")
     with_paths(add("score", _score), "model_path", "input_path")
     watching = with_paths(add("watch", _watch), "input_path")
     watching.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, catch up once and stop")

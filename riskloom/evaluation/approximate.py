@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.evaluation.roc import (
     HAS_BOTH_LABELS,
+    LABEL_COUNTS,
     LABEL_TOTALS,
     ROC_AUC,
     as_points,
@@ -78,10 +79,5 @@ def _cells(scores: DataFrame, labels: Sequence[int], resolution: int) -> DataFra
         join_lookup(usable, cuts, ["run_id"], "left"), "cuts", "score", len(labels) * (resolution + 1), "reached"
     )
     cell = named(reached="reached", on_cut="score <=> get(cuts, reached - 1)")
-    content = named(
-        pos=f"count_if({LABEL} = 1)",
-        neg=f"count_if({LABEL} = 0)",
-        is_mixed="min(score) < max(score)",
-        score="min(score)",
-    )
+    content = named(**LABEL_COUNTS, is_mixed="min(score) < max(score)", score="min(score)")
     return binned_steps(placed.groupBy("run_id", *cell).agg(*content))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.evaluation.roc import ROC_AUC, best_points, optimal_thresholds, roc_auc, roc_steps, usable_scores
+from riskloom.evaluation.roc import ROC_AUC, roc_auc, roc_steps, usable_scores
+from riskloom.evaluation.thresholds import optimal_points, optimal_thresholds
 from riskloom.functions.confusion import ABOVE_DEFAULT, F1, METRICS, REACHES_THRESHOLD, confusion_counts
 from riskloom.functions.numeric import ratio
 from riskloom.functions.sql import literal, named
@@ -49,7 +50,7 @@ def threshold_on_later_scores(scores: DataFrame) -> DataFrame:
     early = join_lookup(usable, cuts, ["run_id"]).where("scored_at <= cut_at")
     run = ("run_id", "cut_at")
     chosen = (
-        best_points(roc_steps(early, run), run)
+        optimal_points(early, run)
         .selectExpr("*", "positives - tp AS fn")
         .select(*run, "threshold", *named(n_early="positives + negatives", early_f1=F1))
     )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.evaluation.roc import best_points, optimal_thresholds, roc_steps, usable_scores
+from riskloom.evaluation.roc import usable_scores
+from riskloom.evaluation.thresholds import optimal_points, optimal_thresholds
 from riskloom.functions import confusion
 from riskloom.functions.confusion import ABOVE_DEFAULT, DEFAULT_THRESHOLD, REACHES_THRESHOLD, confusion_counts
 from riskloom.functions.numeric import is_finite, ratio
@@ -22,7 +23,7 @@ def confusion_matrices(scores: DataFrame) -> DataFrame:
     columns = ("run_id", "positives", "negatives", "tp", "fp")
     default = _default_rule_counts(scores).selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
     rules = default.selectExpr(*columns, f"{DEFAULT_THRESHOLD}D AS threshold", "'default' AS decision_rule").union(
-        best_points(roc_steps(scores)).selectExpr(*columns, "threshold", "'optimal'")
+        optimal_points(scores).selectExpr(*columns, "threshold", "'optimal'")
     )
     cells = "stack(4, 1, 1, tp, 1, 0, positives - tp, 0, 1, fp, 0, 0, negatives - fp) AS (actual, predicted, n_rows)"
     share = "try_divide(n_rows, if(actual = 1, positives, negatives)) AS actual_share"

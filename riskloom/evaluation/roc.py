@@ -20,6 +20,9 @@ IS_USABLE = f"{HAS_LABEL} AND {is_finite('score')}"
 HAS_BOTH_LABELS = "positives > 0 AND negatives > 0"
 BELOW_THRESHOLD = ("positives - tp AS fn", "negatives - fp AS tn")
 
+# The aggregates that merge usable rows into one step.
+LABEL_COUNTS = {"pos": f"count_if({LABEL} = 1)", "neg": f"count_if({LABEL} = 0)"}
+
 # Aggregates over the steps of a curve. `neg * tp` counts the pairs in the right order and `pos * fp` those in the
 # wrong one. Ties are in both and cancel, whether or not they have been merged into one step.
 LABEL_TOTALS = {"positives": "sum(pos)", "negatives": "sum(neg)"}
@@ -53,14 +56,14 @@ def roc_steps(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
 
 def distinct_steps(scores: DataFrame) -> DataFrame:
     """The curve of each run with both labels, with one step per distinct score, numbered from 1 by `point_no`."""
-    counts = usable_scores(scores).groupBy(*RUN, "score").agg(*named(pos=f"sum({LABEL})", neg=f"sum(1 - {LABEL})"))
+    counts = usable_scores(scores).groupBy(*RUN, "score").agg(*named(**LABEL_COUNTS))
     measures = [*_CUMULATIVE, running_sum("point_no", "1")]
     return accumulate(checkpointed(counts), RUN, "score", measures, descending=True).where(HAS_BOTH_LABELS)
 
 
-def binned_steps(bins: DataFrame) -> DataFrame:
-    """The curves of runs that have been reduced to a bounded number of `bins`, each with `score`, `pos` and `neg`."""
-    return accumulate_light(bins, RUN, "score DESC", _CUMULATIVE)
+def binned_steps(bins: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
+    """The curves of groups that have been reduced to a bounded number of `bins`, with `score`, `pos` and `neg`."""
+    return accumulate_light(bins, by, "score DESC", _CUMULATIVE)
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
@@ -93,11 +96,6 @@ def metrics_at(scores: DataFrame, threshold: float | None = None, by: Sequence[s
     return counts.select(*by, "positives", "negatives", "roc_auc", *named(**METRICS))
 
 
-def optimal_thresholds(scores: DataFrame) -> DataFrame:
-    """Each run's optimal `threshold`, for the runs that have both labels."""
-    return best_points(roc_steps(scores)).select("run_id", "threshold")
-
-
 def roc_points(scores: DataFrame) -> DataFrame:
     """The whole curve of each run with both labels: point 0 at an infinite threshold, then one per distinct score."""
     return as_points(distinct_steps(scores))

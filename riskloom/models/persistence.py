@@ -29,9 +29,13 @@ class SavedModel:
 
     def score_loans(self, cleaned: DataFrame) -> DataFrame:
         """Replace the cleaned attributes by `n_unseen`, `score` and `prediction`, encoding them as in training."""
+        return self.score_features(self.required_specification().encode(cleaned))
+
+    def required_specification(self) -> FeatureSpec:
+        """The specification, without which only prepared rows can be scored."""
         if self.specification is None:
             raise ValueError("This model was saved without a feature specification.")
-        return self.score_features(self.specification.encode(cleaned))
+        return self.specification
 
 
 def save_model(

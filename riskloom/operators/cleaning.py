@@ -8,21 +8,25 @@ from riskloom.functions.numeric import finite
 from riskloom.functions.sql import array_of, named, quoted, struct_of
 from riskloom.functions.text import clean_text, yes_no
 from riskloom.operators.skew import join_lookup
-from riskloom.schema import ATTRIBUTES, CATEGORIES, FLAGS, LABEL, NUMBERS
+from riskloom.schema import ATTRIBUTES, CATEGORIES, FLAGS, LABEL
 
-_CLEANERS = {**dict.fromkeys(NUMBERS, finite), **dict.fromkeys(FLAGS, yes_no), **dict.fromkeys(CATEGORIES, clean_text)}
+
+def numbers_of(loans: DataFrame) -> list[str]:
+    """The names of the number attributes, which are all the columns of type double."""
+    return [name for name, data_type in loans.dtypes if data_type == "double"]
 
 
 def clean_values(rows: DataFrame) -> DataFrame:
     """Strip and lower-case categories, turn yes/no flags into booleans and non-finite numbers into null."""
-    return rows.selectExpr(
-        *(f"{_CLEANERS[name](name)} AS {name}" if name in _CLEANERS else quoted(name) for name in rows.columns)
-    )
+    cleaned = {name: quoted(name) for name in rows.columns}
+    for names, cleaner in (numbers_of(rows), finite), (FLAGS, yes_no), (CATEGORIES, clean_text):
+        cleaned |= {name: f"{cleaner(quoted(name))} AS {quoted(name)}" for name in names if name in cleaned}
+    return rows.selectExpr(*cleaned.values())
 
 
 def drop_repeats(rows: DataFrame, position: Sequence[str]) -> DataFrame:
     """Of rows equal in all columns but `position` keep the first, and count in `copies` those it stands for."""
-    content = [column for column in rows.columns if column not in position]
+    content = [quoted(column) for column in rows.columns if column not in position]
     # The minimum of a plain number allows a hash aggregate, that of a struct needs a sort.
     first = f"min({struct_of(position)})" if len(position) > 1 else f"struct(min({position[0]}) AS {position[0]})"
     groups = rows.groupBy(*content).agg(*named(_first=first, copies="count(*)"))

@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import array_of, concat_of, is_one_of, literal, named, sum_of
+from riskloom.functions.sql import array_of, concat_of, is_one_of, literal, named, quoted, sum_of
+from riskloom.operators.cleaning import numbers_of
 from riskloom.operators.frames import collect_at_most
 from riskloom.operators.ordered import with_position
 from riskloom.operators.scaling import fit_scaler, standardised
-from riskloom.schema import ATTRIBUTES, CATEGORIES, FLAGS, LABEL, NUMBERS
+from riskloom.schema import CATEGORIES, FLAGS, LABEL
 from riskloom.session import checkpointed
 
 # Every encoded row holds one value per level, so a vocabulary beyond this size cannot be used densely.
@@ -63,7 +64,8 @@ def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
     indicator, but must be told from levels that were never seen. An indicator's statistics follow from its
     level's count, so no indicator is built here and any number of levels can be fitted.
     """
-    scaler = checkpointed(fit_scaler(cleaned.where(is_train), NUMBERS + FLAGS))
+    columns = [*numbers_of(cleaned), *FLAGS]
+    scaler = checkpointed(fit_scaler(cleaned.where(is_train), columns))
     [n_train] = scaler.selectExpr("n_values + n_missing").first()
     plain = scaler.select(
         "feature_no",
@@ -74,7 +76,7 @@ def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
         "deviation",
     )
     indicators = named(
-        feature_no=f"indicator_no + {len(NUMBERS + FLAGS)}",
+        feature_no=f"indicator_no + {len(columns)}",
         feature_name="feature_name",
         source_column="column_name",
         category_level="category_level",
@@ -116,6 +118,11 @@ class FeatureSpec:
         """The features' names in order."""
         return [feature["feature_name"] for feature in self.features]
 
+    @property
+    def numbers(self) -> list[str]:
+        """The number columns that a loan must bring."""
+        return [each["source_column"] for each in self.features if each["source_column"] not in FLAGS + CATEGORIES]
+
     def encode(self, cleaned: DataFrame) -> DataFrame:
         """Replace the attributes by scaled `features` and `n_unseen`, the categories whose level is new."""
         plain, indicators = [], []
@@ -125,14 +132,15 @@ class FeatureSpec:
                 off, on = (None if mean is None else (value - mean) / deviation for value in (0, 1))
                 indicators.append(_Indicator(column, feature["category_level"], off, on))
             else:
-                plain.append(standardised(column, mean, deviation))
+                plain.append(standardised(quoted(column), mean, deviation))
         is_unseen = []
         for column in CATEGORIES:
             seen = [each.level for each in indicators if each.column == column]
             seen += [self.first_levels[column]] if column in self.first_levels else []
             is_unseen.append(f"int({column} IS NOT NULL AND NOT {is_one_of(column, seen)})")
         encoded = named(features=_dense_array(plain, indicators, "double"), n_unseen=sum_of(is_unseen))
-        return cleaned.select("*", *encoded).drop(*ATTRIBUTES)
+        attributes = {*CATEGORIES, *(feature["source_column"] for feature in self.features)}
+        return cleaned.select(*(quoted(name) for name in cleaned.columns if name not in attributes), *encoded)
 
 
 class _Indicator(NamedTuple):

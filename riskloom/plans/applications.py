@@ -14,7 +14,7 @@ from riskloom.operators.examples import Examples
 from riskloom.operators.frames import latest_per_key
 from riskloom.schema import ATTRIBUTES, HAS_LABEL, LABEL
 from riskloom.session import checkpointed
-from riskloom.sources.stored import KeyedTable
+from riskloom.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -43,18 +43,19 @@ def merge_updates(raw_loans: DataFrame, messages: DataFrame, output_dir: str) ->
     An older message never displaces a newer one, so batches may come in any order or twice.
     """
     spark = messages.sparkSession
-    loans = KeyedTable(spark, f"{output_dir}/loans", ["loan_id"], newest_by=MESSAGE_ORDER)
+    loans = StoredTable(spark, f"{output_dir}/loans")
     if not loans.version():
         untouched = named(origin="'kept'", message_id="bigint(NULL)", submitted_at="timestamp(NULL)")
         firsts = first_version_per_loan(raw_loans, [*ATTRIBUTES, LABEL])
         loans.replace(firsts.select("loan_id", *untouched, *ATTRIBUTES, LABEL))
-    nameless = KeyedTable(spark, f"{output_dir}/quarantine/without_loan_id", ["row_no", "message_id"])
+    nameless = StoredTable(spark, f"{output_dir}/quarantine/without_loan_id")
     both = raw_loans.unionByName(distinct_messages(messages), allowMissingColumns=True)
-    nameless.upsert(both.where("loan_id IS NULL"))
+    nameless.upsert(both.where("loan_id IS NULL"), ["row_no", "message_id"])
 
-    known = loans.read().where("origin <> 'inserted'").selectExpr("loan_id", LABEL, "'updated' AS origin")
+    current = loans.read()
+    known = current.where("origin <> 'inserted'").selectExpr("loan_id", LABEL, "'updated' AS origin")
     changes = latest_messages(messages).join(known, "loan_id", "left").fillna({"origin": "inserted"})
-    loans.upsert(changes.select("loan_id", "origin", "message_id", "submitted_at", *ATTRIBUTES, LABEL))
+    loans.upsert(changes.select(*current.columns), ["loan_id"], newest_by=MESSAGE_ORDER)
     return loans.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.session import checkpointed
 from riskloom.sources.metric_files import parse_metric_files
-from riskloom.sources.stored import KeyedTable
+from riskloom.sources.stored import StoredTable
 from riskloom.tracking.records import NEWEST_BY, latest_records
 
 
@@ -12,13 +12,13 @@ def load_records(files: DataFrame, output_dir: str) -> DataFrame:
     """Parse the files once and add the invalid ones, with their text, to the quarantine."""
     parsed = parse_metric_files(files)
     parsed = checkpointed(parsed.selectExpr("* EXCEPT (body)", "if(is_valid, NULL, body) AS body"))
-    quarantine = KeyedTable(files.sparkSession, f"{output_dir}/quarantine/metric_files", ["file_id"])
-    quarantine.upsert(parsed.where("NOT is_valid").select("file_id", "written_at", "body"))
+    quarantine = StoredTable(files.sparkSession, f"{output_dir}/quarantine/metric_files")
+    quarantine.upsert(parsed.where("NOT is_valid").select("file_id", "written_at", "body"), ["file_id"])
     return parsed.drop("body")
 
 
 def save_records(files: DataFrame, output_dir: str) -> DataFrame:
     """Upsert the valid records into `model_metrics` and return that table. Files may come in any order or twice."""
-    table = KeyedTable(files.sparkSession, f"{output_dir}/model_metrics", ["model_name"], newest_by=NEWEST_BY)
-    table.upsert(latest_records(load_records(files, output_dir)))
+    table = StoredTable(files.sparkSession, f"{output_dir}/model_metrics")
+    table.upsert(latest_records(load_records(files, output_dir)), ["model_name"], newest_by=NEWEST_BY)
     return table.read()

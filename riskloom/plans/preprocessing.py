@@ -8,19 +8,19 @@ from riskloom.operators.cleaning import clean_loans
 from riskloom.operators.encoding import FeatureSpec, fit_specification
 from riskloom.operators.examples import Examples
 from riskloom.operators.splitting import stratified_split
-from riskloom.schema import HAS_LABEL, LABEL, LOAN_COLUMNS
+from riskloom.schema import HAS_LABEL, LABEL, NUMBERS
 from riskloom.session import checkpointed
-from riskloom.sources.dataset_csv import LINE_KEY, accepted_rows, parse_lines, rejected_lines
+from riskloom.sources.dataset_csv import LINE_KEY, accepted_rows, number_columns, parse_lines, rejected_lines
 from riskloom.sources.processed_csv import read_exports, write_exports
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import read_table
 from riskloom.sources.text_lines import read_lines
 
 
-def load_lines(lines: DataFrame, output_dir: str, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
-    """Parse raw lines once, keeping the given loan `columns`, and quarantine the rejected ones."""
-    parsed = checkpointed(parse_lines(lines).select(*LINE_KEY, *columns, "verdict", "line_text"))
-    StoredTable(lines.sparkSession, f"{output_dir}/quarantine/lines").replace(rejected_lines(parsed))
+def quarantine_lines(parsed: DataFrame, output_dir: str) -> DataFrame:
+    """Compute the result of `parse_lines` once, store its rejected lines, and return all of it."""
+    parsed = checkpointed(parsed)
+    StoredTable(parsed.sparkSession, f"{output_dir}/quarantine/lines").replace(rejected_lines(parsed))
     return parsed
 
 
@@ -32,12 +32,12 @@ class PreparedSets:
         self.table = StoredTable(spark, f"{output_dir}/prepared")
         self._specification = StoredTable(spark, f"{output_dir}/feature_spec")
 
-    def build(self, lines: DataFrame, properties: Mapping | None = None) -> DataFrame:
+    def build(self, lines: DataFrame, numbers: Sequence[str] = NUMBERS, properties: Mapping | None = None) -> DataFrame:
         """Replace the sets by those made from numbered CSV `lines`. The same lines always give the same sets.
 
         Category levels come from all labelled loans, means and deviations from the train rows only.
         """
-        loans = accepted_rows(load_lines(lines, self.output_dir))
+        loans = accepted_rows(quarantine_lines(parse_lines(lines, numbers), self.output_dir))
         loans = checkpointed(clean_loans(loans, LINE_KEY).drop("copies"))
         unlabelled = StoredTable(lines.sparkSession, f"{self.output_dir}/quarantine/unlabelled")
         unlabelled.replace(loans.where(f"({HAS_LABEL}) IS NOT TRUE"))
@@ -62,9 +62,13 @@ class PreparedSets:
         write_exports(self.table.read(), names, LINE_KEY, f"{self.output_dir}/processed")
 
 
-def preprocess(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Prepare a CSV file, a folder of CSV files or a Parquet table of their lines, and return the stored rows."""
-    return PreparedSets(spark, output_dir).build(read_lines(spark, input_path))
+def preprocess(spark: SparkSession, input_path: str, output_dir: str, infer_numbers: bool = False) -> DataFrame:
+    """Prepare a CSV file, a folder of CSV files or a Parquet table of their lines, and return the stored rows.
+
+    With `infer_numbers`, every column that holds numbers becomes a feature, at the price of one more pass.
+    """
+    lines = read_lines(spark, input_path)
+    return PreparedSets(spark, output_dir).build(lines, number_columns(lines) if infer_numbers else NUMBERS)
 
 
 def load_prepared(spark: SparkSession, path: str) -> tuple[Examples, DataFrame | None]:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.persistence import load_model
 from riskloom.operators.cleaning import clean_values
-from riskloom.plans.preprocessing import load_lines
-from riskloom.sources.dataset_csv import accepted_rows
+from riskloom.plans.preprocessing import quarantine_lines
+from riskloom.sources.dataset_csv import accepted_rows, parse_lines
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.text_lines import read_lines
 
@@ -13,5 +13,6 @@ from riskloom.sources.text_lines import read_lines
 def score_files(spark: SparkSession, model_path: str, input_path: str, output_dir: str) -> DataFrame:
     """Score every readable line of raw CSV files into the table `scores`; the files need no label column."""
     model = load_model(spark, model_path)
-    loans = clean_values(accepted_rows(load_lines(read_lines(spark, input_path), output_dir)))
+    parsed = parse_lines(read_lines(spark, input_path), model.required_specification().numbers)
+    loans = clean_values(accepted_rows(quarantine_lines(parsed, output_dir)))
     return StoredTable(spark, f"{output_dir}/scores").replace(model.score_loans(loans))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.preprocessing import load_lines, preprocess
+from riskloom.plans.preprocessing import preprocess, quarantine_lines
+from riskloom.schema import LOAN_COLUMNS
 from riskloom.session import output_folder
 from riskloom.sources import dataset_csv
 from riskloom.sources.tables import read_table, table_path
@@ -15,14 +16,15 @@ def preprocess_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def read_dataset_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read CSV files with varying headers into one typed table, and quarantine the lines that cannot be read."""
-    lines = read_table(spark, data_dir, "dataset_lines")
-    return dataset_csv.accepted_rows(load_lines(lines, output_folder(spark, output_dir)))
+    parsed = dataset_csv.parse_lines(read_table(spark, data_dir, "dataset_lines"))
+    return dataset_csv.accepted_rows(quarantine_lines(parsed, output_folder(spark, output_dir)))
 
 
 def validate_dataset_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for each file whether it can be used: required columns, and lines accepted or rejected by reason."""
     lines = read_table(spark, data_dir, "dataset_lines")
-    return dataset_csv.file_reports(lines, load_lines(lines, output_folder(spark, output_dir), columns=()))
+    verdicts = dataset_csv.parse_lines(lines).drop(*LOAN_COLUMNS)
+    return dataset_csv.file_reports(lines, quarantine_lines(verdicts, output_folder(spark, output_dir)))
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.evaluation import approximate, cohorts, ranking, reports, roc
 from riskloom.session import checkpointed, output_folder
-from riskloom.sources.stored import KeyedTable, output_table
+from riskloom.sources.stored import output_table
 from riskloom.sources.tables import read_table
 from riskloom.tracking.metric_log import OPTIMAL_NAMES, as_metric_rows, class_report_rows
 
@@ -13,7 +13,7 @@ def evaluate_optimal_threshold(spark: SparkSession, data_dir: str, output_dir: s
     """Choose each run's threshold by Youden's J, log its metrics there, and list the runs that lack a label."""
     folder = output_folder(spark, output_dir)
     metrics = checkpointed(roc.optimal_threshold_metrics(_scores(spark, data_dir)))
-    _metric_log(spark, folder).upsert(as_metric_rows(metrics.where(roc.HAS_BOTH_LABELS), OPTIMAL_NAMES))
+    _log_once(as_metric_rows(metrics.where(roc.HAS_BOTH_LABELS), OPTIMAL_NAMES), folder)
     one_sided = metrics.where(f"NOT ({roc.HAS_BOTH_LABELS})").select("run_id", "positives", "negatives")
     output_table(spark, folder, "runs_lacking_a_label").replace(one_sided)
     return metrics
@@ -38,7 +38,7 @@ def confusion_matrices(spark: SparkSession, data_dir: str, output_dir: str | Non
 def classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give and log each run's precision, recall, F1 and support for both labels and their two averages."""
     report = checkpointed(reports.class_report(_scores(spark, data_dir)))
-    _metric_log(spark, output_folder(spark, output_dir)).upsert(class_report_rows(report))
+    _log_once(class_report_rows(report), output_dir)
     return report
 
 
@@ -108,5 +108,6 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_scores")
 
 
-def _metric_log(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/evaluation_metrics", ["run_id", "metric_name"])
+def _log_once(metric_rows: DataFrame, output_dir: str | None) -> None:
+    table = output_table(metric_rows.sparkSession, output_dir, "evaluation_metrics")
+    table.upsert(metric_rows, ["run_id", "metric_name"])

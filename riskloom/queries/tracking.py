@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans.metric_records import load_records, save_records
 from riskloom.session import checkpointed, output_folder
 from riskloom.sources.metric_files import parse_metric_files
-from riskloom.sources.stored import KeyedTable, output_table
+from riskloom.sources.stored import output_table
 from riskloom.sources.tables import read_table
 from riskloom.tracking import losses, metric_log, records, runs
 from riskloom.tracking.store import RunStore
@@ -23,7 +23,7 @@ def save_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank all models by the AUC of their latest record, and note the best one with its run."""
-    board = records.leaderboard(parse_metric_files(read_table(spark, data_dir, "metric_files")))
+    board = records.leaderboard(parse_metric_files(read_table(spark, data_dir, "metric_files"), finite_only=True))
     if best := board.where("is_best").first():
         RunStore(spark, output_folder(spark, output_dir)).chosen_model().replace(best.asDict())
     return board
@@ -39,8 +39,8 @@ def reconcile_metric_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 def run_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one record per finished run, with its parameters and under one set of metric names."""
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/run_records", ["run_id"])
-    table.upsert(runs.finished_run_records(*_run_log(spark, data_dir)))
+    table = output_table(spark, output_dir, "run_records")
+    table.upsert(runs.finished_run_records(*_run_log(spark, data_dir)), ["run_id"])
     return table.read().drop("params")
 
 

@@ -4,22 +4,26 @@ All functions take numbered lines (`file_name`, `line_no`, `line_text`). Each li
 description of its file's header, so a large file is parsed by many tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from riskloom.functions.csv_fields import field_text, is_null_token, split_fields
 from riskloom.functions.numeric import is_decimal_literal, is_finite, is_integer_literal, parse_decimal, parse_integer
-from riskloom.functions.sql import array_of, is_one_of, literal, named
+from riskloom.functions.sql import array_of, is_one_of, literal, named, quoted
 from riskloom.functions.text import column_name
-from riskloom.operators.frames import spread
+from riskloom.operators.frames import collect_at_most, spread
 from riskloom.operators.skew import join_lookup
-from riskloom.schema import CATEGORIES, FLAGS, LABEL, LOAN_COLUMNS, NUMBERS
+from riskloom.schema import CATEGORIES, FLAGS, LABEL, NUMBERS
 
 LINE_KEY = ("file_name", "line_no")
 VERDICTS = ("empty", "bad_quoting", "too_long", "bad_number", "accepted")
 REJECTIONS = ("no_header", "bad_quoting", "too_long", "bad_number")
 
-_HEADER_NAMES = {column: "default" if column == LABEL else column for column in LOAN_COLUMNS}
-_REQUIRED_NAMES = sorted(_HEADER_NAMES[column] for column in (*FLAGS, *CATEGORIES, LABEL))
+MAX_NUMBER_COLUMNS = 500
+
+_LABEL_IN_HEADER = "default"
+_REQUIRED_NAMES = sorted((*FLAGS, *CATEGORIES, _LABEL_IN_HEADER))
 _INTEGER_TYPES = {"loan_id": "bigint", LABEL: "int"}
 _BOOLEAN_WORDS = ("True", "TRUE", "true", "False", "FALSE", "false")
 
@@ -50,31 +54,30 @@ def header_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame:
     """Every data line with its `verdict` and the typed loan columns; `line_text` is kept unless it is accepted.
 
     Columns are found by name, the leftmost of equal names counting. Absent columns, the missing end of a short
     line and null tokens give null.
     """
-    places = array_of(f"int(array_position(names, '{name}')) - 1" for name in _HEADER_NAMES.values())
+    columns = ("loan_id", *numbers, *FLAGS, *CATEGORIES, LABEL)
+    places = array_of(f"int(array_position(names, {literal(_header_name(column))})) - 1" for column in columns)
     layouts = read_headers(lines).select("file_name", *named(width="size(names)", places=places))
     picked = named(
-        defect="""CASE WHEN width IS NULL THEN 'no_header' WHEN line_text = '' THEN 'empty'
-                       WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > width THEN 'too_long' END""",
-        cells=f"transform(places, at -> if({is_null_token('get(fields, at)')}, NULL, get(fields, at)))",
+        _defect="""CASE WHEN width IS NULL THEN 'no_header' WHEN line_text = '' THEN 'empty'
+                        WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > width THEN 'too_long' END""",
+        _cells=f"transform(places, at -> if({is_null_token('get(fields, at)')}, NULL, get(fields, at)))",
     )
-    cells = {column: f"get(cells, {place})" for place, column in enumerate(LOAN_COLUMNS)}
+    cells = {column: f"get(_cells, {place})" for place, column in enumerate(columns)}
     typed = named(**{column: _typed_value(column, cell) for column, cell in cells.items()})
     sound = [f"({cells[column]} IS NULL OR {column} IS NOT NULL)" for column in _INTEGER_TYPES]
-    sound += [f"({is_finite(column)} OR {cells[column]} IS NULL)" for column in NUMBERS]
-    verdict = f"coalesce(defect, if({' AND '.join(sound)}, 'accepted', 'bad_number')) AS verdict"
-    return (
-        _split_data_lines(lines, layouts, "left")
-        .select(*LINE_KEY, "line_text", *picked)
-        .select("*", *typed)
-        .selectExpr("*", verdict)
-        .selectExpr(*LINE_KEY, *LOAN_COLUMNS, "verdict", "if(verdict = 'accepted', NULL, line_text) AS line_text")
+    sound += [f"({is_finite(quoted(column))} OR {cells[column]} IS NULL)" for column in numbers]
+    outcome = named(
+        verdict=f"coalesce(_defect, if({' AND '.join(sound)}, 'accepted', 'bad_number'))",
+        line_text="if(verdict = 'accepted', NULL, line_text)",
     )
+    split = _split_data_lines(lines, layouts, "left").select(*LINE_KEY, "line_text", *picked)
+    return split.select("*", *typed).select(*LINE_KEY, *map(quoted, columns), *outcome)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -134,6 +137,21 @@ def column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def number_columns(lines: DataFrame) -> list[str]:
+    """The columns to use as numbers, for files whose number columns are not known beforehand, in header order.
+
+    A column qualifies if it has no other role and some file holds nothing but numbers in it.
+    """
+    numeric = column_types(lines).where("inferred_type IN ('integer', 'float') AND n_values > 0")
+    free = numeric.where(f"NOT {is_one_of('column_name', ['', 'loan_id', *_REQUIRED_NAMES])}")
+    first_seen = free.groupBy("column_name").agg(*named(place="min(column_no)")).orderBy("place", "column_name")
+    return collect_at_most(first_seen, MAX_NUMBER_COLUMNS, "number columns")["column_name"].to_pylist()
+
+
+def _header_name(column: str) -> str:
+    return _LABEL_IN_HEADER if column == LABEL else column
+
+
 def _split_data_lines(lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:
     joined = join_lookup(spread(lines.where("line_no <> 1")), headers, ["file_name"], how)
     return joined.selectExpr("*", f"{split_fields('line_text')} AS fields")
@@ -142,4 +160,4 @@ def _split_data_lines(lines: DataFrame, headers: DataFrame, how: str) -> DataFra
 def _typed_value(column: str, field: str) -> str:
     if column in _INTEGER_TYPES:
         return parse_integer(field, _INTEGER_TYPES[column])
-    return parse_decimal(field) if column in NUMBERS else field_text(field)
+    return field_text(field) if column in FLAGS + CATEGORIES else parse_decimal(field)

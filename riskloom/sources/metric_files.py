@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import finite
 from riskloom.functions.sql import named
 from riskloom.operators.frames import spread
 
@@ -14,11 +15,12 @@ _ENVELOPE = f"items array<struct<fence: string, {_KEYS}>>, _corrupt string"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def parse_metric_files(files: DataFrame) -> DataFrame:
+def parse_metric_files(files: DataFrame, finite_only: bool = False) -> DataFrame:
     """One row per file (`file_id`, `written_at`, `body`) with `is_valid`, the record's values and the `body`.
 
     A file is valid if it is exactly one JSON object with string `model_name` and `run_id`. A metric that is
-    absent, NaN or no JSON number is null. `f1_score`, which runs with the default rule write, is read as `f1`.
+    absent, NaN or no JSON number is null, and with `finite_only` so is an infinite one. `f1_score`, which runs with
+    the default rule write, stands in for a null `f1`.
 
     `from_json` converts between strings and numbers and ignores whatever follows the first value. So every
     string in the text is first tagged with `~`, and the text is parsed between two fences that it cannot forge.
@@ -30,8 +32,8 @@ def parse_metric_files(files: DataFrame) -> DataFrame:
         AND startswith(get(json.items, 1).`~model_name`, '~') AND startswith(get(json.items, 1).`~run_id`, '~')"""
     # Filters cannot move below a generator, so each text is parsed once however the result is used.
     records = spread(files).withColumn("json", F.explode(F.array(F.from_json(F.expr(envelope), _ENVELOPE, _STRICT))))
-    values = {name: _number(name) for name in METRIC_COLUMNS}
-    values["f1"] = f"coalesce({_number('f1')}, {_number('f1_score')})"
+    values = {name: finite(_number(name)) if finite_only else _number(name) for name in (*METRIC_COLUMNS, "f1_score")}
+    values["f1"] = f"coalesce({values['f1']}, {values.pop('f1_score')})"
     return records.selectExpr("*", f"if({is_valid}, get(json.items, 1), NULL) AS record").select(
         "file_id",
         "written_at",

@@ -1,4 +1,4 @@
-"""Parquet outputs that can be replaced or upserted without a reader ever seeing half a write.
+"""Parquet outputs that can be replaced or added to without a reader ever seeing half a write.
 
 Spark writes the rows to a new folder; a small versioned document then names the folders that make up the
 table. A job that stops before that step leaves the table as it was. Superseded folders are left in place.
@@ -19,9 +19,12 @@ from riskloom.sources.files import VersionedDocument
 
 PARTS_PER_MERGE = 8
 
+# One frame, or several of one schema that are written one after another.
+Rows = DataFrame | Iterable[DataFrame]
+
 
 class StoredTable:
-    """A result that each run replaces as a whole."""
+    """The table in the folder `path`. Every write returns the rows that it has stored."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -41,74 +44,59 @@ class StoredTable:
         manifest = self._manifest.read(version)
         if manifest is None:
             raise FileNotFoundError(f"No table has been completed at {self.path}.")
-        return self._read_parts(manifest["parts"], manifest["schema"])
-
-    def replace(
-        self,
-        rows: DataFrame | Iterable[DataFrame],
-        partition_by: Sequence[str] = (),
-        properties: Mapping | None = None,
-    ) -> DataFrame:
-        """Make `rows` the content and return them as stored. Several frames are written one after another."""
-        part, schema = self._write_part(rows, partition_by)
-        self._manifest.replace({"parts": [part], "properties": properties or {}, "schema": schema})
-        return self._read_parts([part], schema)
-
-    def _write_part(self, rows: DataFrame | Iterable[DataFrame], partition_by: Sequence[str] = ()) -> tuple[dict, str]:
-        folder, schema = f"rows-{uuid.uuid4().hex[:12]}", None
-        for frame in [rows] if isinstance(rows, DataFrame) else rows:
-            frame.write.parquet(f"{self.path}/{folder}", mode="append", partitionBy=list(partition_by) or None)
-            schema = frame.schema.json()
-        if schema is None:
-            raise ValueError("A write needs at least one frame.")
-        return {"folder": folder}, schema
+        return self._read_parts(manifest["parts"], manifest)
 
-    def _read_parts(self, parts: Sequence[Mapping], schema: str) -> DataFrame:
-        columns = StructType.fromJson(json.loads(schema))
-        reader = self.spark.read.schema(columns)
-        frames = [reader.parquet(f"{self.path}/{part['folder']}").to(columns.toNullable()) for part in parts]
-        return frames[0] if len(frames) == 1 else self._combine(frames)
+    def replace(self, rows: Rows, partition_by: Sequence[str] = (), properties: Mapping | None = None) -> DataFrame:
+        """Make `rows` the whole content."""
+        folder, schema = self._write(rows, partition_by)
+        manifest = {"parts": [{"folder": folder}], "properties": properties or {}, "schema": schema}
+        self._manifest.replace(manifest)
+        return self._read_parts(manifest["parts"], manifest)
 
-    def _combine(self, frames: Sequence[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, frames)
+    def append(self, rows: Rows) -> DataFrame:
+        """Add a batch of rows, creating the table if it is missing."""
+        return self._add(rows, {})
 
+    def upsert(self, rows: Rows, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+        """Add a batch in which no two rows share their `keys`. Repeating an upsert changes nothing.
 
-class GrowingTable(StoredTable):
-    """A table that takes rows batch by batch, at a cost that follows the batch and not the table."""
+        Readers get one row per key: the greatest by the columns `newest_by`, and of those the one stored last.
+        """
+        return self._add(rows, {"keys": list(keys), "newest_by": list(newest_by)})
 
-    def add(self, rows: DataFrame | Iterable[DataFrame]) -> DataFrame:
-        """Store a batch, creating the table if it is missing, and return the batch as stored.
+    def _add(self, rows: Rows, rule: Mapping) -> DataFrame:
+        """Write only the batch. Whenever `PARTS_PER_MERGE` folders hold equally many batches they become one.
 
-        Whenever `PARTS_PER_MERGE` folders hold equally many batches they are rewritten as one, so readers open
-        few folders and a row is rewritten only a logarithmic number of times.
+        Readers thus open few folders, and a row is rewritten only a logarithmic number of times.
         """
         version = self.version()
-        manifest = self._manifest.read(version) or {"parts": []}
-        part, schema = self._write_part(rows)
-        parts, batches = [*manifest["parts"], {**part, "batches": 1}], 1
-        while [each.get("batches") for each in parts[-PARTS_PER_MERGE:]] == [batches] * PARTS_PER_MERGE:
-            merged, _ = self._write_part(self._read_parts(parts[-PARTS_PER_MERGE:], schema))
+        folder, schema = self._write(rows)
+        manifest = {"parts": [], **(self._manifest.read(version) or {}), **rule, "schema": schema}
+        parts, batches = [*manifest["parts"], {"folder": folder, "batches": 1}], 1
+        while [part.get("batches") for part in parts[-PARTS_PER_MERGE:]] == [batches] * PARTS_PER_MERGE:
+            merged, _ = self._write(self._read_parts(parts[-PARTS_PER_MERGE:], manifest))
             batches *= PARTS_PER_MERGE
-            parts[-PARTS_PER_MERGE:] = [{**merged, "batches": batches}]
-        self._manifest.replace({**manifest, "parts": parts, "schema": schema}, based_on=version)
-        return self._read_parts([part], schema)
-
+            parts[-PARTS_PER_MERGE:] = [{"folder": merged, "batches": batches}]
+        self._manifest.replace({**manifest, "parts": parts}, based_on=version)
+        return self._read_parts([{"folder": folder}], manifest)
 
-class KeyedTable(GrowingTable):
-    """A table with one row per key: the greatest by the columns `newest_by`, then the one stored last."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()):
-        super().__init__(spark, path)
-        self._keys = keys
-        self._newest_by = newest_by
-
-    def upsert(self, rows: DataFrame | Iterable[DataFrame]) -> DataFrame:
-        """Insert or replace rows, of which no two may share a key. Repeating an upsert changes nothing."""
-        return self.add(rows)
+    def _write(self, rows: Rows, partition_by: Sequence[str] = ()) -> tuple[str, str]:
+        folder, schema = f"rows-{uuid.uuid4().hex[:12]}", None
+        for frame in [rows] if isinstance(rows, DataFrame) else rows:
+            frame.write.parquet(f"{self.path}/{folder}", mode="append", partitionBy=list(partition_by) or None)
+            schema = frame.schema.json()
+        if schema is None:
+            raise ValueError("A write needs at least one frame.")
+        return folder, schema
 
-    def _combine(self, frames: Sequence[DataFrame]) -> DataFrame:
-        stacked = super()._combine([frame.withColumn("_part", F.lit(number)) for number, frame in enumerate(frames)])
-        return latest_per_key(stacked, self._keys, [*self._newest_by, "_part"]).drop("_part")
+    def _read_parts(self, parts: Sequence[Mapping], manifest: Mapping) -> DataFrame:
+        columns = StructType.fromJson(json.loads(manifest["schema"])).toNullable()
+        reader = self.spark.read.schema(columns)
+        frames = [reader.parquet(f"{self.path}/{part['folder']}").to(columns) for part in parts]
+        if len(frames) == 1 or "keys" not in manifest:
+            return reduce(DataFrame.union, frames)
+        stacked = reduce(DataFrame.union, (frame.withColumn("_part", F.lit(at)) for at, frame in enumerate(frames)))
+        return latest_per_key(stacked, manifest["keys"], [*manifest["newest_by"], "_part"]).drop("_part")
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:

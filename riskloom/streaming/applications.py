@@ -11,8 +11,8 @@ from riskloom.operators.scaling import SCALER_STATISTICS, feature_values, for_al
 from riskloom.plans.applications import MESSAGE_ORDER, latest_messages
 from riskloom.schema import FLAGS, NUMBERS
 from riskloom.session import checkpointed
-from riskloom.sources.stored import KeyedTable, StoredTable
-from riskloom.streaming.job import StreamJob, batch_job
+from riskloom.sources.stored import StoredTable
+from riskloom.streaming.job import StreamJob, batch_job, first_deliveries
 
 # At most this many known levels of at most this many bytes are broadcast to filter the feed.
 _COMMON_LEVELS, _COMMON_LEVEL_BYTES = 10_000, 1_000
@@ -22,7 +22,7 @@ def clean_feed(messages: DataFrame, output_dir: str) -> StreamJob:
     """Append each message once, cleaned, to `applications`; it is `complete` if a linear model can score it."""
     spark, path = messages.sparkSession, f"{output_dir}/applications"
     complete = " AND ".join(f"{name} IS NOT NULL" for name in NUMBERS + FLAGS)
-    cleaned = clean_values(messages.dropDuplicates(["message_id"])).select("*", *named(complete=complete))
+    cleaned = clean_values(first_deliveries(messages, ["message_id"])).select("*", *named(complete=complete))
     writer = cleaned.writeStream.format("parquet").option("path", path)
     return StreamJob(spark, writer, output_dir, lambda: spark.read.schema(cleaned.schema).parquet(path))
 
@@ -32,13 +32,13 @@ def score_feed(messages: DataFrame, saved_models: DataFrame, output_dir: str) ->
 
     The table itself lets the newer message win, so the stream needs no state.
     """
-    table = KeyedTable(messages.sparkSession, f"{output_dir}/scores", ["loan_id", "model_id"], MESSAGE_ORDER)
+    table = StoredTable(messages.sparkSession, f"{output_dir}/scores")
     schema = "loan_id bigint, model_id bigint, message_id bigint, submitted_at timestamp, score double, prediction int"
 
     def store_batch(batch: DataFrame) -> None:
         scores = linear_scores(latest_messages(batch), saved_models, ["loan_id", *MESSAGE_ORDER])
         columns = ("loan_id", "model_id", "message_id", "submitted_at", "score", "prediction")
-        table.upsert(frame.select(*columns) for frame in scores)
+        table.upsert((frame.select(*columns) for frame in scores), ["loan_id", "model_id"], newest_by=MESSAGE_ORDER)
 
     return batch_job(messages, "append", store_batch, table, schema, output_dir)
 
@@ -46,7 +46,7 @@ def score_feed(messages: DataFrame, saved_models: DataFrame, output_dir: str) ->
 def scaler_statistics(messages: DataFrame, output_dir: str) -> StreamJob:
     """Keep in `scaler` the counts, mean and deviation of every number and flag over all distinct messages."""
     features = NUMBERS + FLAGS
-    distinct = clean_values(messages.select("message_id", *features).dropDuplicates(["message_id"]))
+    distinct = clean_values(first_deliveries(messages.select("message_id", *features), ["message_id"]))
     statistics = feature_values(distinct, features).groupBy("feature_no").agg(*named(**SCALER_STATISTICS))
     table = StoredTable(messages.sparkSession, f"{output_dir}/scaler")
     schema = "feature_name string, n_values bigint, n_missing bigint, mean double, deviation double"
@@ -73,16 +73,12 @@ def unseen_levels(messages: DataFrame, raw_loans: DataFrame, output_dir: str) ->
         last_seen="max(submitted_at)",
         first_message_id="min(message_id)",
     )
-    rare = (
-        category_values(clean_values(messages), "message_id", "submitted_at")
-        .join(F.broadcast(common), level, "left_anti")
-        .dropDuplicates(["message_id", "column_name"])
-        .groupBy(*level)
-        .agg(*sightings)
-    )
-    table = KeyedTable(messages.sparkSession, f"{output_dir}/unseen_levels", level)
+    values = category_values(clean_values(messages), "message_id", "submitted_at")
+    uncommon = values.join(F.broadcast(common), level, "left_anti")
+    rare = first_deliveries(uncommon, ["message_id", "column_name"]).groupBy(*level).agg(*sightings)
+    table = StoredTable(messages.sparkSession, f"{output_dir}/unseen_levels")
 
     def store_batch(batch: DataFrame) -> None:
-        table.upsert(checkpointed(batch).join(known, level, "left_anti"))
+        table.upsert(checkpointed(batch).join(known, level, "left_anti"), level)
 
     return batch_job(rare, "update", store_batch, table, rare.schema, output_dir)

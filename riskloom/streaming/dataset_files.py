@@ -7,7 +7,7 @@ from riskloom.operators.cleaning import clean_values
 from riskloom.schema import CLEAN_LOAN_SCHEMA, LOAN_COLUMNS, NUMBERS
 from riskloom.session import checkpointed
 from riskloom.sources.dataset_csv import LINE_KEY, accepted_rows, parse_lines, rejected_lines
-from riskloom.sources.stored import GrowingTable, KeyedTable
+from riskloom.sources.stored import StoredTable
 from riskloom.sources.text_lines import number_lines, stream_lines
 from riskloom.streaming.job import StreamJob, batch_job
 
@@ -20,17 +20,17 @@ def load_dataset_files(
     Files must appear whole. Rejected lines go to the quarantine. A batch is compared with the table by a 256-bit
     digest of each row, so only that one column of the table is read.
     """
-    loans = GrowingTable(spark, f"{output_dir}/loans")
-    quarantine = KeyedTable(spark, f"{output_dir}/quarantine/lines", LINE_KEY)
+    loans = StoredTable(spark, f"{output_dir}/loans")
+    quarantine = StoredTable(spark, f"{output_dir}/quarantine/lines")
     # Adding 0 turns -0.0 into 0.0, so that numbers are compared by value.
     content = ", ".join(f"{name} + 0D AS {name}" if name in NUMBERS else name for name in LOAN_COLUMNS)
     digest = named(digest=f"unhex(sha2(to_json(struct({content})), 256))")
 
     def store_batch(batch: DataFrame) -> None:
         parsed = checkpointed(parse_lines(batch if "line_no" in batch.columns else number_lines(batch)))
-        quarantine.upsert(rejected_lines(parsed).distinct())
+        quarantine.upsert(rejected_lines(parsed).distinct(), LINE_KEY)
         rows = clean_values(accepted_rows(parsed).select(*LOAN_COLUMNS)).distinct().select("*", *digest)
-        loans.add(rows.join(loans.read().select("digest"), "digest", "left_anti") if loans.version() else rows)
+        loans.append(rows.join(loans.read().select("digest"), "digest", "left_anti") if loans.version() else rows)
 
     lines = stream_lines(spark, input_path, files_per_batch)
     job = batch_job(lines, "append", store_batch, loans, CLEAN_LOAN_SCHEMA, output_dir)

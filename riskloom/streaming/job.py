@@ -1,8 +1,9 @@
 """What the streaming jobs share: starting, resuming, and storing an aggregate batch by batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from riskloom.operators.frames import small_frame
 from riskloom.session import is_local
 from riskloom.settings import SHUFFLE_PARTITIONS
-from riskloom.sources.stored import KeyedTable, StoredTable
+from riskloom.sources.stored import StoredTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,6 +57,21 @@ class StreamJob:
         return self.read()
 
 
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, where rows with equal `keys` are exact copies.
+
+    Spark has no partial step for dropping duplicates from a stream, so a flood of copies would meet in one task.
+    They are thinned out within each Arrow batch before the shuffle.
+    """
+    columns = stream.columns
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(columns, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def batch_job(
     stream: DataFrame,
     mode: str,
@@ -75,8 +91,8 @@ def batch_job(
 
 def aggregate_job(aggregate: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> StreamJob:
     """A job that upserts the groups of a streaming `aggregate` which a batch has touched into the table `name`."""
-    table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", keys)
-    return batch_job(aggregate, "update", table.upsert, table, aggregate.schema, output_dir)
+    table = StoredTable(aggregate.sparkSession, f"{output_dir}/{name}")
+    return batch_job(aggregate, "update", lambda batch: table.upsert(batch, keys), table, aggregate.schema, output_dir)
 
 
 def rollup_job(
@@ -88,12 +104,11 @@ def rollup_job(
     parts go through `summarise`, and its rows are upserted into the table `name`.
     """
     spark = parts.sparkSession
-    stored_parts = KeyedTable(spark, f"{output_dir}/{name}_parts", [key, part])
-    table = KeyedTable(spark, f"{output_dir}/{name}", [key])
+    table, stored_parts = StoredTable(spark, f"{output_dir}/{name}"), StoredTable(spark, f"{output_dir}/{name}_parts")
 
     def store_batch(batch: DataFrame) -> None:
-        touched = stored_parts.upsert(batch).select(key).distinct()
-        table.upsert(summarise(stored_parts.read().join(touched, key, "left_semi")))
+        touched = stored_parts.upsert(batch, [key, part]).select(key).distinct()
+        table.upsert(summarise(stored_parts.read().join(touched, key, "left_semi")), [key])
 
     schema = summarise(small_frame(spark, [], parts.schema)).schema
     return batch_job(parts, "update", store_batch, table, schema, output_dir)

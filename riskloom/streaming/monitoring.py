@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.evaluation.roc import IS_USABLE, LABEL_TOTALS, ROC_AUC, binned_steps
+from riskloom.evaluation.roc import IS_USABLE, LABEL_COUNTS, LABEL_TOTALS, ROC_AUC, binned_steps
 from riskloom.functions.confusion import ABOVE_DEFAULT, METRICS, confusion_counts
 from riskloom.functions.sql import named
 from riskloom.functions.time import utc_date
-from riskloom.schema import HAS_LABEL, LABEL
+from riskloom.schema import HAS_LABEL
 from riskloom.streaming.job import StreamJob, aggregate_job, rollup_job
 from riskloom.tracking.losses import curve_states, curve_stretches
 from riskloom.tracking.metric_log import current_values
@@ -33,7 +33,7 @@ def running_auc(scores: DataFrame, output_dir: str) -> StreamJob:
     bins = (
         scores.where(f"{HAS_LABEL} AND score BETWEEN 0 AND 1")
         .groupBy("run_id", *named(bin=f"int(score * {SCORE_BINS})"))
-        .agg(*named(pos=f"count_if({LABEL} = 1)", neg=f"count_if({LABEL} = 0)", last_scored_at="max(scored_at)"))
+        .agg(*named(**LABEL_COUNTS, last_scored_at="max(scored_at)"))
     )
 
     def estimates(stored_bins: DataFrame) -> DataFrame:

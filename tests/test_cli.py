@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from riskloom.cli import main
+from riskloom.models.persistence import load_model
 from riskloom.plans.comparison import best_model_from_files
+from riskloom.schema import NUMBERS
 from riskloom.sources.stored import StoredTable
 from riskloom.tracking.store import RunStore
 from tests import brute_force
@@ -56,6 +58,17 @@ def test_the_workflow_delivers_a_model_that_scores_raw_files_as_it_scored_its_te
     assert both.prediction_x.tolist() == both.prediction_y.tolist()
 
 
+def test_other_number_columns_are_inferred_trained_on_and_expected_in_scoring(spark, run, tmp_path):
+    header, *lines = csv_lines(300)
+    renamed = header.replace("income", "Pay/Year (k.$)").replace("age,", "features,", 1)
+    (tmp_path / "loans.csv").write_text("\n".join([f"Note,{renamed}", *(f"text,{line}" for line in lines)]))
+    run("preprocess", tmp_path / "loans.csv", tmp_path, "--infer-numbers")
+    record = run("train", "discriminant", tmp_path, tmp_path / "runs")
+    names = load_model(spark, record["model_path"]).model.feature_names
+    assert names[:10] == ["features", "pay_year_(k.$)", *NUMBERS[2:], "has_mortgage"]
+    assert run("score", record["model_path"], tmp_path / "loans.csv", tmp_path / "scored")["n_scored"] > 280
+
+
 def test_watch_catches_up_with_a_folder(spark, run, raw_dir, tmp_path):
     run("watch", raw_dir, tmp_path)
     assert StoredTable(spark, f"{tmp_path}/loans").read().count() == 1602

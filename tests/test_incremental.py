@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.queries import all_queries
-from riskloom.sources.stored import KeyedTable, StoredTable
+from riskloom.sources.stored import StoredTable
+from riskloom.sources.tables import stream_table
+from riskloom.streaming.applications import clean_feed
 from riskloom.streaming.dataset_files import load_dataset_files
 from tests.odd_tables import odd_tables
 from tests.support import add_rows, assert_same_rows, rows_by_sql, rows_of, write_tables
@@ -23,13 +25,13 @@ FEEDS = {
 
 def stop_after_the_next_write(patch):
     """Let the next write to a table succeed, but fail before the stream learns of it."""
-    for table, method in (StoredTable, "replace"), (KeyedTable, "upsert"):
+    for method in "replace", "upsert":
 
-        def write_and_stop(*arguments, write=getattr(table, method)):
+        def write_and_stop(*arguments, write=getattr(StoredTable, method)):
             write(*arguments)
             raise InterruptedError
 
-        patch.setattr(table, method, write_and_stop)
+        patch.setattr(StoredTable, method, write_and_stop)
 
 
 @pytest.mark.parametrize(("name", "feed"), FEEDS.items())
@@ -45,6 +47,17 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_pa
     assert_same_rows(rows_of(job(spark, data_dir, output_dir)), rows_by_sql(name, odd_dir))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    message, other = odd_tables()["incoming_applications"][:2]
+    add_rows(tmp_path, "incoming_applications", [message] * 5000 + [other])
+    job = clean_feed(stream_table(spark, str(tmp_path), "incoming_applications"), str(tmp_path / "output"))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert job.read().count() == 2
+    assert query.lastProgress.numInputRows == 5001
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_csv_files_are_loaded_as_they_arrive_and_redeliveries_add_nothing(spark, odd_dir, tmp_path):
     texts = {}
     for line in odd_tables()["dataset_lines"][:-1]:

@@ -9,7 +9,7 @@ from riskloom.operators.frames import small_frame
 from riskloom.session import new_folder, shared_folder
 from riskloom.sources import stored
 from riskloom.sources.files import VersionedDocument
-from riskloom.sources.stored import GrowingTable, KeyedTable, StoredTable
+from riskloom.sources.stored import StoredTable
 
 
 def ids(frame):
@@ -38,9 +38,9 @@ def test_a_write_that_stops_half_way_leaves_the_earlier_rows(spark, tmp_path):
 
 def test_batches_are_merged_into_few_folders_without_losing_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "PARTS_PER_MERGE", 2)
-    table = GrowingTable(spark, str(tmp_path))
+    table = StoredTable(spark, str(tmp_path))
     for number in range(5):
-        table.add(spark.range(number, number + 1))
+        table.append(spark.range(number, number + 1))
     assert ids(table.read()) == list(range(5))
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
@@ -48,9 +48,9 @@ def test_batches_are_merged_into_few_folders_without_losing_rows(spark, tmp_path
 @pytest.mark.parametrize(("newest_by", "expected"), [(["day"], "newest"), ([], "stored last")])
 def test_an_upsert_keeps_one_row_per_key(spark, tmp_path, monkeypatch, newest_by, expected):
     monkeypatch.setattr(stored, "PARTS_PER_MERGE", 2)
-    table = KeyedTable(spark, str(tmp_path), ["id"], newest_by)
+    table = StoredTable(spark, str(tmp_path))
     for batch in [(1, 2, "first"), (2, 1, "untouched")], [(1, 3, "newest")], [(1, 1, "stored last")]:
-        table.upsert(small_frame(spark, batch, "id int, day int, note string"))
+        table.upsert(small_frame(spark, batch, "id int, day int, note string"), ["id"], newest_by)
     assert dict(table.read().select("id", "note").collect()) == {1: expected, 2: "untouched"}
 
 
