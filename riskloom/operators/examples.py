@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite
-from riskloom.functions.sql import array_of, literal, named, quoted
-from riskloom.operators.splitting import stratified_split
-from riskloom.schema import HAS_LABEL, LABEL
+from riskloom.functions.sql import array_of, is_one_of, literal, named, quoted
+from riskloom.operators.frames import compacted
+from riskloom.operators.splitting import held_out_condition
+from riskloom.schema import HAS_LABEL, LABEL, SPLITS
 from riskloom.session import checkpointed
 
 # No feature is ever NaN, so searching for NaN gives false if all elements are present and null if one is not.
@@ -29,7 +31,7 @@ def pack_features(feature_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Examples:
-    """Checkpointed rows with unique `keys`, a `split`, a label of 0 or 1 and `features`, and how many there are."""
+    """Rows with unique `keys`, a `split`, a label of 0 or 1 and `features`, and how many there are."""
 
     frame: DataFrame
     keys: tuple[str, ...]
@@ -38,16 +40,15 @@ class Examples:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], feature_names: Sequence[str]) -> "Examples":
-        """Checkpoint `rows` and count them by split, label and completeness."""
-        frame = checkpointed(rows)
-        counts = frame.groupBy("split", LABEL, *named(complete=IS_COMPLETE)).count().collect()
-        return cls(frame, tuple(keys), tuple(feature_names), {row[:3]: row["count"] for row in counts})
+        """Count `rows` by split, label and completeness. They are read many times: pass a scan or a checkpoint."""
+        counts = rows.groupBy("split", LABEL, *named(complete=IS_COMPLETE)).count().collect()
+        return cls(rows, tuple(keys), tuple(feature_names), {row[:3]: row["count"] for row in counts})
 
     @classmethod
-    def from_tables(cls, feature_rows: DataFrame, label_rows: DataFrame) -> "Examples":
-        """The train and test rows of a prepared table that have a valid label under the same `row_no`."""
-        rows = pack_features(feature_rows).where("split IN ('train', 'test')")
-        return cls.of(rows.join(label_rows.where(HAS_LABEL), "row_no"), ["row_no"], feature_columns(feature_rows))
+    def from_tables(cls, feature_rows: DataFrame, label_rows: DataFrame, splits: Sequence[str] = SPLITS) -> "Examples":
+        """The rows of `splits` in a prepared table that have a valid label under the same `row_no`."""
+        rows = pack_features(feature_rows).where(is_one_of("split", splits)).join(label_rows.where(HAS_LABEL), "row_no")
+        return cls.of(checkpointed(rows), ["row_no"], feature_columns(feature_rows))
 
     @property
     def width(self) -> int:
@@ -81,12 +82,13 @@ class Examples:
 
     def incomplete_rows(self) -> DataFrame:
         """The rows that `complete` sets aside."""
-        return self.frame.where(f"NOT {IS_COMPLETE}")
+        return compacted(self.frame.where(f"NOT {IS_COMPLETE}"))
 
     def with_validation_split(self) -> "Examples":
         """Move a stratified fifth of the train rows to the split 'validation'."""
-        divided = stratified_split(self.rows("train"), self.keys, held_out="validation")
-        return Examples.of(divided.unionByName(self.rows("test")), self.keys, self.feature_names)
+        is_held_back = f"split = 'train' AND {held_out_condition(self.rows('train'), self.keys)}"
+        divided = self.frame.withColumn("split", F.expr(f"if({is_held_back}, 'validation', split)"))
+        return Examples.of(divided, self.keys, self.feature_names)
 
 
 def shape_report(feature_rows: DataFrame, label_rows: DataFrame) -> DataFrame:

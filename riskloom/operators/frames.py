@@ -44,6 +44,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def compacted(sparse: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter leaves in each task, so writing them gives few, well-sized files."""
+    return sparse.hint("rebalance")
+
+
 def checksum(rows: DataFrame) -> str:
     """A fingerprint of the rows that ignores their order, to tell whether earlier work still applies."""
     count, total = rows.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(28, 0)))").first()

@@ -20,6 +20,8 @@ from riskloom.functions.sql import is_one_of, literal, named, quoted
 from riskloom.operators.ordered import with_position
 from riskloom.schema import LABEL, SEED
 
+TEST_SHARE = Fraction(1, 5)
+
 _BUCKET_BITS = 8
 
 CutRanks = Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]]
@@ -36,12 +38,18 @@ def train_quotas(counts: Mapping[int, int], held_out_share: Fraction) -> dict[in
     return quotas
 
 
-def stratified_split(
-    rows: DataFrame, keys: Sequence[str], held_out: str = "test", share: Fraction = Fraction(1, 5), seed: int = SEED
-) -> DataFrame:
-    """Set `split` to `held_out` for `share` of the rows, rounded up and shared fairly by label, else to 'train'."""
-    part = _part_number(rows, keys, seed, lambda counts: {k: [n] for k, n in train_quotas(counts, share).items()})
-    return rows.withColumn("split", F.expr(f"if({part} = 0, 'train', {literal(held_out)})"))
+def held_out_condition(rows: DataFrame, keys: Sequence[str], share: Fraction = TEST_SHARE, seed: int = SEED) -> str:
+    """A condition that holds for `share` of the rows, rounded up and shared fairly between the labels."""
+
+    def train_ends(counts: Mapping[int, int]) -> dict[int, list[int]]:
+        return {label: [quota] for label, quota in train_quotas(counts, share).items()}
+
+    return f"({_part_number(rows, keys, seed, train_ends)} > 0)"
+
+
+def stratified_split(rows: DataFrame, keys: Sequence[str], share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Set `split` to 'test' for exactly `share` of the rows, rounded up, and to 'train' for the others."""
+    return rows.withColumn("split", F.expr(f"if({held_out_condition(rows, keys, share, seed)}, 'test', 'train')"))
 
 
 def stratified_folds(rows: DataFrame, keys: Sequence[str], folds: int = 5, seed: int = SEED) -> DataFrame:

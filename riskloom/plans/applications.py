@@ -11,7 +11,7 @@ from riskloom.models.persistence import save_model
 from riskloom.operators.cleaning import clean_loans, clean_values, first_version_per_loan
 from riskloom.operators.encoding import FeatureSpec, fit_specification
 from riskloom.operators.examples import Examples
-from riskloom.operators.frames import latest_per_key
+from riskloom.operators.frames import compacted, latest_per_key
 from riskloom.schema import ATTRIBUTES, HAS_LABEL, LABEL
 from riskloom.session import checkpointed
 from riskloom.sources.stored import StoredTable
@@ -50,7 +50,7 @@ def merge_updates(raw_loans: DataFrame, messages: DataFrame, output_dir: str) ->
         loans.replace(firsts.select("loan_id", *untouched, *ATTRIBUTES, LABEL))
     nameless = StoredTable(spark, f"{output_dir}/quarantine/without_loan_id")
     both = raw_loans.unionByName(distinct_messages(messages), allowMissingColumns=True)
-    nameless.upsert(both.where("loan_id IS NULL"), ["row_no", "message_id"])
+    nameless.upsert(compacted(both.where("loan_id IS NULL")), ["row_no", "message_id"])
 
     current = loans.read()
     known = current.where("origin <> 'inserted'").selectExpr("loan_id", LABEL, "'updated' AS origin")

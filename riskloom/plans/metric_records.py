@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from riskloom.operators.frames import compacted
 from riskloom.session import checkpointed
 from riskloom.sources.metric_files import parse_metric_files
 from riskloom.sources.stored import StoredTable
@@ -13,7 +14,7 @@ def load_records(files: DataFrame, output_dir: str) -> DataFrame:
     parsed = parse_metric_files(files)
     parsed = checkpointed(parsed.selectExpr("* EXCEPT (body)", "if(is_valid, NULL, body) AS body"))
     quarantine = StoredTable(files.sparkSession, f"{output_dir}/quarantine/metric_files")
-    quarantine.upsert(parsed.where("NOT is_valid").select("file_id", "written_at", "body"), ["file_id"])
+    quarantine.upsert(compacted(parsed.where("NOT is_valid").select("file_id", "written_at", "body")), ["file_id"])
     return parsed.drop("body")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.cleaning import clean_loans
 from riskloom.operators.encoding import FeatureSpec, fit_specification
 from riskloom.operators.examples import Examples
+from riskloom.operators.frames import compacted
 from riskloom.operators.splitting import stratified_split
-from riskloom.schema import HAS_LABEL, LABEL, NUMBERS
+from riskloom.schema import HAS_LABEL, LABEL, NUMBERS, SPLITS
 from riskloom.session import checkpointed
 from riskloom.sources.dataset_csv import LINE_KEY, accepted_rows, number_columns, parse_lines, rejected_lines
 from riskloom.sources.processed_csv import read_exports, write_exports
@@ -40,7 +41,7 @@ class PreparedSets:
         loans = accepted_rows(quarantine_lines(parse_lines(lines, numbers), self.output_dir))
         loans = checkpointed(clean_loans(loans, LINE_KEY).drop("copies"))
         unlabelled = StoredTable(lines.sparkSession, f"{self.output_dir}/quarantine/unlabelled")
-        unlabelled.replace(loans.where(f"({HAS_LABEL}) IS NOT TRUE"))
+        unlabelled.replace(compacted(loans.where(f"({HAS_LABEL}) IS NOT TRUE")))
 
         divided = stratified_split(loans.where(HAS_LABEL), LINE_KEY)
         spec = FeatureSpec.from_table(self._specification.replace(fit_specification(divided, "split = 'train'")))
@@ -79,9 +80,10 @@ def load_prepared(spark: SparkSession, path: str) -> tuple[Examples, DataFrame |
     pairs, names = read_exports(spark, path)
     # Training may move rows to another split, so the key keeps its own copy of the one they came from.
     keyed = pairs.where(HAS_LABEL).selectExpr("*", "split AS export")
-    return Examples.of(keyed, ["export", "row_position"], names), None
+    return Examples.of(checkpointed(keyed), ["export", "row_position"], names), None
 
 
-def read_examples(spark: SparkSession, data_dir: str) -> Examples:
-    """The labelled train and test rows of the tables `feature_rows` and `label_rows` in `data_dir`."""
-    return Examples.from_tables(read_table(spark, data_dir, "feature_rows"), read_table(spark, data_dir, "label_rows"))
+def read_examples(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> Examples:
+    """The labelled rows of `splits` in the tables `feature_rows` and `label_rows` of `data_dir`."""
+    features, labels = read_table(spark, data_dir, "feature_rows"), read_table(spark, data_dir, "label_rows")
+    return Examples.from_tables(features, labels, splits)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import banding, cleaning, encoding, splitting, validation
 from riskloom.plans.applications import clean_messages, merge_updates
-from riskloom.schema import HAS_LABEL, LABEL
+from riskloom.schema import ATTRIBUTES, CATEGORIES, HAS_LABEL, LABEL
 from riskloom.session import checkpointed, output_folder
 from riskloom.sources.stored import output_table
 from riskloom.sources.tables import read_table
@@ -50,7 +50,7 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the categories by indicators without each first level, and save the indicators' order."""
-    loans = checkpointed(_clean_loans(spark, data_dir))
+    loans = checkpointed(_clean_loans(spark, data_dir).select("row_no", "loan_id", *CATEGORIES))
     names = output_table(spark, output_dir, "indicators").replace(encoding.numbered_levels(loans))
     return encoding.one_hot_encode(loans, names).select("row_no", "loan_id", "indicators", "active_names")
 
@@ -86,5 +86,5 @@ def _clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_specification(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    specification = encoding.fit_specification(checkpointed(_clean_loans(spark, data_dir)))
+    specification = encoding.fit_specification(checkpointed(_clean_loans(spark, data_dir).select(*ATTRIBUTES)))
     return output_table(spark, output_dir, "feature_spec").replace(specification)

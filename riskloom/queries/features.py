@@ -48,12 +48,12 @@ def sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_covariances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label the means and covariances of all features, which also reveal collinear columns."""
-    return covariance_table(read_examples(spark, data_dir))
+    return covariance_table(read_examples(spark, data_dir, ["train"]))
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a train set that SMOTE has balanced, and return its synthetic rows."""
-    examples = read_examples(spark, data_dir)
+    examples = read_examples(spark, data_dir, ["train"])
     synthetic = oversampling.synthetic_rows(examples)
     balanced = oversampling.enlarged_train_rows(examples, synthetic)
     stored = output_table(spark, output_dir, "balanced_train").replace(balanced, partition_by=["is_synthetic"])

@@ -31,7 +31,7 @@ def score_tree_models(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the features of every saved tree model by how much its test loss rises when they are shuffled."""
-    examples = read_examples(spark, data_dir)
+    examples = read_examples(spark, data_dir, ["test"])
     models, nodes = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "tree_nodes")
     scores = tree_scores(permuted_test_rows(examples), examples.feature_names, models, nodes, [LABEL, "feature_no"])
     increases = (loss_increases(frame, examples.feature_names) for frame in scores)

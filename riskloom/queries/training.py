@@ -77,7 +77,7 @@ def dataset_to_best_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the logistic regression, and return its coefficients with the minimum it reached."""
-    examples = read_examples(spark, data_dir).complete()
+    examples = read_examples(spark, data_dir, ["train"]).complete()
     columns = "term string, coefficient double, n_rows bigint, objective double, iterations int"
     if not examples.has_both_labels("train"):
         return small_frame(spark, [], columns)
@@ -88,7 +88,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, output_dir: str |
 
 def discriminant_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the linear discriminant, and return its coefficients with the two labels' means."""
-    examples = read_examples(spark, data_dir).complete()
+    examples = read_examples(spark, data_dir, ["train"]).complete()
     rows = []
     if examples.has_both_labels("train") and examples.count("train") >= 3:
         fit, _ = _fitted_and_saved(examples, recipes.DISCRIMINANT, _store(spark, output_dir))
@@ -99,7 +99,7 @@ def discriminant_coefficients(spark: SparkSession, data_dir: str, output_dir: st
 
 def forest_model_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the random forest and save its trees as a node table that can be inspected and scored anywhere."""
-    examples = read_examples(spark, data_dir)
+    examples = read_examples(spark, data_dir, ["train"])
     if not examples.has_both_labels("train"):
         return small_frame(spark, [], NODE_COLUMNS)
     return _fitted_and_saved(examples, recipes.FOREST, _store(spark, output_dir))[1]
@@ -117,7 +117,7 @@ def logistic_penalty_search(spark: SparkSession, data_dir: str, output_dir: str
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the logistic model's quality without the test set, by stratified five-fold cross-validation."""
-    return tuning.cross_validate(read_examples(spark, data_dir), _store(spark, output_dir))
+    return tuning.cross_validate(read_examples(spark, data_dir, ["train"]), _store(spark, output_dir))
 
 
 def tree_parameter_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

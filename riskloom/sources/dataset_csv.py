@@ -12,7 +12,7 @@ from riskloom.functions.csv_fields import field_text, is_null_token, split_field
 from riskloom.functions.numeric import is_decimal_literal, is_finite, is_integer_literal, parse_decimal, parse_integer
 from riskloom.functions.sql import array_of, is_one_of, literal, named, quoted
 from riskloom.functions.text import column_name
-from riskloom.operators.frames import collect_at_most, spread
+from riskloom.operators.frames import collect_at_most, compacted, spread
 from riskloom.operators.skew import join_lookup
 from riskloom.schema import CATEGORIES, FLAGS, LABEL, NUMBERS
 
@@ -81,14 +81,14 @@ def parse_lines(lines: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
-    """The loans among the stored result of `parse_lines`."""
+    """The loans among the checkpointed result of `parse_lines`."""
     return parsed.where("verdict = 'accepted'").drop("verdict", "line_text")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to quarantine among the stored result of `parse_lines`, each with its `reason`."""
+    """The lines to quarantine among the checkpointed result of `parse_lines`, each with its `reason`."""
     rejected = parsed.where(is_one_of("verdict", REJECTIONS))
-    return rejected.selectExpr("file_name", "line_no", "verdict AS reason", "line_text")
+    return compacted(rejected.selectExpr(*LINE_KEY, "verdict AS reason", "line_text"))
 
 
 def file_reports(lines: DataFrame, parsed: DataFrame) -> DataFrame:

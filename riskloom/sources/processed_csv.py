@@ -14,13 +14,11 @@ from riskloom.functions.numeric import finite
 from riskloom.functions.sql import named
 from riskloom.operators.ordered import accumulate, running_sum
 from riskloom.operators.skew import join_lookup
-from riskloom.schema import LABEL
+from riskloom.schema import LABEL, SPLITS
 from riskloom.session import checkpointed, concurrently
 from riskloom.sources.files import Folder, VersionedDocument
 from riskloom.sources.text_lines import with_origin
 
-SPLITS = ("train", "test")
-
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -7,6 +7,7 @@ import numpy as np
 from riskloom.operators.examples import Examples
 from riskloom.operators.frames import small_frame
 from riskloom.schema import FEATURES
+from riskloom.session import checkpointed
 from tests.brute_force import sigmoid
 from tests.odd_tables import HEADER
 from tests.support import write_tables
@@ -59,7 +60,8 @@ def as_examples(spark, loans, partitions=3):
     features = np.where(np.isfinite(loans.features), loans.features, None).tolist()
     rows = zip(loans.row_no.tolist(), loans.split.tolist(), features, loans.labels.tolist())
     frame = small_frame(spark, rows, "row_no bigint, split string, features array<double>, defaulted int")
-    return Examples.of(frame.repartition(partitions), ["row_no"], [f"f{at}" for at in range(loans.features.shape[1])])
+    names = [f"f{place}" for place in range(loans.features.shape[1])]
+    return Examples.of(checkpointed(frame.repartition(partitions)), ["row_no"], names)
 
 
 def csv_lines(count, seed=1):

@@ -10,6 +10,7 @@ from riskloom.models.boosting import GradientBoosting
 from riskloom.models.forest import RandomForest
 from riskloom.models.persistence import load_model, save_model
 from riskloom.models.trees import Node
+from riskloom.operators.partials import ArrayAggregator
 from riskloom.queries import scoring, training
 from riskloom.schema import FEATURES
 from tests import brute_force
@@ -56,6 +57,19 @@ def test_boosting_depends_neither_on_layout_nor_on_checkpoints_nor_on_test_rows(
     assert settings.fit(as_examples(spark, TRAIN.where(slice(None, None, -1)), partitions=5)) == fit
 
 
+def test_boosting_survives_the_loss_of_its_cached_rows(spark, examples, monkeypatch):
+    settings, aggregate = GradientBoosting(rounds=4), ArrayAggregator.aggregate
+    undisturbed = settings.fit(examples)
+
+    def aggregate_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return aggregate(*arguments)
+
+    monkeypatch.setattr(boosting, "_MOST_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(ArrayAggregator, "aggregate", aggregate_after_loss)
+    assert settings.fit(examples) == undisturbed
+
+
 def test_a_patient_fit_keeps_the_trees_up_to_the_lowest_watched_loss(examples):
     settings = GradientBoosting(rounds=200, learning_rate=0.6, weighting="ratio", watched_split="test", patience=5)
     fit = settings.fit(examples)
