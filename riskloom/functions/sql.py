@@ -27,7 +27,11 @@ def literal(value: object) -> str:
         return f"double('{float(value)!r}')"
     if isinstance(value, str):
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
-    return array_of(literal(item) for item in value)
+    items = list(value)
+    if items and all(isinstance(item, float) for item in items):
+        # One text is parsed far faster than one expression per number; the optimiser folds it into an array.
+        return f"cast(split('{' '.join(map(str, items))}', ' ') AS array<double>)"
+    return array_of(map(literal, items))
 
 
 def array_of(expressions: Iterable[str]) -> str:

@@ -4,7 +4,7 @@ The features are the numbers, the flags as 1 and 0, and one indicator for each c
 Which columns exist thus depends on the data, so the specification is saved and later data is encoded from it.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -159,17 +159,18 @@ def _dense_array(leading: Sequence[str], indicators: Sequence[_Indicator], data_
     arrays instead, which keeps the generated code at a fixed size.
     """
 
-    def typed(values: Iterable[str]) -> str:
-        return f"cast({array_of(values)} AS array<{data_type}>)"
+    def typed(array: str) -> str:
+        return f"cast({array} AS array<{data_type}>)"
 
     if len(indicators) <= _FEW_INDICATORS:
         tests = (f"if({name} = {literal(level)}, {literal(on)}, {literal(off)})" for name, level, off, on in indicators)
-        return typed([*leading, *tests])
-    pieces = [typed(leading)]
+        return typed(array_of([*leading, *tests]))
+    pieces = [typed(array_of(leading))]
     for column, own in groupby(indicators, key=lambda each: each.column):
         _, levels, *values = zip(*own)
-        off, on = (typed(map(literal, each)) for each in values)
-        place = f"int(array_position({literal(levels)}, {column}))"
-        spliced = f"slice({off}, 1, {place} - 1), slice({on}, {place}, 1), slice({off}, {place} + 1, {len(levels)})"
-        pieces.append(f"if({place} > 0, concat({spliced}), {off})")
+        off, on = (typed(literal(each)) for each in values)
+        # A row with none of the levels gets the place behind the last, where slices are empty.
+        place = f"coalesce(nullif(int(array_position({literal(levels)}, {column})), 0), {len(levels) + 1})"
+        after = f"slice({off}, {place} + 1, {len(levels)})"
+        pieces += [f"slice({off}, 1, {place} - 1)", f"slice({on}, {place}, 1)", after]
     return concat_of(pieces)

@@ -68,7 +68,7 @@ def train_on_raw_loans(raw_loans: DataFrame, model_path: str, estimator: Estimat
     specification = fit_specification(loans)
     spec = FeatureSpec.from_table(specification)
     encoded = spec.encode(loans.where(HAS_LABEL)).selectExpr("row_no", "'train' AS split", LABEL, "features")
-    examples = Examples.of(encoded, ["row_no"], spec.names).complete()
+    examples = Examples.of(checkpointed(encoded), ["row_no"], spec.names).complete()
     if not examples.has_both_labels("train"):
         log.warning("No model was trained: the complete loans need both labels.")
         return False

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from riskloom.models.discriminant import LinearDiscriminant
+from riskloom.models.linear import LinearModel
 from riskloom.models.logistic import LogisticRegression
 from riskloom.operators.moments import label_moments
 from riskloom.queries import scoring, training
@@ -88,6 +89,17 @@ def test_logistic_regression_converges_on_separable_rows_with_a_huge_outlier(spa
     np.testing.assert_allclose(-pull, fit.model.coefficients, atol=1e-4)
 
 
+@pytest.mark.parametrize("width", [3, 700])
+def test_narrow_and_wide_models_score_alike_and_give_incomplete_rows_no_score(spark, width):
+    draw = np.random.default_rng(2)
+    features, weights = draw.normal(size=(5, width)), draw.normal(size=width) / width
+    features[0, -1] = np.nan
+    model = LinearModel([], weights.tolist(), 0.3)
+    rows = as_examples(spark, TRAIN.where(slice(5))._replace(features=features)).frame.orderBy("row_no")
+    scores = rows.withColumn("score", model.score()).toPandas().score
+    np.testing.assert_allclose(scores, brute_force.linear_scores(features, model.coefficients))
+
+
 def test_a_fit_that_does_not_converge_says_so(spark, caplog):
     fit = LogisticRegression(c=1.0, max_iterations=1).fit(as_examples(spark, TRAIN))
     assert not fit.details["converged"]
