@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few functions that run inside tasks travel with the task, so executors need no copy of this package.
+# Whatever they name travels too, which is why they are given plain values rather than estimators or frames.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

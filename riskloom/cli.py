@@ -61,11 +61,12 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
     """Fit all five models on prepared rows and rank them."""
-    examples, _ = load_prepared(spark, options.prepared_dir)
-    ranking = compare_models(examples, RunStore(spark, options.output_dir))
+    examples, specification = load_prepared(spark, options.prepared_dir)
+    store = RunStore(spark, options.output_dir)
+    ranking = compare_models(examples, store, specification=specification)
     if not ranking:
         raise SystemExit(_LACKS_LABELS)
-    return ranking
+    return [record | {"model_path": store.model_path(record["run_id"])} for record in ranking]
 
 
 def _workflow(spark: SparkSession, options: argparse.Namespace) -> dict:

@@ -51,12 +51,18 @@ CLEAN_LOAN_SCHEMA = (
 )
 
 TABLE_SCHEMAS = {
+    # Raw CSV files, one row per line; line 1 is the header.
     "dataset_lines": "file_name string, line_no bigint, line_text string",
+    # Labelled loans, parsed but not cleaned; `row_no` is unique.
     "loan_applications": f"row_no bigint, loan_id bigint, {_RAW_ATTRIBUTES}, defaulted int",
+    # The feed of unlabelled applications; rows with one `message_id` are copies.
     "incoming_applications": f"message_id bigint, submitted_at timestamp, loan_id bigint, {_RAW_ATTRIBUTES}",
+    # Encoded and scaled loans, and their labels; `row_no` is unique in each and links the two.
     "feature_rows": f"row_no bigint, split string, {_typed(FEATURES, 'double')}",
     "label_rows": "row_no bigint, defaulted int",
+    # The default probabilities that earlier runs gave to loans.
     "run_scores": "run_id string, loan_id bigint, defaulted int, score double, scored_at timestamp",
+    # What runs leave behind: their parameters, metric log, JSON metrics records and loss curves.
     "training_runs": (
         "run_id string, experiment string, model_name string, run_status string, started_at timestamp, "
         "finished_at timestamp, params array<struct<param_name: string, param_value: string>>"
@@ -64,6 +70,7 @@ TABLE_SCHEMAS = {
     "run_metrics": "run_id string, metric_name string, metric_value double, logged_at timestamp",
     "metric_files": "file_id bigint, written_at timestamp, body string",
     "boost_losses": "run_id string, round_no int, train_loss double, test_loss double",
+    # A catalogue of models: linear ones with their terms, and the nodes of the others.
     "saved_models": (
         "model_id bigint, model_name string, model_kind string, intercept double, threshold double, "
         "terms array<struct<source_column: string, category_level: string, center: double, spread: double, "

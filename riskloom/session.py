@@ -1,9 +1,12 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import posixpath
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,7 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_FOLDER_LOCK = threading.Lock()
 
 
 def build_session(
@@ -39,13 +43,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_local(spark):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    with _FOLDER_LOCK:
+        current = context.getCheckpointDir()
+        if configured and (current is None or posixpath.normpath(urlsplit(configured).path or "/") not in current):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not is_local(spark):
+                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,5 +1,8 @@
 """Limits that can be tuned per session, like any other Spark setting."""
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -23,3 +26,19 @@ HEAVY_GROUP_ROWS = Setting("spark.riskloom.heavyGroupRows", 200_000)
 BROADCAST_BYTES = Setting("spark.riskloom.broadcastBytes", 32 << 20)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+_DEFAULTS_LOCK = threading.Lock()
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, `defaults` hold wherever the session has no value of its own."""
+    with _DEFAULTS_LOCK:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

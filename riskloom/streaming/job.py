@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import small_frame
 from riskloom.session import is_local
-from riskloom.settings import SHUFFLE_PARTITIONS
+from riskloom.settings import SHUFFLE_PARTITIONS, temporary_defaults
 from riskloom.sources.stored import StoredTable
 
 _STATE_SETTINGS = {
@@ -40,16 +40,10 @@ class StreamJob:
         if is_local(self.spark):
             # Streams are not coalesced adaptively, and every partition is a database of its own.
             wanted[SHUFFLE_PARTITIONS.key] = str(self.spark.sparkContext.defaultParallelism)
-        unset = {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
         writer = self.writer.option("checkpointLocation", f"{self.output_dir}/_progress").trigger(**trigger)
         # A query copies the session's settings when it starts, so the session itself can be left as it was.
-        for key, value in unset.items():
-            self.spark.conf.set(key, value)
-        try:
+        with temporary_defaults(self.spark, wanted):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""

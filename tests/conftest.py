@@ -1,6 +1,7 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("riskloom-tests", "local[4]", settings)
+    session = build_session("riskloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -44,3 +45,26 @@ def as_if_huge(spark):
     limits = {HEAVY_GROUP_ROWS.key: "40", BROADCAST_BYTES.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture(scope="session")
+def finished_queries():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_queries):
+    """Gives `job(name)` for this test's parameter `name`. The first case runs the jobs of all cases, in threads.
+
+    On tiny tables a job mostly waits for planning, so this saves minutes; each case still passes or fails alone.
+    """
+
+    def result(job):
+        if request.function not in finished_queries:
+            cases = [item for item in request.session.items if getattr(item, "function", None) is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                names = [case.callspec.params["name"] for case in cases]
+                finished_queries[request.function] = {name: pool.submit(job, name) for name in names}
+        return finished_queries[request.function][request.node.callspec.params["name"]].result()
+
+    return result

@@ -6,8 +6,6 @@ from riskloom.queries import all_queries
 from riskloom.queries.statements import statement_names
 from tests.support import assert_same_rows, rows_by_sql, rows_of
 
-BATCH_QUERIES = [name for name in statement_names() if not name.startswith("stream_")]
-
 # The queries whose plan changes when a group is heavy or a lookup is large.
 SKEW_AWARE_QUERIES = [
     "best_run_history",
@@ -26,26 +24,26 @@ SKEW_AWARE_QUERIES = [
 ]
 
 
-def check(spark, name, data_dir):
-    assert_same_rows(rows_of(all_queries()[name](spark, data_dir)), rows_by_sql(name, data_dir))
+@pytest.fixture
+def rows_by_query(spark, side_by_side):
+    return lambda data_dir: side_by_side(lambda name: rows_of(all_queries()[name](spark, data_dir)))
 
 
-@pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.mark.parametrize("name", statement_names())
+def test_on_odd_rows(rows_by_query, odd_dir, name):
+    assert_same_rows(rows_by_query(odd_dir), rows_by_sql(name, odd_dir))
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE_QUERIES)
-def test_with_heavy_groups_and_no_broadcasts(spark, odd_dir, as_if_huge, name):
-    check(spark, name, odd_dir)
+def test_with_heavy_groups_and_no_broadcasts(rows_by_query, odd_dir, as_if_huge, name):
+    assert_same_rows(rows_by_query(odd_dir), rows_by_sql(name, odd_dir))
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_on_sample_tables(rows_by_query, sample_dir, name):
+    assert_same_rows(rows_by_query(sample_dir), rows_by_sql(name, sample_dir))
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    expected = rows_by_sql(name, empty_dir) if name in statement_names() else []
-    assert_same_rows(rows_of(all_queries()[name](spark, empty_dir)), expected)
+def test_on_empty_tables(rows_by_query, empty_dir, name):
+    assert_same_rows(rows_by_query(empty_dir), rows_by_sql(name, empty_dir) if name in statement_names() else [])

@@ -14,6 +14,7 @@ from riskloom.plans.comparison import compare_models
 from riskloom.plans.training import train
 from riskloom.queries import training
 from riskloom.schema import FEATURES
+from riskloom.session import new_folder
 from riskloom.sources.metric_files import parse_metric_files
 from riskloom.tracking import losses, records
 from riskloom.tracking.store import RunStore
@@ -40,16 +41,20 @@ def logged_params(store):
 
 
 @pytest.mark.parametrize(
-    ("job", "model_name"),
+    ("name", "model_name"),
     [
-        (training.train_random_forest, "forest"),
-        (training.train_gradient_boosting, "boost"),
-        (training.train_early_stopped_boosting, "early_boost"),
-        (training.train_boosting_with_smote, "boost_smote"),
+        ("train_random_forest", "forest"),
+        ("train_gradient_boosting", "boost"),
+        ("train_early_stopped_boosting", "early_boost"),
+        ("train_boosting_with_smote", "boost_smote"),
     ],
 )
-def test_tree_jobs_beat_every_feature_and_report_their_own_scores(spark, data_dir, store, job, model_name):
-    results = job(spark, data_dir, store.path).orderBy("row_no").toPandas()
+def test_tree_jobs_beat_every_feature_and_report_their_own_scores(spark, data_dir, side_by_side, name, model_name):
+    def job(query):
+        own_store = RunStore(spark, new_folder(spark, query))
+        return own_store, getattr(training, query)(spark, data_dir, own_store.path).orderBy("row_no").toPandas()
+
+    store, results = side_by_side(job)
     threshold = brute_force.optimal_threshold(TEST.labels, results.score)
     figures = brute_force.decision_metrics(TEST.labels, results.score >= threshold)
     figures |= {"threshold": threshold, "roc_auc": brute_force.roc_auc(TEST.labels, results.score)}
@@ -113,6 +118,17 @@ def test_the_tree_search_logs_every_trial_and_keeps_the_best(spark, store):
     assert best.test_roc_auc == pytest.approx(area) and area > BEST_FEATURE_AUC
 
 
+@pytest.mark.parametrize("name", ["boosting_loss_curve", "tree_parameter_search"])
+def test_the_full_curve_and_the_full_search_end_in_accurate_models(spark, data_dir, side_by_side, name):
+    results = side_by_side(lambda query: getattr(training, query)(spark, data_dir).toPandas())
+    assert results.test_roc_auc.dropna().iloc[-1] > BEST_FEATURE_AUC + 0.05
+    if name == "boosting_loss_curve":
+        assert results.round_no.tolist() == list(range(1, 101))
+        assert (np.diff([math.log(2), *results.balanced_train_loss[9::10]]) < 0).all()
+    else:
+        assert set(results.model_kind) == {"forest", "boost"} and results.is_best.sum() == 1
+
+
 def test_all_models_are_compared_and_their_logs_agree_with_their_records(spark, data_dir, store):
     ranking = training.train_and_compare_models(spark, data_dir, store.path).orderBy("model_rank").collect()
     assert {row.model_name for row in ranking} == {"logit", "discriminant", "forest", "boost", "early_boost"}
