@@ -46,12 +46,12 @@ def gains_table(scores: DataFrame, bands: int = 10) -> DataFrame:
     """
     band = named(band_no=f"int(({bands} * (tp + fp) - 1) div (positives + negatives)) + 1")
     summary = named(
-        n_rows="count(*)",
+        n_rows="sum(pos + neg)",
         n_defaulted="sum(pos)",
         lowest_score="min(score)",
         highest_score="max(score)",
-        default_rate="avg(pos)",
-        lift="avg(pos) * max(positives + negatives) / max(positives)",
+        default_rate="sum(pos) / sum(pos + neg)",
+        lift="sum(pos) / sum(pos + neg) * max(positives + negatives) / max(positives)",
         captured_share="max(tp) / max(positives)",
         declined_good_share="max(fp) / max(negatives)",
     )

@@ -46,12 +46,13 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 
 def roc_steps(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
-    """Each group's curve with one step per usable row. Pass a scan or a checkpoint.
+    """Each group's curve, in one shuffle. Pass a scan or a checkpoint.
 
-    Most scores are distinct, so merging the equal ones first would add a shuffle and remove little.
+    Very frequent scores are merged into one step beforehand. Other rows stay a step each, since most scores are
+    distinct and merging them too would add a shuffle and remove little.
     """
     rows = usable_scores(scores).selectExpr(*by, "score", f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
-    return accumulate(rows, by, "score", _CUMULATIVE, descending=True)
+    return accumulate(rows, by, "score", _CUMULATIVE, descending=True, merge_ties=True)
 
 
 def distinct_steps(scores: DataFrame) -> DataFrame:

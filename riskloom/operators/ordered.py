@@ -2,8 +2,8 @@
 
 A window sorts each group in one task. Here a heavy group is first cut into slices at sampled values of its sort
 key. Every slice runs its own window and then adds what the slices before it carry over. Rows that equal a cut,
-however many they are, need no order among themselves: they are summed before the shuffle, salted, and take their
-result from the carry alone. The sample decides only how even the slices are, never the result.
+however many they are, need no order among themselves: they are summed before the shuffle and take their result
+from the carry alone, so they can be salted or merged. The sample decides how even the slices are, never the result.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import named, quoted
 from riskloom.operators.skew import find_heavy_groups
 from riskloom.schema import SEED
+from riskloom.session import checkpointed
 from riskloom.settings import HEAVY_GROUP_ROWS
 
 _SAMPLES_PER_SLICE = 32
@@ -60,11 +61,13 @@ def accumulate(
     measures: Sequence[Measure],
     descending: bool = False,
     largest_group: int | None = None,
+    merge_ties: bool = False,
 ) -> DataFrame:
     """Add `measures` to the rows of each group `by`, taken in the order of the non-null expression `key`.
 
     `rows` is read several times, so it should be a scan or a checkpoint. A caller that knows the size of the
-    `largest_group` may spare it one of those passes.
+    `largest_group` may spare it one of those passes. With `merge_ties`, the rows of a very frequent key come back
+    summed into one and are never shuffled; `rows` must then hold just `by`, the key and the measured values.
     """
     by, direction = list(by), "DESC" if descending else "ASC"
     order = f"{key} {direction}"
@@ -73,14 +76,20 @@ def accumulate(
     if cuts is None:
         return accumulate_light(rows, by, order, measures)
 
+    folds = named(_key=f"any_value({key})", **{each.name: f"{each.fold}({each.value})" for each in measures})
+    totals = _with_slice(rows, cuts, by, key, "inner").groupBy(*by, "_slice").agg(*folds)
+    salt = f"if({_ON_CUT}, spark_partition_id(), 0) AS _salt"
+    sliced = _with_slice(rows, cuts, by, key, "left").selectExpr("*", salt)
+    if merge_ties:
+        totals = checkpointed(totals)
+        as_row = named(_salt="0", **{key: "_key"}, **{each.value: each.name for each in measures})
+        sliced = sliced.where(f"NOT {_ON_CUT}").unionByName(totals.where(_ON_CUT).select(*by, "_slice", *as_row))
+
     piece = [*by, "_slice", "_salt"]
     within = {each.name: _over(each, f"if({_ON_CUT}, NULL, {each.value})", piece, order) for each in measures}
-    carried = _carried_over(_with_slice(rows, cuts, by, key, "inner"), by, measures, direction)
     return (
-        _with_slice(rows, cuts, by, key, "left")
-        .selectExpr("*", f"if({_ON_CUT}, spark_partition_id(), 0) AS _salt")
-        .select("*", *named(**within))
-        .join(F.broadcast(carried), [*by, "_slice"], "left")
+        sliced.select("*", *named(**within))
+        .join(F.broadcast(_carried_over(totals, by, measures, direction)), [*by, "_slice"], "left")
         .select(*rows.columns, *named(**{each.name: _with_carry(each) for each in measures}))
     )
 
@@ -132,16 +141,15 @@ def _over(measure: Measure, value: str, by: Sequence[str], order: str, frame: st
     return f"{measure.fold}({value}) OVER ({window})"
 
 
-def _carried_over(sliced: DataFrame, by: list[str], measures: Sequence[Measure], direction: str) -> DataFrame:
-    """One row per slice of a heavy group, with the part of each measure that the slice's own window leaves out."""
+def _carried_over(totals: DataFrame, by: list[str], measures: Sequence[Measure], direction: str) -> DataFrame:
+    """From the `totals` of each slice, the part of each measure that the slice's own window leaves out."""
 
     def carry(measure: Measure) -> str:
         including, before = (_over(measure, measure.name, by, f"_slice {direction}", end) for end in (_SO_FAR, _BEFORE))
         return f"if({_ON_CUT}, {including}, {before})"
 
-    totals = named(**{each.name: f"{each.fold}({each.value})" for each in measures})
     carries = named(**{f"_carry_{each.name}": carry(each) for each in measures})
-    return sliced.groupBy(*by, "_slice").agg(*totals).select(*by, "_slice", *carries)
+    return totals.select(*by, "_slice", *carries)
 
 
 def _with_carry(measure: Measure) -> str:

@@ -50,6 +50,21 @@ def test_sliced_running_aggregates_equal_plain_windows(skewed, direction):
     assert largest_task_share(sliced) < 0.2 < largest_task_share(plain)
 
 
+def test_a_frequent_key_can_be_merged_into_one_row_before_the_shuffle(skewed):
+    rows, measures = skewed.drop("id"), [running_sum("so_far", "value"), group_sum("total", "value")]
+    merged, plain = (accumulate(rows, ["name"], "key", measures, merge_ties=merge) for merge in (True, False))
+    assert merged.where("name = 'hot' AND key = 500").count() == 1
+    per_key = (frame.groupBy("name", "key", "so_far", "total").sum("value") for frame in (merged, plain))
+    assert_same_rows(*map(rows_of, per_key))
+
+
+def test_thousands_of_slices_still_give_a_small_plan(spark):
+    rows = spark.range(40_000).selectExpr("0 AS name", "id AS key", "1 AS value")
+    with session_settings(spark, {HEAVY_GROUP_ROWS.key: "16", "spark.sql.shuffle.partitions": "2500"}):
+        summed = accumulate(rows, ["name"], "key", [running_sum("so_far", "value")], merge_ties=True)
+        assert summed.where("so_far = key + 1").count() == 40_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_joined_without_a_hot_task(spark, skewed, how):
     lookup = skewed.where("name <> '2'").groupBy("name").count()
