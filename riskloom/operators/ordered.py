@@ -77,13 +77,14 @@ def accumulate(
         return accumulate_light(rows, by, order, measures)
 
     folds = named(_key=f"any_value({key})", **{each.name: f"{each.fold}({each.value})" for each in measures})
-    totals = _with_slice(rows, cuts, by, key, "inner").groupBy(*by, "_slice").agg(*folds)
-    salt = f"if({_ON_CUT}, spark_partition_id(), 0) AS _salt"
-    sliced = _with_slice(rows, cuts, by, key, "left").selectExpr("*", salt)
+    placed = _with_slice(rows, cuts, by, key)
+    totals = placed.where("_cuts IS NOT NULL").groupBy(*by, "_slice").agg(*folds)
+    sliced = placed.select(*rows.columns, "_slice", *named(_salt=f"if({_ON_CUT}, 1 + spark_partition_id(), 0)"))
     if merge_ties:
         totals = checkpointed(totals)
         as_row = named(_salt="0", **{key: "_key"}, **{each.value: each.name for each in measures})
-        sliced = sliced.where(f"NOT {_ON_CUT}").unionByName(totals.where(_ON_CUT).select(*by, "_slice", *as_row))
+        # Unlike a filter on the slice, one on the salt is not pushed into the binary search, doubling at each step.
+        sliced = sliced.where("_salt = 0").unionByName(totals.where(_ON_CUT).select(*by, "_slice", *as_row))
 
     piece = [*by, "_slice", "_salt"]
     within = {each.name: _over(each, f"if({_ON_CUT}, NULL, {each.value})", piece, order) for each in measures}
@@ -129,11 +130,12 @@ def _sampled_cuts(rows: DataFrame, by: list[str], key: str) -> pa.Table | None:
     return sample.join(F.broadcast(heavy.groups), by).groupBy(*by).agg(*named(_cuts=evenly_spaced)).toArrow()
 
 
-def _with_slice(rows: DataFrame, cuts: pa.Table, by: list[str], key: str, how: str) -> DataFrame:
+def _with_slice(rows: DataFrame, cuts: pa.Table, by: list[str], key: str) -> DataFrame:
+    """Add each row's `_slice` and its group's `_cuts`. A light group has none and is all in slice 0."""
     longest = pc.max(pc.list_value_length(cuts["_cuts"])).as_py() or 0
-    with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), by, how)
+    with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), by, "left")
     placed = count_cuts_reached(with_cuts, "_cuts", key, longest, "_reached")
-    return placed.select(*rows.columns, *named(_slice=f"2 * _reached - int({key} <=> get(_cuts, _reached - 1))"))
+    return placed.select("*", *named(_slice=f"2 * _reached - int({key} <=> get(_cuts, _reached - 1))"))
 
 
 def _over(measure: Measure, value: str, by: Sequence[str], order: str, frame: str = _SO_FAR) -> str:

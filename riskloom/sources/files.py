@@ -1,4 +1,4 @@
-"""Small JSON documents on any file system that Spark can reach."""
+"""Folders and small JSON documents on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -12,9 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._as_path(path)
-        self._file_system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._as_path, self._file_system, self._folder = _hadoop_objects(spark, path)
 
     def exists(self, name: str = ".") -> bool:
         """Whether the entry `name`, or else the folder itself, is there."""
@@ -72,3 +70,17 @@ class VersionedDocument:
         """Put `content` in force. With `based_on`, fail if that version has been replaced in the meantime."""
         version = self.version() if based_on is None else based_on
         self._folder.add(f"v{version + 1}.json", json.dumps(content, indent=2))
+
+
+def folder_uri_path(spark: SparkSession, path: str) -> str:
+    """How the folder `path`, or the folder of the file `path`, is spelt within the URIs of its files."""
+    _, file_system, location = _hadoop_objects(spark, path)
+    folder = location if file_system.isDirectory(location) else location.getParent()
+    return folder.toUri().getRawPath().rstrip("/") + "/"
+
+
+def _hadoop_objects(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's path class, the file system of `path`, and `path` in full. PySpark has no file API of its own."""
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    file_system = as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    return as_path, file_system, file_system.makeQualified(as_path(path))

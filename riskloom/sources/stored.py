@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import latest_per_key
+from riskloom.operators.skew import fits_broadcast
 from riskloom.session import output_folder
 from riskloom.sources.files import VersionedDocument
 
@@ -95,10 +96,22 @@ class StoredTable:
         frames = [reader.parquet(f"{self.path}/{part['folder']}").to(columns) for part in parts]
         if len(frames) == 1 or "keys" not in manifest:
             return reduce(DataFrame.union, frames)
-        stacked = reduce(DataFrame.union, (frame.withColumn("_part", F.lit(at)) for at, frame in enumerate(frames)))
-        return latest_per_key(stacked, manifest["keys"], [*manifest["newest_by"], "_part"]).drop("_part")
+        return _latest_rows(frames, manifest["keys"], manifest["newest_by"])
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:
     """The table `name` in a job's output folder."""
     return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}")
+
+
+def _latest_rows(parts: Sequence[DataFrame], keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """One row per key. If the later parts touch few keys, the rest of the first and largest is not shuffled."""
+    first, *later = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+    changes, order = reduce(DataFrame.union, later), [*newest_by, "_part"]
+    # A hash is enough to tell: a row that matches by chance merely takes the longer way.
+    touched = changes.select(F.xxhash64(*keys).alias("_touched"))
+    if not fits_broadcast(touched):
+        return latest_per_key(first.union(changes), keys, order).drop("_part")
+    is_touched = F.xxhash64(*keys) == F.col("_touched")
+    contested, settled = (first.join(F.broadcast(touched), is_touched, how) for how in ("left_semi", "left_anti"))
+    return settled.union(latest_per_key(contested.union(changes), keys, order)).drop("_part")

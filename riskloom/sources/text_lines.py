@@ -1,21 +1,22 @@
 """Text files as numbered lines, without giving any file to a single task."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import named
+from riskloom.functions.sql import literal, named
 from riskloom.operators.skew import join_lookup
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import checkpointed
+from riskloom.sources.files import folder_uri_path
 from riskloom.sources.tables import file_stream, stream_parquet
 
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def with_origin(text: DataFrame, file_name: str = "_metadata.file_path") -> DataFrame:
     """The lines of a text scan or stream with their file and the offset of the split that read them."""
-    return text.select(
-        *named(file_name="_metadata.file_path", split_start="_metadata.file_block_start", line_text="value")
-    )
+    return text.select(*named(file_name=file_name, split_start="_metadata.file_block_start", line_text="value"))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -38,10 +39,17 @@ def is_line_table(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a CSV file, of all CSV files below a folder, or of a `*.parquet` table of lines."""
+    """The numbered lines of a CSV file, of all CSV files below a folder, or of a `*.parquet` table of lines.
+
+    Files are named by their place below the folder, so moving it changes neither row keys nor the split.
+    """
     if is_line_table(path):
         return spark.read.schema(TABLE_SCHEMAS["dataset_lines"]).parquet(path)
-    return number_lines(with_origin(spark.read.options(**CSV_FILES).text(path)))
+    text = spark.read.options(**CSV_FILES).text(path)
+    if text.isEmpty():
+        raise FileNotFoundError(f"There are no CSV lines at {path}.")
+    up_to_folder = literal(f"^.*?{re.escape(folder_uri_path(spark, path))}")
+    return number_lines(with_origin(text, f"regexp_replace(_metadata.file_path, {up_to_folder}, '')"))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -57,6 +57,16 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
         read = sorted(read_lines(spark, str(tmp_path)).collect())
     assert [(row.line_no, row.line_text) for row in read] == 2 * list(enumerate(lines, start=1))
+    assert {row.file_name for row in read} == {"plain.csv", "nested/packed.csv.gz"}
+
+
+def test_a_single_file_is_named_without_its_folder_and_a_folder_without_any_is_an_error(spark, tmp_path):
+    folder = tmp_path / "loans (é) 100%"
+    folder.mkdir()
+    with pytest.raises(FileNotFoundError):
+        read_lines(spark, str(folder))
+    (folder / "loans.csv").write_text("age")
+    assert read_lines(spark, str(folder / "loans.csv")).collect() == [("loans.csv", 1, "age")]
 
 
 @pytest.mark.parametrize("levels", [3, 70])

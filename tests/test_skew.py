@@ -62,7 +62,7 @@ def test_thousands_of_slices_still_give_a_small_plan(spark):
     rows = spark.range(40_000).selectExpr("0 AS name", "id AS key", "1 AS value")
     with session_settings(spark, {HEAVY_GROUP_ROWS.key: "16", "spark.sql.shuffle.partitions": "2500"}):
         summed = accumulate(rows, ["name"], "key", [running_sum("so_far", "value")], merge_ties=True)
-        assert summed.where("so_far = key + 1").count() == 40_000
+        assert summed.where("so_far = key + 1").count() == summed.count() == 40_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -7,9 +7,11 @@ from pyspark.errors import PySparkException
 
 from riskloom.operators.frames import small_frame
 from riskloom.session import new_folder, shared_folder
+from riskloom.settings import BROADCAST_BYTES
 from riskloom.sources import stored
 from riskloom.sources.files import VersionedDocument
 from riskloom.sources.stored import StoredTable
+from tests.support import session_settings
 
 
 def ids(frame):
@@ -45,13 +47,15 @@ def test_batches_are_merged_into_few_folders_without_losing_rows(spark, tmp_path
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000"])
 @pytest.mark.parametrize(("newest_by", "expected"), [(["day"], "newest"), ([], "stored last")])
-def test_an_upsert_keeps_one_row_per_key(spark, tmp_path, monkeypatch, newest_by, expected):
+def test_an_upsert_keeps_one_row_per_key(spark, tmp_path, monkeypatch, newest_by, expected, broadcast_bytes):
     monkeypatch.setattr(stored, "PARTS_PER_MERGE", 2)
     table = StoredTable(spark, str(tmp_path))
-    for batch in [(1, 2, "first"), (2, 1, "untouched")], [(1, 3, "newest")], [(1, 1, "stored last")]:
+    for batch in [(None, 2, "first"), (2, 1, "untouched")], [(None, 3, "newest")], [(None, 1, "stored last")]:
         table.upsert(small_frame(spark, batch, "id int, day int, note string"), ["id"], newest_by)
-    assert dict(table.read().select("id", "note").collect()) == {1: expected, 2: "untouched"}
+    with session_settings(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+        assert table.read().orderBy("id").select("id", "note").collect() == [(None, expected), (2, "untouched")]
 
 
 def test_of_two_writers_from_the_same_version_only_one_succeeds(spark, tmp_path):
