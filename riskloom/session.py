@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -41,7 +41,7 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that ends with it.
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _FOLDER_LOCK:
@@ -51,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
         elif current is None:
             if not is_local(spark):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-", dir=SparkFiles.getRootDirectory()))
         return context.getCheckpointDir()
 
 
