@@ -40,6 +40,10 @@ class StoredTable:
         """What the writer noted about the current rows; empty if the table does not exist yet."""
         return (self._manifest.read() or {}).get("properties", {})
 
+    def folders(self) -> list[str]:
+        """The Parquet folders in use. Any other `rows-*` folder is history, or belongs to an unfinished write."""
+        return [f"{self.path}/{part['folder']}" for part in (self._manifest.read() or {}).get("parts", [])]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
         manifest = self._manifest.read(version)

@@ -44,7 +44,7 @@ def test_batches_are_merged_into_few_folders_without_losing_rows(spark, tmp_path
     for number in range(5):
         table.append(spark.range(number, number + 1))
     assert ids(table.read()) == list(range(5))
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert [ids(spark.read.parquet(folder)) for folder in table.folders()] == [[0, 1, 2, 3], [4]]
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000"])
