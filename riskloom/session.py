@@ -11,6 +11,8 @@ from urllib.parse import urlsplit
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.sql import quoted
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +73,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: compact, and later steps read only the columns and partitions they use."""
+    spark = frame.sparkSession
+    path = new_folder(spark, "staged")
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).select(*map(quoted, frame.columns))
+
+
 def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Sequence[T], at_once: int = 5) -> list[R]:
     """Run the Spark actions of `job` for several items side by side, so one's pauses leave no executor idle."""
     with ThreadPoolExecutor(at_once) as pool:

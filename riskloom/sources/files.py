@@ -72,6 +72,11 @@ class VersionedDocument:
         self._folder.add(f"v{version + 1}.json", json.dumps(content, indent=2))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and in full, as the session resolves it."""
+    return _hadoop_objects(spark, path)[2].toString()
+
+
 def folder_uri_path(spark: SparkSession, path: str) -> str:
     """How the folder `path`, or the folder of the file `path`, is spelt within the URIs of its files."""
     _, file_system, location = _hadoop_objects(spark, path)
