@@ -13,7 +13,7 @@ import zstandard
 
 # The skippable frame that holds a file's dictionary starts with this number and the dictionary's size.
 _DICTIONARY_MAGIC = 0x184D2A5D
-_FRAME_HEAD = struct.Struct("<II")
+_FRAME_HEAD = "<II"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
@@ -66,12 +66,12 @@ def parse_record(record: bytes) -> dict:
 
 def dictionary_frame(dictionary: bytes) -> bytes:
     """The skippable frame with which an archive starts."""
-    return _FRAME_HEAD.pack(_DICTIONARY_MAGIC, len(dictionary)) + dictionary
+    return struct.pack(_FRAME_HEAD, _DICTIONARY_MAGIC, len(dictionary)) + dictionary
 
 
 def archive_records(stream: BinaryIO) -> Iterator[bytes]:
     """The records of an archive, decompressed one at a time with the archive's own dictionary."""
-    magic, size = _FRAME_HEAD.unpack(stream.read(_FRAME_HEAD.size))
+    magic, size = struct.unpack(_FRAME_HEAD, stream.read(struct.calcsize(_FRAME_HEAD)))
     if magic != _DICTIONARY_MAGIC:
         raise ValueError("The archive does not start with a dictionary frame.")
     decompressor, unread = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(stream.read(size))), b""
