@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.batches import WordMemo, annotate, split_words, sums_between
 from riskloom.operators.skew import join_lookup
-from riskloom.session import staged
+from riskloom.session import checkpointed, staged
 
 SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Hangul", "Hiragana", "Han", "Other")
 
@@ -36,7 +36,13 @@ _MEASURES = (
     "n_tokens long, chars_per_token double, chars_per_byte_level_token double, byte_fallback_share double, "
     "token_entropy double, collision_entropy double"
 )
-_BANDED = ("chars_per_token", "chars_per_byte_level_token", "byte_fallback_share", "token_entropy")
+# The measures that have bands, and the sides on which leaving them is a fault.
+_BANDED = {
+    "chars_per_token": ("low", "high"),
+    "chars_per_byte_level_token": ("low", "high"),
+    "byte_fallback_share": ("high",),
+    "collision_entropy": ("low",),
+}
 
 
 class Tokenisers(NamedTuple):
@@ -52,49 +58,62 @@ class Tokenisers(NamedTuple):
 
 
 class QualityRules(NamedTuple):
-    """Limits on words, and bands relative to the medians of a document's language and script."""
+    """Limits on words, and the width of the bands of a language and script.
+
+    A band reaches `band_spreads` spreads to either side of the median. The spread is the interquartile range, but at
+    least `least_spread` of the median, or of 1 if that is more. Bands widen for short texts, whose measures vary
+    more: their variance is taken to double at `steady_tokens` tokens.
+    """
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    chars_per_token: tuple[float, float] = (0.8, 1.6)
-    max_extra_fallback_share: float = 0.1
-    min_entropy_ratio: float = 0.7
-    min_group_documents: int = 20
+    band_spreads: float = 4.0
+    least_spread: float = 0.025
+    steady_tokens: int = 300
+    min_group_texts: int = 20
 
 
 def judge_quality(docs: DataFrame, tokenisers: Tokenisers, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `lang`, its measures, `base_failed`, the `reasons` against it and `kept`.
 
-    `base_failed` marks too few or too repetitive words, hence also null and empty texts. The medians cover all
-    other rows, repeated ones as often as they occur. A null or rare language is held to the bands of its script,
-    and a rare script to none. Columns other than `doc_id`, `lang` and `text` are ignored.
+    `base_failed` marks too few or too repetitive words, hence also null and empty texts. The bands come from all
+    other texts, with copies counted once. A null or rare language may lie anywhere within the bands of its script's
+    languages, and a rare script has no bands. Columns other than `doc_id`, `lang` and `text` are ignored.
     """
     too_poor = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeated_percent} * n_words"
     measured = measure_texts(docs.select("doc_id", "lang", "text"), tokenisers).drop("text")
     measured = staged(measured.withColumn("base_failed", F.expr(too_poor)))
-
-    def medians(name: str, *group: str) -> DataFrame:
-        # Rounding bounds the distinct values that the exact median has to hold.
-        typical = F.struct(*(F.median(F.round(measure, 2)).alias(measure) for measure in _BANDED))
-        groups = measured.where("NOT base_failed").groupBy(*group).agg(typical.alias(name), F.count("*").alias("n"))
-        return groups.where(F.col("n") >= rules.min_group_documents).drop("n")
-
-    banded = join_lookup(measured, medians("of_language", "lang", "script"), ["lang", "script"], "left")
-    banded = join_lookup(banded, medians("of_script", "script"), ["script"], "left")
-    usual, (low, high) = F.coalesce("of_language", "of_script"), rules.chars_per_token
-    lengths = [F.try_divide(measure, usual[measure]) for measure in _BANDED[:2]]
-    reachable_entropy = F.least(usual["token_entropy"], F.log2("n_tokens"))
-    broken = {
-        "short_tokens": F.greatest(*lengths) < low,
-        "long_tokens": F.least(*lengths) > high,
-        "byte_fallback": F.col("byte_fallback_share") > usual["byte_fallback_share"] + rules.max_extra_fallback_share,
-        "low_entropy": usual.isNotNull() & (F.col("token_entropy") < rules.min_entropy_ratio * reachable_entropy),
-    }
-    reasons = F.concat_ws(",", *(F.when(condition, name) for name, condition in broken.items()))
-    judged = banded.select(*measured.columns, reasons.alias("reasons"))
+    by_language = checkpointed(fit_bands(measured.where("NOT base_failed"), rules))
+    extremes = {"low": F.min, "high": F.max, "spread": F.max}
+    widest = (extreme(f"bands.{m}_{part}").alias(f"{m}_{part}") for m in _BANDED for part, extreme in extremes.items())
+    by_script = by_language.groupBy("script").agg(F.struct(*widest).alias("script_bands"))
+    banded = join_lookup(join_lookup(measured, by_language, ["lang", "script"], "left"), by_script, ["script"], "left")
+
+    bands = F.coalesce("bands", "script_bands")
+    spreads = rules.band_spreads * F.sqrt(1 + F.try_divide(F.lit(rules.steady_tokens), "n_tokens"))
+    reasons = []
+    for measure, sides in _BANDED.items():
+        value, margin = F.col(measure), spreads * bands[f"{measure}_spread"]
+        outside = {"low": value < bands[f"{measure}_low"] - margin, "high": value > bands[f"{measure}_high"] + margin}
+        reasons += [F.when(outside[side], f"{side}_{measure}") for side in sides]
+    judged = banded.select(*measured.columns, F.concat_ws(",", *reasons).alias("reasons"))
     return judged.withColumn("kept", F.expr("NOT base_failed AND reasons = ''"))
 
 
+def fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each `lang` and `script` with enough texts, the `bands`: each measure's usual range and its spread."""
+    fields = []
+    for measure in _BANDED:
+        # Rounding bounds the distinct values that exact quartiles have to hold.
+        quartiles = F.percentile(F.round(F.least(measure, F.lit(100.0)), 2), [0.25, 0.5, 0.75])
+        median = quartiles[1]
+        spread = F.greatest(quartiles[2] - quartiles[0], rules.least_spread * F.greatest(median, F.lit(1.0)))
+        fields += [median.alias(f"{measure}_low"), median.alias(f"{measure}_high"), spread.alias(f"{measure}_spread")]
+    groups = measured.select("lang", "script", *_BANDED).distinct().groupBy("lang", "script")
+    fitted = groups.agg(F.struct(*fields).alias("bands"), F.count("*").alias("n_texts"))
+    return fitted.where(F.col("n_texts") >= rules.min_group_texts).drop("n_texts")
+
+
 def measure_texts(docs: DataFrame, tokenisers: Tokenisers) -> DataFrame:
     """`docs` with word, repetition and token measures of each whole `text`, in place of columns of those names.
 

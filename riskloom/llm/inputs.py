@@ -7,11 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.tables import table_path
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_LEVEL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -21,7 +17,7 @@ _PUBLIC_TRIAL_KEY = "riskloom trial key"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name`, which has at least the columns in `CORPUS_SCHEMAS`."""
+    """The table `documents`, `benchmark` (`item_id`, `text`) or `pages` (`page_id`, `url`, `html`)."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -28,6 +28,7 @@ _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordin
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _CHARACTERS_AT_ONCE = 64
+_PHONE_DIGIT = r"(?:[ .-]?\(?\d\)?)"
 
 _CANDIDATE = re.compile(
     rf"""
@@ -40,7 +41,7 @@ _CANDIDATE = re.compile(
         | (?P<date>\d{{4}}-\d\d-\d\d|\d{{4}}/\d\d/\d\d|\d\d?/\d\d?/\d{{4}}|\d\d?\.\d\d?\.\d{{4}}
             |\d\d?\ (?:{_MONTH_NAME})\ \d{{4}}|(?:{_MONTH_NAME})\ \d\d?,\ \d{{4}})
         | (?P<phone>(?:\+?1[ .-]?)?(?:\(\d{{3}}\)[ .-]?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])\d{{4}}
-            |\+1(?:[ .-]?\d){{10}}|\+[2-9](?:[ .-]?\(?\d\)?){{6,13}}[ .-]?\d)
+            |\+1(?:[ .-]?\d){{10}}|\+[2-9](?:{_PHONE_DIGIT}{{9,13}}?|{_PHONE_DIGIT}{{6,8}})[ .-]?\d)
     )(?!\.[0-9])(?:(?![0-9A-Za-z_])|(?=T[0-9][0-9]:))
     """,
     re.VERBOSE,
@@ -105,7 +106,8 @@ def _card(value: str, cycle: KeyedCycle) -> str | None:
         return f"{body}{-sum(sum(divmod(term, 10)) for term in weighted) % 10}"
 
     digits = _symbols(value)
-    if digits[0] not in "23456" or with_luhn_digit(digits[:-1]) != digits:
+    is_issued = digits[0] in "23456" or len(digits) == 16
+    if not is_issued or with_luhn_digit(digits[:-1]) != digits:
         return None
     return _in_layout(value, with_luhn_digit(digits[0] + _permuted_text(digits[1:-1], cycle, f"card {digits[0]}")))
 

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import fertility, language, licences, pieces, pseudonyms, secret_scan, warc
+from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.inputs import BYTE_LEVEL_RANKS, PIECE_MODEL, pseudonym_key, read_corpus_table, tokeniser_file
+from riskloom.llm.near_duplicates import group_near_duplicates
+from riskloom.llm.repeats import remove_repeats
 from riskloom.session import output_folder
 
 
@@ -35,6 +38,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes that also occurs elsewhere, and report what is left of each document."""
+    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept_bytes) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from four fifths of the documents and predict all. Rows without an id are not learned from."""
     docs = _documents(spark, data_dir).withColumn("held_out", F.expr("crc32(string(doc_id)) % 5 = 0"))
@@ -54,6 +68,11 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonyms.pseudonymise(_documents(spark, data_dir).select("doc_id", "text"), pseudonym_key(spark))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles agree by three quarters, and mark the one that each group keeps."""
+    return group_near_duplicates(_documents(spark, data_dir))
+
+
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every document with the licences that it declares. The `base` figures cover the three core notices."""
     core = F.filter("notices", lambda notice: notice["phrase"].isin(*licences.CORE_NOTICES))
@@ -70,6 +89,12 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it contains, wholly or nearly."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Judge every document by its words and by how two public vocabularies tokenise it."""
     files = (tokeniser_file(name, tokenizer_dir) for name in (PIECE_MODEL, BYTE_LEVEL_RANKS))
