@@ -23,13 +23,15 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     if edges.count() <= HEAVY_GROUP_ROWS.of(edges.sparkSession):
         return edges.coalesce(1).mapInArrow(_contract_fully, "node long, component long")
     ends = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-    parents = checkpointed(ends.groupBy("node").agg(F.min_by("other", F.xxhash64("other", F.lit(level))).alias("parent")))
+    parent = F.min_by("other", F.xxhash64("other", F.lit(level)))
+    parents = checkpointed(ends.groupBy("node").agg(parent.alias("parent")))
     for end in ("a", "b"):
         edges = join_lookup(edges, parents.withColumnRenamed("node", end), [end])
         edges = edges.withColumn(end, F.col("parent")).drop("parent")
     contracted = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     above = connected_components(contracted, level + 1).withColumnRenamed("node", "parent")
-    return join_lookup(parents, above, ["parent"], "left").selectExpr("node", "coalesce(component, parent) AS component")
+    placed = join_lookup(parents, above, ["parent"], "left")
+    return placed.selectExpr("node", "coalesce(component, parent) AS component")
 
 
 def _contract_fully(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

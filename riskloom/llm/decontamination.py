@@ -78,8 +78,8 @@ def contained_items(
     present = suspects.select("key", F.explode(phrases).alias("phrase"))
     present = join_lookup(present, wanted.select("phrase").distinct(), ["phrase"]).distinct()
     shared = join_lookup(candidates, wanted, ["item"]).join(present, ["key", "phrase"]).groupBy("key", "item").count()
-    verified = join_lookup(shared, items.select("item", "item_ids", "size", "needed"), ["item"]).where("count >= needed")
-    return verified.selectExpr("key", "item_ids", "count / size AS containment")
+    verified = join_lookup(shared, items.select("item", "item_ids", "size", "needed"), ["item"])
+    return verified.where("count >= needed").selectExpr("key", "item_ids", "count / size AS containment")
 
 
 def signature_length(largest_size: int, percent: int, miss_rate: float) -> int:
@@ -99,7 +99,7 @@ def _candidates(texts: DataFrame, hashes: Column, items: DataFrame) -> DataFrame
         return let(F.array_max(ceilings), lambda ceiling: F.filter(own, lambda value: value <= ceiling))
 
     probes = texts.select("key", F.explode(let(hashes, signature)).alias("hash"))
-    index = items.select("item", F.least("needed", F.lit(_MATCHES)).alias("needed"), F.explode("signature").alias("hash"))
+    index = items.selectExpr("item", f"least(needed, {_MATCHES}) AS needed", "explode(signature) AS hash")
     matches = join_lookup(probes, index, ["hash"]).groupBy("key", "item", "needed")
     return matches.agg(F.expr("min(hash) <> max(hash) AS twice")).where("twice OR needed = 1").select("key", "item")
 

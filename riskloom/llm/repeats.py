@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_runs: int = 4096)
     """
     if not 1 <= window <= _MAX_WINDOW:
         raise ValueError(f"The window must be between 1 and {_MAX_WINDOW} bytes.")
-    sorter, content = _WindowSorter(window), F.expr("binary(coalesce(text, ''))")
+    sorter = _WindowSorter(window)
     texts = docs.select("doc_id", "text").where(F.octet_length("text") >= window)
     n_windows = (F.octet_length("text") - window + 1).cast("long")
     distinct = texts.groupBy(text_key().alias("key")).agg(
@@ -75,23 +75,33 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_runs: int = 4096)
     covered = F.transform(_gaps(unique, "n_windows"), lambda run: _range(run["start"], run["end"] + window - 1))
     n_bytes = F.col("n_windows") + window - 1
     removals = suspects.join(cleared, "key", "left").withColumn("removed", _gaps(_gaps(covered, n_bytes), n_bytes))
-    marked = with_text_facts(docs, removals.select("key", "removed"))
-    marked = marked.withColumns({"removed": F.coalesce("removed", F.array()), "n_bytes": F.length(content).cast("long")})
-    parts = F.transform(_gaps("removed", "n_bytes"), lambda kept: _bytes_in(content, kept).cast("string"))
-    return marked.withColumn("kept_bytes", F.array_join(parts, "").cast("binary"))
+    return _without_removed(with_text_facts(docs, removals.select("key", "removed")))
+
+
+def _without_removed(marked: DataFrame) -> DataFrame:
+    """Add `n_bytes` and the `kept_bytes` between the `removed` ranges, which may be null for none."""
+
+    def kept(content: Column) -> Column:
+        parts = F.transform(_gaps("removed", "n_bytes"), lambda gap: _bytes_in(content, gap).cast("string"))
+        return F.array_join(parts, "").cast("binary")
+
+    n_bytes = F.expr("bigint(coalesce(octet_length(text), 0))")
+    sized = marked.withColumns({"removed": F.coalesce("removed", F.array()), "n_bytes": n_bytes})
+    return sized.withColumn("kept_bytes", let(F.col("text").cast("binary"), kept))
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
     """The bytes of the windows in each text's `ranges`, in overlapping pieces of bounded size."""
 
-    def pieces_of(content: Column, windows: Column) -> Column:
-        def piece(start: Column) -> Column:
-            end = F.least(start + _PIECE_WINDOWS, windows["end"]) + window - 1
-            return F.struct(start.alias("start"), _bytes_in(content, _range(start, end)).alias("bytes"))
+    def cut(windows: Column) -> Column:
+        starts = F.sequence(windows["start"], windows["end"] - 1, F.lit(_PIECE_WINDOWS))
+        return F.transform(starts, lambda at: _range(at, F.least(at + _PIECE_WINDOWS, windows["end"]) + window - 1))
 
-        return F.transform(F.sequence(windows["start"], windows["end"] - 1, F.lit(_PIECE_WINDOWS)), piece)
+    def with_bytes(content: Column) -> Column:
+        spans = F.flatten(F.transform("ranges", cut))
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), _bytes_in(content, s).alias("bytes")))
 
-    pieces = let(F.col("text").cast("binary"), lambda own: F.flatten(F.transform("ranges", lambda r: pieces_of(own, r))))
+    pieces = let(F.col("text").cast("binary"), with_bytes)
     keyed = texts.withColumn("key", text_key()).selectExpr(*_KEY_HALVES, "weight", "text", "ranges")
     return keyed.select("high", "low", "weight", F.inline(pieces))
 

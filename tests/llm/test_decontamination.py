@@ -59,7 +59,8 @@ def test_dropping_keeps_clean_rows_unchanged(spark):
     item, clean = prose(20, "item"), [None, "", prose(80, 1), prose(80, 1)]
     docs = documents(spark, [*clean, f"{prose(80, 1)} {item}"], [1] * 5, clashing=["key"])
     kept = drop_contaminated(docs, small_frame(spark, [(1, item)], ITEMS))
-    assert kept.columns == docs.columns and sorted((row.text for row in kept.collect()), key=str) == sorted(clean, key=str)
+    assert kept.columns == docs.columns
+    assert sorted((row.text for row in kept.collect()), key=str) == sorted(clean, key=str)
 
 
 def test_empty_tables(spark):

@@ -34,7 +34,7 @@ def library():
 
 def test_the_query_on_the_sample_corpus(spark, sample_dir, sample_texts, library):
     rows = by_id(piece_tokens(spark, sample_dir))
-    assert {key: row["token_ids"] for key, row in rows.items()} == {k: library.encode(t) for k, t in sample_texts.items()}
+    assert [rows[doc_id]["token_ids"] for doc_id in sample_texts] == library.encode(list(sample_texts.values()))
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in rows.values())
 
 
@@ -42,7 +42,8 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir, sample_texts, library
 @given(st.lists(st.tuples(st.integers(0, 40), st.text("aeinrst-=.é漢\n😀", max_size=40)), max_size=8))
 def test_any_words_are_merged_as_the_library_does(viterbi, library, words):
     texts = sorted(" " * spaces + word for spaces, word in words if spaces or word)
-    assert viterbi.segment(pa.array([f" {text}" for text in texts], pa.binary())).to_pylist() == [*map(library.encode, texts)]
+    marked = pa.array([f" {text}" for text in texts], pa.binary())
+    assert viterbi.segment(marked).to_pylist() == [*map(library.encode, texts)]
 
 
 def test_a_shared_prefix_is_scored_once(vocabulary, monkeypatch):
@@ -89,6 +90,7 @@ def test_odd_rows_round_trip(spark, vocabulary, library):
 def test_decoding_odd_ids_and_empty_tables(spark, vocabulary, library):
     hello, half_character = library.encode("hello"), library.piece_to_id("<0xC3>")
     lists = [[1, *hello, 2], [*hello, None, -5, 10**6], [*hello, half_character], [], None]
-    decoded = by_id(decode_pieces(small_frame(spark, enumerate(lists), "doc_id long, token_ids array<int>"), vocabulary))
+    rows = small_frame(spark, enumerate(lists), "doc_id long, token_ids array<int>")
+    decoded = by_id(decode_pieces(rows, vocabulary))
     assert [decoded[n]["text"] for n in range(5)] == ["hello", "hello" + " ⁇ " * 3, "hello�", "", None]
     assert decode_pieces(encode_pieces(documents(spark, []), vocabulary), vocabulary).count() == 0

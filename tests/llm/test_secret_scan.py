@@ -84,5 +84,6 @@ def test_held_out_keys_are_found_and_identifiers_left_alone(spark, model):
 
 def test_repeated_rows_and_empty_tables(spark, model, tmp_path):
     docs = documents(spark, ["passwd=hunter22"] * 2, [None] * 2)
-    assert [row["secrets"] for row in rows_of(scan_secrets(docs, model))] == [[{"kind": "assign", "start": 7, "end": 15}]] * 2
+    found = [row["secrets"] for row in rows_of(scan_secrets(docs, model))]
+    assert found == [[{"kind": "assign", "start": 7, "end": 15}]] * 2
     assert secret_spans(spark, write_table(documents(spark, []), tmp_path)).count() == 0

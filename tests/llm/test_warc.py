@@ -58,7 +58,8 @@ def test_every_file_starts_with_the_dictionary_and_every_record_is_a_frame(spark
         frame = content[entry.offset : entry.offset + entry.length]
         record = zstandard.ZstdDecompressor(dictionary).decompress(frame, allow_extra_data=False)
         assert magic == 0x184D2A5D and zstandard.get_frame_parameters(frame).dict_id == dictionary.dict_id() != 0
-        assert record.startswith(b"WARC/1.1\r\n") and record.endswith(f"{originals[entry.page_id]['html']}\r\n\r\n".encode())
+        assert record.startswith(b"WARC/1.1\r\n")
+        assert record.endswith(f"{originals[entry.page_id]['html']}\r\n\r\n".encode())
         without_dictionary += len(zstandard.compress(record))
     assert len({entry.file for entry in index}) > 1 and sum(entry.length for entry in index) < 0.8 * without_dictionary
 
