@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
+from riskloom.settings import FREEZE_WORKERS
+
 # One merge takes at most this many summaries, and fewer if they would exceed this many bytes.
 FAN_IN = 64
 _MERGE_BYTES = 128 << 20
@@ -39,12 +41,13 @@ class ArrayAggregator:
     def __init__(self, frame: DataFrame):
         self._frame = frame
         self._partitions = frame.rdd.getNumPartitions()
+        self._freezes = FREEZE_WORKERS.of(frame.sparkSession)
 
     def aggregate(
         self, zero: np.ndarray, summarise: Callable[[pa.RecordBatch], np.ndarray], merge: Merge = np.add
     ) -> np.ndarray:
         """Merge `summarise(batch)` over all batches. Summaries have the shape and type of the neutral `zero`."""
-        shape, data_type = zero.shape, zero.dtype
+        shape, data_type, freezes = zero.shape, zero.dtype, self._freezes
 
         def decoded(cells: Iterable[bytes]) -> Iterator[np.ndarray]:
             return (np.frombuffer(cell, data_type).reshape(shape) for cell in cells)
@@ -55,8 +58,7 @@ class ArrayAggregator:
                 yield pa.record_batch({"summary": [reduce(merge, summaries, first).astype(data_type).tobytes()]})
 
         def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A worker collects garbage after every task, and walking its modules takes longer than a short pass.
-            if not gc.get_freeze_count():
+            if freezes and not gc.get_freeze_count():
                 gc.freeze()
             return folded(summarise(batch) for batch in batches if batch.num_rows)
 

@@ -1,18 +1,26 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import logging
 import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 from urllib.parse import urlsplit
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import quoted
+from riskloom.settings import FREEZE_WORKERS
+from riskloom.sources.files import make_scratch_folder
 
+log = logging.getLogger(__name__)
+
+_CLEANS_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,7 +29,8 @@ _SETTINGS = {
     # These tables compress well and are costly per row, so even a few megabytes are worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    _CLEANS_CHECKPOINTS: "true",
+    FREEZE_WORKERS.key: "1",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _FOLDER_LOCK = threading.Lock()
@@ -70,19 +79,38 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)
+    _warn_unless_cleaned(frame.sparkSession.sparkContext)
     return frame.checkpoint()
 
 
 def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: compact, and later steps read only the columns and partitions they use."""
+    """Like `checkpointed`, but as Parquet: compact, and later steps read only the columns and partitions they use.
+
+    The files last until the application ends.
+    """
     spark = frame.sparkSession
-    path = new_folder(spark, "staged")
-    frame.write.partitionBy(*partition_by).parquet(path)
+    path = f"{make_scratch_folder(spark, shared_folder(spark))}/rows"
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path).select(*map(quoted, frame.columns))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors within the block. Unlike a checkpoint it leaves nothing behind, as streams need."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Sequence[T], at_once: int = 5) -> list[R]:
     """Run the Spark actions of `job` for several items side by side, so one's pauses leave no executor idle."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+@cache
+def _warn_unless_cleaned(context: SparkContext) -> None:
+    if context.getConf().get(_CLEANS_CHECKPOINTS, "false").lower() != "true":
+        log.warning("Checkpoints will pile up in the shared folder, because %s is off.", _CLEANS_CHECKPOINTS)

@@ -72,6 +72,15 @@ class VersionedDocument:
         self._folder.add(f"v{version + 1}.json", json.dumps(content, indent=2))
 
 
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name in `parent`. That folder alone is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    _, file_system, folder = _hadoop_objects(spark, path)
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return path
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and in full, as the session resolves it."""
     return _hadoop_objects(spark, path)[2].toString()
