@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import named, quoted
-from riskloom.operators.skew import find_heavy_groups
+from riskloom.operators.skew import find_heavy_groups, join_groups
 from riskloom.schema import SEED
-from riskloom.session import checkpointed
+from riskloom.session import cached, checkpointed
 from riskloom.settings import HEAVY_GROUP_ROWS
 
 _SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_HEAVY_GROUP = 512
 
 # Slice 2n holds the keys between the n-th cut and the next, and slice 2n - 1 those equal to the n-th.
 _ON_CUT = "_slice % 2 = 1"
@@ -88,11 +89,9 @@ def accumulate(
 
     piece = [*by, "_slice", "_salt"]
     within = {each.name: _over(each, f"if({_ON_CUT}, NULL, {each.value})", piece, order) for each in measures}
-    return (
-        sliced.select("*", *named(**within))
-        .join(F.broadcast(_carried_over(totals, by, measures, direction)), [*by, "_slice"], "left")
-        .select(*rows.columns, *named(**{each.name: _with_carry(each) for each in measures}))
-    )
+    carried = _carried_over(totals, by, measures, direction)
+    joined = join_groups(sliced.select("*", *named(**within)), carried, [*by, "_slice"])
+    return joined.select(*rows.columns, *named(**{each.name: _with_carry(each) for each in measures}))
 
 
 def accumulate_light(rows: DataFrame, by: Sequence[str], order: str, measures: Sequence[Measure]) -> DataFrame:
@@ -120,20 +119,22 @@ def count_cuts_reached(rows: DataFrame, cuts: str, value: str, longest: int, nam
 
 
 def _sampled_cuts(rows: DataFrame, by: list[str], key: str) -> pa.Table | None:
-    """The heavy groups with their `_cuts`. Sample and result are bounded by the number of shuffle partitions."""
-    heavy = find_heavy_groups(rows, by)
-    if heavy is None:
-        return None
-    spacing = min(_SAMPLES_PER_SLICE, heavy.slice_rows)
-    sample = rows.select(*by, *named(_key=key)).sample(spacing / heavy.slice_rows, SEED)
-    evenly_spaced = f"array_distinct(filter(sort_array(collect_list(_key)), (value, i) -> (i + 1) % {spacing} = 0))"
-    return sample.join(F.broadcast(heavy.groups), by).groupBy(*by).agg(*named(_cuts=evenly_spaced)).toArrow()
+    """The heavy groups with their `_cuts`, both from one sample. The shuffle partitions bound the result."""
+    share = min(1.0, _SAMPLES_PER_HEAVY_GROUP / max(1, HEAVY_GROUP_ROWS.of(rows.sparkSession)))
+    with cached(rows.select(*by, *named(_key=key)).sample(share, SEED)) as sample:
+        heavy = find_heavy_groups(sample, by, share)
+        if heavy is None:
+            return None
+        spacing = min(_SAMPLES_PER_SLICE, heavy.slice_rows)
+        thinned = sample.sample(min(1.0, spacing / heavy.slice_rows / share), SEED + 1)
+        spaced = f"array_distinct(filter(sort_array(collect_list(_key)), (value, i) -> (i + 1) % {spacing} = 0))"
+        return join_groups(thinned, heavy.groups, by, "inner").groupBy(*by).agg(*named(_cuts=spaced)).toArrow()
 
 
 def _with_slice(rows: DataFrame, cuts: pa.Table, by: list[str], key: str) -> DataFrame:
     """Add each row's `_slice` and its group's `_cuts`. A light group has none and is all in slice 0."""
     longest = pc.max(pc.list_value_length(cuts["_cuts"])).as_py() or 0
-    with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), by, "left")
+    with_cuts = join_groups(rows, rows.sparkSession.createDataFrame(cuts), by)
     placed = count_cuts_reached(with_cuts, "_cuts", key, longest, "_reached")
     return placed.select("*", *named(_slice=f"2 * _reached - int({key} <=> get(_cuts, _reached - 1))"))
 

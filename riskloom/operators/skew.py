@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DatetimeType, NumericType
 
-from riskloom.functions.sql import named, quoted, sum_of
+from riskloom.functions.sql import literal, named, quoted, sum_of
 from riskloom.session import checkpointed
 from riskloom.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS, SHUFFLE_PARTITIONS
 
@@ -23,8 +23,8 @@ class HeavyGroups(NamedTuple):
     slice_rows: int
 
 
-def find_heavy_groups(rows: DataFrame, by: Sequence[str]) -> HeavyGroups | None:
-    """The groups that are too large for one task, or None if there are none.
+def find_heavy_groups(rows: DataFrame, by: Sequence[str], sampled_share: float = 1.0) -> HeavyGroups | None:
+    """The groups that are too large for one task, or None if there are none. `rows` may be a sample of them.
 
     Together they are given a few slices per shuffle partition, so the result is small enough to broadcast
     whatever the size of the data. A group that is not among the largest few cannot exceed one such slice.
@@ -32,8 +32,8 @@ def find_heavy_groups(rows: DataFrame, by: Sequence[str]) -> HeavyGroups | None:
     spark = rows.sparkSession
     heavy_rows = HEAVY_GROUP_ROWS.of(spark)
     budget = max(_LEAST_SLICE_BUDGET, _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
-    counted = rows.groupBy(*by).agg(*named(_rows="count(*)")).where(f"_rows > {heavy_rows}")
-    largest = counted.orderBy(F.desc("_rows")).limit(budget).toArrow()
+    counted = rows.groupBy(*by).agg(*named(_rows=f"bigint(count(*) / {literal(sampled_share)})"))
+    largest = counted.where(f"_rows > {heavy_rows}").orderBy(F.desc("_rows")).limit(budget).toArrow()
     if largest.num_rows == 0:
         return None
     slice_rows = max(1, heavy_rows // _LEAST_SLICES_PER_GROUP, sum(largest["_rows"].to_pylist()) // budget)
@@ -41,6 +41,13 @@ def find_heavy_groups(rows: DataFrame, by: Sequence[str]) -> HeavyGroups | None:
     return HeavyGroups(groups, slice_rows)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+    """Broadcast facts about a bounded number of `groups` to their rows. As in grouping, null is a key too."""
+    aliases = {name: f"_group_{at}" for at, name in enumerate(by)}
+    matches = F.expr(" AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()))
+    return rows.join(F.broadcast(groups.withColumnsRenamed(aliases)), matches, how).drop(*aliases.values())
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the measured size of `frame` is within the session's `BROADCAST_BYTES`."""
     row_bytes = sum_of(["16L", *(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)])
@@ -49,7 +56,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of `rows`, in which a key may be very frequent, to a `lookup` with one row per key.
+    """Inner, left or anti join of `rows`, in which a key may be very frequent, to a `lookup` in which none is.
 
     The lookup is computed once and measured. A small one is broadcast. Otherwise the rows of each heavy key are
     dealt out over several tasks, and only those keys' lookup rows are copied.
@@ -62,7 +69,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup.hint("merge"), keys, how)
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
-        return frame.join(F.broadcast(heavy.groups), keys, "left").withColumn("_salt", F.expr(salt)).drop("_slices")
+        return join_groups(frame, heavy.groups, keys).withColumn("_salt", F.expr(salt)).drop("_slices")
 
     # The partition number separates exact copies of a row, which a hash of the content alone would keep together.
     content = ", ".join(map(quoted, rows.columns))

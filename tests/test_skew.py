@@ -74,6 +74,30 @@ def test_a_large_lookup_is_joined_without_a_hot_task(spark, skewed, how):
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_heavy_null_key_is_spread_like_any_other(spark, skewed):
+    rows = skewed.withColumn("name", F.expr("if(name = 'hot', NULL, coalesce(name, 'other'))"))
+    sliced = accumulate(rows, ["name"], "key", [running_sum("so_far", "value")])
+    plain = rows.selectExpr("*", "sum(value) OVER (PARTITION BY name ORDER BY key) AS so_far")
+    assert_same_rows(rows_of(sliced), rows_of(plain))
+    with session_settings(spark, {BROADCAST_BYTES.key: "0"}):
+        joined = join_lookup(rows, rows.groupBy("name").count(), ["name"], "left")
+    assert joined.where("count IS NULL").count() == 2 * ROWS // 3
+    assert max(largest_task_share(sliced), largest_task_share(joined)) < 0.2
+
+
+def test_heavy_groups_cost_three_scans(spark, skewed):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = skewed.mapInArrow(counted, skewed.schema).drop("id")
+    summed = accumulate(rows, ["name"], "key", [running_sum("n", "value")], merge_ties=True)
+    assert len(rows_of(summed)) < ROWS and rows_read.value == 3 * ROWS
+
+
 def test_only_groups_above_the_limit_are_heavy(skewed):
     assert [row.name for row in find_heavy_groups(skewed, ["name"]).groups.collect()] == ["hot"]
     assert find_heavy_groups(skewed.where("name <> 'hot'"), ["name"]) is None
