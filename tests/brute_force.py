@@ -88,9 +88,13 @@ def leaf_sums(nodes, feature_names, features):
     return sum(reached[node.tree_no, node.node_no] * node.leaf_value for node in nodes if node.feature_name is None)
 
 
-def boosted_margins(features, labels, settings):
-    """Train margins of textbook second-order boosting that tries every cut, without sampling."""
-    weights = len(labels) / (2 * np.bincount(labels))[labels]
+def boosted_margins(features, labels, settings, samples):
+    """Train margins of textbook second-order boosting that tries every cut on each tree's `samples` (rows, columns).
+
+    Splits that agree on the drawn rows may differ on the others; missing values then go left, and the first cut wins.
+    """
+    counts = np.bincount(labels)
+    weights = (counts.max() if settings.weighting == "ratio" else counts.mean()) / counts[labels]
     margins = np.zeros(len(labels))
 
     def strength(rows):
@@ -99,20 +103,20 @@ def boosted_margins(features, labels, settings):
     def grow(rows, depth):
         lefts = [
             rows & np.where(np.isnan(column), missing_left, column <= cut)
-            for column in features.T
-            for cut in [-np.inf, *np.unique(column[~np.isnan(column)])]
             for missing_left in (True, False)
+            for column in features.T[columns]
+            for cut in [-np.inf, *np.unique(column[~np.isnan(column)])]
         ]
         least = settings.min_child_weight
         allowed = [left for left in lefts if min(curvatures[left].sum(), curvatures[rows & ~left].sum()) >= least]
         gains = [strength(left) + strength(rows & ~left) - strength(rows) for left in allowed]
         if depth < settings.depth and max(gains, default=0) > settings.min_split_gain:
-            left = allowed[np.argmax(gains)]
+            left = allowed[np.argmax(np.round(gains, 9))]
             return grow(left, depth + 1) + grow(rows & ~left, depth + 1)
         return rows * -gradients[rows].sum() / (curvatures[rows].sum() + settings.l2)
 
-    for _ in range(settings.rounds):
+    for is_drawn, columns in samples:
         scores = sigmoid(margins)
-        gradients, curvatures = weights * (scores - labels), weights * scores * (1 - scores)
+        gradients, curvatures = is_drawn * weights * (scores - labels), is_drawn * weights * scores * (1 - scores)
         margins = margins + settings.learning_rate * grow(np.ones(len(labels), bool), 0)
     return margins

@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 
 from riskloom.models import boosting, catalogue
+from riskloom.models.binning import bin_edges
 from riskloom.models.boosting import GradientBoosting
 from riskloom.models.forest import RandomForest
 from riskloom.models.persistence import load_model, save_model
 from riskloom.models.trees import Node
+from riskloom.operators.examples import Examples
 from riskloom.operators.partials import ArrayAggregator
+from riskloom.plans import recipes
 from riskloom.queries import scoring, training
 from riskloom.schema import FEATURES
 from tests import brute_force
@@ -30,23 +33,48 @@ def margins(model, loans):
     return brute_force.leaf_sums(model.nodes, model.feature_names, loans.features)
 
 
-def test_one_tree_at_a_time_equals_textbook_boosting(spark):
+@pytest.mark.parametrize("recipe", [recipes.BOOST, recipes.EARLY_BOOST], ids=lambda recipe: recipe.model_name)
+def test_the_recipes_grow_the_trees_of_textbook_boosting(spark, recipe):
     coarse = np.where(np.isfinite(TRAIN.features), TRAIN.features.clip(-1, 1).round(0), np.nan)[:, :12]
     coarse[(TRAIN.labels == 1) & (TRAIN.row_no % 4 == 0), 6] = np.nan
-    loans = TRAIN._replace(features=coarse)
-    settings = GradientBoosting(rounds=4, depth=3, row_share=1.0, feature_share=1.0, min_split_gain=5.0, overlap=False)
+    loans, settings = TRAIN._replace(features=coarse), replace(recipe.estimator, rounds=10, patience=None)
     model = settings.fit(as_examples(spark, loans)).model
-    expected = brute_force.boosted_margins(coarse, loans.labels, settings)
+
+    hashes = spark.range(len(LOANS.labels)).selectExpr(f"xxhash64(id, {settings.seed})").toArrow()[0].to_numpy()
+    draws, random, samples = hashes[loans.row_no].astype(np.uint32), np.random.default_rng(settings.seed), []
+    for _ in range(settings.rounds):
+        columns = np.sort(random.permutation(12)[: int(settings.feature_share * 12)])
+        samples.append((draws * np.uint32(random.integers(2**32) | 1) < int(settings.row_share * 2**32), columns))
+    expected = brute_force.boosted_margins(coarse, loans.labels, settings, samples)
     np.testing.assert_allclose(margins(model, loans), expected, atol=1e-5)
-    assert {node.missing_left for node in model.nodes} == {None, True, False}
+    assert settings.depth == 4 and {node.missing_left for node in model.nodes} == {None, True, False}
+
+
+def test_edges_come_from_all_rows_so_a_rare_value_gets_a_bin_and_a_split(spark):
+    def generated(partitions):
+        rows = spark.range(248_000, numPartitions=partitions).selectExpr(
+            "id", "'train' AS split", "array(double(id % 24800 <> 7), double(id)) AS features"
+        )
+        labelled = rows.selectExpr("*", "int(features[0] = 0 OR id % 8 = 0) AS defaulted")
+        return Examples.of(labelled, ["id"], ["flag", "id"])
 
+    for partitions in 2, 7:
+        of_flag, of_id = bin_edges(generated(partitions))
+        assert of_flag.tolist() == [-np.inf, 0, 1, np.inf]
+        assert of_id.tolist() == [-np.inf, 0, *range(3999, 248_000, 4000), np.inf]
+    [root, *_] = GradientBoosting(rounds=1, depth=1, row_share=1.0, feature_share=1.0).fit(generated(2)).model.nodes
+    assert (root.feature_name, root.cut) == ("flag", 0)
 
-def test_growing_trees_side_by_side_learns_as_well(examples):
-    side_by_side = GradientBoosting(rounds=20, depth=3)
-    fits = [settings.fit(examples) for settings in (side_by_side, replace(side_by_side, overlap=False))]
-    areas = [brute_force.roc_auc(TEST.labels, margins(fit.model, TEST)) for fit in fits]
-    assert areas[0] == pytest.approx(areas[1], abs=0.02)
-    assert fits[0].losses[-1].balanced_train_loss == pytest.approx(fits[1].losses[-1].balanced_train_loss, abs=0.01)
+
+def test_the_forest_gives_rare_missing_values_a_leaf_of_their_own(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id",
+        "'train' AS split",
+        "array(if(id % 200 = 1, NULL, double(id))) AS features",
+        "int(id % 200 = 1 OR id % 8 = 7) AS defaulted",
+    )
+    model = RandomForest(trees=1, depth=1).fit(Examples.of(rows, ["id"], ["income"])).model
+    assert [(node.n_rows, node.leaf_value) for node in model.nodes if node.node_no == 2] == [(100, 1.0)]
 
 
 def test_boosting_depends_neither_on_layout_nor_on_checkpoints_nor_on_test_rows(spark, examples, monkeypatch):
@@ -137,3 +165,17 @@ def test_importance_is_the_loss_from_lending_a_feature_around_a_ring(spark, tmp_
         assert importance[column]["age"] == pytest.approx(np.mean([losses[ring.labels == y].mean() for y in (0, 1)]))
     assert importance.feature_rank["age"] == 1
     np.testing.assert_allclose(importance.loss_increase[list(FEATURES[1:])], 0, atol=1e-12)
+
+
+def test_importance_counts_the_rows_that_a_broken_model_cannot_score(spark, tmp_path):
+    lacks_right_leaf = [Node(1, 1, "age", 0.5, True), Node(1, 2, leaf_value=-0.6)]
+    trees = {1: lacks_right_leaf, 2: [Node(1, 1)]}
+    models = [{"model_id": n, "model_kind": "boost", "intercept": 0.0, "threshold": 0.5} for n in trees]
+    tree_nodes = [{"model_id": number, **node._asdict()} for number, nodes in trees.items() for node in nodes]
+    data_dir = write_prepared_tables(tmp_path, LOANS, saved_models=models, tree_nodes=tree_nodes)
+    rows = {(row.model_id, row.feature_name): row for row in scoring.permutation_importance(spark, data_dir).collect()}
+    ages = TEST.features[:, 0]
+    n_high = (np.isfinite(ages) & (ages > 0.5)).sum()
+    assert len(rows) == 2 * len(FEATURES) and {row.n_rows for row in rows.values()} == {len(ages)}
+    found = [(rows[key].n_unscored, rows[key].loss_increase) for key in [(1, "age"), (1, "income"), (2, "age")]]
+    assert found == [(n_high, None), (n_high, pytest.approx(0)), (len(ages), None)]
