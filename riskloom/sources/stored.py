@@ -6,7 +6,7 @@ table. A job that stops before that step leaves the table as it was. Superseded
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,14 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import latest_per_key
 from riskloom.operators.skew import fits_broadcast
-from riskloom.session import output_folder
+from riskloom.session import cached, output_folder
 from riskloom.sources.files import VersionedDocument
 
 PARTS_PER_MERGE = 8
 
+# Up to this many keys, Parquet skips the row groups of a sorted table that can hold none of them.
+_KEYS_PUSHED_DOWN = 10
+
 # One frame, or several of one schema that are written one after another.
 Rows = DataFrame | Iterable[DataFrame]
 
@@ -44,12 +47,15 @@ class StoredTable:
         """The Parquet folders in use. Any other `rows-*` folder is history, or belongs to an unfinished write."""
         return [f"{self.path}/{part['folder']}" for part in (self._manifest.read() or {}).get("parts", [])]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
+    def read(self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those of an earlier version.
+
+        `narrow` selects rows by their keys. It is applied to each folder first, so other keys are never resolved.
+        """
         manifest = self._manifest.read(version)
         if manifest is None:
             raise FileNotFoundError(f"No table has been completed at {self.path}.")
-        return self._read_parts(manifest["parts"], manifest)
+        return self._read_parts(manifest["parts"], manifest, narrow)
 
     def replace(self, rows: Rows, partition_by: Sequence[str] = (), properties: Mapping | None = None) -> DataFrame:
         """Make `rows` the whole content."""
@@ -62,12 +68,33 @@ class StoredTable:
         """Add a batch of rows, creating the table if it is missing."""
         return self._add(rows, {})
 
-    def upsert(self, rows: Rows, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+    def append_new(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add those of `rows` whose unique, non-null `key` is not stored yet. Repeating this changes nothing.
+
+        The table is kept sorted by `key`, so that looking a batch up can skip most of it.
+        """
+        with cached(rows):
+            return self._add(self.without_stored(rows, key) if self.version() else rows, {"sort_by": [key]})
+
+    def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
+        """The `rows` whose `key` is not in the table. If their keys fit a broadcast, nothing is shuffled."""
+        keys, stored = rows.select(key), self.read().select(key)
+        count, lowest, highest = keys.select(F.count(key), F.min(key), F.max(key)).first()
+        stored = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+        if count <= _KEYS_PUSHED_DOWN:
+            stored = stored.where(F.col(key).isin([F.lit(row[key]) for row in keys.collect()]))
+        if fits_broadcast(keys):
+            stored = F.broadcast(stored.join(F.broadcast(keys), key, "left_semi"))
+        return rows.join(stored, key, "left_anti").select(*rows.columns)
+
+    def upsert(
+        self, rows: Rows, keys: Sequence[str], newest_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add a batch in which no two rows share their `keys`. Repeating an upsert changes nothing.
 
         Readers get one row per key: the greatest by the columns `newest_by`, and of those the one stored last.
         """
-        return self._add(rows, {"keys": list(keys), "newest_by": list(newest_by)})
+        return self._add(rows, {"keys": list(keys), "newest_by": list(newest_by), "partition_by": list(partition_by)})
 
     def _add(self, rows: Rows, rule: Mapping) -> DataFrame:
         """Write only the batch. Whenever `PARTS_PER_MERGE` folders hold equally many batches they become one.
@@ -75,29 +102,35 @@ class StoredTable:
         Readers thus open few folders, and a row is rewritten only a logarithmic number of times.
         """
         version = self.version()
-        folder, schema = self._write(rows)
+        layout = rule.get("partition_by", ()), rule.get("sort_by", ())
+        folder, schema = self._write(rows, *layout)
         manifest = {"parts": [], **(self._manifest.read(version) or {}), **rule, "schema": schema}
         parts, batches = [*manifest["parts"], {"folder": folder, "batches": 1}], 1
         while [part.get("batches") for part in parts[-PARTS_PER_MERGE:]] == [batches] * PARTS_PER_MERGE:
-            merged, _ = self._write(self._read_parts(parts[-PARTS_PER_MERGE:], manifest))
+            merged, _ = self._write(self._read_parts(parts[-PARTS_PER_MERGE:], manifest), *layout)
             batches *= PARTS_PER_MERGE
             parts[-PARTS_PER_MERGE:] = [{"folder": merged, "batches": batches}]
         self._manifest.replace({**manifest, "parts": parts}, based_on=version)
         return self._read_parts([{"folder": folder}], manifest)
 
-    def _write(self, rows: Rows, partition_by: Sequence[str] = ()) -> tuple[str, str]:
+    def _write(self, rows: Rows, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> tuple[str, str]:
         folder, schema = f"rows-{uuid.uuid4().hex[:12]}", None
         for frame in [rows] if isinstance(rows, DataFrame) else rows:
+            if sort_by:
+                frame = frame.sortWithinPartitions(*sort_by)
             frame.write.parquet(f"{self.path}/{folder}", mode="append", partitionBy=list(partition_by) or None)
             schema = frame.schema.json()
         if schema is None:
             raise ValueError("A write needs at least one frame.")
         return folder, schema
 
-    def _read_parts(self, parts: Sequence[Mapping], manifest: Mapping) -> DataFrame:
+    def _read_parts(
+        self, parts: Sequence[Mapping], manifest: Mapping, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         columns = StructType.fromJson(json.loads(manifest["schema"])).toNullable()
         reader = self.spark.read.schema(columns)
         frames = [reader.parquet(f"{self.path}/{part['folder']}").to(columns) for part in parts]
+        frames = [*map(narrow, frames)] if narrow else frames
         if len(frames) == 1 or "keys" not in manifest:
             return reduce(DataFrame.union, frames)
         return _latest_rows(frames, manifest["keys"], manifest["newest_by"])

@@ -7,10 +7,11 @@ from riskloom.functions.sql import named
 from riskloom.models.catalogue import linear_scores
 from riskloom.operators.cleaning import clean_values
 from riskloom.operators.encoding import category_values
+from riskloom.operators.frames import small_frame
 from riskloom.operators.scaling import SCALER_STATISTICS, feature_values, for_all_features
-from riskloom.plans.applications import MESSAGE_ORDER, latest_messages
+from riskloom.plans.applications import MESSAGE_ORDER, distinct_messages, latest_messages
 from riskloom.schema import FLAGS, NUMBERS
-from riskloom.session import checkpointed
+from riskloom.session import cached, checkpointed
 from riskloom.sources.stored import StoredTable
 from riskloom.streaming.job import StreamJob, batch_job, first_deliveries
 
@@ -19,12 +20,18 @@ _COMMON_LEVELS, _COMMON_LEVEL_BYTES = 10_000, 1_000
 
 
 def clean_feed(messages: DataFrame, output_dir: str) -> StreamJob:
-    """Append each message once, cleaned, to `applications`; it is `complete` if a linear model can score it."""
-    spark, path = messages.sparkSession, f"{output_dir}/applications"
+    """Append each message once, cleaned, to `applications`; it is `complete` if a linear model can score it.
+
+    The table itself tells which messages are new, so the stream needs no state.
+    """
+    table = StoredTable(messages.sparkSession, f"{output_dir}/applications")
     complete = " AND ".join(f"{name} IS NOT NULL" for name in NUMBERS + FLAGS)
-    cleaned = clean_values(first_deliveries(messages, ["message_id"])).select("*", *named(complete=complete))
-    writer = cleaned.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, output_dir, lambda: spark.read.schema(cleaned.schema).parquet(path))
+    cleaned = clean_values(messages).select("*", *named(complete=complete))
+
+    def store_batch(batch: DataFrame) -> None:
+        table.append_new(distinct_messages(batch), "message_id")
+
+    return batch_job(cleaned, "append", store_batch, table, cleaned.schema, output_dir)
 
 
 def score_feed(messages: DataFrame, saved_models: DataFrame, output_dir: str) -> StreamJob:
@@ -52,7 +59,9 @@ def scaler_statistics(messages: DataFrame, output_dir: str) -> StreamJob:
     schema = "feature_name string, n_values bigint, n_missing bigint, mean double, deviation double"
 
     def store_batch(batch: DataFrame) -> None:
-        table.replace(for_all_features(checkpointed(batch), features).drop("feature_no"))
+        # The batch has one row per feature.
+        statistics_so_far = small_frame(table.spark, batch.collect(), batch.schema)
+        table.replace(for_all_features(statistics_so_far, features).drop("feature_no"))
 
     return batch_job(statistics, "complete", store_batch, table, schema, output_dir)
 
@@ -79,6 +88,7 @@ def unseen_levels(messages: DataFrame, raw_loans: DataFrame, output_dir: str) ->
     table = StoredTable(messages.sparkSession, f"{output_dir}/unseen_levels")
 
     def store_batch(batch: DataFrame) -> None:
-        table.upsert(checkpointed(batch).join(known, level, "left_anti"), level)
+        with cached(batch):
+            table.upsert(batch.join(known, level, "left_anti"), level)
 
     return batch_job(rare, "update", store_batch, table, rare.schema, output_dir)

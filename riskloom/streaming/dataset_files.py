@@ -1,11 +1,14 @@
 """Continuous loading of raw CSV files into one cleaned, duplicate-free table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import named
+from riskloom.functions.sql import named, quoted
 from riskloom.operators.cleaning import clean_values
-from riskloom.schema import CLEAN_LOAN_SCHEMA, LOAN_COLUMNS, NUMBERS
-from riskloom.session import checkpointed
+from riskloom.operators.frames import small_frame
+from riskloom.schema import NUMBERS, TABLE_SCHEMAS
+from riskloom.session import cached
 from riskloom.sources.dataset_csv import LINE_KEY, accepted_rows, parse_lines, rejected_lines
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.text_lines import number_lines, stream_lines
@@ -13,25 +16,32 @@ from riskloom.streaming.job import StreamJob, batch_job
 
 
 def load_dataset_files(
-    spark: SparkSession, input_path: str, output_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    files_per_batch: int | None = None,
+    numbers: Sequence[str] = NUMBERS,
 ) -> StreamJob:
     """Watch a folder of CSV files, or a Parquet table of their lines, and add each new cleaned loan to `loans`.
 
     Files must appear whole. Rejected lines go to the quarantine. A batch is compared with the table by a 256-bit
-    digest of each row, so only that one column of the table is read.
+    digest of each row, so at most that one column of the table is read, and for a small batch it is not shuffled.
     """
     loans = StoredTable(spark, f"{output_dir}/loans")
     quarantine = StoredTable(spark, f"{output_dir}/quarantine/lines")
+    no_lines = small_frame(spark, [], TABLE_SCHEMAS["dataset_lines"])
+    schema = clean_values(accepted_rows(parse_lines(no_lines, numbers)).drop(*LINE_KEY)).schema
+    columns = [*map(quoted, schema.names)]
     # Adding 0 turns -0.0 into 0.0, so that numbers are compared by value.
-    content = ", ".join(f"{name} + 0D AS {name}" if name in NUMBERS else name for name in LOAN_COLUMNS)
+    content = ", ".join(f"{name} + 0D AS {name}" if name in map(quoted, numbers) else name for name in columns)
     digest = named(digest=f"unhex(sha2(to_json(struct({content})), 256))")
 
     def store_batch(batch: DataFrame) -> None:
-        parsed = checkpointed(parse_lines(batch if "line_no" in batch.columns else number_lines(batch)))
-        quarantine.upsert(rejected_lines(parsed).distinct(), LINE_KEY)
-        rows = clean_values(accepted_rows(parsed).select(*LOAN_COLUMNS)).distinct().select("*", *digest)
-        loans.append(rows.join(loans.read().select("digest"), "digest", "left_anti") if loans.version() else rows)
+        with cached(parse_lines(batch if "line_no" in batch.columns else number_lines(batch), numbers)) as parsed:
+            quarantine.upsert(rejected_lines(parsed).distinct(), LINE_KEY)
+            rows = clean_values(accepted_rows(parsed).select(*columns)).distinct()
+            loans.append_new(rows.select("*", *digest), "digest")
 
     lines = stream_lines(spark, input_path, files_per_batch)
-    job = batch_job(lines, "append", store_batch, loans, CLEAN_LOAN_SCHEMA, output_dir)
-    return StreamJob(spark, job.writer, output_dir, lambda: job.read().select(*LOAN_COLUMNS))
+    job = batch_job(lines, "append", store_batch, loans, schema, output_dir)
+    return StreamJob(spark, job.writer, output_dir, lambda: job.read().select(*columns))

@@ -5,14 +5,19 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.functions.sql import is_one_of
 from riskloom.operators.frames import small_frame
+from riskloom.operators.skew import fits_broadcast
 from riskloom.session import is_local
 from riskloom.settings import SHUFFLE_PARTITIONS, temporary_defaults
 from riskloom.sources.stored import StoredTable
 
+ROLLUP_BUCKETS = 32
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -95,14 +100,24 @@ def rollup_job(
     """A job for results that a stream cannot aggregate directly, but that follow from a few `parts` per `key`.
 
     `parts` is a streaming aggregate by `key` and `part`. For the keys that a batch has touched, all their stored
-    parts go through `summarise`, and its rows are upserted into the table `name`.
+    parts go through `summarise`, and its rows are upserted into the table `name`. The parts lie in one folder per
+    hash bucket of `key`, and a batch reads only its own buckets.
     """
     spark = parts.sparkSession
     table, stored_parts = StoredTable(spark, f"{output_dir}/{name}"), StoredTable(spark, f"{output_dir}/{name}_parts")
 
     def store_batch(batch: DataFrame) -> None:
-        touched = stored_parts.upsert(batch, [key, part]).select(key).distinct()
-        table.upsert(summarise(stored_parts.read().join(touched, key, "left_semi")), [key])
+        bucketed = batch.withColumn("bucket", F.pmod(F.hash(key), F.lit(ROLLUP_BUCKETS))).hint("rebalance", "bucket")
+        changed = stored_parts.upsert(bucketed, [key, part], partition_by=["bucket"])
+        table.upsert(summarise(parts_of_touched_keys(stored_parts, changed, key)), [key])
 
     schema = summarise(small_frame(spark, [], parts.schema)).schema
     return batch_job(parts, "update", store_batch, table, schema, output_dir)
+
+
+def parts_of_touched_keys(stored_parts: StoredTable, changed: DataFrame, key: str) -> DataFrame:
+    """All current parts of the keys in `changed`, read from the buckets of those keys alone."""
+    in_buckets = is_one_of("bucket", (row.bucket for row in changed.select("bucket").distinct().collect()))
+    touched = changed.select(key).distinct()
+    touched = F.broadcast(touched) if fits_broadcast(touched) else touched
+    return stored_parts.read(narrow=lambda part: part.where(in_buckets).join(touched, key, "left_semi")).drop("bucket")

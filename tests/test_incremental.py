@@ -1,61 +1,121 @@
 """Streams and upserts end in the same tables whatever the batches, redeliveries and stops on the way."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.queries import all_queries
+from riskloom.schema import NUMBERS
+from riskloom.settings import BROADCAST_BYTES
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import stream_table
-from riskloom.streaming.applications import clean_feed
+from riskloom.streaming import job as streaming_job
+from riskloom.streaming.applications import scaler_statistics
 from riskloom.streaming.dataset_files import load_dataset_files
+from tests.loans import csv_lines
 from tests.odd_tables import odd_tables
-from tests.support import add_rows, assert_same_rows, rows_by_sql, rows_of, write_tables
-
-# The table that feeds each job.
-FEEDS = {
-    "stream_clean_applications": "incoming_applications",
-    "stream_score_applications": "incoming_applications",
-    "stream_scaler_statistics": "incoming_applications",
-    "stream_unseen_levels": "incoming_applications",
-    "stream_daily_confusion": "run_scores",
-    "stream_latest_metric_values": "run_metrics",
-    "stream_loss_monitor": "boost_losses",
+from tests.support import add_rows, assert_same_rows, rows_by_sql, rows_of, session_settings, write_tables
+
+# The table that feeds each stream, and the one that it writes last in a batch.
+STREAMS = {
+    "stream_load_dataset_files": ("dataset_lines", "loans"),
+    "stream_clean_applications": ("incoming_applications", "applications"),
+    "stream_score_applications": ("incoming_applications", "scores"),
+    "stream_scaler_statistics": ("incoming_applications", "scaler"),
+    "stream_unseen_levels": ("incoming_applications", "unseen_levels"),
+    "stream_daily_confusion": ("run_scores", "daily_confusion"),
+    "stream_running_auc": ("run_scores", "running_auc"),
+    "stream_latest_metric_values": ("run_metrics", "metric_values"),
+    "stream_loss_monitor": ("boost_losses", "loss_states"),
 }
 
 
-def stop_after_the_next_write(patch):
-    """Let the next write to a table succeed, but fail before the stream learns of it."""
-    for method in "replace", "upsert":
+def stop_after_the_next_write(patch, path):
+    """Let the next write to the table at `path` succeed, but fail before the stream learns of it."""
+    for method in "replace", "append", "append_new", "upsert":
 
-        def write_and_stop(*arguments, write=getattr(StoredTable, method)):
-            write(*arguments)
-            raise InterruptedError
+        def write_and_stop(table, *arguments, write=getattr(StoredTable, method), **keywords):
+            written = write(table, *arguments, **keywords)
+            if table.path == path:
+                raise InterruptedError("stopped after the write")
+            return written
 
         patch.setattr(StoredTable, method, write_and_stop)
 
 
-@pytest.mark.parametrize(("name", "feed"), FEEDS.items())
-def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_path, monkeypatch, name, feed):
-    tables, job, output_dir = odd_tables(), all_queries()[name], str(tmp_path / "output")
-    data_dir = write_tables(tmp_path / "tables", tables | {feed: tables[feed][1::2]})
+def two_deliveries(rows):
+    """Every other row, or for lines every other file, since files arrive whole."""
+    units = [row.get("file_name", number) for number, row in enumerate(rows)]
+    early = set(list(dict.fromkeys(units))[1::2])
+    return ([row for row, unit in zip(rows, units) if (unit in early) == is_early] for is_early in (True, False))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_replays_a_stored_batch_without_losing_or_doubling_rows(spark, odd_dir, tmp_path, monkeypatch, name):
+    (feed, target), tables, job, output_dir = STREAMS[name], odd_tables(), all_queries()[name], f"{tmp_path}/output"
+    early, late = two_deliveries(tables[feed])
+    data_dir, table = write_tables(tmp_path, tables | {feed: early}), StoredTable(spark, f"{output_dir}/{target}")
     job(spark, data_dir, output_dir)
-    add_rows(data_dir, feed, tables[feed][::2])
-    if name != "stream_clean_applications":
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            stop_after_the_next_write(patch)
-            job(spark, data_dir, output_dir)
-    assert_same_rows(rows_of(job(spark, data_dir, output_dir)), rows_by_sql(name, odd_dir))
+    add_rows(data_dir, feed, late)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after the write"):
+        stop_after_the_next_write(patch, table.path)
+        job(spark, data_dir, output_dir)
+    assert table.version() == 2
+    resumed = rows_of(job(spark, data_dir, output_dir))
+    assert table.version() == 3
+    in_one_go = rows_of(job(spark, odd_dir)) if name == "stream_running_auc" else rows_by_sql(name, odd_dir)
+    assert_same_rows(resumed, in_one_go)
 
 
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     message, other = odd_tables()["incoming_applications"][:2]
     add_rows(tmp_path, "incoming_applications", [message] * 5000 + [other])
-    job = clean_feed(stream_table(spark, str(tmp_path), "incoming_applications"), str(tmp_path / "output"))
+    job = scaler_statistics(stream_table(spark, str(tmp_path), "incoming_applications"), str(tmp_path / "output"))
     query = job.start(availableNow=True)
     query.awaitTermination()
-    assert job.read().count() == 2
+    assert {row.n_values + row.n_missing for row in job.read().collect()} == {2}
     assert query.lastProgress.numInputRows == 5001
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    [state] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
+def test_a_small_batch_is_compared_with_the_history_without_shuffling_it(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path))
+    for start in 0, 500:
+        table.append_new(spark.range(start, start + 1000), "id")
+    assert table.read().count() == 1500
+    table.without_stored(spark.range(7, 8), "id").explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*EqualTo\(id,7\)", plan) and not re.search(r"\bExchange", plan)
+    with session_settings(spark, {BROADCAST_BYTES.key: "0"}):
+        assert table.without_stored(spark.range(1400, 1600), "id").count() == 100
+
+
+def test_a_rollup_reads_only_the_buckets_that_a_batch_touches(spark, tmp_path, monkeypatch, capsys):
+    read_parts, parts_of_touched_keys = [], streaming_job.parts_of_touched_keys
+
+    def recording(*arguments):
+        read_parts.append(parts_of_touched_keys(*arguments))
+        return read_parts[-1]
+
+    monkeypatch.setattr(streaming_job, "parts_of_touched_keys", recording)
+    for round_no, runs in (1, range(100)), (2, [7]):
+        add_rows(tmp_path, "boost_losses", [{"run_id": str(n), "round_no": round_no, "test_loss": 0.5} for n in runs])
+        states = all_queries()["stream_loss_monitor"](spark, str(tmp_path), f"{tmp_path}/output")
+    assert dict(states.groupBy("n_rounds").count().collect()) == {1: 99, 2: 1}
+    read_parts[-1].explain("formatted")
+    scans = [scan for scan in capsys.readouterr().out.split("\n\n") if re.search("ReadSchema: .*stretch", scan)]
+    assert scans and all(re.search(r"PartitionFilters: .*bucket#\d+ = \d+", scan) for scan in scans)
+    assert [row.run_id for row in read_parts[-1].collect()] == ["7"]
+
+
+def test_files_with_other_number_columns_can_be_streamed(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "loans.csv").write_text("\n".join(csv_lines(20)).replace("income", "Pay (k.$)"))
+    numbers = [name.replace("income", "pay_(k.$)") for name in NUMBERS]
+    loans = rows_of(load_dataset_files(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", numbers=numbers).catch_up())
+    assert len(loans) == 21 and all(loan["pay_(k.$)"] > 0 for loan in loans)
 
 
 def test_csv_files_are_loaded_as_they_arrive_and_redeliveries_add_nothing(spark, odd_dir, tmp_path):
