@@ -32,6 +32,11 @@ def yes_no(text: str) -> str:
     return f"CASE {text} WHEN 'Yes' THEN true WHEN 'No' THEN false ELSE {cleaned} END"
 
 
+def abridged(text: str) -> str:
+    """`text`, or if it is over 128 characters long, 129 that stand for it alone: its start and its SHA-256."""
+    return f"if(length({text}) > 128, concat(left({text}, 64), '~', sha2({text}, 256)), {text})"
+
+
 def column_name(header_cell: str) -> str:
     """A header cell in snake case: ' Has Co-Signer ' and 'HasCoSigner' both give has_co_signer."""
     separated = f"translate({stripped(header_cell)}, ' -/', '___')"

@@ -2,6 +2,7 @@
 
 The features are the numbers, the flags as 1 and 0, and one indicator for each category level but the first.
 Which columns exist thus depends on the data, so the specification is saved and later data is encoded from it.
+Levels may be of any length. Long ones are collected and compared in abridged form, which bounds a vocabulary's bytes.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,13 +11,15 @@ from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_of, concat_of, is_one_of, literal, named, quoted, sum_of
+from riskloom.functions.text import abridged
 from riskloom.operators.cleaning import numbers_of
 from riskloom.operators.frames import collect_at_most
 from riskloom.operators.ordered import with_position
 from riskloom.operators.scaling import fit_scaler, standardised
-from riskloom.schema import CATEGORIES, FLAGS, LABEL
+from riskloom.schema import CATEGORIES, FLAGS, FURTHER, LABEL
 from riskloom.session import checkpointed
 
 # Every encoded row holds one value per level, so a vocabulary beyond this size cannot be used densely.
@@ -64,7 +67,7 @@ def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
     indicator, but must be told from levels that were never seen. An indicator's statistics follow from its
     level's count, so no indicator is built here and any number of levels can be fitted.
     """
-    columns = [*numbers_of(cleaned), *FLAGS]
+    columns = sorted([*numbers_of(cleaned), *FLAGS], key=lambda name: name.startswith(FURTHER))
     scaler = checkpointed(fit_scaler(cleaned.where(is_train), columns))
     [n_train] = scaler.selectExpr("n_values + n_missing").first()
     plain = scaler.select(
@@ -89,14 +92,17 @@ def fit_specification(cleaned: DataFrame, is_train: str = "true") -> DataFrame:
 
 def one_hot_encode(cleaned: DataFrame, levels: DataFrame) -> DataFrame:
     """Add `indicators`, 0 or 1 for every numbered level but the first ones, and the `active_names` of the ones."""
-    known = collect_at_most(levels.where("level_no > 0"), MAX_DENSE_FEATURES, "category levels").sort_by("indicator_no")
-    indicators = [_Indicator(each["column_name"], each["category_level"], 0, 1) for each in known.to_pylist()]
+    later = _abridging(levels.where("level_no > 0"), "category_level").drop("feature_name")
+    known = collect_at_most(later, MAX_DENSE_FEATURES, "category levels").sort_by("indicator_no").to_pylist()
+    keys = {column: f"_{column}" for column in CATEGORIES}
+    indicators = [_Indicator(keys[each["column_name"]], each["category_level"], 0, 1) for each in known]
     names = []
-    for column in CATEGORIES:
-        is_active = is_one_of(column, (each.level for each in indicators if each.column == column))
+    for column, key in keys.items():
+        is_active = is_one_of(key, (each.level for each in indicators if each.column == key))
         names.append(f"if({is_active}, '{column}_' || {column}, '')")
     encoded = named(indicators=_dense_array([], indicators, "int"), active_names=f"array_remove({array_of(names)}, '')")
-    return cleaned.select("*", *encoded)
+    keyed = cleaned.select("*", *named(**{key: abridged(column) for column, key in keys.items()}))
+    return keyed.select(*map(quoted, cleaned.columns), *encoded)
 
 
 @dataclass(frozen=True)
@@ -109,7 +115,8 @@ class FeatureSpec:
     @classmethod
     def from_table(cls, specification: DataFrame) -> "FeatureSpec":
         """Load the result of `fit_specification`."""
-        rows = collect_at_most(specification, MAX_DENSE_FEATURES, "features").sort_by("feature_no").to_pylist()
+        bounded = _abridging(specification, "feature_name", "category_level")
+        rows = collect_at_most(bounded, MAX_DENSE_FEATURES, "features").sort_by("feature_no").to_pylist()
         first_levels = {row["source_column"]: row["category_level"] for row in rows if row["feature_no"] is None}
         return cls([row for row in rows if row["feature_no"] is not None], first_levels)
 
@@ -121,7 +128,14 @@ class FeatureSpec:
     @property
     def numbers(self) -> list[str]:
         """The number columns that a loan must bring."""
-        return [each["source_column"] for each in self.features if each["source_column"] not in FLAGS + CATEGORIES]
+        columns = (each["source_column"] for each in self.features)
+        return [name for name in columns if name not in FLAGS + CATEGORIES and not name.startswith(FURTHER)]
+
+    @property
+    def further_names(self) -> list[str]:
+        """The header names of the further columns. A loan that lacks one has a null feature for it."""
+        columns = (each["source_column"] for each in self.features)
+        return [name.removeprefix(FURTHER) for name in columns if name.startswith(FURTHER)]
 
     def encode(self, cleaned: DataFrame) -> DataFrame:
         """Replace the attributes by scaled `features` and `n_unseen`, the categories whose level is new."""
@@ -132,7 +146,8 @@ class FeatureSpec:
                 off, on = (None if mean is None else (value - mean) / deviation for value in (0, 1))
                 indicators.append(_Indicator(column, feature["category_level"], off, on))
             else:
-                plain.append(standardised(quoted(column), mean, deviation))
+                is_absent = column.startswith(FURTHER) and column not in cleaned.columns
+                plain.append(standardised("NULL" if is_absent else quoted(column), mean, deviation))
         is_unseen = []
         for column in CATEGORIES:
             seen = [each.level for each in indicators if each.column == column]
@@ -140,7 +155,12 @@ class FeatureSpec:
             is_unseen.append(f"int({column} IS NOT NULL AND NOT {is_one_of(column, seen)})")
         encoded = named(features=_dense_array(plain, indicators, "double"), n_unseen=sum_of(is_unseen))
         attributes = {*CATEGORIES, *(feature["source_column"] for feature in self.features)}
-        return cleaned.select(*(quoted(name) for name in cleaned.columns if name not in attributes), *encoded)
+        kept = (quoted(name) for name in cleaned.columns if name not in attributes)
+        return _abridging(cleaned, *CATEGORIES).select(*kept, *encoded)
+
+
+def _abridging(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumns({column: F.expr(abridged(column)) for column in columns})
 
 
 class _Indicator(NamedTuple):

@@ -12,7 +12,7 @@ from riskloom.functions.sql import array_of, is_one_of, literal, named, quoted
 from riskloom.operators.frames import compacted
 from riskloom.operators.splitting import held_out_condition
 from riskloom.schema import HAS_LABEL, LABEL, SPLITS
-from riskloom.session import checkpointed
+from riskloom.session import checkpointed, staged
 
 # No feature is ever NaN, so searching for NaN gives false if all elements are present and null if one is not.
 IS_COMPLETE = "isnotnull(array_contains(features, double('nan')))"
@@ -48,7 +48,7 @@ class Examples:
     def from_tables(cls, feature_rows: DataFrame, label_rows: DataFrame, splits: Sequence[str] = SPLITS) -> "Examples":
         """The rows of `splits` in a prepared table that have a valid label under the same `row_no`."""
         rows = pack_features(feature_rows).where(is_one_of("split", splits)).join(label_rows.where(HAS_LABEL), "row_no")
-        return cls.of(checkpointed(rows), ["row_no"], feature_columns(feature_rows))
+        return cls.of(staged(rows, ["split"]), ["row_no"], feature_columns(feature_rows))
 
     @property
     def width(self) -> int:

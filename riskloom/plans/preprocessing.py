@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.cleaning import clean_loans
 from riskloom.operators.encoding import FeatureSpec, fit_specification
 from riskloom.operators.examples import Examples
-from riskloom.operators.frames import compacted
+from riskloom.operators.frames import collect_at_most, compacted
 from riskloom.operators.splitting import stratified_split
 from riskloom.schema import HAS_LABEL, LABEL, NUMBERS, SPLITS
-from riskloom.session import checkpointed
-from riskloom.sources.dataset_csv import LINE_KEY, accepted_rows, number_columns, parse_lines, rejected_lines
+from riskloom.session import staged
+from riskloom.sources.dataset_csv import (
+    LINE_KEY,
+    MAX_NUMBER_COLUMNS,
+    accepted_rows,
+    further_column_report,
+    number_columns,
+    parse_lines,
+    rejected_lines,
+    with_further_columns,
+)
 from riskloom.sources.processed_csv import read_exports, write_exports
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import read_table
@@ -20,7 +29,7 @@ from riskloom.sources.text_lines import read_lines
 
 def quarantine_lines(parsed: DataFrame, output_dir: str) -> DataFrame:
     """Compute the result of `parse_lines` once, store its rejected lines, and return all of it."""
-    parsed = checkpointed(parsed)
+    parsed = staged(parsed)
     StoredTable(parsed.sparkSession, f"{output_dir}/quarantine/lines").replace(rejected_lines(parsed))
     return parsed
 
@@ -33,13 +42,26 @@ class PreparedSets:
         self.table = StoredTable(spark, f"{output_dir}/prepared")
         self._specification = StoredTable(spark, f"{output_dir}/feature_spec")
 
-    def build(self, lines: DataFrame, numbers: Sequence[str] = NUMBERS, properties: Mapping | None = None) -> DataFrame:
+    def build(
+        self,
+        lines: DataFrame,
+        numbers: Sequence[str] = NUMBERS,
+        properties: Mapping | None = None,
+        add_further: bool = False,
+    ) -> DataFrame:
         """Replace the sets by those made from numbered CSV `lines`. The same lines always give the same sets.
 
-        Category levels come from all labelled loans, means and deviations from the train rows only.
+        Category levels come from all labelled loans, means and deviations from the train rows only. With
+        `add_further`, every other column of numbers or booleans becomes a feature too, after the flags, and the
+        table `further_columns` tells which were taken and why the others were not.
         """
-        loans = accepted_rows(quarantine_lines(parse_lines(lines, numbers), self.output_dir))
-        loans = checkpointed(clean_loans(loans, LINE_KEY).drop("copies"))
+        loans = accepted_rows(quarantine_lines(parse_lines(lines, numbers, add_further), self.output_dir))
+        if add_further:
+            report = StoredTable(lines.sparkSession, f"{self.output_dir}/further_columns")
+            usable = report.replace(further_column_report(lines, loans, numbers)).where("can_be_scaled")
+            names = collect_at_most(usable, MAX_NUMBER_COLUMNS, "further columns")["column_name"].to_pylist()
+            loans = with_further_columns(loans, sorted(names))
+        loans = staged(clean_loans(loans, LINE_KEY).drop("copies"))
         unlabelled = StoredTable(lines.sparkSession, f"{self.output_dir}/quarantine/unlabelled")
         unlabelled.replace(compacted(loans.where(f"({HAS_LABEL}) IS NOT TRUE")))
 
@@ -63,13 +85,17 @@ class PreparedSets:
         write_exports(self.table.read(), names, LINE_KEY, f"{self.output_dir}/processed")
 
 
-def preprocess(spark: SparkSession, input_path: str, output_dir: str, infer_numbers: bool = False) -> DataFrame:
+def preprocess(
+    spark: SparkSession, input_path: str, output_dir: str, infer_numbers: bool = False, add_further: bool = False
+) -> DataFrame:
     """Prepare a CSV file, a folder of CSV files or a Parquet table of their lines, and return the stored rows.
 
-    With `infer_numbers`, every column that holds numbers becomes a feature, at the price of one more pass.
+    With `infer_numbers`, the columns that hold numbers take the place of the usual nine, at the price of one more
+    pass. With `add_further`, columns that can be scaled are added to them, and never cause a line to be rejected.
     """
     lines = read_lines(spark, input_path)
-    return PreparedSets(spark, output_dir).build(lines, number_columns(lines) if infer_numbers else NUMBERS)
+    numbers = number_columns(lines) if infer_numbers else NUMBERS
+    return PreparedSets(spark, output_dir).build(lines, numbers, add_further=add_further)
 
 
 def load_prepared(spark: SparkSession, path: str) -> tuple[Examples, DataFrame | None]:
@@ -80,7 +106,7 @@ def load_prepared(spark: SparkSession, path: str) -> tuple[Examples, DataFrame |
     pairs, names = read_exports(spark, path)
     # Training may move rows to another split, so the key keeps its own copy of the one they came from.
     keyed = pairs.where(HAS_LABEL).selectExpr("*", "split AS export")
-    return Examples.of(checkpointed(keyed), ["export", "row_position"], names), None
+    return Examples.of(staged(keyed, ["split"]), ["export", "row_position"], names), None
 
 
 def read_examples(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> Examples:

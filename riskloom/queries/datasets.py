@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.preprocessing import preprocess, quarantine_lines
+from riskloom.functions.sql import literal
+from riskloom.operators.encoding import FeatureSpec
+from riskloom.plans.preprocessing import PreparedSets, preprocess, quarantine_lines
 from riskloom.schema import LOAN_COLUMNS
 from riskloom.session import output_folder
 from riskloom.sources import dataset_csv
@@ -14,6 +16,14 @@ def preprocess_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     return preprocess(spark, table_path(data_dir, "dataset_lines"), output_folder(spark, output_dir))
 
 
+def preprocess_with_inferred_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Preprocess raw CSV files whose columns are not all known: each further one that can be scaled is a feature."""
+    folder = output_folder(spark, output_dir)
+    prepared = preprocess(spark, table_path(data_dir, "dataset_lines"), folder, add_further=True)
+    names = FeatureSpec.from_table(PreparedSets(spark, folder).specification()).further_names
+    return prepared.selectExpr("* EXCEPT (features)", f"{literal(names)}::array<string> AS extra_names", "features")
+
+
 def read_dataset_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read CSV files with varying headers into one typed table, and quarantine the lines that cannot be read."""
     parsed = dataset_csv.parse_lines(read_table(spark, data_dir, "dataset_lines"))

@@ -14,6 +14,10 @@ NUMBERS = (
 FLAGS = ("has_mortgage", "has_dependents", "has_co_signer")
 CATEGORIES = ("education", "employment_type", "marital_status", "loan_purpose")
 ATTRIBUTES = NUMBERS + FLAGS + CATEGORIES
+# A column that files bring beyond the attributes is called by its header name behind this prefix. Normalised header
+# names hold no slash, so it cannot clash with any other column.
+FURTHER = "further/"
+
 LABEL = "defaulted"
 LOAN_COLUMNS = ("loan_id", *ATTRIBUTES, LABEL)
 
@@ -45,11 +49,6 @@ def _typed(columns: tuple[str, ...], data_type: str) -> str:
 
 _RAW_ATTRIBUTES = f"{_typed(NUMBERS, 'double')}, {_typed(FLAGS + CATEGORIES, 'string')}"
 
-CLEAN_LOAN_SCHEMA = (
-    f"loan_id bigint, {_typed(NUMBERS, 'double')}, {_typed(FLAGS, 'boolean')}, {_typed(CATEGORIES, 'string')}, "
-    "defaulted int"
-)
-
 TABLE_SCHEMAS = {
     # Raw CSV files, one row per line; line 1 is the header.
     "dataset_lines": "file_name string, line_no bigint, line_text string",

@@ -9,12 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.functions.csv_fields import field_text, is_null_token, split_fields
-from riskloom.functions.numeric import is_decimal_literal, is_finite, is_integer_literal, parse_decimal, parse_integer
+from riskloom.functions.numeric import (
+    finite,
+    is_decimal_literal,
+    is_finite,
+    is_integer_literal,
+    parse_decimal,
+    parse_integer,
+)
 from riskloom.functions.sql import array_of, is_one_of, literal, named, quoted
 from riskloom.functions.text import column_name
 from riskloom.operators.frames import collect_at_most, compacted, spread
 from riskloom.operators.skew import join_lookup
-from riskloom.schema import CATEGORIES, FLAGS, LABEL, NUMBERS
+from riskloom.schema import CATEGORIES, FLAGS, FURTHER, LABEL, NUMBERS
 
 LINE_KEY = ("file_name", "line_no")
 VERDICTS = ("empty", "bad_quoting", "too_long", "bad_number", "accepted")
@@ -54,20 +61,26 @@ def header_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame:
+def parse_lines(lines: DataFrame, numbers: Sequence[str] = NUMBERS, keep_further: bool = False) -> DataFrame:
     """Every data line with its `verdict` and the typed loan columns; `line_text` is kept unless it is accepted.
 
     Columns are found by name, the leftmost of equal names counting. Absent columns, the missing end of a short
-    line and null tokens give null.
+    line and null tokens give null. With `keep_further`, the map `_further` has the fields of all other named columns.
     """
     columns = ("loan_id", *numbers, *FLAGS, *CATEGORIES, LABEL)
     places = array_of(f"int(array_position(names, {literal(_header_name(column))})) - 1" for column in columns)
-    layouts = read_headers(lines).select("file_name", *named(width="size(names)", places=places))
+    layout = named(width="size(names)", places=places)
+    field = f"if({is_null_token('get(fields, at)')}, NULL, get(fields, at))"
     picked = named(
         _defect="""CASE WHEN width IS NULL THEN 'no_header' WHEN line_text = '' THEN 'empty'
                         WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > width THEN 'too_long' END""",
-        _cells=f"transform(places, at -> if({is_null_token('get(fields, at)')}, NULL, get(fields, at)))",
+        _cells=f"transform(places, at -> {field})",
     )
+    if keep_further:
+        entries = f"transform({_further_names(numbers)}, name -> struct(name, int(array_position(names, name)) - 1))"
+        layout += named(further_places=f"map_from_entries({entries})")
+        picked += named(_further=f"transform_values(further_places, (name, at) -> {field})")
+    layouts = read_headers(lines).select("file_name", *layout)
     cells = {column: f"get(_cells, {place})" for place, column in enumerate(columns)}
     typed = named(**{column: _typed_value(column, cell) for column, cell in cells.items()})
     sound = [f"({cells[column]} IS NULL OR {column} IS NOT NULL)" for column in _INTEGER_TYPES]
@@ -77,7 +90,38 @@ def parse_lines(lines: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame
         line_text="if(verdict = 'accepted', NULL, line_text)",
     )
     split = _split_data_lines(lines, layouts, "left").select(*LINE_KEY, "line_text", *picked)
-    return split.select("*", *typed).select(*LINE_KEY, *map(quoted, columns), *outcome)
+    kept = (*LINE_KEY, *columns, "_further") if keep_further else (*LINE_KEY, *columns)
+    return split.select("*", *typed).select(*map(quoted, kept), *outcome)
+
+
+def further_column_report(lines: DataFrame, accepted: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame:
+    """Each further `column_name` with its `n_values` among the `accepted` rows of all files, and its `kind`.
+
+    A column of kind 'number' or 'boolean' has nothing else and `can_be_scaled`. The others are 'text' or 'empty'.
+    """
+    tallies = named(
+        n_values="count(field)",
+        n_numbers=f"count({finite(parse_decimal('field'))})",
+        n_booleans=f"count_if({is_one_of('field', _BOOLEAN_WORDS)})",
+    )
+    seen = accepted.selectExpr("explode(_further) AS (column_name, field)").groupBy("column_name").agg(*tallies)
+    verdict = named(
+        kind="""CASE WHEN n_values = 0 THEN 'empty' WHEN n_numbers = n_values THEN 'number'
+                     WHEN n_booleans = n_values THEN 'boolean' ELSE 'text' END""",
+        can_be_scaled="kind IN ('number', 'boolean')",
+    )
+    names = read_headers(lines).selectExpr(f"explode({_further_names(numbers)}) AS column_name").distinct()
+    return names.join(seen, "column_name", "left").fillna(0).select("column_name", "n_values", *verdict)
+
+
+def with_further_columns(accepted: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace `_further` by one number column for each of `names`. Booleans give 1 and 0, and other text null."""
+    values = {}
+    for name in names:
+        field = f"try_element_at(_further, {literal(name)})"
+        as_boolean = f"double(lower({field}) = 'true')"
+        values[FURTHER + name] = f"if({is_one_of(field, _BOOLEAN_WORDS)}, {as_boolean}, {parse_decimal(field)})"
+    return accepted.select("*", *named(**values)).drop("_further")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -152,6 +196,10 @@ def _header_name(column: str) -> str:
     return _LABEL_IN_HEADER if column == LABEL else column
 
 
+def _further_names(numbers: Sequence[str]) -> str:
+    return f"array_except(names, {literal(['', 'loan_id', *numbers, *_REQUIRED_NAMES])})"
+
+
 def _split_data_lines(lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:
     joined = join_lookup(spread(lines.where("line_no <> 1")), headers, ["file_name"], how)
     return joined.selectExpr("*", f"{split_fields('line_text')} AS fields")

@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.operators.cleaning import clean_values
 from riskloom.operators.validation import check_loans
+from riskloom.plans.preprocessing import read_examples
 from riskloom.queries import applications, evaluation, features, tracking
 from riskloom.sources.dataset_csv import parse_lines
 from riskloom.sources.tables import read_table
@@ -37,6 +38,11 @@ def test_evaluation_reads_three_columns_filters_at_the_scan_and_shuffles_once(sp
     assert shuffles(plan) == 1
 
 
+def test_one_split_of_the_examples_is_read_without_the_others_and_without_unused_columns(spark, sample_dir, plan_of):
+    plan = plan_of(read_examples(spark, sample_dir).rows("test").select("row_no"))
+    assert re.search(r"PartitionFilters: .*split#\d+ = test", plan) and "ReadSchema: struct<row_no:bigint>" in plan
+
+
 def test_only_the_wanted_metrics_are_read_from_the_log(spark, sample_dir, plan_of):
     assert "In(metric_name, [roc_auc,roc_auc_optimal])" in plan_of(tracking.metrics_by_parameter(spark, sample_dir))
 

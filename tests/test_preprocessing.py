@@ -19,7 +19,7 @@ from riskloom.schema import ATTRIBUTES, CATEGORIES, FLAGS, LOAN_COLUMNS, TABLE_S
 from riskloom.sources.processed_csv import read_exports, write_exports
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.text_lines import read_lines
-from tests.support import assert_same_rows, rows_by_sql, rows_of, session_settings
+from tests.support import add_rows, assert_same_rows, rows_by_sql, rows_of, session_settings
 
 
 def test_prepared_sets_equal_those_made_with_pandas(spark, odd_dir, tmp_path):
@@ -48,6 +48,49 @@ def test_prepared_sets_equal_those_made_with_pandas(spark, odd_dir, tmp_path):
     assert again.split.to_dict() == prepared.split.to_dict()
 
 
+def test_further_columns_that_can_be_scaled_become_features(spark, tmp_path):
+    files = {
+        "a.csv": [
+            "age,default,Split,is.vip,note,blank,huge,mixed,split,",
+            "30,0,1,True,x,,1,1,text,1",
+            '30,0," 1.0 ",TRUE,y,NA,1,1',
+            "30,0,2,true,z,,1e999,1",
+            "40,1,NA,false",
+            "old,1,rejected,rejected",
+        ],
+        "b.csv": ["default,age,mixed,defaulted", "1,50,true,7", "0,60,,9", "5,60,,8"],
+    }
+    lines = [
+        {"file_name": name, "line_no": number, "line_text": text}
+        for name, own in files.items()
+        for number, text in enumerate(own, start=1)
+    ]
+    add_rows(tmp_path, "dataset_lines", lines)
+    prepared = datasets.preprocess_with_inferred_columns(spark, str(tmp_path), f"{tmp_path}/output")
+    rows = prepared.orderBy("file_name", "line_no").collect()
+    assert prepared.columns == ["file_name", "line_no", "loan_id", "defaulted", "split", "extra_names", "features"]
+    assert [row.line_no for row in rows] == [2, 4, 5, 2, 3]
+    assert {tuple(row.extra_names) for row in rows} == {("defaulted", "is.vip", "split")}
+    values = pd.DataFrame([[None, 1, 1], [None, 1, 2], [None, 0, None], [7, None, None], [9, None, None]], dtype=float)
+    train = values[[row.split == "train" for row in rows]]
+    scaled = (values - train.mean()) / train.std(ddof=0).replace(0, 1)
+    np.testing.assert_allclose(np.array([row.features[12:] for row in rows], float), scaled)
+    ignored = StoredTable(spark, f"{tmp_path}/output/further_columns").read().where("NOT can_be_scaled").collect()
+    kinds = {row.column_name: row.kind for row in ignored}
+    assert kinds == {"note": "text", "blank": "empty", "huge": "text", "mixed": "text"}
+
+
+def test_very_long_levels_are_told_apart_without_being_collected(spark):
+    def cleaned(endings):
+        rows = [{"loan_purpose": "long " * 200_000 + ending} for ending in endings]
+        return clean_values(small_frame(spark, rows, TABLE_SCHEMAS["loan_applications"]))
+
+    spec = FeatureSpec.from_table(fit_specification(cleaned("ab")))
+    encoded = spec.encode(cleaned("abc")).collect()
+    assert len(repr(spec)) < 5000
+    assert [(row.features[12:], row.n_unseen) for row in encoded] == [([-1], 0), ([1], 0), ([-1], 1)]
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):
     lines = ["" if number % 7 == 3 else f"line {number} " + "é" * (number % 40) for number in range(300)]
     (tmp_path / "nested").mkdir()
