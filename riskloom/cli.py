@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from riskloom.plans.comparison import best_model_from_files, compare_models
+from riskloom.plans.comparison import best_model_from_files, best_model_path, compare_models
 from riskloom.plans.preprocessing import PreparedSets, load_prepared, preprocess
 from riskloom.plans.recipes import RECIPES
 from riskloom.plans.scoring import score_files
@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Clean, encode, split and scale raw CSV files."""
-    prepared = preprocess(spark, options.input_path, options.output_dir, options.infer_numbers)
+    prepared = preprocess(spark, options.input_path, options.output_dir, options.infer_numbers, options.add_further)
     if options.export_csv:
         PreparedSets(spark, options.output_dir).export_csv()
     return dict(sorted(prepared.groupBy("split").count().collect()))
@@ -74,7 +74,7 @@ def _workflow(spark: SparkSession, options: argparse.Namespace) -> dict:
     if best_model_from_files(spark, options.input_path, options.output_dir, options.infer_numbers) is None:
         raise SystemExit(_LACKS_LABELS)
     chosen = RunStore(spark, options.output_dir).chosen_model().read()
-    return chosen | {"model_path": f"{options.output_dir}/best_model"}
+    return chosen | {"model_path": best_model_path(options.output_dir)}
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -115,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 
     preprocessing = with_paths(add("preprocess", _preprocess), "input_path")
     preprocessing.add_argument("--export-csv", action="store_true", help="also write the four keyless CSV exports")
+    preprocessing.add_argument("--add-further", action="store_true", help="add unknown columns that can be scaled")
     training = add("train", _train)
     training.add_argument("model", choices=RECIPES)
     with_paths(training, "prepared_dir")

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.evaluation.reports import BALANCED_LOG_LOSS
-from riskloom.evaluation.roc import usable_scores
+from riskloom.evaluation.reports import ROW_LOG_LOSS
+from riskloom.functions.numeric import finite
 from riskloom.functions.sql import array_of, literal, named, quoted
 from riskloom.operators.examples import Examples
 from riskloom.operators.ordered import with_position
@@ -29,28 +29,42 @@ def permuted_test_rows(examples: Examples, seed: int = SEED) -> DataFrame:
     return (
         ring.repartition(tasks, "position")
         .join(lenders.hint("merge"), "position")
-        .selectExpr(LABEL, "features", "borrowed", f"explode(sequence(0, {examples.width})) AS feature_no")
-        .select(LABEL, "feature_no", *named(features=array_of(mixed)))
+        .selectExpr("*", f"explode(sequence(0, {examples.width})) AS feature_no")
+        .select(LABEL, "position", "feature_no", *named(features=array_of(mixed)))
     )
 
 
 def loss_increases(scores: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """From the `scores` that each `model_id` gave to `permuted_test_rows`: per feature the rise in balanced log loss.
 
-    A model has one row per feature, so its window is as small as a schema.
+    A broken model leaves `n_unscored` of the `n_rows` without a score. If those are other rows than before the
+    permutation, the two losses cannot be compared, and rise and rank are null. A model has one row per feature, so
+    its window is as small as a schema.
     """
-    losses = usable_scores(scores).groupBy("model_id", "feature_no").agg(*named(permuted_loss=BALANCED_LOG_LOSS))
-    intact = "max(if(feature_no = 0, permuted_loss, NULL)) OVER (PARTITION BY model_id) AS intact_loss"
+    row_losses = scores.selectExpr("*", f"nvl2({finite('score')}, {ROW_LOG_LOSS}, NULL) AS loss")
+    summary = named(
+        n_rows="count(*)",
+        n_unscored="count_if(loss IS NULL)",
+        unscored_rows="bit_xor(nvl2(loss, 0L, xxhash64(position)))",
+        permuted_loss=" + ".join(f"avg(if({LABEL} = {label}, loss, NULL)) / 2" for label in (0, 1)),
+    )
+    intact = "max(if(feature_no = 0, struct(permuted_loss, unscored_rows), NULL)) OVER (PARTITION BY model_id)"
+    increase = "if(unscored_rows = intact.unscored_rows, permuted_loss - intact.permuted_loss, NULL)"
+    rank = "rank() OVER (PARTITION BY model_id ORDER BY loss_increase DESC)"
     return (
-        losses.selectExpr("*", intact)
+        row_losses.groupBy("model_id", "feature_no")
+        .agg(*summary)
+        .selectExpr("*", f"{intact} AS intact")
         .where("feature_no > 0")
-        .selectExpr("*", "permuted_loss - intact_loss AS loss_increase")
+        .selectExpr("*", f"{increase} AS loss_increase")
         .selectExpr(
             "model_id",
             f"element_at({literal(feature_names)}, feature_no) AS feature_name",
-            "intact_loss",
+            "n_rows",
+            "n_unscored",
+            "intact.permuted_loss AS intact_loss",
             "permuted_loss",
             "loss_increase",
-            "rank() OVER (PARTITION BY model_id ORDER BY loss_increase DESC) AS feature_rank",
+            f"nvl2(loss_increase, {rank}, NULL) AS feature_rank",
         )
     )

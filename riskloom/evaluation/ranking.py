@@ -61,13 +61,15 @@ def gains_table(scores: DataFrame, bands: int = 10) -> DataFrame:
 def calibration_table(scores: DataFrame, bands: int = 10) -> DataFrame:
     """Per run and band of equal width on the scale from 0 to 1: the mean score beside the observed default rate.
 
-    Class weights push scores up, so a well-ranking model may still overstate the risk several times.
+    Class weights push scores up, so a well-ranking model may still overstate the risk several times. Scores
+    below 0 are counted in band 0, and those above 1 in the band after the last.
     """
-    band = named(band_no=f"least(int(score * {bands}) + 1, {bands})")
+    on_scale = f"least(int(score * {bands}) + 1, {bands})"
+    band = named(band_no=f"CASE WHEN score < 0 THEN 0 WHEN score > 1 THEN {bands + 1} ELSE {on_scale} END")
     summary = named(
         n_rows="count(*)",
         mean_score="avg(score)",
         default_rate=f"avg({LABEL})",
         brier_score=f"avg(pow(score - {LABEL}, 2))",
     )
-    return usable_scores(scores).where("score BETWEEN 0 AND 1").groupBy("run_id", *band).agg(*summary)
+    return usable_scores(scores).groupBy("run_id", *band).agg(*summary)

@@ -5,9 +5,15 @@ from pyspark.sql import DataFrame
 from riskloom.evaluation.roc import usable_scores
 from riskloom.evaluation.thresholds import optimal_points, optimal_thresholds
 from riskloom.functions import confusion
-from riskloom.functions.confusion import ABOVE_DEFAULT, DEFAULT_THRESHOLD, REACHES_THRESHOLD, confusion_counts
+from riskloom.functions.confusion import (
+    ABOVE_DEFAULT,
+    DEFAULT_THRESHOLD,
+    REACHES_THRESHOLD,
+    confusion_counts,
+    predicts_default,
+)
 from riskloom.functions.numeric import is_finite, ratio
-from riskloom.functions.sql import array_of, named
+from riskloom.functions.sql import array_of, literal, named
 from riskloom.operators.skew import join_lookup
 from riskloom.operators.weights import FIXED_WEIGHTS, weight_of_label
 from riskloom.schema import HAS_LABEL, LABEL
@@ -25,11 +31,19 @@ def confusion_matrices(scores: DataFrame) -> DataFrame:
     rules = default.selectExpr(*columns, f"{DEFAULT_THRESHOLD}D AS threshold", "'default' AS decision_rule").union(
         optimal_points(scores).selectExpr(*columns, "threshold", "'optimal'")
     )
-    cells = "stack(4, 1, 1, tp, 1, 0, positives - tp, 0, 1, fp, 0, 0, negatives - fp) AS (actual, predicted, n_rows)"
-    share = "try_divide(n_rows, if(actual = 1, positives, negatives)) AS actual_share"
-    return rules.selectExpr("*", cells).selectExpr(
-        "run_id", "decision_rule", "actual", "predicted", "threshold", "n_rows", share
+    return _matrix_cells(rules)
+
+
+def confusion_matrix(scores: DataFrame, threshold: float | None) -> DataFrame:
+    """The same cells under one rule: at a `threshold` that has been chosen, or without one under the default rule."""
+    rule = named(
+        positives="tp + fn",
+        negatives="fp + tn",
+        threshold=literal(DEFAULT_THRESHOLD if threshold is None else threshold),
+        decision_rule=literal("default" if threshold is None else "optimal"),
     )
+    counts = usable_scores(scores).groupBy("run_id").agg(*named(**confusion_counts(predicts_default(threshold))))
+    return _matrix_cells(counts.select("*", *rule))
 
 
 def class_report(scores: DataFrame) -> DataFrame:
@@ -112,5 +126,13 @@ def log_losses(scores: DataFrame) -> DataFrame:
     )
 
 
+def _matrix_cells(rules: DataFrame) -> DataFrame:
+    cells = "stack(4, 1, 1, tp, 1, 0, positives - tp, 0, 1, fp, 0, 0, negatives - fp) AS (actual, predicted, n_rows)"
+    share = "try_divide(n_rows, if(actual = 1, positives, negatives)) AS actual_share"
+    return rules.selectExpr("*", cells).selectExpr(
+        "run_id", "decision_rule", "actual", "predicted", "threshold", "n_rows", share
+    )
+
+
 def _default_rule_counts(scores: DataFrame) -> DataFrame:
     return usable_scores(scores).groupBy("run_id").agg(*named(**confusion_counts(ABOVE_DEFAULT)))

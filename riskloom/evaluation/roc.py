@@ -55,11 +55,12 @@ def roc_steps(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     return accumulate(rows, by, "score", _CUMULATIVE, descending=True, merge_ties=True)
 
 
-def distinct_steps(scores: DataFrame) -> DataFrame:
+def distinct_steps(scores: DataFrame, largest_run: int | None = None) -> DataFrame:
     """The curve of each run with both labels, with one step per distinct score, numbered from 1 by `point_no`."""
     counts = usable_scores(scores).groupBy(*RUN, "score").agg(*named(**LABEL_COUNTS))
     measures = [*_CUMULATIVE, running_sum("point_no", "1")]
-    return accumulate(checkpointed(counts), RUN, "score", measures, descending=True).where(HAS_BOTH_LABELS)
+    steps = accumulate(checkpointed(counts), RUN, "score", measures, descending=True, largest_group=largest_run)
+    return steps.where(HAS_BOTH_LABELS)
 
 
 def binned_steps(bins: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
@@ -97,9 +98,9 @@ def metrics_at(scores: DataFrame, threshold: float | None = None, by: Sequence[s
     return counts.select(*by, "positives", "negatives", "roc_auc", *named(**METRICS))
 
 
-def roc_points(scores: DataFrame) -> DataFrame:
+def roc_points(scores: DataFrame, largest_run: int | None = None) -> DataFrame:
     """The whole curve of each run with both labels: point 0 at an infinite threshold, then one per distinct score."""
-    return as_points(distinct_steps(scores))
+    return as_points(distinct_steps(scores, largest_run))
 
 
 def as_points(steps: DataFrame) -> DataFrame:

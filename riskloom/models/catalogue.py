@@ -21,6 +21,8 @@ MODELS_PER_PASS = 32
 TERMS_PER_PASS = 20_000
 NODES_PER_PASS = 1_000_000
 
+IS_TREE_MODEL = "model_kind IN ('forest', 'boost')"
+
 # A linear model as one row: a slope and a center for each number and flag it uses, and a weight for each level.
 _LINEAR_MODEL = ", ".join(
     [
@@ -56,15 +58,10 @@ def tree_scores(
 ) -> Iterator[DataFrame]:
     """Frames of `model_id`, the `kept` columns, `score` and `prediction`, for `features` and every tree model."""
     sizes = tree_nodes.groupBy("model_id").agg(*named(size="count(*)"))
-    with_trees = saved_models.where("model_kind IN ('forest', 'boost')").drop("terms").join(sizes, "model_id")
+    with_trees = saved_models.where(IS_TREE_MODEL).drop("terms").join(sizes, "model_id")
     for models in _groups(with_trees, NODES_PER_PASS):
-        own = tree_nodes.where(is_one_of("model_id", [model.model_id for model in models]))
-        nodes = defaultdict(list)
-        for node in collect_at_most(own, MAX_NODES, "nodes in one model").to_pylist():
-            nodes[node.pop("model_id")].append(Node(**node))
         scores, results = [], []
-        for place, model in enumerate(models):
-            ensemble = TreeEnsemble(model.model_kind, feature_names, nodes[model.model_id], model.intercept)
+        for place, (model, ensemble) in enumerate(zip(models, load_ensembles(models, tree_nodes, feature_names))):
             scores.append(ensemble.score().alias(f"score_{place}"))
             results.append([literal(model.model_id), literal(model.threshold), f"score_{place}"])
         per_model = _rows_of(results, "model_id: bigint, threshold: double, score: double")
@@ -72,6 +69,15 @@ def tree_scores(
         yield scored.selectExpr("model_id", *kept, "score", f"int({REACHES_THRESHOLD}) AS prediction")
 
 
+def load_ensembles(models: Sequence[Row], tree_nodes: DataFrame, feature_names: Sequence[str]) -> list[TreeEnsemble]:
+    """The trees of some rows of `saved_models`."""
+    own = tree_nodes.where(is_one_of("model_id", [model.model_id for model in models]))
+    nodes = defaultdict(list)
+    for node in collect_at_most(own, MAX_NODES, "nodes in one model").to_pylist():
+        nodes[node.pop("model_id")].append(Node(**node))
+    return [TreeEnsemble(model.model_kind, feature_names, nodes[model.model_id], model.intercept) for model in models]
+
+
 def _groups(models: DataFrame, capacity: int) -> Iterator[list[Row]]:
     """Consecutive models whose `size` adds up to at most `capacity`; one empty group if there are none."""
     group, load = [], 0

@@ -16,11 +16,12 @@ from riskloom.sources.stored import StoredTable
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A model with its threshold (None for the default rule) and, if it was saved with one, its specification."""
+    """A model with its threshold (None for the default rule) and, if saved with them, its specification and name."""
 
     model: Model
     threshold: float | None = None
     specification: FeatureSpec | None = None
+    name: str | None = None
 
     def score_features(self, rows: DataFrame) -> DataFrame:
         """Replace `features` by `score` and `prediction`."""
@@ -39,13 +40,19 @@ class SavedModel:
 
 
 def save_model(
-    spark: SparkSession, path: str, model: Model, threshold: float | None = None, specification: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    model: Model,
+    threshold: float | None = None,
+    specification: DataFrame | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """Replace the model at `path` and return its stored coefficients or nodes.
 
     The model is written last and names the version of its specification, so the two can never be mismatched.
     """
     properties = {
+        "name": name,
         "kind": model.kind,
         "intercept": model.intercept,
         "threshold": threshold,
@@ -72,4 +79,4 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
     specification = None
     if version := properties.get("specification_version"):
         specification = FeatureSpec.from_table(StoredTable(spark, f"{path}/feature_spec").read(version))
-    return SavedModel(model, properties["threshold"], specification)
+    return SavedModel(model, properties["threshold"], specification, properties.get("name"))

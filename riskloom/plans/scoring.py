@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.sql import literal, named, quoted, sum_of
 from riskloom.models.persistence import load_model
 from riskloom.operators.cleaning import clean_values
+from riskloom.plans.applications import clean_messages
+from riskloom.plans.comparison import best_model_path
 from riskloom.plans.preprocessing import quarantine_lines
-from riskloom.sources.dataset_csv import accepted_rows, parse_lines
+from riskloom.schema import FLAGS
+from riskloom.sources.dataset_csv import accepted_rows, parse_lines, with_further_columns
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.text_lines import read_lines
 
@@ -13,6 +17,20 @@ from riskloom.sources.text_lines import read_lines
 def score_files(spark: SparkSession, model_path: str, input_path: str, output_dir: str) -> DataFrame:
     """Score every readable line of raw CSV files into the table `scores`; the files need no label column."""
     model = load_model(spark, model_path)
-    parsed = parse_lines(read_lines(spark, input_path), model.required_specification().numbers)
-    loans = clean_values(accepted_rows(quarantine_lines(parsed, output_dir)))
+    spec = model.required_specification()
+    parsed = parse_lines(read_lines(spark, input_path), spec.numbers, keep_further=bool(spec.further_names))
+    loans = clean_values(with_further_columns(accepted_rows(quarantine_lines(parsed, output_dir)), spec.further_names))
     return StoredTable(spark, f"{output_dir}/scores").replace(model.score_loans(loans))
+
+
+def score_applications(spark: SparkSession, workflow_dir: str, messages: DataFrame, output_dir: str) -> DataFrame:
+    """Score each distinct message into the table `scores`, with nothing but what the workflow saved of its winner.
+
+    `n_missing` counts a message's unusable numbers and flags, and `n_unseen` the levels that training never saw.
+    """
+    model = load_model(spark, best_model_path(workflow_dir))
+    gaps = [f"int({quoted(name)} IS NULL)" for name in (*model.required_specification().numbers, *FLAGS)]
+    noted = named(model_name=literal(model.name), threshold=f"double({literal(model.threshold)})")
+    scored = model.score_loans(clean_messages(messages).select("*", *named(n_missing=sum_of(gaps))))
+    decisions = scored.select("message_id", "loan_id", *noted, "n_missing", "n_unseen", "score", "prediction")
+    return StoredTable(spark, f"{output_dir}/scores").replace(decisions)

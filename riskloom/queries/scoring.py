@@ -6,13 +6,15 @@ from riskloom.evaluation.importance import loss_increases, permuted_test_rows
 from riskloom.models.catalogue import linear_scores, tree_scores
 from riskloom.models.persistence import load_model
 from riskloom.operators.examples import feature_columns, pack_features
-from riskloom.operators.frames import spread
+from riskloom.operators.frames import small_frame, spread
 from riskloom.plans.applications import clean_messages, train_on_raw_loans
+from riskloom.plans.comparison import best_model_from_files
 from riskloom.plans.preprocessing import read_examples
+from riskloom.plans.scoring import score_applications
 from riskloom.schema import LABEL
 from riskloom.session import output_folder
 from riskloom.sources.stored import output_table
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
 
 
 def score_linear_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +35,8 @@ def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str |
     """Rank the features of every saved tree model by how much its test loss rises when they are shuffled."""
     examples = read_examples(spark, data_dir, ["test"])
     models, nodes = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "tree_nodes")
-    scores = tree_scores(permuted_test_rows(examples), examples.feature_names, models, nodes, [LABEL, "feature_no"])
+    kept = [LABEL, "position", "feature_no"]
+    scores = tree_scores(permuted_test_rows(examples), examples.feature_names, models, nodes, kept)
     increases = (loss_increases(frame, examples.feature_names) for frame in scores)
     return output_table(spark, output_dir, "feature_importance").replace(increases)
 
@@ -47,3 +50,13 @@ def train_and_score_incoming(spark: SparkSession, data_dir: str, output_dir: str
     else:
         scored = messages.selectExpr("*", "double(NULL) AS score", "int(NULL) AS prediction")
     return output_table(spark, folder, "scores").replace(scored.select("message_id", "loan_id", "score", "prediction"))
+
+
+def score_with_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from raw CSV files to decisions: run the workflow unless it is saved, and score with its winner."""
+    folder = output_folder(spark, output_dir)
+    if best_model_from_files(spark, table_path(data_dir, "dataset_lines"), folder) is None:
+        columns = """message_id bigint, loan_id bigint, model_name string, threshold double,
+            n_missing int, n_unseen int, score double, prediction int"""
+        return small_frame(spark, [], columns)
+    return score_applications(spark, folder, read_table(spark, data_dir, "incoming_applications"), folder)

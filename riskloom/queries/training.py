@@ -1,6 +1,7 @@
 """Jobs that fit models. Each logs its runs, models and records to a `RunStore` in the output folder."""
 
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,9 +15,10 @@ from riskloom.operators.frames import small_frame
 from riskloom.plans import recipes, tuning
 from riskloom.plans.comparison import best_model_from_files, compare_models
 from riskloom.plans.preprocessing import read_examples
-from riskloom.plans.training import run_results, train
+from riskloom.plans.release import retrain_and_promote
+from riskloom.plans.training import run_artifacts, run_results, train
 from riskloom.session import output_folder
-from riskloom.sources.tables import table_path
+from riskloom.sources.tables import read_table, table_path
 from riskloom.tracking.store import Run, RunStore
 
 _DECISION = "defaulted int, score double, prediction int"
@@ -68,6 +70,22 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, output_dir: str
     return small_frame(spark, ranking, f"{columns}, model_rank int, is_best boolean")
 
 
+def training_run_artifacts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train all five models, and read back the ROC curve and confusion matrix that each run has stored."""
+    store = _store(spark, output_dir)
+    curves = [run_artifacts(store, record) for record in compare_models(read_examples(spark, data_dir), store)]
+    columns = """model_name string, point_no bigint, threshold double, tpr double, fpr double,
+        positives bigint, negatives bigint, roc_auc double, decision_rule string, decision_threshold double,
+        true_positives bigint, false_positives bigint, false_negatives bigint, true_negatives bigint"""
+    return _shaped(spark, reduce(DataFrame.union, curves) if curves else None, columns)
+
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain the boosted trees, test them and all saved tree models alike, and deploy the best that passes."""
+    models, nodes = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "tree_nodes")
+    return retrain_and_promote(read_examples(spark, data_dir), models, nodes, _store(spark, output_dir))
+
+
 def dataset_to_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw CSV files to the best of five models, and return that model's test scores."""
     results = best_model_from_files(spark, table_path(data_dir, "dataset_lines"), output_folder(spark, output_dir))

@@ -19,6 +19,8 @@ from riskloom.schema import TABLE_SCHEMAS
 from riskloom.sources.files import Folder, VersionedDocument
 from riskloom.sources.stored import StoredTable
 
+_VERSION_BITS = 16
+
 
 def _now() -> str:
     return datetime.now(UTC).isoformat()
@@ -53,6 +55,12 @@ class RunStore:
         """The metrics record of a model's latest finished run."""
         return VersionedDocument(self.spark, f"{self.path}/metric_files/{model_name}")
 
+    def save_record(self, record: Mapping) -> dict:
+        """Make `record` the current one of its model, and return it with the time at which it was `written_at`."""
+        stamped = {**record, "written_at": _now()}
+        self.record(record["model_name"]).replace(stamped)
+        return stamped
+
     def chosen_model(self) -> VersionedDocument:
         """The note of which model and run came out best."""
         return VersionedDocument(self.spark, f"{self.path}/chosen_model")
@@ -84,9 +92,13 @@ class RunStore:
             return small_frame(self.spark, [], TABLE_SCHEMAS[table])
         if table != "metric_files":
             return self.spark.read.schema(TABLE_SCHEMAS[table]).json(path)
+        # An id is a hash of the model's folder followed by the version, so it is stable and rises within a model.
+        folder = "xxhash64(element_at(split(_metadata.file_path, '/'), -2))"
+        version = "bigint(regexp_extract(_metadata.file_name, '[0-9]+', 0))"
+        stamp = """try_cast(regexp_extract(value, '"written_at": "([^"]*)"') AS timestamp)"""
         columns = named(
-            file_id="bigint(regexp_extract(_metadata.file_name, '[0-9]+', 0))",
-            written_at="_metadata.file_modification_time",
+            file_id=f"shiftleft(shiftrightunsigned({folder}, {_VERSION_BITS + 1}), {_VERSION_BITS}) + {version}",
+            written_at=f"coalesce({stamp}, _metadata.file_modification_time)",
             body="value",
         )
         return self.spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(*columns)

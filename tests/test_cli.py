@@ -69,6 +69,17 @@ def test_other_number_columns_are_inferred_trained_on_and_expected_in_scoring(sp
     assert run("score", record["model_path"], tmp_path / "loans.csv", tmp_path / "scored")["n_scored"] > 280
 
 
+def test_further_columns_are_added_trained_on_and_read_again_in_scoring(spark, run, tmp_path):
+    header, *lines = csv_lines(300)
+    lines = [f"Tell.Tale,{header}", *(f"{line[-1] == '1'},{line}" for line in lines)]
+    (tmp_path / "loans.csv").write_text("\n".join(lines))
+    run("preprocess", tmp_path / "loans.csv", tmp_path, "--add-further")
+    record = run("train", "logit", tmp_path, tmp_path / "runs")
+    run("score", record["model_path"], tmp_path / "loans.csv", tmp_path / "scored")
+    scored = StoredTable(spark, f"{tmp_path}/scored/scores").read().toPandas().dropna()
+    assert min(record["roc_auc"], brute_force.roc_auc(scored.defaulted, scored.score)) > 0.99
+
+
 def test_watch_catches_up_with_a_folder(spark, run, raw_dir, tmp_path):
     run("watch", raw_dir, tmp_path)
     assert StoredTable(spark, f"{tmp_path}/loans").read().count() == 1602

@@ -1,6 +1,7 @@
 """The tree training jobs from end to end: held-out accuracy, reported figures, and what they leave behind."""
 
 import math
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -9,13 +10,18 @@ import pytest
 from riskloom.models.boosting import GradientBoosting
 from riskloom.models.discriminant import LinearDiscriminant
 from riskloom.models.persistence import load_model
+from riskloom.models.trees import Node
+from riskloom.operators.frames import small_frame
 from riskloom.plans import recipes, tuning
 from riskloom.plans.comparison import compare_models
+from riskloom.plans.metric_records import save_records
+from riskloom.plans.release import retrain_and_promote
 from riskloom.plans.training import train
 from riskloom.queries import training
-from riskloom.schema import FEATURES
+from riskloom.schema import FEATURES, TABLE_SCHEMAS
 from riskloom.session import new_folder
 from riskloom.sources.metric_files import parse_metric_files
+from riskloom.sources.stored import StoredTable
 from riskloom.tracking import losses, records
 from riskloom.tracking.store import RunStore
 from tests import brute_force
@@ -144,6 +150,77 @@ def test_all_models_are_compared_and_their_logs_agree_with_their_records(spark,
     leader = records.leaderboard(parsed).where("is_best").first()
     assert leader.model_name == ranking[0].model_name == store.chosen_model().read()["model_name"]
 
+    curves = training.training_run_artifacts(spark, data_dir, store.path).orderBy("point_no").toPandas()
+    assert store.read("training_runs").count() == 5
+    for model in ranking:
+        scores = store.artifact(store.record(model.model_name).read()["run_id"], "scores").read().toPandas()
+        assert_artifacts_describe(curves[curves.model_name == model.model_name], scores, model)
+
+
+def assert_artifacts_describe(curve, scores, model):
+    thresholds = np.array([np.inf, *np.unique(scores.score)[::-1]])
+    assert curve.point_no.tolist() == list(range(len(thresholds))) and curve.threshold.tolist() == thresholds.tolist()
+    for rate, label in ("tpr", 1), ("fpr", 0):
+        reached = scores.score[scores.defaulted == label].to_numpy() >= thresholds[:, None]
+        np.testing.assert_allclose(curve[rate], reached.mean(axis=1))
+    assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(model.roc_auc)
+    rule = ("default", 0.5) if model.threshold is None else ("optimal", model.threshold)
+    predicted = scores.score > 0.5 if model.threshold is None else scores.score >= model.threshold
+    tn, fp, fn, tp = np.bincount(2 * scores.defaulted + predicted, minlength=4)
+    repeated = curve.loc[:, "positives":].drop_duplicates().to_numpy().tolist()
+    assert repeated == [[tp + fn, fp + tn, model.roc_auc, *rule, tp, fp, fn, tn]]
+
+
+def test_too_many_features_are_refused_before_any_fit(spark, store):
+    wide = replace(as_examples(spark, LOANS), feature_names=tuple(map(str, range(2001))))
+    with pytest.raises(ValueError, match="at most 2,000 features"):
+        compare_models(wide, store)
+    assert store.read("training_runs").count() == 0
+
+
+def test_record_files_have_unique_ids_and_their_own_times(store, tmp_path):
+    for run_id in "older", "newer":
+        for recipe in recipes.COMPARED:
+            store.save_record({"model_name": recipe.model_name, "run_id": run_id})
+    for path in tmp_path.glob("metric_files/*/v2.json"):
+        os.utime(path, (0, 0))
+    assert store.read("metric_files").select("file_id").distinct().count() == 10
+    # The broken records are made up for the test.
+    for name in "logit", "forest":
+        (tmp_path / "metric_files" / name / "v3.json").write_text(f'{{"model_name": "{name}')
+    for _ in range(2):
+        assert [row.run_id for row in save_records(store.read("metric_files"), store.path).collect()] == ["newer"] * 5
+    assert StoredTable(store.spark, f"{store.path}/quarantine/metric_files").read().count() == 2
+
+
+def test_a_release_deploys_the_best_model_that_passes_or_else_keeps_the_earlier_one(spark, store):
+    def release(recipe, trees):
+        models = [{"model_id": number, "model_kind": "boost", "intercept": 0.0, "threshold": 0.4} for number in trees]
+        nodes = [{"model_id": number, **node._asdict()} for number, own in trees.items() for node in own]
+        models = small_frame(spark, [*models, {"model_id": 0, "model_kind": "linear"}], TABLE_SCHEMAS["saved_models"])
+        nodes = small_frame(spark, nodes, TABLE_SCHEMAS["tree_nodes"])
+        rows = retrain_and_promote(examples, models, nodes, store, recipe).collect()
+        return {row.candidate: row for row in rows}, load_model(spark, f"{store.path}/deployed_model")
+
+    def stump(right):
+        return [Node(1, 1, "f0", 0.0, True), Node(1, 2, leaf_value=-right), Node(1, 3, leaf_value=right)]
+
+    examples, short = as_examples(spark, LOANS), replace(recipes.BOOST, estimator=GradientBoosting(rounds=3))
+    rows, deployed = release(short, {1: stump(1.0), 2: stump(-1.0), 3: stump(1.0)[:2], 4: []})
+    is_high = np.isfinite(TEST.features[:, 0]) & (TEST.features[:, 0] > 0)
+    figures = brute_force.roc_auc(TEST.labels, 1.0 * is_high), brute_force.decision_metrics(TEST.labels, is_high)["f1"]
+    assert [rows[name].verdict for name in sorted(rows)] == ["passed", "failed", "failed", "failed", "deployed"]
+    assert rows["1"][1:6] == pytest.approx((0.4, len(is_high), 0, *figures))
+    assert [rows[name][3:6] for name in "34"] == [(is_high.sum(), None, None), (len(is_high), None, None)]
+    assert (deployed.name, deployed.threshold) == ("new", rows["new"].threshold)
+
+    rows, tied = release(short, {10: deployed.model.nodes, 9: deployed.model.nodes})
+    assert [rows[name].verdict for name in ("9", "10", "new")] == ["deployed", "passed", "passed"]
+    assert (tied.name, tied.threshold, set(tied.model.nodes)) == ("9", 0.4, set(deployed.model.nodes))
+
+    rows, unchanged = release(replace(short, estimator=GradientBoosting(rounds=1, min_split_gain=1e9)), {})
+    assert [row.verdict for row in rows.values()] == ["failed"] and unchanged == tied
+
 
 def stop_discriminant_fits(monkeypatch):
     def stop(self, examples):
