@@ -22,7 +22,7 @@ from riskloom.llm.batches import WordMemo, annotate, cut_bytes, flat_bytes, offs
 
 _SPACE_MARK = "▁"
 _SLICE_BYTES = 4 << 20
-_REMEMBERED_PAIRS = 300_000
+_REMEMBERED_PAIRS = 100_000
 
 
 class Vocabulary(NamedTuple):
