@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from riskloom.functions.sql import quoted
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3800k"
+
 
 def annotate(
     rows: DataFrame, column: str, schema: str, compute: Callable[[pa.Array], Sequence], slice_bytes: int = SLICE_BYTES
@@ -22,6 +24,7 @@ def annotate(
 
     Only that column travels to Python. Columns that bear the name of a new one are replaced.
     """
+    use_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
@@ -30,12 +33,22 @@ def annotate(
             for part in slices(values, slice_bytes):
                 results = zip(compute(values[part]), fields, strict=True)
                 yield pa.StructArray.from_arrays([_typed(cells, field.type) for cells, field in results], fields=fields)
+        pa.default_memory_pool().release_unused()
 
     # Unpacking through a generator keeps a later filter from evaluating the function a second time.
     unpacked = F.inline(F.array(F.arrow_udf(computed, added)(F.col(quoted(column)))))
     return rows.select(*other_columns(rows, added.names), unpacked)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to a few megabytes, unless the session has a limit of its own.
+
+    By Spark's default a batch of documents takes dozens, and both the JVM and the worker hold several copies of it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """The quoted columns of `rows` that Spark would not confuse with the lower-case `names`."""
     return [quoted(column) for column in rows.columns if column.lower() not in names]
@@ -118,7 +131,8 @@ class WordMemo:
         """The value of each of the distinct `words`. New ones are computed together, in sorted order."""
         if self._words is None or self._words.nbytes + self._values.nbytes > self._max_bytes:
             self._words, self._values = words[:0], self._compute(words[:0])
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        places, found = np.full(len(words), -1), pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
         new = new[pc.sort_indices(words.take(new)).to_numpy()]
         places[new] = len(self._words) + np.arange(len(new))

@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import SLICE_BYTES, annotate, eight_bytes_at, flat_bytes, slices, sums_between
+from riskloom.llm.batches import (
+    SLICE_BYTES,
+    annotate,
+    eight_bytes_at,
+    flat_bytes,
+    slices,
+    sums_between,
+    use_small_batches,
+)
 from riskloom.llm.expressions import hash_fraction, unused_name
 from riskloom.operators.skew import join_lookup
 
@@ -99,6 +107,7 @@ def fit_languages(
                         distinct, counts = pc.value_counts(grams).flatten()
                         yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "gram": distinct, "n": counts})
 
+    use_small_batches(labelled.sparkSession)
     texts = labelled.where("lang IS NOT NULL AND text <> ''").select("lang", "text", hash_fraction("text").alias("lot"))
     share = F.greatest(bytes_per_language / F.sum(F.octet_length("text")), F.min("lot"))
     drawn = join_lookup(texts, texts.groupBy("lang").agg(share.alias("share")), ["lang"]).where("lot <= share")
