@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+
 from riskloom.operators.frames import small_frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -55,3 +57,11 @@ def by_id(frame, key="doc_id"):
     rows = frame.toArrow().to_pylist()
     assert len({row[key] for row in rows}) == len(rows)
     return {row[key]: row for row in rows}
+
+
+def by_sql(statement, data_dir):
+    """The rows of a DuckDB statement over the sample tables, by `doc_id`."""
+    with duckdb.connect() as database:
+        for table in "documents", "benchmark":
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return {row["doc_id"]: row for row in database.sql(statement).to_arrow_table().to_pylist()}

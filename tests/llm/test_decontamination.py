@@ -6,8 +6,9 @@ import regex
 
 from riskloom.llm.decontamination import drop_contaminated, find_contamination, signature_length
 from riskloom.llm.queries import benchmark_contamination
+from riskloom.llm.statements import BENCHMARK_CONTAMINATION
 from riskloom.operators.frames import small_frame
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words
+from tests.llm.corpus import ODD_TEXTS, by_id, by_sql, documents, edited, prose, words
 from tests.support import rows_of
 
 ITEMS = "item_id long, text string"
@@ -32,7 +33,9 @@ def verdict(row):
 
 def test_the_query_on_the_sample_corpus(spark, sample_dir, sample_texts):
     items = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()]
-    found = {doc_id: verdict(row) for doc_id, row in by_id(benchmark_contamination(spark, sample_dir)).items()}
+    rows = by_id(benchmark_contamination(spark, sample_dir))
+    assert rows == by_sql(BENCHMARK_CONTAMINATION, sample_dir)
+    found = {doc_id: verdict(row) for doc_id, row in rows.items()}
     assert found == {doc_id: brute_force(text, items) for doc_id, text in sample_texts.items()}
     assert any(contaminated for _, _, contaminated in found.values())
 

@@ -10,8 +10,9 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.lsh_forest import LshForest
 from riskloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from riskloom.llm.queries import near_duplicate_groups
+from riskloom.llm.statements import NEAR_DUPLICATE_GROUPS
 from riskloom.operators.frames import small_frame
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words
+from tests.llm.corpus import ODD_TEXTS, by_id, by_sql, documents, edited, prose, words
 from tests.support import rows_of
 
 
@@ -52,7 +53,8 @@ def crowded_corpus():
 
 
 def test_the_query_on_the_sample_corpus(spark, sample_dir, sample_texts):
-    assert by_id(near_duplicate_groups(spark, sample_dir)) == brute_force(sample_texts)
+    found = by_id(near_duplicate_groups(spark, sample_dir))
+    assert found == brute_force(sample_texts) == by_sql(NEAR_DUPLICATE_GROUPS, sample_dir)
 
 
 def test_crowded_regions_and_odd_rows(spark):
