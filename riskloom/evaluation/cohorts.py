@@ -19,13 +19,17 @@ from riskloom.session import checkpointed
 def metrics_by_category(scores: DataFrame, raw_loans: DataFrame) -> DataFrame:
     """Per run and category level: its own AUC, and precision and recall at the run's overall optimal threshold.
 
-    This shows the groups of borrowers that one common threshold serves badly.
+    This shows the groups of borrowers that one common threshold serves badly. Scores are sorted once per category,
+    so they carry numbers for their run and level, and the names are put back at the end.
     """
-    with_loan = usable_scores(scores).where("loan_id IS NOT NULL").select("run_id", "loan_id", LABEL, "score")
-    with_threshold = join_lookup(with_loan, optimal_thresholds(scores), ["run_id"])
-    with_levels = join_lookup(with_threshold, first_version_per_loan(raw_loans, CATEGORIES), ["loan_id"])
-    values = category_values(checkpointed(with_levels.drop("loan_id")), "run_id", "threshold", LABEL, "score")
-    group = ("run_id", "column_name", "category_level", "threshold")
+    loan_levels = category_values(checkpointed(first_version_per_loan(raw_loans, CATEGORIES)), "loan_id")
+    runs = _numbered(optimal_thresholds(scores), "run_no")
+    levels = _numbered(loan_levels.drop("loan_id").distinct(), "level_no")
+    by_loan = join_lookup(loan_levels, levels, ["column_name", "category_level"]).groupBy("loan_id")
+    with_run = join_lookup(usable_scores(scores).select("run_id", "loan_id", LABEL, "score"), runs, ["run_id"])
+    with_levels = join_lookup(with_run, by_loan.agg(*named(levels="collect_list(level_no)")), ["loan_id"])
+    values = checkpointed(with_levels.drop("run_id", "loan_id")).selectExpr("*", "explode(levels) AS level_no")
+    group = ("run_no", "level_no", "threshold")
     hits = f"sum(if({REACHES_THRESHOLD}, pos, 0))"
     summary = named(
         n_rows="sum(pos + neg)",
@@ -34,7 +38,9 @@ def metrics_by_category(scores: DataFrame, raw_loans: DataFrame) -> DataFrame:
         precision=ratio(hits, f"sum(if({REACHES_THRESHOLD}, pos + neg, 0))"),
         recall=ratio(hits, "sum(pos)"),
     )
-    return roc_steps(values, group).groupBy(*group).agg(*summary).drop("threshold")
+    figures = roc_steps(values, group).groupBy(*group).agg(*summary)
+    with_names = join_lookup(join_lookup(figures, runs.drop("threshold"), ["run_no"]), levels, ["level_no"])
+    return with_names.select("run_id", "column_name", "category_level", *figures.drop(*group).columns)
 
 
 def threshold_on_later_scores(scores: DataFrame) -> DataFrame:
@@ -95,3 +101,8 @@ def compare_with_baseline(scores: DataFrame) -> DataFrame:
         )
     )
     return areas.join(disagreements, "run_id")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """`rows` with a number for each, which the checkpoint fixes."""
+    return checkpointed(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))

@@ -66,15 +66,17 @@ def test_edges_come_from_all_rows_so_a_rare_value_gets_a_bin_and_a_split(spark):
     assert (root.feature_name, root.cut) == ("flag", 0)
 
 
-def test_the_forest_gives_rare_missing_values_a_leaf_of_their_own(spark):
+@pytest.mark.parametrize("low_is_risky", [True, False])
+def test_the_forest_gives_rare_missing_values_a_leaf_on_the_side_that_suits_them(spark, low_is_risky):
     rows = spark.range(20_000).selectExpr(
         "id",
         "'train' AS split",
-        "array(if(id % 200 = 1, NULL, double(id))) AS features",
-        "int(id % 200 = 1 OR id % 8 = 7) AS defaulted",
+        f"array(if(id % 200 = 1, NULL, double(if({low_is_risky}, id, -id)))) AS features",
+        "int(id % 200 = 1 OR id % if(id < 10000, 8, 9) = 7) AS defaulted",
     )
-    model = RandomForest(trees=1, depth=1).fit(Examples.of(rows, ["id"], ["income"])).model
-    assert [(node.n_rows, node.leaf_value) for node in model.nodes if node.node_no == 2] == [(100, 1.0)]
+    root, left, right = sorted(RandomForest(trees=1, depth=1).fit(Examples.of(rows, ["id"], ["income"])).model.nodes)
+    leaf = left if low_is_risky else right
+    assert (root.missing_left, leaf.n_rows, leaf.leaf_value) == (low_is_risky, 100, 1.0)
 
 
 def test_boosting_depends_neither_on_layout_nor_on_checkpoints_nor_on_test_rows(spark, examples, monkeypatch):
