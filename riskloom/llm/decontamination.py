@@ -7,6 +7,9 @@ Items are partitioned by size, in powers of two. An item's signature is its k sm
 per partition so that a document at the threshold holds two of them. A document's signature is all its hashes up to
 the largest in the partitions that are small enough to fit into it, so it grows with the document. Pairs whose
 signatures meet are then verified on the shingles themselves.
+
+A shingle that many items share, such as part of a common instruction, would pair all of them with every document
+that has it. Such shingles enter a signature last.
 """
 
 from collections.abc import Callable
@@ -15,12 +18,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import literal, named
 from riskloom.llm.expressions import let, text_key, with_text_facts
 from riskloom.operators.skew import join_lookup
 from riskloom.session import checkpointed
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MATCHES = 2
+_FEW_ITEMS = 16
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -56,23 +61,12 @@ def contained_items(
     phrases = _shingles(shingle_words, lambda *words: F.concat_ws(" ", *words))
     hashes = _shingles(shingle_words, F.xxhash64)
     items = items.groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
-    items = items.select(
-        text_key().alias("item"),
-        "item_ids",
-        F.array_distinct(phrases).alias("phrases"),
-        F.sort_array(F.array_distinct(hashes)).alias("hashes"),
-    )
-    items = checkpointed(items).withColumn("size", F.size("phrases")).where("size > 0")
-    lengths = F.lit([signature_length(1 << partition, percent, miss_rate) for partition in range(32)])
-    items = items.withColumn("partition", F.ceil(F.log2("size")).cast("int")).withColumns(
-        {
-            "signature": F.slice("hashes", 1, lengths[F.col("partition")]),
-            "needed": F.expr(f"({percent}L * size + 99) div 100"),
-        }
-    )
+    items = items.select("item_ids", text_key().alias("item"), F.array_distinct(phrases).alias("phrases"), "text")
+    sizes = named(size="size(phrases)", needed=f"({percent}L * size + 99) div 100", partition="int(ceil(log2(size)))")
+    items = checkpointed(items).select("*", *sizes).where("size > 0")
 
     texts = docs.select(text_key().alias("key"), "text")
-    candidates = checkpointed(_candidates(texts, hashes, items))
+    candidates = checkpointed(_candidates(texts, hashes, _signatures(items, hashes, percent, miss_rate)))
     wanted = items.select("item", F.explode("phrases").alias("phrase"))
     suspects = join_lookup(texts, candidates.select("key").distinct(), ["key"])
     present = suspects.select("key", F.explode(phrases).alias("phrase"))
@@ -90,16 +84,29 @@ def signature_length(largest_size: int, percent: int, miss_rate: float) -> int:
     return min(certain, likely)
 
 
-def _candidates(texts: DataFrame, hashes: Column, items: DataFrame) -> DataFrame:
+def _signatures(items: DataFrame, hashes: Column, percent: int, miss_rate: float) -> DataFrame:
+    """The index: one row for each `hash` in the signature of each `item`."""
+    index = items.select("item", "size", "needed", "partition", F.explode(F.array_distinct(hashes)).alias("hash"))
+    shared = index.groupBy("hash").count().where(f"count > {_FEW_ITEMS}")
+    lengths = literal(signature_length(1 << partition, percent, miss_rate) for partition in range(32))
+    # Putting shared shingles last spoils the randomness of a signature, so it takes as many as make a match certain.
+    cut = named(
+        place="row_number() OVER (PARTITION BY item ORDER BY count NULLS FIRST, hash)",
+        length=f"if(count(count) OVER (PARTITION BY item) = 0, {lengths}[partition], size - needed + {_MATCHES})",
+    )
+    return checkpointed(join_lookup(index, shared, ["hash"], "left").select("*", *cut).where("place <= length"))
+
+
+def _candidates(texts: DataFrame, hashes: Column, signatures: DataFrame) -> DataFrame:
     """The (`key`, `item`) whose signatures meet often enough."""
-    partitions = items.groupBy("partition").agg(F.min("needed"), F.max(F.array_max("signature"))).collect()
+    partitions = signatures.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
 
     def signature(own: Column) -> Column:
         ceilings = F.array(*(F.when(F.size(own) >= needed, largest) for _, needed, largest in partitions))
         return let(F.array_max(ceilings), lambda ceiling: F.filter(own, lambda value: value <= ceiling))
 
     probes = texts.select("key", F.explode(let(hashes, signature)).alias("hash"))
-    index = items.selectExpr("item", f"least(needed, {_MATCHES}) AS needed", "explode(signature) AS hash")
+    index = signatures.selectExpr("item", "hash", f"least(needed, {_MATCHES}) AS needed")
     matches = join_lookup(probes, index, ["hash"]).groupBy("key", "item", "needed")
     return matches.agg(F.expr("min(hash) <> max(hash) AS twice")).where("twice OR needed = 1").select("key", "item")
 

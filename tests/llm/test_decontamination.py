@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
+from riskloom.llm import decontamination
 from riskloom.llm.decontamination import drop_contaminated, find_contamination, signature_length
 from riskloom.llm.queries import benchmark_contamination
 from riskloom.llm.statements import BENCHMARK_CONTAMINATION
@@ -58,6 +59,22 @@ def test_items_of_all_sizes_and_odd_rows(spark, request, limits):
     assert [verdict(row) for row in rows] == [brute_force(row["text"], items) for row in rows]
 
 
+def test_an_instruction_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    instruction, proposed, candidates = prose(20, "instruction"), [], decontamination._candidates
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        proposed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    items = [(n, f"{instruction} {prose(30 + 3 * n, n)}") for n in range(40)]
+    texts = [f"{prose(30, -n - 1)} {instruction}" for n in range(40)] + [items[0][1], edited(items[39][1], 7, 1)]
+    rows = rows_of(find_contamination(documents(spark, texts), small_frame(spark, items, ITEMS)))
+    assert [verdict(row) for row in rows] == [brute_force(row["text"], items) for row in rows]
+    assert proposed == [sum(row["contaminated"] for row in rows)] == [2]
+
+
 def test_dropping_keeps_clean_rows_unchanged(spark):
     item, clean = prose(20, "item"), [None, "", prose(80, 1), prose(80, 1)]
     docs = documents(spark, [*clean, f"{prose(80, 1)} {item}"], [1] * 5, clashing=["key"])
