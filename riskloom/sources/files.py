@@ -81,6 +81,13 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file `path`; 0 if it is a folder."""
+    _, file_system, location = _hadoop_objects(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and in full, as the session resolves it."""
     return _hadoop_objects(spark, path)[2].toString()
