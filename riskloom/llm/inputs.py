@@ -5,6 +5,7 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.files import file_bytes
 from riskloom.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -15,10 +16,18 @@ BYTE_LEVEL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PSEUDONYM_KEY_SETTING = "spark.riskloom.pseudonymSecret"
 _PUBLIC_TRIAL_KEY = "riskloom trial key"
 
+_WORTH_DEALING_OUT = range(8 << 20, 128 << 20)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `documents`, `benchmark` (`item_id`, `text`) or `pages` (`page_id`, `url`, `html`)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The table `documents`, `benchmark` (`item_id`, `text`) or `pages` (`page_id`, `url`, `html`).
+
+    A lone file of moderate size is usually one row group, which one task would get. It is dealt out to all cores.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    is_one_task = file_bytes(spark, path) in _WORTH_DEALING_OUT
+    return table.repartition(spark.sparkContext.defaultParallelism) if is_one_task else table
 
 
 def tokeniser_file(name: str, tokenizer_dir: str | None = None) -> str:
