@@ -99,7 +99,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     `reach` is the largest `size` that such a partner can have, since all rarer shingles are then not shared.
     """
     shingles = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = shingles.join(shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+    shared = join_lookup(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"])
     ranked = shared.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY count DESC, shingle) AS remaining")
     reach = f"remaining * {100 + percent}L div {percent} - size AS reach"
     return ranked.where(f"100L * remaining >= {percent}L * size").selectExpr("shingle", "node", "size", reach)
@@ -114,7 +114,8 @@ def _undecided(postings: DataFrame, components: DataFrame) -> DataFrame:
         F.expr("max(reach) AS most_reach"),
         F.expr("max_by(struct(node, component), struct(reach - size, node)) AS centre"),
     )
-    possible = postings.join(summaries.where("is_open"), "shingle").where("least_size <= reach AND size <= most_reach")
+    summarised = join_lookup(postings, summaries.where("is_open AND least_size <= most_reach"), ["shingle"])
+    possible = summarised.where("least_size <= reach AND size <= most_reach")
     return checkpointed(possible.select(*postings.columns, "centre"))
 
 
