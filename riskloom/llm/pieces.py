@@ -111,45 +111,48 @@ class SharedPrefixViterbi:
             self._endings = {piece[start:]: None for piece in pieces for start in range(1, len(piece))}
             self._endings.update((piece, score) for piece, (_, score) in pieces.items())
         ids, offsets, path, previous = [], [0], [(0.0, "")], ""
-        step = self._open_step if self._vocabulary.merges else self._best_step
-        for word in (cell.decode(errors="replace") for cell in words.to_pylist()):
-            shared, limit = 0, min(len(word), len(previous))
-            while shared < limit and word[shared] == previous[shared]:
-                shared += 1
-            del path[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                path.append(step(word, end, path))
+        descend = self._descend_by_merges if self._vocabulary.merges else self._descend_by_scores
+        for word in [cell.decode(errors="replace") for cell in words.to_pylist()]:
+            depth = 1
+            for own, other in zip(word, previous):
+                if own != other:
+                    break
+                depth += 1
+            del path[depth:]
+            descend(word, path)
             ids.extend(self._backtrack(path))
             offsets.append(len(ids))
             previous = word
         return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
-    def _best_step(self, word: str, end: int, path: list[tuple[float, str]]) -> tuple[float, str]:
-        """The forward score and the last piece of the best segmentation of `word[:end]`."""
-        endings, last = self._endings, word[end - 1]
-        best = path[end - 1][0] + (self._unknown_score if endings.get(last) is None else endings[last]), last
-        for start in range(end - 2, -1, -1):
-            if (piece := word[start:end]) not in endings:
-                break
-            if endings[piece] is not None and path[start][0] + endings[piece] >= best[0]:
-                best = path[start][0] + endings[piece], piece
-        return best
-
-    def _open_step(self, word: str, end: int, path: list[tuple[float, str]]) -> tuple[float, str]:
+    def _descend_by_scores(self, word: str, path: list[tuple[float, str]]) -> None:
+        """Extend `path` to all of `word`. It holds the forward score and the last piece for each prefix."""
+        endings = self._endings
+        for end in range(len(path), len(word) + 1):
+            last = word[end - 1]
+            best = path[-1][0] + (self._unknown_score if endings.get(last) is None else endings[last]), last
+            for start in range(end - 2, -1, -1):
+                if (piece := word[start:end]) not in endings:
+                    break
+                if endings[piece] is not None and path[start][0] + endings[piece] >= best[0]:
+                    best = path[start][0] + endings[piece], piece
+            path.append(best)
+
+    def _descend_by_merges(self, word: str, path: list[tuple[float, str]]) -> None:
         """The same for a BPE model, where every closed step scores minus infinity and the open one 0."""
-        endings, pieces, options = self._endings, self._vocabulary.pieces, []
-        for start in range(end - 2, -1, -1):
-            if (piece := word[start:end]) in pieces:
-                if not start or path[start][1] + piece not in pieces:
-                    options.append(piece)
-            elif piece not in endings:
-                break
-        # One step is always open, so the last that is left needs no proof.
-        last = options.pop(0) if end > 1 and path[end - 1][1] + word[end - 1] in pieces else word[end - 1]
-        for piece in reversed(options):
-            if self._stay_apart(path[end - len(piece)][1], piece):
-                return 0.0, piece
-        return 0.0, last
+        endings, pieces = self._endings, self._vocabulary.pieces
+        for end in range(len(path), len(word) + 1):
+            # One step is always open, so the shortest that is not plainly closed holds until a longer one is proved.
+            start, last = end - 2, word[end - 1]
+            if end > 1 and path[-1][1] + last in pieces:
+                last = None
+            while start >= 0 and (piece := word[start:end]) in endings:
+                before = path[start][1]
+                if piece in pieces and not (start and before + piece in pieces):
+                    if last is None or self._stay_apart(before, piece):
+                        last = piece
+                start -= 1
+            path.append((0.0, last))
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces gives those two back. A word starts with an empty `left`."""

@@ -48,8 +48,13 @@ def test_any_words_are_merged_as_the_library_does(viterbi, library, words):
 
 def test_a_shared_prefix_is_scored_once(vocabulary, monkeypatch):
     viterbi, ends = SharedPrefixViterbi(vocabulary), []
-    step = viterbi._open_step
-    monkeypatch.setattr(viterbi, "_open_step", lambda word, end, path: ends.append(word[:end]) or step(word, end, path))
+    descend = viterbi._descend_by_merges
+
+    def recording(word, path):
+        ends.extend(word[:end] for end in range(len(path), len(word) + 1))
+        descend(word, path)
+
+    monkeypatch.setattr(viterbi, "_descend_by_merges", recording)
     words = [" interview", " zoo", " internal", " inter", " internet"]
     WordMemo(viterbi.segment).of(pa.array(words, pa.binary()))
     assert sorted(ends) == sorted({word[:end] for word in words for end in range(1, len(word) + 1)})
