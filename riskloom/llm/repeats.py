@@ -23,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import cut_bytes, eight_bytes_at, flat_bytes, offsets_of, positions_in, slices
+from riskloom.llm.batches import (
+    cut_bytes,
+    eight_bytes_at,
+    flat_bytes,
+    offsets_of,
+    positions_in,
+    slices,
+    use_small_batches,
+)
 from riskloom.llm.expressions import let, text_key, with_text_facts
 from riskloom.llm.suffixes import anchors_of, changes, fingerprints, runs, unique_windows
 from riskloom.operators.skew import join_lookup
@@ -32,6 +40,7 @@ from riskloom.session import checkpointed, staged
 _MAX_WINDOW = 1 << 16
 _PIECE_WINDOWS = 1 << 16
 _RUNS_PER_SORT = 4096
+_MERGE_BYTES = 16 << 20
 _SPLIT_FACTOR = 6
 
 # A text's key travels as two numbers, because aggregates over fixed-width values need no sorting.
@@ -53,6 +62,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_runs: int = 4096)
     """
     if not 1 <= window <= _MAX_WINDOW:
         raise ValueError(f"The window must be between 1 and {_MAX_WINDOW} bytes.")
+    use_small_batches(docs.sparkSession)
     sorter = _WindowSorter(window)
     texts = docs.select("doc_id", "text").where(F.octet_length("text") >= window)
     n_windows = (F.octet_length("text") - window + 1).cast("long")
@@ -186,8 +196,16 @@ class _WindowSorter(NamedTuple):
                 yield pa.record_batch(place | {"windows": counts.astype(np.int32), "bucket": bucket})
 
     def runs_with_bytes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The same runs with all that the sort needs."""
-        return self.anchor_runs(batches, with_bytes=True)
+        """The same runs with all that the sort needs. Equal ones are merged before they leave the task."""
+        held, size = [], 0
+        for batch in self.anchor_runs(batches, with_bytes=True):
+            held.append(batch)
+            size += batch.nbytes
+            if size >= _MERGE_BYTES:
+                yield _merged(held)
+                held, size = [], 0
+        if held:
+            yield _merged(held)
 
     def split_runs(self, batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
         """Cut runs by their windows' distance to the anchor, in steps of `span`, and bucket them by all they share."""
@@ -203,11 +221,7 @@ class _WindowSorter(NamedTuple):
 
     def sort_buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of unique windows among runs that arrive ordered by bucket."""
-        merges = {"weight": "sum", "high": "max", "low": "max", "start": "max"}
-        for buckets in _whole_buckets(batches):
-            merged = buckets.group_by(["bucket", "anchor", "bytes"], use_threads=False).aggregate(list(merges.items()))
-            merged = merged.rename_columns({f"{name}_{merge}": name for name, merge in merges.items()})
-            batch = merged.combine_chunks().to_batches()[0]
+        for batch in map(_merged, _whole_buckets(batches)):
             data, offsets, rows, starts, distances = self._windows(batch)
             groups = np.unique(batch["bucket"].to_numpy(), return_inverse=True)[1][rows] * self.window + distances
             alone = unique_windows(eight_bytes_at(data), starts, groups, self.window)
@@ -234,14 +248,22 @@ def _places(batch: pa.RecordBatch, rows: np.ndarray, shifts: np.ndarray) -> dict
     return {"high": batch["high"].to_numpy()[rows], "low": batch["low"].to_numpy()[rows], "start": start}
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """What `_grouped` makes of equal runs, within a task."""
+    merges = {"weight": "sum", "high": "max", "low": "max", "start": "max"}
+    equal = pa.Table.from_batches(batches).group_by(["bucket", "anchor", "bytes"], use_threads=False)
+    merged = equal.aggregate(list(merges.items())).rename_columns({f"{n}_{merge}": n for n, merge in merges.items()})
+    return pa.concat_batches(merged.select(batches[0].column_names).to_batches())
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     """Runs ordered by bucket, regrouped a few thousand at a time so that no bucket is cut."""
     held = []
     for part in (batch[at : at + _RUNS_PER_SORT] for batch in batches for at in range(0, len(batch), _RUNS_PER_SORT)):
         buckets = part["bucket"].to_numpy()
         if last_from := int(np.searchsorted(buckets, buckets[-1])):
-            yield pa.Table.from_batches([*held, part[:last_from]])
+            yield [*held, part[:last_from]]
             held = []
         held.append(part[last_from:])
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
