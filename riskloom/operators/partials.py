@@ -4,7 +4,6 @@ As SQL these would take hundreds of aggregate expressions. Instead each task sum
 numpy, and Spark merges the summaries level by level until few enough are left to collect.
 """
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
@@ -14,8 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
-from riskloom.settings import FREEZE_WORKERS
-
 # One merge takes at most this many summaries, and fewer if they would exceed this many bytes.
 FAN_IN = 64
 _MERGE_BYTES = 128 << 20
@@ -35,19 +32,23 @@ def as_arrays(values: pa.Array, width: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width), values)
 
 
+def merge_levels(summaries: int, bytes_each: int) -> int:
+    """How many levels it takes to merge that many summaries without giving one merge too much."""
+    return max(1, math.ceil(math.log(summaries, _fan_in(bytes_each))))
+
+
 class ArrayAggregator:
     """Runs array-valued aggregates over one frame, once or pass after pass."""
 
     def __init__(self, frame: DataFrame):
         self._frame = frame
         self._partitions = frame.rdd.getNumPartitions()
-        self._freezes = FREEZE_WORKERS.of(frame.sparkSession)
 
     def aggregate(
         self, zero: np.ndarray, summarise: Callable[[pa.RecordBatch], np.ndarray], merge: Merge = np.add
     ) -> np.ndarray:
         """Merge `summarise(batch)` over all batches. Summaries have the shape and type of the neutral `zero`."""
-        shape, data_type, freezes = zero.shape, zero.dtype, self._freezes
+        shape, data_type = zero.shape, zero.dtype
 
         def decoded(cells: Iterable[bytes]) -> Iterator[np.ndarray]:
             return (np.frombuffer(cell, data_type).reshape(shape) for cell in cells)
@@ -58,16 +59,18 @@ class ArrayAggregator:
                 yield pa.record_batch({"summary": [reduce(merge, summaries, first).astype(data_type).tobytes()]})
 
         def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if freezes and not gc.get_freeze_count():
-                gc.freeze()
             return folded(summarise(batch) for batch in batches if batch.num_rows)
 
         def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return folded(decoded(cell.as_py() for batch in batches for cell in batch["summary"]))
 
-        fan_in = min(FAN_IN, max(2, _MERGE_BYTES // zero.nbytes))
+        fan_in = _fan_in(zero.nbytes)
         summaries, count = self._frame.mapInArrow(summarise_task, _SUMMARY), self._partitions
         while count > fan_in:
             count = math.ceil(count / fan_in)
             summaries = summaries.repartition(count).mapInArrow(merge_task, _SUMMARY)
         return reduce(merge, decoded(row.summary for row in summaries.collect()), zero)
+
+
+def _fan_in(bytes_each: int) -> int:
+    return min(FAN_IN, max(2, _MERGE_BYTES // bytes_each))

@@ -15,7 +15,6 @@ from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import quoted
-from riskloom.settings import FREEZE_WORKERS
 from riskloom.sources.files import make_scratch_folder
 
 log = logging.getLogger(__name__)
@@ -30,7 +29,6 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
     _CLEANS_CHECKPOINTS: "true",
-    FREEZE_WORKERS.key: "1",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _FOLDER_LOCK = threading.Lock()

@@ -25,10 +25,6 @@ HEAVY_GROUP_ROWS = Setting("spark.riskloom.heavyGroupRows", 200_000)
 # A lookup table is broadcast only if its measured size is within this many bytes.
 BROADCAST_BYTES = Setting("spark.riskloom.broadcastBytes", 32 << 20)
 
-# With 1, Python workers exempt what they have loaded from the garbage collection that follows every task, which takes
-# longer than a short pass of a fit. It affects all jobs that share the workers, so it is off unless asked for.
-FREEZE_WORKERS = Setting("spark.riskloom.freezeWorkers", 0)
-
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 _DEFAULTS_LOCK = threading.Lock()

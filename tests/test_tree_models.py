@@ -12,7 +12,6 @@ from riskloom.models.forest import RandomForest
 from riskloom.models.persistence import load_model, save_model
 from riskloom.models.trees import Node
 from riskloom.operators.examples import Examples
-from riskloom.operators.partials import ArrayAggregator
 from riskloom.plans import recipes
 from riskloom.queries import scoring, training
 from riskloom.schema import FEATURES
@@ -88,15 +87,17 @@ def test_boosting_depends_neither_on_layout_nor_on_checkpoints_nor_on_test_rows(
 
 
 def test_boosting_survives_the_loss_of_its_cached_rows(spark, examples, monkeypatch):
-    settings, aggregate = GradientBoosting(rounds=4), ArrayAggregator.aggregate
+    settings, measure = GradientBoosting(rounds=4), boosting._BoostedRows.measure
     undisturbed = settings.fit(examples)
 
-    def aggregate_after_loss(*arguments):
-        spark.catalog.clearCache()
-        return aggregate(*arguments)
+    def measure_after_loss(rows, tree):
+        assert rows._blocks.isCheckpointed()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return measure(rows, tree)
 
     monkeypatch.setattr(boosting, "_MOST_TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(ArrayAggregator, "aggregate", aggregate_after_loss)
+    monkeypatch.setattr(boosting._BoostedRows, "measure", measure_after_loss)
     assert settings.fit(examples) == undisturbed
 
 
