@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal, named
 from riskloom.llm.expressions import let, text_key, with_text_facts
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.skew import fits_broadcast, join_lookup
 from riskloom.session import checkpointed
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MATCHES = 2
 _FEW_ITEMS = 16
+_BITMAP_WORDS = 1 << 19
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -107,10 +108,20 @@ def _candidates(texts: DataFrame, hashes: Column, signatures: DataFrame) -> Data
 
     probes = texts.select("key", F.explode(let(hashes, signature)).alias("hash"))
     index = signatures.selectExpr("item", "hash", f"least(needed, {_MATCHES}) AS needed")
+    if not fits_broadcast(index):
+        probes = _possibly_indexed(probes, index)
     matches = join_lookup(probes, index, ["hash"]).groupBy("key", "item", "needed")
     return matches.agg(F.expr("min(hash) <> max(hash) AS twice")).where("twice OR needed = 1").select("key", "item")
 
 
+def _possibly_indexed(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Spare most `probes` the shuffle to a large `index`, by broadcasting a bitmap of its hashes of fixed size."""
+    word, bit = f"pmod(hash, {_BITMAP_WORDS})", f"shiftleft(1L, int(pmod(hash div {_BITMAP_WORDS}, 64)))"
+    bitmap = checkpointed(index.groupBy(*named(word=word)).agg(*named(bits=f"bit_or({bit})")))
+    marked = probes.select("*", *named(word=word)).join(F.broadcast(bitmap), "word")
+    return marked.where(f"bits & {bit} <> 0").select(*probes.columns)
+
+
 def _shingles(width: int, combine: Callable[..., Column]) -> Column:
     """`combine` of every `width` consecutive words of `text`. It is given nulls for words past the end."""
 
