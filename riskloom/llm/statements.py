@@ -3,11 +3,13 @@
 
 def _shingles(table: str, key: str, words: str) -> str:
     """Each row's distinct five-word shingles; fewer words make one."""
+    following = ", ".join(f"lead(word, {step}) OVER in_order" for step in range(1, 5))
     return f"""
-    SELECT DISTINCT {key}, unnest([array_to_string(words[i:i + 4], ' ')
-                                   FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-    FROM (SELECT {key}, {words} AS words FROM {table})
-    WHERE len(words) > 0"""
+    SELECT DISTINCT {key}, concat_ws(' ', word, {following}) AS shingle
+    FROM (SELECT {key}, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM (SELECT {key}, {words} AS words FROM {table}))
+    WINDOW in_order AS (PARTITION BY {key} ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)"""
 
 
 _SPACED_WORDS = r"""regexp_extract_all(
