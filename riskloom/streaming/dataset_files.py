@@ -26,6 +26,7 @@ def load_dataset_files(
 
     Files must appear whole. Rejected lines go to the quarantine. A batch is compared with the table by a 256-bit
     digest of each row, so at most that one column of the table is read, and for a small batch it is not shuffled.
+    `numbers` names the files' number columns; `number_columns` can find them in the files that are already there.
     """
     loans = StoredTable(spark, f"{output_dir}/loans")
     quarantine = StoredTable(spark, f"{output_dir}/quarantine/lines")
