@@ -39,7 +39,7 @@ def metrics_by_category(scores: DataFrame, raw_loans: DataFrame) -> DataFrame:
         recall=ratio(hits, "sum(pos)"),
     )
     figures = roc_steps(values, group).groupBy(*group).agg(*summary)
-    with_names = join_lookup(join_lookup(figures, runs.drop("threshold"), ["run_no"]), levels, ["level_no"])
+    with_names = figures.join(runs.drop("threshold"), "run_no").join(levels, "level_no")
     return with_names.select("run_id", "column_name", "category_level", *figures.drop(*group).columns)
 
 
