@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
 import logging
+import os
 import posixpath
 import tempfile
 import threading
@@ -31,6 +32,9 @@ _SETTINGS = {
     _CLEANS_CHECKPOINTS: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP a short Python task takes about twice as long. Clusters are left to opt in, because the temporary folders
+# of their containers can be too long for a socket's path.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -38,13 +42,14 @@ def build_session(
     app_name: str = "riskloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run in any session of your own."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
+    recommended = _SETTINGS | (_LOCAL_SETTINGS if _is_local_master(master or "") else {})
+    builder = SparkSession.builder.appName(app_name).config(map={**recommended, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local_master(spark.sparkContext.master)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -108,6 +113,10 @@ def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Sequen
     return [future.result() for future in futures]
 
 
+def _is_local_master(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 @cache
 def _warn_unless_cleaned(context: SparkContext) -> None:
     if context.getConf().get(_CLEANS_CHECKPOINTS, "false").lower() != "true":
