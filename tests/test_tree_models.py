@@ -81,24 +81,27 @@ def test_the_forest_gives_rare_missing_values_a_leaf_on_the_side_that_suits_them
 def test_boosting_depends_neither_on_layout_nor_on_checkpoints_nor_on_test_rows(spark, examples, monkeypatch):
     settings = GradientBoosting(rounds=7)
     fit = settings.fit(examples)
-    monkeypatch.setattr(boosting, "_MOST_TREES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "_MOST_TREES_PER_UPDATE", 3)
     monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 300)
     assert settings.fit(as_examples(spark, TRAIN.where(slice(None, None, -1)), partitions=5)) == fit
 
 
 def test_boosting_survives_the_loss_of_its_cached_rows(spark, examples, monkeypatch):
-    settings, measure = GradientBoosting(rounds=4), boosting._BoostedRows.measure
-    undisturbed = settings.fit(examples)
+    settings, measure = GradientBoosting(rounds=6), boosting._BoostedRows.measure
+    undisturbed, checkpoints = settings.fit(examples), {}
 
     def measure_after_loss(rows, tree):
-        assert rows._blocks.isCheckpointed()
+        assert b"ReliableCheckpointRDD" in rows._blocks.toDebugString().splitlines()[-1]
+        checkpoints[rows._blocks.id()] = rows._blocks.isCheckpointed()
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return measure(rows, tree)
 
-    monkeypatch.setattr(boosting, "_MOST_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_MOST_TREES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "_UPDATES_PER_CHECKPOINT", 3)
     monkeypatch.setattr(boosting._BoostedRows, "measure", measure_after_loss)
     assert settings.fit(examples) == undisturbed
+    assert list(checkpoints.values()) == [True, False, False, True]
 
 
 def test_a_patient_fit_keeps_the_trees_up_to_the_lowest_watched_loss(examples):
