@@ -65,8 +65,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     heavy = find_heavy_groups(rows, keys)
-    if heavy is None:
-        return rows.join(lookup.hint("merge"), keys, how)
+    return join_salted(rows, lookup, keys, heavy, how) if heavy else rows.join(lookup.hint("merge"), keys, how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], heavy: HeavyGroups, how: str = "inner"
+) -> DataFrame:
+    """Join by shuffle, with the `rows` of each `heavy` key dealt out over its slices and its `lookup` rows in all."""
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         return join_groups(frame, heavy.groups, keys).withColumn("_salt", F.expr(salt)).drop("_slices")
