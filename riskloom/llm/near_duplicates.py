@@ -6,6 +6,7 @@ groups with work in proportion to their size. A root whose nodes all end in one
 The nodes under the other roots may still hide links, and comparing all their pairs would be quadratic. With their
 shingles ordered from the rarest, two similar sets must share one of the first few of each. Only such pairs, and
 only across components, are compared. No pair that shares a root is thus ever lost, however crowded the root.
+A shingle with many nodes is cut into blocks, and a node with many partners is salted, so neither stays in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import connected_components
 from riskloom.llm.expressions import text_key, unused_name, with_text_facts
 from riskloom.llm.lsh_forest import LshForest
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.skew import find_heavy_groups, join_lookup, join_salted
 from riskloom.session import checkpointed, staged
 
+_PARTNERS_PER_BLOCK = 1024
+_POSTING = "struct(node, component, size, reach)"
+
 
 def group_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles`, the smallest id reachable as `component_id`, and `kept`.
@@ -67,7 +71,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The `pairs` whose full sets are similar enough."""
     pairs = checkpointed(pairs)
     sets = join_lookup(sets, pairs.selectExpr("explode(array(a, b)) AS node").distinct(), ["node"])
-    compared = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+    compared = pairs
+    for end in ("a", "b"):
+        own, hubs = sets.toDF(end, f"of_{end}"), find_heavy_groups(pairs, [end])
+        compared = join_salted(compared, own, [end], hubs) if hubs else compared.join(own, end)
     similar = f"{100 + percent}L * size(array_intersect(of_a, of_b)) >= {percent}L * (size(of_a) + size(of_b))"
     return compared.where(similar).select("a", "b")
 
@@ -80,19 +87,28 @@ def _settled(components: DataFrame, entries: DataFrame, sets: DataFrame, percent
     postings = _rare_shingles(join_lookup(sets, open_nodes, ["node"]), percent)
 
     # A shingle's most central node comes first. It links most of what can be linked, and so thins out the rest.
-    for exhaustive in (False, True):
+    for with_partners in (_with_centre, _with_all_others):
         postings = _undecided(postings, components)
-        outsiders = postings.where("component <> centre.component")
-        if outsiders.isEmpty():
+        if _with_centre(postings).isEmpty():
             break
-        partners = postings if exhaustive else postings.where("node = centre.node")
-        pairs = outsiders.alias("x").join(partners.alias("y"), "shingle")
-        pairs = pairs.where("x.component <> y.component AND x.size <= y.reach AND y.size <= x.reach")
-        pairs = pairs.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
+        pairs = with_partners(postings).where("size <= partner.reach AND partner.size <= reach")
+        pairs = pairs.selectExpr("least(node, partner.node) AS a", "greatest(node, partner.node) AS b").distinct()
         components = checkpointed(connected_components(_confirmed(pairs, sets, percent).union(components)))
     return components
 
 
+def _with_centre(postings: DataFrame) -> DataFrame:
+    """The postings outside the component of their shingle's centre, with that centre as `partner`."""
+    return postings.where("component <> centre.component").withColumnRenamed("centre", "partner")
+
+
+def _with_all_others(postings: DataFrame) -> DataFrame:
+    """The same postings with every `partner` of their shingle in another component, one block of those at a time."""
+    outsiders = _with_centre(postings).drop("partner").withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+    partners = postings.selectExpr("shingle", "pmod(xxhash64(node), blocks) AS block", f"{_POSTING} AS partner")
+    return outsiders.join(partners, ["shingle", "block"]).where("component <> partner.component")
+
+
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles that can be the rarest which a `node` shares with a similar one.
 
@@ -106,17 +122,18 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _undecided(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """The postings that may still join two components, with their `component` and their shingle's `centre`."""
+    """The postings that may still join two components, with `component` and their shingle's `centre` and `blocks`."""
     postings = checkpointed(_in_components(postings.select("shingle", "node", "size", "reach"), components))
     summaries = postings.groupBy("shingle").agg(
         F.expr("min(component) <> max(component) AS is_open"),
         F.expr("min(size) AS least_size"),
         F.expr("max(reach) AS most_reach"),
-        F.expr("max_by(struct(node, component), struct(reach - size, node)) AS centre"),
+        F.expr(f"max_by({_POSTING}, struct(reach - size, node)) AS centre"),
+        F.expr(f"ceil(count(*) / {_PARTNERS_PER_BLOCK}) AS blocks"),
     )
     summarised = join_lookup(postings, summaries.where("is_open AND least_size <= most_reach"), ["shingle"])
     possible = summarised.where("least_size <= reach AND size <= most_reach")
-    return checkpointed(possible.select(*postings.columns, "centre"))
+    return checkpointed(possible.select(*postings.columns, "centre", "blocks"))
 
 
 def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from riskloom.llm import near_duplicates
 from riskloom.llm.components import connected_components
 from riskloom.llm.lsh_forest import LshForest
 from riskloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -13,7 +14,7 @@ from riskloom.llm.queries import near_duplicate_groups
 from riskloom.llm.statements import NEAR_DUPLICATE_GROUPS
 from riskloom.operators.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, by_sql, documents, edited, prose, words
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 
 def shingles(text):
@@ -65,12 +66,32 @@ def test_crowded_regions_and_odd_rows(spark):
     assert by_id(group_near_duplicates(docs)) == brute_force(dict(enumerate(texts)))
 
 
-def test_no_link_depends_on_the_number_of_neighbours(spark, as_if_huge):
+def test_no_link_depends_on_the_number_of_neighbours_or_blocks(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_PARTNERS_PER_BLOCK", 4)
     texts = crowded_corpus()[::3]
     found = group_near_duplicates(documents(spark, texts), LshForest(neighbours=0))
     assert by_id(found) == brute_force(dict(enumerate(texts)))
 
 
+def test_a_frequent_shingle_is_paired_in_blocks_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_PARTNERS_PER_BLOCK", 10)
+    postings = spark.range(100).selectExpr("7L AS shingle", "id AS node", "50 AS size", "160 - id AS reach")
+    undecided = near_duplicates._undecided(postings, spark.range(97).selectExpr("id AS node", "0L AS component"))
+    rows = rows_of(near_duplicates._with_all_others(undecided))
+    expected = [(node, other) for node in (97, 98, 99) for other in range(100) if other != node]
+    assert sorted((row["node"], row["partner"]["node"]) for row in rows) == expected
+    assert max(Counter(row["block"] for row in rows).values()) < len(rows) / 4
+
+
+def test_a_node_with_many_partners_is_compared_in_several_tasks(spark, as_if_huge):
+    sets = spark.range(401).selectExpr("id AS node", "sequence(1L, if(id % 4 = 1, 9L, 20L)) AS shingles")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        links = near_duplicates._confirmed(spark.range(400).selectExpr("id AS a", "400L AS b"), sets, 75)
+        rows = rows_of(links.selectExpr("a", "spark_partition_id() AS task"))
+    assert sorted(row["a"] for row in rows) == [node for node in range(400) if node % 4 != 1]
+    assert max(Counter(row["task"] for row in rows).values()) < len(rows) / 2
+
+
 def test_the_forest_proposes_few_pairs_and_reaches_every_near_copy(spark):
     original, forest = prose(300, "original"), LshForest()
     texts = [edited(original, 2, seed) for seed in range(300)] + [prose(300, seed) for seed in range(50)]
