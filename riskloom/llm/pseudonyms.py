@@ -11,6 +11,7 @@ import string
 import unicodedata
 from collections import Counter
 from datetime import date
+from ipaddress import IPv6Address
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +24,52 @@ from riskloom.llm.feistel import KeyedCycle
 KINDS = ("email", "iban", "card", "ssn", "ip", "date", "phone")
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH_NAME = "|".join(_MONTHS)
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_MONTH_NAME = "|".join(_MONTHS + _SHORT_MONTHS)
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _CHARACTERS_AT_ONCE = 64
 _PHONE_DIGIT = r"(?:[ .-]?\(?\d\)?)"
+_HEXTETS_BY_DIGITS = [range(1), *(range(16**digits // 16, 16**digits) for digits in range(1, 5))]
+
+# The countries whose IBANs have each length. Only the length tells where an IBAN that is written in groups ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?:\ ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 _CANDIDATE = re.compile(
     rf"""
     (?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)++)
     | (?<![0-9A-Za-z_])(?<![0-9]\.)(?a:
-        (?P<iban>[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|\ [A-Z\d]{{4}}(?:\ \d{{4}}){{1,6}}(?:\ \d{{1,3}})?))
+        (?=[A-Z]{{2}}\d\d)(?P<iban>{_IBAN_OF_KNOWN_LENGTH}
+            |\w{{4}}(?:[A-Z\d]{{11,30}}|\ [A-Z\d]{{4}}(?:\ \d{{4}}){{1,6}}(?:\ \d{{1,3}})?))
         | (?P<card>\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}})
         | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
-        | (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}})
+        | (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}}|(?i:(?:[23][\da-f]{{3}}|fe80)(?:::?[\da-f]{{1,4}}){{1,7}}))
         | (?P<date>\d{{4}}-\d\d-\d\d|\d{{4}}/\d\d/\d\d|\d\d?/\d\d?/\d{{4}}|\d\d?\.\d\d?\.\d{{4}}
-            |\d\d?\ (?:{_MONTH_NAME})\ \d{{4}}|(?:{_MONTH_NAME})\ \d\d?,\ \d{{4}})
+            |\d\d?-(?:\d\d?|{_MONTH_NAME})-\d{{4}}|\d\d?\ (?:{_MONTH_NAME})\ \d{{4}}|(?:{_MONTH_NAME})\ \d\d?,\ \d{{4}})
         | (?P<phone>(?:\+?1[ .-]?)?(?:\(\d{{3}}\)[ .-]?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])\d{{4}}
             |\+1(?:[ .-]?\d){{10}}|\+[2-9](?:{_PHONE_DIGIT}{{9,13}}?|{_PHONE_DIGIT}{{6,8}})[ .-]?\d)
     )(?!\.[0-9])(?:(?![0-9A-Za-z_])|(?=T[0-9][0-9]:))
@@ -51,10 +81,10 @@ _CANDIDATE = re.compile(
 def pseudonymise(docs: DataFrame, key: bytes, restore: bool = False) -> DataFrame:
     """`docs` with pseudonyms in `text`, their number `n_replaced`, and `n_<kind>` for each of `KINDS`.
 
-    Separators, mail domains, country codes and a card's first digit stay. Values that fail validation are left
-    alone. With `restore`, pseudonyms made with the same key turn back into their values, though a date may gain or
-    lose leading zeros. Null and empty texts stay as they are, with counts of 0. Every row is treated, and columns
-    that bear a result's name are replaced.
+    Separators, mail domains, country codes, a card's first digit and the first group of a global or link-local IPv6
+    address stay. Values that fail validation are left alone. With `restore`, pseudonyms made with the same key turn
+    back into their values, though a date or an IPv6 address may then be spelt differently. Null and empty texts stay
+    as they are, with counts of 0. Every row is treated, and columns that bear a result's name are replaced.
     """
     cycle = KeyedCycle(key, -1 if restore else 1)
 
@@ -120,19 +150,36 @@ def _ssn(value: str, cycle: KeyedCycle) -> str | None:
 
 
 def _ip(value: str, cycle: KeyedCycle) -> str | None:
+    return (_ipv6 if ":" in value else _ipv4)(value, cycle)
+
+
+def _ipv4(value: str, cycle: KeyedCycle) -> str | None:
     octets, choices = zip(*((int(octet), _OCTETS_BY_DIGITS[len(octet)]) for octet in value.split(".")))
     if not all(octet in valid for octet, valid in zip(octets, choices)):
         return None
     return ".".join(map(str, _permuted(octets, choices, cycle, "ip")))
 
 
+def _ipv6(value: str, cycle: KeyedCycle) -> str | None:
+    """Groups keep their number of significant digits, so an address stays linked with or without its zeros."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    first, *groups = filter(None, value.split(":"))
+    choices = [_HEXTETS_BY_DIGITS[len(group.lstrip("0"))] for group in groups]
+    moved = _permuted([int(group, 16) for group in groups], choices, cycle, f"ip {first.lower()}")
+    digits = "".join(f"{number:0{len(group)}x}" for number, group in zip(moved, groups))
+    return _in_layout(value, first + (digits.upper() if value.isupper() else digits)) if any(moved) else None
+
+
 def _date(value: str, cycle: KeyedCycle) -> str | None:
-    """Days of 1900 to 2099, linked across notations. Slashes put the month first wherever that can be a month."""
-    fields = re.findall(r"\w+", value)
-    numbers = [int(field) if field.isdigit() else _MONTHS.index(field) + 1 for field in fields]
+    """Days of 1900 to 2099, linked across notations. Slashes and dashes put the month first if that can be a month."""
+    fields, is_ambiguous = re.findall(r"\w+", value), re.match(r"\d\d?[/-]\d", value)
+    numbers = [int(field) if field.isdigit() else _SHORT_MONTHS.index(field[:3]) + 1 for field in fields]
     if fields[0].isdigit() and len(fields[0]) == 4:
         roles = ("year", "month", "day")
-    elif fields[0].isalpha() or "/" in value and numbers[0] <= 12:
+    elif fields[0].isalpha() or is_ambiguous and numbers[0] <= 12:
         roles = ("month", "day", "year")
     else:
         roles = ("day", "month", "year")
@@ -142,15 +189,16 @@ def _date(value: str, cycle: KeyedCycle) -> str | None:
         return None
     if not _FIRST_DAY <= day.toordinal() <= _LAST_DAY:
         return None
-    least_day = 13 if "/" in value and roles[0] == "day" else 1
+    least_day = 13 if is_ambiguous and roles[0] == "day" else 1
     while True:
         rank = cycle.move(day.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date")
         day = date.fromordinal(_FIRST_DAY + rank)
         if day.day >= least_day:
             break
     width = 2 if all(field.isdigit() and len(field) > 1 for field in fields) else 1
+    months = _MONTHS if all(field.isdigit() or field in _MONTHS for field in fields) else _SHORT_MONTHS
     written = (
-        f"{getattr(day, role):0{width}}" if field.isdigit() else _MONTHS[day.month - 1]
+        f"{getattr(day, role):0{width}}" if field.isdigit() else months[day.month - 1]
         for role, field in zip(roles, fields)
     )
     return re.sub(r"\w+", lambda _: next(written), value)

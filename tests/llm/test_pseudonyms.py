@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from ipaddress import ip_address
 
 import pytest
 from hypothesis import given, settings
@@ -19,18 +20,27 @@ KEY = b"made-up key"
 FORWARD, BACKWARD = KeyedCycle(KEY), KeyedCycle(KEY, -1)
 VALUES = {
     "email": ["ada.l+x@mail.example.com", "ÉLOÏSE.7@EXAMPLE.ORG", "иван@example.org", "x" * 200 + "@example.com"],
-    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    "iban": [
+        "DE89370400440532013000",
+        "GB82 WEST 1234 5698 7654 32",
+        "BE68 5390 0754 7034",
+        "FR14 2004 1010 0505 0001 3M02 606",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S",
+    ],
     "card": ["4111111111111111", "5500-0000-0000-0004", "3782 822463 10005"],
     "ssn": ["123-45-6789"],
-    "ip": ["192.0.2.17", "8.8.8.8", "255.255.255.255"],
-    "date": ["2020-02-29", "31.12.1999", "07/04/1976", "25/12/2001", "1999/01/02"],
+    "ip": ["192.0.2.17", "8.8.8.8", "255.255.255.255", "2001:db8::8a2e:370:7334", "FE80:0:0:0:2AA:FF:FE9A:4CA2"],
+    "date": ["2020-02-29", "31.12.1999", "07/04/1976", "25/12/2001", "1999/01/02", "25-12-2001", "12-25-2001"],
     "phone": ["+1 (136) 555-0179", "212-555-0147", "+49 30 5550123", "+442079460958"],
 }
 NOT_PERSONAL = ["4111111111111112", "DE00370400440532013000", "666-45-6789", "256.1.1.1", "1.2.3.4.5", "2021-02-29"]
 NOT_PERSONAL += ["version 2.0", "a@b", "12345", "ab4111111111111111cd", "3.4111111111111111"]
+NOT_PERSONAL += ["BE69 5390 0754 7034", "2020:12:30", "2001::db8::1", "2000::0", "Face::add", "30 Feb 2020"]
 
 
 def shape(text):
+    if ":" in text:
+        return re.sub("[0-9A-F]" if text.isupper() else "[0-9a-f]", "F" if text.isupper() else "f", text)
     return re.sub(r"[^\W\d]", lambda letter: "A" if letter[0].isupper() else "a", re.sub(r"\d", "9", text))
 
 
@@ -71,7 +81,9 @@ def test_neighbouring_values_do_not_swallow_each_other():
 @settings(deadline=None, database=None)
 @given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
 def test_a_day_stays_linked_across_notations(day):
-    notations = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y", "%Y-%m-%dT00:00"]
+    notations = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y", "%Y-%m-%dT00:00", "%m-%d-%Y"]
+    # "May" counts as a full name, so its pseudonym is spelt out.
+    notations += [] if day.month == 5 else ["%b %d, %Y", "%d %b %Y", "%d-%b-%Y"]
     moved = {datetime.strptime(replace_values(day.strftime(form), FORWARD)[0], form).date() for form in notations}
     assert len(moved) == 1 and day not in moved
 
@@ -81,6 +93,19 @@ def test_numbers_stay_linked_across_layouts():
         assert len({re.sub(r"\D", "", replace_values(value, FORWARD)[0])[-10:] for value in layouts}) == 1
 
 
+def test_an_address_stays_linked_with_and_without_its_zeros():
+    address = ip_address("2001:db8::8a2e:370:7")
+    spellings = address.compressed, address.exploded, address.exploded.upper()
+    moved = {ip_address(replace_values(spelling, FORWARD)[0]) for spelling in spellings}
+    assert len(moved) == 1 and address not in moved
+
+
+@pytest.mark.parametrize("following", ["12 times", "2020", "BIC", "EUR 500"])
+def test_an_iban_in_groups_ends_at_its_own_length(following):
+    for iban in VALUES["iban"]:
+        assert replace_values(f"{iban} {following}", FORWARD)[0] == f"{replace_values(iban, FORWARD)[0]} {following}"
+
+
 def test_the_query_on_the_sample_corpus(spark, sample_dir, sample_texts):
     with session_settings(spark, {PSEUDONYM_KEY_SETTING: KEY.decode()}):
         replaced = pseudonymised_documents(spark, sample_dir)
