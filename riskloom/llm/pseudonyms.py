@@ -25,11 +25,16 @@ KINDS = ("email", "iban", "card", "ssn", "ip", "date", "phone")
 
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
-_MONTH_NAME = "|".join(_MONTHS + _SHORT_MONTHS)
+_TITLED_MONTH = "|".join([*_MONTHS, *(rf"{month}\.?" for month in _SHORT_MONTHS)])
+_MONTH = f"(?=[A-Z])(?:{_TITLED_MONTH}|{_TITLED_MONTH.upper()})"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_DATE_FIELD = re.compile(r"(\d+|[A-Z][A-Za-z]+)(st|nd|rd|th)?")
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _CHARACTERS_AT_ONCE = 64
+_MAIL_NAME, _MAIL_HOST = r"[\w.%+-]++", r"@[\w-]++(?:\.[\w-]++)++"
 _PHONE_DIGIT = r"(?:[ .-]?\(?\d\)?)"
 _HEXTETS_BY_DIGITS = [range(1), *(range(16**digits // 16, 16**digits) for digits in range(1, 5))]
 
@@ -61,18 +66,18 @@ _IBAN_OF_KNOWN_LENGTH = "|".join(
 
 _CANDIDATE = re.compile(
     rf"""
-    (?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)++)
+    (?<![\w.%+-])(?P<email>{_MAIL_NAME}(?:{_MAIL_HOST}|'{_MAIL_NAME}{_MAIL_HOST}(?!')))
     | (?<![0-9A-Za-z_])(?<![0-9]\.)(?a:
         (?=[A-Z]{{2}}\d\d)(?P<iban>{_IBAN_OF_KNOWN_LENGTH}
             |\w{{4}}(?:[A-Z\d]{{11,30}}|\ [A-Z\d]{{4}}(?:\ \d{{4}}){{1,6}}(?:\ \d{{1,3}})?))
         | (?P<card>\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}})
         | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
         | (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}}|(?i:(?:[23][\da-f]{{3}}|fe80)(?:::?[\da-f]{{1,4}}){{1,7}}))
-        | (?P<date>\d{{4}}-\d\d-\d\d|\d{{4}}/\d\d/\d\d|\d\d?/\d\d?/\d{{4}}|\d\d?\.\d\d?\.\d{{4}}
-            |\d\d?-(?:\d\d?|{_MONTH_NAME})-\d{{4}}|\d\d?\ (?:{_MONTH_NAME})\ \d{{4}}|(?:{_MONTH_NAME})\ \d\d?,\ \d{{4}})
+        | (?P<date>\d{{4}}(?:-\d\d-|/\d\d/|\.\d\d\.)\d\d|\d\d?(?:/\d\d?/|\.\d\d?\.|-\d\d?-|-{_MONTH}-)\d{{4}}
+            |(?:{_DAY}\ (?:of\ )?{_MONTH}|{_MONTH}\ {_DAY}),?\ \d{{4}})
         | (?P<phone>(?:\+?1[ .-]?)?(?:\(\d{{3}}\)[ .-]?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])\d{{4}}
             |\+1(?:[ .-]?\d){{10}}|\+[2-9](?:{_PHONE_DIGIT}{{9,13}}?|{_PHONE_DIGIT}{{6,8}})[ .-]?\d)
-    )(?!\.[0-9])(?:(?![0-9A-Za-z_])|(?=T[0-9][0-9]:))
+    )(?!\.[0-9])(?:(?![0-9A-Za-z_])|(?=T[0-9][0-9]:|x[0-9]))
     """,
     re.VERBOSE,
 )
@@ -83,8 +88,9 @@ def pseudonymise(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
 
     Separators, mail domains, country codes, a card's first digit and the first group of a global or link-local IPv6
     address stay. Values that fail validation are left alone. With `restore`, pseudonyms made with the same key turn
-    back into their values, though a date or an IPv6 address may then be spelt differently. Null and empty texts stay
-    as they are, with counts of 0. Every row is treated, and columns that bear a result's name are replaced.
+    back into their values, though a date or an IPv6 address may then be spelt differently, and a card in groups
+    that directly follows another four-digit number is misread one time in ten. Null and empty texts stay as they
+    are, with counts of 0. Every row is treated, and columns that bear a result's name are replaced.
     """
     cycle = KeyedCycle(key, -1 if restore else 1)
 
@@ -102,15 +108,19 @@ def pseudonymise(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
 
 
 def replace_values(text: str, cycle: KeyedCycle) -> tuple[str, Counter]:
-    """One text with its valid values replaced, and how many there were of each kind."""
-    found = Counter()
+    """One text with its valid values replaced, and how many there were of each kind.
 
-    def replacement(match: re.Match) -> str:
-        pseudonym = _PSEUDONYM_OF[match.lastgroup](match[0], cycle)
-        found[match.lastgroup] += pseudonym is not None
-        return pseudonym or match[0]
-
-    return _CANDIDATE.sub(replacement, text), found
+    The search goes on inside a candidate that fails validation, since a valid value may start there.
+    """
+    found, parts, copied, start = Counter(), [], 0, 0
+    while match := _CANDIDATE.search(text, start):
+        if pseudonym := _PSEUDONYM_OF[match.lastgroup](match[0], cycle):
+            found[match.lastgroup] += 1
+            parts += text[copied : match.start()], pseudonym
+            copied = start = match.end()
+        else:
+            start = match.start() + 1
+    return "".join([*parts, text[copied:]]), found
 
 
 def _email(value: str, cycle: KeyedCycle) -> str | None:
@@ -175,8 +185,8 @@ def _ipv6(value: str, cycle: KeyedCycle) -> str | None:
 
 def _date(value: str, cycle: KeyedCycle) -> str | None:
     """Days of 1900 to 2099, linked across notations. Slashes and dashes put the month first if that can be a month."""
-    fields, is_ambiguous = re.findall(r"\w+", value), re.match(r"\d\d?[/-]\d", value)
-    numbers = [int(field) if field.isdigit() else _SHORT_MONTHS.index(field[:3]) + 1 for field in fields]
+    fields, is_ambiguous = [field for field, _ in _DATE_FIELD.findall(value)], re.match(r"\d\d?[/-]\d", value)
+    numbers = [int(field) if field.isdigit() else _SHORT_MONTHS.index(field[:3].title()) + 1 for field in fields]
     if fields[0].isdigit() and len(fields[0]) == 4:
         roles = ("year", "month", "day")
     elif fields[0].isalpha() or is_ambiguous and numbers[0] <= 12:
@@ -196,12 +206,21 @@ def _date(value: str, cycle: KeyedCycle) -> str | None:
         if day.day >= least_day:
             break
     width = 2 if all(field.isdigit() and len(field) > 1 for field in fields) else 1
-    months = _MONTHS if all(field.isdigit() or field in _MONTHS for field in fields) else _SHORT_MONTHS
-    written = (
-        f"{getattr(day, role):0{width}}" if field.isdigit() else months[day.month - 1]
-        for role, field in zip(roles, fields)
-    )
-    return re.sub(r"\w+", lambda _: next(written), value)
+    return _in_notation(value, [getattr(day, role) for role in roles], width)
+
+
+def _in_notation(value: str, numbers: list[int], width: int) -> str:
+    """`numbers` in place of the fields of the date `value`, each spelt like the field that it replaces."""
+    supply = iter(numbers)
+
+    def spelt(match: re.Match) -> str:
+        (field, ending), number = match.groups(), next(supply)
+        if field.isdigit():
+            return f"{number:0{width}}{_ORDINAL_ENDINGS.get(number, 'th') if ending else ''}"
+        name = (_MONTHS if field.title() in _MONTHS and "." not in value else _SHORT_MONTHS)[number - 1]
+        return name.upper() if field.isupper() else name
+
+    return _DATE_FIELD.sub(spelt, value)
 
 
 def _phone(value: str, cycle: KeyedCycle) -> str:

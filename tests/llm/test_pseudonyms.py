@@ -88,6 +88,37 @@ def test_a_day_stays_linked_across_notations(day):
     assert len(moved) == 1 and day not in moved
 
 
+@settings(deadline=None, database=None)
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
+def test_dates_in_words_keep_their_spelling(day):
+    def spellings(own):
+        ending = "th" if own.day // 10 == 1 or not 0 < own.day % 10 < 4 else ["st", "nd", "rd"][own.day % 10 - 1]
+        forms = [f"%B {own.day}{ending}, %Y", f"{own.day}{ending} of %B %Y", f"%B {own.day} %Y", f"%b. {own.day}, %Y"]
+        return [*map(own.strftime, [*forms, "%Y.%m.%d"]), own.strftime(f"{own.day} %B, %Y").upper()]
+
+    moved = date.fromisoformat(replace_values(day.isoformat(), FORWARD)[0])
+    assert [replace_values(spelling, FORWARD)[0] for spelling in spellings(day)] == spellings(moved)
+
+
+def test_a_number_before_a_card_does_not_hide_it():
+    card = "4111 1111 1111 1111"
+    replaced = [replace_values(f"since {year} {card}", FORWARD) for year in range(2000, 2030)]
+    assert all(card not in text and found == {"card": 1} for text, found in replaced)
+    assert sum(text.endswith(replace_values(card, FORWARD)[0]) for text, _ in replaced) == 27
+
+
+def test_an_extension_does_not_hide_a_phone_number():
+    assert replace_values("212-555-0147x12", FORWARD)[0] == f"{replace_values('212-555-0147', FORWARD)[0]}x12"
+
+
+def test_an_apostrophe_belongs_to_a_mail_name_unless_it_quotes_the_address():
+    address = "sean.o'neill@example.org"
+    pseudonym = replace_values(address, FORWARD)[0]
+    assert "sean" not in pseudonym and shape(pseudonym) == shape(address)
+    assert replace_values(pseudonym, BACKWARD)[0] == address
+    assert replace_values("b'ada@example.org'", FORWARD)[0] == f"b'{replace_values('ada@example.org', FORWARD)[0]}'"
+
+
 def test_numbers_stay_linked_across_layouts():
     for layouts in (["4111111111111111", "4111 1111 1111 1111"], ["+1 (212) 555-0147", "212.555.0147"]):
         assert len({re.sub(r"\D", "", replace_values(value, FORWARD)[0])[-10:] for value in layouts}) == 1
