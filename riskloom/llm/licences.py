@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.llm.batches import annotate
-from riskloom.llm.licence_expressions import evaluate, to_postfix
+from riskloom.llm.licence_expressions import Terms, evaluate, to_postfix
+
+_RESERVED = "all-rights-reserved"
 
 # Notice phrases, as lower-case words without punctuation, and the licences that they stand for.
 CORE_NOTICES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -33,15 +35,21 @@ NOTICES = CORE_NOTICES | {
     "cc by nd": "cc-by-nd",
     "creative commons attribution noderivatives": "cc-by-nd",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "cc by nc sa": "cc-by-nc-sa",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "gnu general public license": "gpl",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "gnu free documentation license": "gfdl",
-    "all rights reserved": "all-rights-reserved",
+    "all rights reserved": _RESERVED,
 }
 PERMISSIVE = frozenset(
     "0bsd apache-2 bsd bsd-2-clause bsd-3-clause bsl-1 cc-by cc0 isc mit mit-0 public-domain unlicense zlib".split()
@@ -74,8 +82,9 @@ def scan_licences(
     `n_words` counts runs of letters, digits and non-ASCII characters. `notices` lists every place of a phrase with
     the number of its first word, and `labels` the sorted licences of notices and `SPDX-License-Identifier` tags.
     `score` rates the evidence: 1 for a well-formed tag, 0.8 for a notice, 0.3 for a malformed tag, else 0.
-    `permitted` tells whether `allowed` licences satisfy all tags or, without tags, all notices. A malformed tag is
-    never satisfied, and a text that declares nothing gives null.
+    `permitted` tells whether `allowed` licences satisfy all tags, and all notices of licences that no tag names. Of
+    notices that start at the same word the longest counts, and "all rights reserved" only where nothing is granted.
+    A malformed tag is never satisfied, and a text that declares nothing gives null.
 
     Null counts as empty. Every row is scanned, and columns that bear a result's name are replaced.
     """
@@ -99,16 +108,26 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton, allowed: Collection[str
             tag_words.add(words_read - 1)
         else:
             notices.append((words_read - length, phrase, label))
-    labels = {label for _, _, label in notices}
-    score, permitted = (_NOTICE_SCORE, all(label in allowed for label in labels)) if labels else (0.0, None)
+    labels, tags, score = {label for _, _, label in notices}, [], _NOTICE_SCORE if notices else 0.0
     if tag_words:
         tags = [postfix and evaluate(postfix, allowed) for postfix in _expressions_after(text, tag_words)]
         labels = labels.union(*(terms.labels for terms in tags if terms))
         score = max(score, _TAG_SCORE if any(tags) else _MALFORMED_TAG_SCORE)
-        permitted = all(terms and terms.permitted for terms in tags)
+    # Matches arrive in the order of their ends, so the last at each word is the longest.
+    longest = {word: label for word, _, label in notices}
+    permitted = _is_permitted(set(longest.values()), tags, allowed) if notices or tags else None
     return _Scan(words.count(" ") - 1, sorted(notices), sorted(labels), score, permitted)
 
 
+def _is_permitted(noticed: set[str], tags: list[Terms | None], allowed: Collection[str]) -> bool:
+    """A tag speaks for the notices of its own licences, so `gpl-2` in an expression settles a notice of `gpl`."""
+    if not all(terms and terms.permitted for terms in tags):
+        return False
+    tagged = {f"{label}-" for terms in tags for label in terms.labels}
+    binding = noticed - {_RESERVED} if tags or len(noticed) > 1 else noticed
+    return all(label in allowed or any(own.startswith(f"{label}-") for own in tagged) for label in binding)
+
+
 def _spaced_words(text: bytes) -> str:
     """The folded words with one space around each, one character per byte."""
     return b" ".join([b"", *text.translate(_FOLDED).split(), b""]).decode("latin-1")
