@@ -3,17 +3,19 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DatetimeType, NumericType
 
 from riskloom.functions.sql import literal, named, quoted, sum_of
+from riskloom.schema import SEED
 from riskloom.session import checkpointed
 from riskloom.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS, SHUFFLE_PARTITIONS
 
 _SLICES_PER_PARTITION = 4
 _LEAST_SLICE_BUDGET = 1024
 _LEAST_SLICES_PER_GROUP = 16
+_SAMPLES_AT_THE_LIMIT = 1000
 
 
 class HeavyGroups(NamedTuple):
@@ -41,6 +43,25 @@ def find_heavy_groups(rows: DataFrame, by: Sequence[str], sampled_share: float =
     return HeavyGroups(groups, slice_rows)
 
 
+def estimate_heavy_groups(rows: DataFrame, by: Sequence[str]) -> HeavyGroups | None:
+    """The same from a sample, which spares a shuffle of all keys. Sizes near the limit are off by a few percent."""
+    share = min(1.0, _SAMPLES_AT_THE_LIMIT / max(1, HEAVY_GROUP_ROWS.of(rows.sparkSession)))
+    return find_heavy_groups(rows.select(*by).sample(share, SEED), by, share)
+
+
+def with_group_sizes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All `rows` with the `count` of their group, at one shuffle where counting and joining back would take two.
+
+    The rows of a heavy group are not shuffled at all. They share one estimate of their number.
+    """
+    count, heavy = F.count("*").over(Window.partitionBy(*by)), estimate_heavy_groups(rows, by)
+    if heavy is None:
+        return rows.withColumn("count", count)
+    estimates = heavy.groups.select(*by, *named(count=f"_slices * {heavy.slice_rows}"))
+    light = join_groups(rows, estimates, by, "left_anti").withColumn("count", count)
+    return light.unionByName(join_groups(rows, estimates, by, "inner"))
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Broadcast facts about a bounded number of `groups` to their rows. As in grouping, null is a key too."""
     aliases = {name: f"_group_{at}" for at, name in enumerate(by)}
@@ -64,7 +85,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     keys, lookup = list(keys), checkpointed(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    heavy = find_heavy_groups(rows, keys)
+    heavy = estimate_heavy_groups(rows, keys)
     return join_salted(rows, lookup, keys, heavy, how) if heavy else rows.join(lookup.hint("merge"), keys, how)
 
 

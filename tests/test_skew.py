@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from riskloom.operators import partials
 from riskloom.operators.frames import checksum, latest_per_key, small_frame
 from riskloom.operators.ordered import accumulate, group_sum, running_min, running_sum
-from riskloom.operators.skew import find_heavy_groups, fits_broadcast, join_lookup
+from riskloom.operators.skew import (
+    estimate_heavy_groups,
+    find_heavy_groups,
+    fits_broadcast,
+    join_lookup,
+    with_group_sizes,
+)
 from riskloom.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -126,3 +132,24 @@ def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
 def test_a_checksum_follows_the_rows_but_not_their_order(spark):
     rows = spark.range(50)
     assert checksum(rows) == checksum(rows.repartition(3)) != checksum(spark.range(1, 51))
+
+
+def crowded_keys(spark):
+    """A third of the rows under null, a third under -1, and the others in groups of two."""
+    return spark.range(900_000).selectExpr("id", "CASE id % 3 WHEN 1 THEN -1 WHEN 2 THEN id div 6 END AS key")
+
+
+def test_a_sample_finds_the_heavy_groups(spark):
+    assert {row.key for row in estimate_heavy_groups(crowded_keys(spark), ["key"]).groups.collect()} == {None, -1}
+    assert estimate_heavy_groups(crowded_keys(spark).where("key >= 0"), ["key"]) is None
+
+
+def test_group_sizes_keep_every_row_and_no_heavy_group_in_one_task(spark):
+    sized = with_group_sizes(crowded_keys(spark).repartition(8, "id"), ["key"])
+    placed = sized.selectExpr("if(key >= 0, 0, key) AS kind", "count AS size", "spark_partition_id() AS task")
+    parts = placed.groupBy("kind", "size", "task").count().collect()
+    for kind, expected in {0: 2, -1: 300_000, None: 300_000}.items():
+        own = [part for part in parts if part.kind == kind]
+        assert list({part.size for part in own}) == [pytest.approx(expected, rel=0.15)]
+        assert sum(part["count"] for part in own) == 300_000
+        assert kind == 0 or max(part["count"] for part in own) < 100_000
