@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import annotate, mixed, split_words
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.skew import with_group_sizes
 
 _ROOT_DEPTH, _FULL_DEPTH, _LABEL_BITS = 4, 8, 4
 _TAIL_BITS = (_FULL_DEPTH - _ROOT_DEPTH) * _LABEL_BITS
@@ -73,8 +73,7 @@ class LshForest(NamedTuple):
         """(`tree`, `root`, `path`, `node`) for the `paths` whose root holds more than one `node`."""
         entries = texts.selectExpr("node", "posexplode(paths) AS (tree, path)")
         entries = entries.withColumn("root", F.shiftright("path", _TAIL_BITS))
-        shared = entries.groupBy("tree", "root").count().where("count > 1").drop("count")
-        return join_lookup(entries, shared, ["tree", "root"])
+        return with_group_sizes(entries, ["tree", "root"]).where("count > 1").drop("count")
 
     def nearest_pairs(self, entries: DataFrame) -> DataFrame:
         """Each node with the few neighbours whose common prefixes with it are longest over all trees, as (`a`, `b`)."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import connected_components
 from riskloom.llm.expressions import text_key, unused_name, with_text_facts
 from riskloom.llm.lsh_forest import LshForest
-from riskloom.operators.skew import find_heavy_groups, join_lookup, join_salted
+from riskloom.operators.skew import find_heavy_groups, join_lookup, join_salted, with_group_sizes
 from riskloom.session import checkpointed, staged
 
 _PARTNERS_PER_BLOCK = 1024
@@ -112,10 +112,11 @@ def _with_all_others(postings: DataFrame) -> DataFrame:
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles that can be the rarest which a `node` shares with a similar one.
 
-    `reach` is the largest `size` that such a partner can have, since all rarer shingles are then not shared.
+    `reach` is the largest `size` that such a partner can have, since all rarer shingles are then not shared. This
+    holds for any order that all nodes agree on, so the counts of very frequent shingles may be estimates.
     """
     shingles = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = join_lookup(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"])
+    shared = with_group_sizes(shingles, ["shingle"]).where("count > 1")
     ranked = shared.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY count DESC, shingle) AS remaining")
     reach = f"remaining * {100 + percent}L div {percent} - size AS reach"
     return ranked.where(f"100L * remaining >= {percent}L * size").selectExpr("shingle", "node", "size", reach)
