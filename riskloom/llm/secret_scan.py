@@ -99,7 +99,9 @@ def labelled_samples(docs: DataFrame, documents: int = 2000, words_each: int = 6
     return ordinary.union(secret)
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16, min_bits: float = 16.0) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: RandomnessModel, min_length: int = 16, min_bits: float = 16.0, with_names: bool = False
+) -> DataFrame:
     """`docs` with the `secrets` of each whole `text`: (`kind`, `start`, `end`), by start and then as in `KINDS`.
 
     Offsets count code points from 0 and the end is exclusive. Spans of one kind never overlap.
@@ -109,18 +111,20 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
     - `hex`: 24 or more lower-case hexadecimal digits
     - `random`: a token of `min_length` or more characters, one a letter, whose ratio reaches `min_bits`
 
+    With `with_names`, an `assign` span is the whole assignment, from the name to the end of the value.
     Null and empty texts have no secrets. Every row is scanned, and a column named `secrets` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
 
-    def assigned_value(match: Column) -> Column:
-        return F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
+    def assigned_length(match: Column) -> Column:
+        value = F.regexp_extract(match, _ASSIGNMENT, 2)
+        return F.when(F.length(value) >= 6, F.length(match if with_names else value))
 
     def random_length(match: Column) -> Column:
         return F.when(match.rlike("[A-Za-z]") & (model.log_likelihood_ratio(match) >= min_bits), F.length(match))
 
     spans = F.concat(
-        _spans(text, "assign", _ASSIGNMENT, assigned_value, 6),
+        _spans(text, "assign", _ASSIGNMENT, assigned_length),
         _spans(text, "access", _ACCESS_KEY),
         _spans(text, "hex", _HEX),
         _spans(text, "random", f"{_TOKEN_CHARACTER}{{{min_length},}}", random_length),
@@ -129,10 +133,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
     return docs.withColumn("secrets", secrets)
 
 
-def _spans(
-    text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column] = F.length, min_length: int = 1
-) -> Column:
-    """The last `secret_length` characters of each match, where those are enough.
+def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column] = F.length) -> Column:
+    """The last `secret_length` characters of each match. A match whose length is null is dropped.
 
     A match ends at the total length of the matches and gaps so far, so the text is never searched again for it.
     """
@@ -144,7 +146,7 @@ def _spans(
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.filter(F.zip_with(matches, ends, span), lambda found: found["end"] - found["start"] >= min_length)
+        spans = F.filter(F.zip_with(matches, ends, span), lambda found: found["start"].isNotNull())
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)

@@ -28,7 +28,7 @@ FRAGMENTS += ["AKIA", "ABCDEFGH12345678", "0123456789ab", "token: ", "secret='"]
 
 def plain_spans(text):
     matches = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -56,6 +56,13 @@ def test_the_query_on_the_sample_corpus_and_odd_rows(spark, tmp_path, sample_tex
     assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_the_query_reports_whole_assignments_and_judges_them_by_their_value(spark, tmp_path):
+    texts = ["é passwd=hunter", "password = short", f"token: '{'a' * 24}'"]
+    rows = by_id(secret_spans(spark, write_table(documents(spark, texts), tmp_path)))
+    for doc_id, spans in enumerate(["assign:2:15", "", "assign:0:32,hex:8:32"]):
+        assert rows[doc_id]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_the_ratio_is_that_of_two_smoothed_markov_chains(spark):
     samples = [("x9Q/", True), ("9Qx", True), ("name", False), ("a é b", False), (None, True), ("", False), ("z", None)]
     fitted = fit_randomness_model(small_frame(spark, samples, "token string, is_secret boolean"))
