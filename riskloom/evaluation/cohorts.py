@@ -9,9 +9,9 @@ from riskloom.functions.numeric import ratio
 from riskloom.functions.sql import literal, named
 from riskloom.operators.cleaning import first_version_per_loan
 from riskloom.operators.encoding import category_values
-from riskloom.operators.frames import latest_per_key
+from riskloom.operators.frames import tasks_for
 from riskloom.operators.ordered import accumulate, group_sum, running_sum
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.skew import join_lookup, latest_of_many_keys
 from riskloom.schema import CATEGORIES, LABEL
 from riskloom.session import checkpointed
 
@@ -72,10 +72,13 @@ def compare_with_baseline(scores: DataFrame) -> DataFrame:
     """Compare each run with the run that scored most loans, on exactly the loans that both scored.
 
     A loan counts once per run, with its latest score, and always with the label that the baseline saw.
+    All three sorts get more tasks as the scores grow, so a task's memory stays about the same.
     """
+    spark, n_rows = scores.sparkSession, scores.count()
+    tasks = tasks_for(spark, n_rows)
     identified = usable_scores(scores).where("loan_id IS NOT NULL")
-    latest = latest_per_key(identified, ["loan_id", "run_id"], ["scored_at", "score", LABEL]).drop("scored_at")
-    latest = checkpointed(latest)
+    latest = latest_of_many_keys(identified, ["loan_id", "run_id"], ["scored_at", "score", LABEL], tasks)
+    latest = checkpointed(latest.drop("scored_at"))
     widest = latest.groupBy("run_id").count().orderBy(["count", "run_id"], ascending=[False, True]).first()
     baseline_id = f"string({literal(widest.run_id if widest else None)})"
 
@@ -83,9 +86,10 @@ def compare_with_baseline(scores: DataFrame) -> DataFrame:
     baseline = latest.where(f"run_id = {baseline_id}").select(
         "loan_id", LABEL, *named(baseline_score="score", baseline_right=is_right)
     )
-    shared = checkpointed(join_lookup(latest.where(f"run_id <> {baseline_id}").drop(LABEL), baseline, ["loan_id"]))
+    others = latest.where(f"run_id <> {baseline_id}").drop(LABEL)
+    shared = checkpointed(join_lookup(others, baseline, ["loan_id"], tasks=tasks))
     sides = shared.selectExpr("run_id", LABEL, "stack(2, false, score, true, baseline_score) AS (is_baseline, score)")
-    areas = roc_auc(sides, ["run_id", "is_baseline"]).groupBy("run_id").agg(
+    areas = roc_auc(sides, ["run_id", "is_baseline"], tasks_for(spark, 2 * n_rows)).groupBy("run_id").agg(
         *named(
             baseline_run_id=baseline_id,
             n_shared="max(positives + negatives)",

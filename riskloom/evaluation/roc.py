@@ -45,14 +45,14 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where(IS_USABLE)
 
 
-def roc_steps(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
+def roc_steps(scores: DataFrame, by: Sequence[str] = RUN, tasks: int | None = None) -> DataFrame:
     """Each group's curve, in one shuffle. Pass a scan or a checkpoint.
 
     Very frequent scores are merged into one step beforehand. Other rows stay a step each, since most scores are
     distinct and merging them too would add a shuffle and remove little.
     """
     rows = usable_scores(scores).selectExpr(*by, "score", f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
-    return accumulate(rows, by, "score", _CUMULATIVE, descending=True, merge_ties=True)
+    return accumulate(rows, by, "score", _CUMULATIVE, descending=True, merge_ties=True, tasks=tasks)
 
 
 def distinct_steps(scores: DataFrame, largest_run: int | None = None) -> DataFrame:
@@ -68,9 +68,9 @@ def binned_steps(bins: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     return accumulate_light(bins, by, "score DESC", _CUMULATIVE)
 
 
-def roc_auc(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
+def roc_auc(scores: DataFrame, by: Sequence[str] = RUN, tasks: int | None = None) -> DataFrame:
     """Per group the chance that a positive scores above a negative, ties counting half; null without both."""
-    return roc_steps(scores, by).groupBy(*by).agg(*named(**LABEL_TOTALS, roc_auc=ROC_AUC))
+    return roc_steps(scores, by, tasks).groupBy(*by).agg(*named(**LABEL_TOTALS, roc_auc=ROC_AUC))
 
 
 def best_points(steps: DataFrame, by: Sequence[str] = RUN) -> DataFrame:

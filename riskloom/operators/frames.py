@@ -1,5 +1,6 @@
 """General helpers on DataFrames."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import named, quoted, struct_of
+from riskloom.settings import TASK_ROWS
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str | StructType) -> DataFrame:
@@ -38,6 +40,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str
     return latest.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use all cores and to give none more than `TASK_ROWS` of `n_rows` rows on average."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS.of(spark)))
+
+
+def dealt_by(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Fix the number of `tasks` for a grouping, window or join on `keys` that follows; None leaves it to Spark.
+
+    Spark sizes tasks by compressed bytes and never exceeds the session's shuffle partitions, so its tasks can take
+    far more memory to sort than their size suggests.
+    """
+    return rows.repartition(tasks, *map(quoted, keys)) if tasks else rows
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of fewer splits than there are cores out to all cores. Large inputs are left as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

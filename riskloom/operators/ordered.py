@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import named, quoted
-from riskloom.operators.skew import find_heavy_groups, join_groups
+from riskloom.operators.frames import dealt_by
+from riskloom.operators.skew import find_heavy_groups, join_groups, revealing_share
 from riskloom.schema import SEED
 from riskloom.session import cached, checkpointed
 from riskloom.settings import HEAVY_GROUP_ROWS
 
 _SAMPLES_PER_SLICE = 32
-_SAMPLES_PER_HEAVY_GROUP = 512
 
 # Slice 2n holds the keys between the n-th cut and the next, and slice 2n - 1 those equal to the n-th.
 _ON_CUT = "_slice % 2 = 1"
@@ -63,19 +63,21 @@ def accumulate(
     descending: bool = False,
     largest_group: int | None = None,
     merge_ties: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `measures` to the rows of each group `by`, taken in the order of the non-null expression `key`.
 
     `rows` is read several times, so it should be a scan or a checkpoint. A caller that knows the size of the
     `largest_group` may spare it one of those passes. With `merge_ties`, the rows of a very frequent key come back
     summed into one and are never shuffled; `rows` must then hold just `by`, the key and the measured values.
+    `tasks` fixes the number of tasks that sort.
     """
     by, direction = list(by), "DESC" if descending else "ASC"
     order = f"{key} {direction}"
     is_light = largest_group is not None and largest_group <= HEAVY_GROUP_ROWS.of(rows.sparkSession)
     cuts = None if is_light else _sampled_cuts(rows, by, key)
     if cuts is None:
-        return accumulate_light(rows, by, order, measures)
+        return accumulate_light(dealt_by(rows, by, tasks), by, order, measures)
 
     folds = named(_key=f"any_value({key})", **{each.name: f"{each.fold}({each.value})" for each in measures})
     placed = _with_slice(rows, cuts, by, key)
@@ -90,7 +92,7 @@ def accumulate(
     piece = [*by, "_slice", "_salt"]
     within = {each.name: _over(each, f"if({_ON_CUT}, NULL, {each.value})", piece, order) for each in measures}
     carried = _carried_over(totals, by, measures, direction)
-    joined = join_groups(sliced.select("*", *named(**within)), carried, [*by, "_slice"])
+    joined = join_groups(dealt_by(sliced, piece, tasks).select("*", *named(**within)), carried, [*by, "_slice"])
     return joined.select(*rows.columns, *named(**{each.name: _with_carry(each) for each in measures}))
 
 
@@ -120,7 +122,7 @@ def count_cuts_reached(rows: DataFrame, cuts: str, value: str, longest: int, nam
 
 def _sampled_cuts(rows: DataFrame, by: list[str], key: str) -> pa.Table | None:
     """The heavy groups with their `_cuts`, both from one sample. The shuffle partitions bound the result."""
-    share = min(1.0, _SAMPLES_PER_HEAVY_GROUP / max(1, HEAVY_GROUP_ROWS.of(rows.sparkSession)))
+    share = revealing_share(rows.sparkSession)
     with cached(rows.select(*by, *named(_key=key)).sample(share, SEED)) as sample:
         heavy = find_heavy_groups(sample, by, share)
         if heavy is None:

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DatetimeType, NumericType
 
 from riskloom.functions.sql import literal, named, quoted, sum_of
+from riskloom.operators.frames import dealt_by, latest_per_key
+from riskloom.schema import SEED
 from riskloom.session import checkpointed
 from riskloom.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS, SHUFFLE_PARTITIONS
 
 _SLICES_PER_PARTITION = 4
 _LEAST_SLICE_BUDGET = 1024
 _LEAST_SLICES_PER_GROUP = 16
+_SAMPLES_PER_HEAVY_GROUP = 512
 
 
 class HeavyGroups(NamedTuple):
@@ -23,6 +26,11 @@ class HeavyGroups(NamedTuple):
     slice_rows: int
 
 
+def revealing_share(spark: SparkSession) -> float:
+    """The share of rows in which every heavy group is sure to stand out."""
+    return min(1.0, _SAMPLES_PER_HEAVY_GROUP / max(1, HEAVY_GROUP_ROWS.of(spark)))
+
+
 def find_heavy_groups(rows: DataFrame, by: Sequence[str], sampled_share: float = 1.0) -> HeavyGroups | None:
     """The groups that are too large for one task, or None if there are none. `rows` may be a sample of them.
 
@@ -55,32 +63,58 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return total <= BROADCAST_BYTES.of(frame.sparkSession)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Inner, left or anti join of `rows`, in which a key may be very frequent, to a `lookup` in which none is.
 
     The lookup is computed once and measured. A small one is broadcast. Otherwise the rows of each heavy key are
-    dealt out over several tasks, and only those keys' lookup rows are copied.
+    dealt out over several tasks, and only those keys' lookup rows are copied. `tasks` sizes that shuffle.
     """
     keys, lookup = list(keys), checkpointed(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     heavy = find_heavy_groups(rows, keys)
-    return join_salted(rows, lookup, keys, heavy, how) if heavy else rows.join(lookup.hint("merge"), keys, how)
+    return join_salted(rows, lookup, keys, heavy, how, tasks) if heavy else _merged(rows, lookup, keys, how, tasks)
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], heavy: HeavyGroups, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    heavy: HeavyGroups,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join by shuffle, with the `rows` of each `heavy` key dealt out over its slices and its `lookup` rows in all."""
+    copied = _with_salt(lookup, keys, heavy, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
+    return _merged(_scattered(rows, keys, heavy), copied, [*keys, "_salt"], how, tasks).drop("_salt")
 
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        return join_groups(frame, heavy.groups, keys).withColumn("_salt", F.expr(salt)).drop("_slices")
 
+def latest_of_many_keys(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], tasks: int) -> DataFrame:
+    """`latest_per_key` for a scan in which most keys occur once, so that sorting whole splits would remove little.
+
+    The rows are shuffled first and sorted in `tasks` parts. Heavy keys are thinned out slice by slice beforehand.
+    """
+    share = revealing_share(rows.sparkSession)
+    if heavy := find_heavy_groups(rows.select(*keys).sample(share, SEED), keys, share):
+        slices = [*keys, "_salt"]
+        rows = latest_per_key(dealt_by(_scattered(rows, keys, heavy), slices, tasks), slices, newest_by).drop("_salt")
+    return latest_per_key(dealt_by(rows, keys, tasks), keys, newest_by)
+
+
+def _merged(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, tasks: int | None) -> DataFrame:
+    return dealt_by(rows, keys, tasks).join(dealt_by(lookup, keys, tasks).hint("merge"), keys, how)
+
+
+def _scattered(rows: DataFrame, keys: Sequence[str], heavy: HeavyGroups) -> DataFrame:
     # The partition number separates exact copies of a row, which a hash of the content alone would keep together.
     content = ", ".join(map(quoted, rows.columns))
-    dealt = salted(rows, f"pmod(xxhash64({content}, spark_partition_id()), coalesce(_slices, 1))")
-    copied = salted(lookup, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _with_salt(rows, keys, heavy, f"pmod(xxhash64({content}, spark_partition_id()), coalesce(_slices, 1))")
+
+
+def _with_salt(rows: DataFrame, keys: Sequence[str], heavy: HeavyGroups, salt: str) -> DataFrame:
+    return join_groups(rows, heavy.groups, keys).withColumn("_salt", F.expr(salt)).drop("_slices")
 
 
 def _bytes_of(column: str, data_type: DataType) -> str:

@@ -22,6 +22,9 @@ class Setting(NamedTuple):
 # A group with more rows than this is cut into slices, so that no task has to sort or join all of it.
 HEAVY_GROUP_ROWS = Setting("spark.riskloom.heavyGroupRows", 200_000)
 
+# A job that sizes its own shuffles gives each task about this many rows to sort.
+TASK_ROWS = Setting("spark.riskloom.taskRows", 1_000_000)
+
 # A lookup table is broadcast only if its measured size is within this many bytes.
 BROADCAST_BYTES = Setting("spark.riskloom.broadcastBytes", 32 << 20)
 
