@@ -86,6 +86,13 @@ def test_boosting_depends_neither_on_layout_nor_on_checkpoints_nor_on_test_rows(
     assert settings.fit(as_examples(spark, TRAIN.where(slice(None, None, -1)), partitions=5)) == fit
 
 
+def test_a_boosting_pass_reads_few_bytes_a_row_and_unpacks_no_cache(examples):
+    with boosting._BoostedRows(recipes.EARLY_BOOST.estimator, examples, bin_edges(examples)) as rows:
+        n_bytes = sum(len(cell) for block in rows._blocks.collect() for cell in block if not isinstance(cell, int))
+        assert n_bytes <= 26 * len(LOANS.labels) and examples.width == 24
+        assert rows._blocks.getStorageLevel().deserialized
+
+
 def test_boosting_survives_the_loss_of_its_cached_rows(spark, examples, monkeypatch):
     settings, measure = GradientBoosting(rounds=6), boosting._BoostedRows.measure
     undisturbed, checkpoints = settings.fit(examples), {}
