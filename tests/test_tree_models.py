@@ -93,6 +93,21 @@ def test_a_boosting_pass_reads_few_bytes_a_row_and_unpacks_no_cache(examples):
         assert rows._blocks.getStorageLevel().deserialized
 
 
+def test_updating_the_margins_takes_no_job_of_its_own_and_leaves_nothing_cached(spark, examples, monkeypatch):
+    context, edges, jobs = spark.sparkContext, bin_edges(examples), []
+    cached_before = set(context._jsc.getPersistentRDDs())
+    monkeypatch.setattr(boosting, "bin_edges", lambda _: edges)
+    for interval in 1, 64:
+        monkeypatch.setattr(boosting, "_MOST_TREES_PER_UPDATE", interval)
+        context.setLocalProperty("spark.jobGroup.id", f"update every {interval}")
+        GradientBoosting(rounds=3).fit(examples)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"update every {interval}")))
+    assert jobs[0] == jobs[1] > 0
+    assert set(context._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_boosting_survives_the_loss_of_its_cached_rows(spark, examples, monkeypatch):
     settings, measure = GradientBoosting(rounds=6), boosting._BoostedRows.measure
     undisturbed, checkpoints = settings.fit(examples), {}
