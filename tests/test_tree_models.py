@@ -108,6 +108,26 @@ def test_updating_the_margins_takes_no_job_of_its_own_and_leaves_nothing_cached(
     assert set(context._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_blocks_are_tied_to_no_executor_after_a_checkpoint_and_are_cached_again(spark, examples, monkeypatch):
+    measure, cached_around_roots = boosting._BoostedRows.measure, []
+
+    def is_cached(rows):
+        return any(info.id() == rows._blocks.id() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    def watched_measure(rows, tree):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        was_cached, result = is_cached(rows), measure(rows, tree)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        cached_around_roots.append((was_cached, is_cached(rows)))
+        return result
+
+    monkeypatch.setattr(boosting, "_MOST_TREES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "_UPDATES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting._BoostedRows, "measure", watched_measure)
+    GradientBoosting(rounds=3, depth=1).fit(examples)
+    assert cached_around_roots == [(True, True), (True, True), (False, True), (True, True)]
+
+
 def test_boosting_survives_the_loss_of_its_cached_rows(spark, examples, monkeypatch):
     settings, measure = GradientBoosting(rounds=6), boosting._BoostedRows.measure
     undisturbed, checkpoints = settings.fit(examples), {}
