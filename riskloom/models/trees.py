@@ -4,8 +4,9 @@ Node 1 is a tree's root and the children of node k are 2k and 2k + 1. A row goes
 the node's `cut`, or if the feature is missing and `missing_left` is set. A node without a feature is a leaf.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,9 @@ NODE_COLUMNS = (
     "leaf_value double"
 )
 
+# Up to this depth, comparing a whole column for each split is faster than looking up each row's own split.
+_DEEPEST_SWEPT = 5
+
 
 class Node(NamedTuple):
     """One row of a node table."""
@@ -82,6 +86,27 @@ class TreeEnsemble:
         return small_frame(spark, self.nodes, NODE_COLUMNS)
 
 
+class _ShallowTree:
+    """A tree whose splits all have a cut and a known feature, and whose node numbers fit a byte."""
+
+    def __init__(self, nodes: dict[int, Node], column_of: dict[str, int]):
+        self._splits, self._values, reached = [], np.full(2 << _DEEPEST_SWEPT, np.nan), [1]
+        for node in filter(None, map(nodes.get, reached)):
+            if node.feature_name is None:
+                self._values[node.node_no] = node.leaf_value
+            else:
+                self._splits.append((node.node_no, column_of[node.feature_name], node.cut, node.missing_left))
+                reached += 2 * node.node_no, 2 * node.node_no + 1
+
+    def leaf_values(self, column: Callable[[int], np.ndarray], n_rows: int) -> np.ndarray:
+        """The leaf value of every row; NaN where a node or its value is lacking."""
+        at = np.ones(n_rows, np.uint8)
+        for node_no, feature, cut, missing_left in self._splits:
+            goes_right = column(feature) > cut if missing_left else ~(column(feature) <= cut)
+            at += (at == node_no).view(np.uint8) * (goes_right.view(np.uint8) + np.uint8(node_no))
+        return self._values.take(at)
+
+
 class _Walker:
     """A node table as flat arrays. Leaves lead to themselves, and whatever is broken leads to a NaN leaf."""
 
@@ -103,15 +128,26 @@ class _Walker:
         self._cuts = np.array([*(node.cut for node in nodes), None], float)
         self._values = np.array([*(node.leaf_value for node in nodes), None], float)
         steps = dict.fromkeys(sorted(node.tree_no for node in nodes), 0)
+        shallow = {tree_no: {} for tree_no in steps}
         for node in nodes:
             if node.feature_name is not None:
                 steps[node.tree_no] = max(steps[node.tree_no], node.node_no.bit_length())
-        self._trees = [(place_of.get((tree_no, 1), broken), count) for tree_no, count in steps.items()]
+                is_sound = node.feature_name in column_of and node.cut is not None and not np.isnan(node.cut)
+                if steps[node.tree_no] > _DEEPEST_SWEPT or not is_sound:
+                    shallow.pop(node.tree_no, None)
+            if node.tree_no in shallow:
+                shallow[node.tree_no][node.node_no] = node
+        self._shallow = {tree_no: _ShallowTree(own, column_of) for tree_no, own in shallow.items()}
+        self._trees = [(tree_no, place_of.get((tree_no, 1), broken), count) for tree_no, count in steps.items()]
 
     def leaf_values(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the leaf value of every row."""
         cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        for root, steps in self._trees:
+        column = cache(lambda feature: matrix[:, feature].copy())
+        for tree_no, root, steps in self._trees:
+            if tree_no in self._shallow:
+                yield self._shallow[tree_no].leaf_values(column, len(matrix))
+                continue
             at = np.full(len(matrix), root)
             for _ in range(steps):
                 values = cells[row_starts + self._columns[at]]

@@ -10,7 +10,7 @@ from riskloom.models.binning import bin_edges
 from riskloom.models.boosting import GradientBoosting
 from riskloom.models.forest import RandomForest
 from riskloom.models.persistence import load_model, save_model
-from riskloom.models.trees import Node
+from riskloom.models.trees import Node, _Walker
 from riskloom.operators.examples import Examples
 from riskloom.plans import recipes
 from riskloom.queries import scoring, training
@@ -146,6 +146,22 @@ def test_boosting_survives_the_loss_of_its_cached_rows(spark, examples, monkeypa
     assert list(checkpoints.values()) == [True, False, False, True]
 
 
+def test_shallow_trees_are_scored_by_whole_columns_exactly_as_by_a_walk(monkeypatch):
+    draw, nodes = np.random.default_rng(3), []
+    for tree_no in range(120):
+        first_leaf = 1 << tree_no % 7
+        for node_no in range(1, 2 * first_leaf):
+            name, cut = draw.choice(["a", "b", "gone"], p=[0.49, 0.49, 0.02]), draw.choice([-1.0, 0.0] * 20 + [None])
+            is_leaf = node_no >= first_leaf or draw.random() < 0.1
+            split = () if is_leaf else (name, cut, draw.choice([True, False, None]))
+            if draw.random() < 0.97:
+                nodes.append(Node(tree_no, node_no, *split, leaf_value=draw.choice([*range(20), None])))
+    matrix, swept = draw.choice([-np.inf, -1, -0.5, 0, 1, np.nan], (200, 2)), _Walker(nodes, ["a", "b"])
+    monkeypatch.setattr(walked := _Walker(nodes, ["a", "b"]), "_shallow", {})
+    assert 40 < len(swept._shallow) < 120
+    np.testing.assert_array_equal(list(swept.leaf_values(matrix)), list(walked.leaf_values(matrix)))
+
+
 def test_a_patient_fit_keeps_the_trees_up_to_the_lowest_watched_loss(examples):
     settings = GradientBoosting(rounds=200, learning_rate=0.6, weighting="ratio", watched_split="test", patience=5)
     fit = settings.fit(examples)
